@@ -20,9 +20,9 @@ def tidy_name(name: Column) -> Column:
 
 
 def name_key(tidy: Column) -> Column:
-    """A tidy name reduced to its unaccented letters and digits, in either Unicode form; unchanged if it has none."""
+    """A tidy name reduced to its unaccented letters and digits, in either Unicode form."""
     unaccented = F.translate(tidy, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    return F.coalesce(F.nullif(F.regexp_replace(unaccented, r"[^\p{L}\p{N}]", ""), F.lit("")), tidy)
+    return F.regexp_replace(unaccented, r"[^\p{L}\p{N}]", "")
 
 
 def deletion_hashes(key: Column) -> Column:

@@ -95,11 +95,12 @@ def standard_city_names(addresses: DataFrame) -> DataFrame:
 
     Spellings in one state that differ only in case, accents, spacing, punctuation or an addition after a comma
     are one name. A rare name then gives way to a much more frequent one that is one edit away. The standard is
-    the name's most frequent tidy spelling, preferring composed accents. Blank cities have none.
+    the name's most frequent tidy spelling, preferring composed accents. Placeholders such as ``?`` have none.
     """
     uses = require_values(addresses, ["city"]).groupBy("zip_prefix", *SPELLING).agg(F.count("*").alias("n"))
-    uses = uses.withColumn("tidy", tidy_name(F.col("city"))).where("tidy != ''")
+    uses = uses.withColumn("tidy", tidy_name(F.col("city")))
     uses = materialize(uses.withColumn("name", F.struct("state", name_key(F.col("tidy")).alias("key"))))
+    uses = uses.where("name.key != ''")
 
     preference = F.struct(F.col("tidy").rlike(r"\p{M}"), -F.col("n"), -F.octet_length("tidy"), "tidy")
     tidy_counts = uses.groupBy("name", "tidy").agg(F.sum("n").alias("n"))

@@ -17,6 +17,7 @@ from tidymart.functions.delimited import (
     detect_separator,
     ends_inside_quotes,
     split_fields,
+    split_records,
     strip_byte_order_mark,
 )
 from tidymart.functions.missing import null_if_missing_word
@@ -83,30 +84,25 @@ def _join_spanning_lines(lines: DataFrame, separator: str) -> DataFrame:
     """Put together the records whose quoted fields hold line breaks.
 
     Lines with an odd number of quotes alternately open and close such a record, so ranking those few lines
-    pairs them up, wherever the splits fall.
+    pairs them up, wherever the splits fall. A stray quote upsets the pairing, so the outcome is checked.
     """
-    n_quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
-    opens = ends_inside_quotes(F.col("text"), F.lit(separator))
-    odd_lines = lines.where(n_quotes % 2 == 1).select("file", ROW_NO, opens.alias("opens"))
-    spans = (
-        with_position(odd_lines, [F.col(ROW_NO)])
-        .groupBy(F.expr("position DIV 2"))
-        .agg(
-            F.min(ROW_NO).alias("first_no"),
-            F.max(ROW_NO).alias("last_no"),
-            F.min("file").alias("file"),
-            F.expr(f"count(*) = 2 AND min(file) = max(file) AND min_by(opens, {ROW_NO})").alias("well_formed"),
-        )
-    )
-    broken_file = spans.where("NOT well_formed").agg(F.min("file")).first()[0]
-    if broken_file:
-        raise DataError(f"{broken_file} has a quote that is never closed or stands inside an unquoted field")
-
-    members = spans.select("first_no", F.explode(F.sequence("first_no", "last_no")).alias(ROW_NO))
-    marked = lines.select(ROW_NO, "text").join(members, ROW_NO, "left")
-    in_order = F.sort_array(F.collect_list(F.struct(ROW_NO, "text")))
-    joined = marked.where("first_no IS NOT NULL").groupBy("first_no").agg(F.array_join(in_order["text"], "\n"))
-    return materialize(marked.where("first_no IS NULL").drop("first_no").union(joined))
+    text = F.col("text")
+    n_quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    odd_lines = with_position(lines.where(n_quotes % 2 == 1).select("file", ROW_NO), [F.col(ROW_NO)])
+    spans = odd_lines.groupBy("file", F.expr("position DIV 2"))
+    spans = spans.agg(F.min(ROW_NO).alias("first_no"), F.max(ROW_NO).alias("last_no"))
+    members = materialize(spans.select("first_no", F.explode(F.sequence("first_no", "last_no")).alias(ROW_NO)))
+
+    marked = lines.select("file", ROW_NO, "text").join(members, ROW_NO, "left")
+    in_order = F.sort_array(F.collect_list(F.struct(ROW_NO, "text")))["text"]
+    joined = marked.where("first_no IS NOT NULL").groupBy("first_no", "file").agg(F.array_join(in_order, "\n"))
+    records = materialize(marked.where("first_no IS NULL").drop("first_no").union(joined))
+
+    holds_several = text.contains("\n") & (F.size(split_records(text, F.lit(separator))) > 1)
+    broken = records.where(ends_inside_quotes(text, F.lit(separator)) | holds_several)
+    if file := broken.agg(F.min("file")).first()[0]:
+        raise DataError(f"{file} has a quote that is never closed or stands inside an unquoted field")
+    return records
 
 
 def _into_columns(records: DataFrame, separator: str, names: list[str]) -> DataFrame:

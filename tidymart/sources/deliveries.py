@@ -13,6 +13,7 @@ from tidymart.functions.delimited import detect_separator, split_fields, split_r
 from tidymart.functions.missing import null_if_missing_word
 from tidymart.layouts import LAYOUTS
 from tidymart.operators.frames import small_frame
+from tidymart.operators.joins import lookup
 from tidymart.sources.files import exists
 
 RECORD_ID = ["file_id", "record_no"]
@@ -30,21 +31,21 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     A file is meant for the table that its name, or else its nearest folder, mentions.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    # Spark lists empty files but gives them no row, so the listing leads the join.
-    listed = [(path, file_id, _table_named_in(path)) for file_id, path in enumerate(sorted(files.inputFiles()), 1)]
-    listing = small_frame(spark, listed, "uri string, file_id bigint, table_name string")
+    listed = [(uri, file_id, _table_named_in(uri)) for file_id, uri in enumerate(sorted(files.inputFiles()), 1)]
+    # The listing and the scan spell a location with different numbers of slashes after the scheme.
     location = F.regexp_replace("uri", r"\A([^:/]+):/+", "$1:/").alias("location")
+    listing = small_frame(spark, listed, "uri string, file_id bigint, table_name string")
+    listing = listing.select(location, "file_id", "table_name")
     contents = files.withColumn("uri", F.col("_metadata.file_path")).select(location, "modificationTime", "content")
-    return (
-        listing.select("file_id", "table_name", location)
-        .join(contents, "location", "left")
-        .selectExpr(
-            "file_id",
-            "table_name",
-            "url_decode(replace(substring_index(location, '/', -1), '+', '%2B')) AS file_name",
-            "CAST(modificationTime AS TIMESTAMP_NTZ) AS received_at",
-            "coalesce(CAST(content AS STRING), '') AS content",
-        )
+    # Spark lists empty files but gives them no row.
+    empty_files = listing.join(contents, "location", "left_anti")
+    all_files = lookup(contents, listing, "location", "inner").unionByName(empty_files, allowMissingColumns=True)
+    return all_files.selectExpr(
+        "file_id",
+        "table_name",
+        "url_decode(replace(substring_index(location, '/', -1), '+', '%2B')) AS file_name",
+        "CAST(modificationTime AS TIMESTAMP_NTZ) AS received_at",
+        "coalesce(CAST(content AS STRING), '') AS content",
     )
 
 
