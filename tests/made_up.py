@@ -85,7 +85,8 @@ def _time(chance: random.Random) -> str:
     if chance.random() < 0.2:
         return chance.choice(_STRANGE_TIMES)
     time = datetime(2018, chance.choice([1, 2, 3, 6, 7, 8]), 1) + timedelta(seconds=chance.randrange(20 * 86400))
-    return chance.choice([str(time), f"{time:%Y-%m-%d}", f"{time.year}-{time.month}-{time.day} {time.hour}:{time.minute}"])
+    unpadded = f"{time.year}-{time.month}-{time.day} {time.hour}:{time.minute}"
+    return chance.choice([str(time), f"{time:%Y-%m-%d}", unpadded])
 
 
 def _value(chance: random.Random, table: str, name: str) -> object:
@@ -100,7 +101,7 @@ def _value(chance: random.Random, table: str, name: str) -> object:
     if kind == "bigint":
         return 4 if is_hot else chance.randrange(12 if "zip" in name else 40)
     if kind == "double":
-        return 12.5 if is_hot else chance.choice([0.0, 85.0, *[round(chance.uniform(-5, 40), 2)] * 10])
+        return 12.5 if is_hot else chance.choice([0.0, -0.0, 85.0, *[round(chance.uniform(-5, 40), 2)] * 10])
     if name.endswith("_id"):
         return f"{name[0]}{0 if is_hot else chance.randrange(60)}"
     pools = {"city": _CITIES, "state": ["AA", "AB", "aa"], "title": _COMMENTS[:-1], "message": _COMMENTS}

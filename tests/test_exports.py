@@ -64,13 +64,15 @@ def test_single_column_files_are_warned_of(spark, awkward_dir, caplog):
 def test_refused_files_are_listed_with_their_reason(spark, tmp_path):
     files = deliveries(export("shop_orders", "a"), export("shop_orders", "b", "123456789"), ("shop_orders", ""))
     data_dir = write_marketplace(tmp_path / "in", export_files=files)
-    assert [row[:3] for row in reading.read_order_exports(spark, data_dir, f"{tmp_path}/out").collect()] == [(1, 1, "a")]
+    records = reading.read_order_exports(spark, data_dir, f"{tmp_path}/out")
+    assert [row[:3] for row in records.collect()] == [(1, 1, "a")]
     refused = spark.read.parquet(f"{tmp_path}/out/refused")
     assert_same_rows(refused.select("file_id", "reason"), [(2, "overlong"), (3, "bad_header")])
 
 
 def test_bad_product_records_are_set_aside_with_their_fields(spark, tmp_path):
-    files = deliveries(export("products", ["a", "toys", "+07"], ["b", "NA", "1 kg"], "0123456789"), ("products", "x\n1"))
+    mixed = export("products", ["a", "toys", "+07"], ["b", "NA", "1 kg"], "0123456789")
+    files = deliveries(mixed, ("products", "x\n1"))
     reading.load_product_exports(spark, write_marketplace(tmp_path / "in", export_files=files), f"{tmp_path}/out")
     table, quarantine, refused = (spark.read.parquet(f"{tmp_path}/out/{x}") for x in ("table", "quarantine", "refused"))
     assert rows_of(table) == [(1, 1, "a", "toys", 7, *[None] * 6)]
@@ -80,10 +82,11 @@ def test_bad_product_records_are_set_aside_with_their_fields(spark, tmp_path):
 
 def test_strict_validation_names_the_first_bad_score(spark, tmp_path):
     good, bad = export("order_reviews", ["r", "o", "4.9"]), export("order_reviews", ["r", "o", "5"], ["r", "o", "4,5"])
+    good_dir = write_marketplace(tmp_path / "good", export_files=deliveries(good))
+    assert rows_of(checks.validate_review_scores(spark, good_dir, strict=True)) == [(1, 1, "4.9", 4, None)]
+    bad_dir = write_marketplace(tmp_path / "bad", export_files=deliveries(good, bad))
     with pytest.raises(DataError, match="File 2, record 2: score '4,5' is not_a_number"):
-        checks.validate_review_scores(spark, write_marketplace(tmp_path / "a", export_files=deliveries(good, bad)), True)
-    scores = checks.validate_review_scores(spark, write_marketplace(tmp_path / "b", export_files=deliveries(good)), True)
-    assert rows_of(scores) == [(1, 1, "4.9", 4, None)]
+        checks.validate_review_scores(spark, bad_dir, strict=True)
 
 
 def test_a_file_can_be_read_with_its_inferred_types(spark, tmp_path):
@@ -107,10 +110,9 @@ def test_a_second_run_on_exports_replaces_the_first(spark, tmp_path):
 
 
 def test_one_telling_value_settles_day_and_month_for_its_whole_column(frame):
-    texts = frame(
-        "european string, american string, mixed string, words string",
-        [("02/01/2018", "02/01/2018", "2017-10-15T00:30:00.25", "soon"), ("25/01/2018", "01/25/2018", "5.3.2018", None)],
-    )
+    first = ("02/01/2018", "02/01/2018", "2017-10-15T00:30:00.25", "soon")
+    second = ("25/01/2018", "01/25/2018", "5.3.2018", None)
+    texts = frame("european string, american string, mixed string, words string", [first, second])
     assert rows_of(parse_guessed(texts, texts.columns)) == [
         (datetime(2018, 1, 2), datetime(2018, 2, 1), datetime(2017, 10, 15, 0, 30, 0, 250000), None),
         (datetime(2018, 1, 25), datetime(2018, 1, 25), datetime(2018, 3, 5), None),
@@ -121,7 +123,8 @@ def test_each_file_gets_its_own_time_format(spark, tmp_path):
     def items(*times):
         return export("order_items", *[["o", 1, "p", "s", time] for time in times])
 
-    files = deliveries(items("1/13/2018 9:05", "2/1/2018 9:05", "2018-03-01", "soon", "NA"), items("2/1/2018"), items("?"))
+    month_first = items("1/13/2018 9:05", "2/1/2018 9:05", "2018-03-01", "soon", "NA")
+    files = deliveries(month_first, items("2/1/2018"), items("?"))
     report = guess_time_formats(spark, write_marketplace(tmp_path / "in", export_files=files), f"{tmp_path}/out")
     assert_same_rows(
         report.drop("table_name", "column_name"),

@@ -123,7 +123,8 @@ def test_files_split_like_pythons_csv_module(frame, separator):
 
 
 def test_only_the_header_decides_the_separator(check):
-    check(delimited.detect_separator, {"a\tb\n1,2": "\t", "a,b\n1\t2": ",", "\r\n\na\tb": "\t", '"a\nb"\tc': "\t", "": ","})
+    cases = {"a\tb\n1,2": "\t", "a,b\n1\t2": ",", "\r\n\na\tb": "\t", '"a\nb"\tc': "\t", "": ","}
+    check(delimited.detect_separator, cases)
 
 
 def test_only_a_leading_byte_order_mark_goes(check):

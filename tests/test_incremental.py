@@ -90,7 +90,8 @@ def test_another_cut_in_another_order_gives_the_same_orders(spark, awkward_dir,
 
 def test_rejected_orders_are_quarantined_once_and_unchanged(spark, tmp_path):
     rows = [order(1, "NA", "2018-01-01"), order(2, "a", ""), order(3, "a", "soon"), order(0, "a", "2018-01-01")]
-    merged = orders.merge_order_updates(spark, write_marketplace(tmp_path / "in", shop_orders=rows), f"{tmp_path}/out", 1)
+    data_dir = write_marketplace(tmp_path / "in", shop_orders=rows)
+    merged = orders.merge_order_updates(spark, data_dir, f"{tmp_path}/out", n_batches=1)
     assert rows_of(merged.select("order_id", "row_no")) == [("a", 0)]
     expected = [(*rows[0], "no_order_id", 0), (*rows[1], "no_purchase_time", 0), (*rows[2], "bad_purchase_time", 0)]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/quarantine"), expected)
@@ -121,8 +122,9 @@ def test_a_late_first_review_wins_and_a_bad_score_stops_its_batch(spark, tmp_pat
     feed.add(review(2, "r", 1.9))
     query.processAllAvailable()
     query.stop()
+    spoiled = feed.add(review(3, "new", 4.0), review(4, "new", NAN))
     with pytest.raises(StreamingQueryException, match="review_score is missing"):
-        cleaning.start_review_cleaning(feed.add(review(3, "new", 4.0), review(4, "new", NAN)), folder).awaitTermination()
+        cleaning.start_review_cleaning(spoiled, folder).awaitTermination()
     assert rows_of(cleaning.review_table(spark, folder).read()) == [(2, "r", "o", 1, None, None)]
 
 

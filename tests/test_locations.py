@@ -107,12 +107,14 @@ def test_no_cluster_stays_empty_when_points_are_barely_enough(frame):
 
 
 def test_variants_and_typos_are_resolved_but_similar_towns_stay_apart(frame):
-    variants = ["SÃO TOMÉ", " sao  tome ", unicodedata.normalize("NFD", "são tomé"), "são tomé, aa", "sãotomé", "sã tomé"]
+    decomposed = unicodedata.normalize("NFD", "são tomé")
+    variants = ["SÃO TOMÉ", " sao  tome ", decomposed, "são tomé, aa", "sãotomé", "sã tomé"]
     rows = [(1, "AA", "são tomé")] * 99 + [(1, "AA", city) for city in variants]
     rows += [(1, None, "SAO TOME"), (1, "ZZ", "sao tome"), (None, "AA", "são tomén")]
     others = [(2, "AA", "são tomá")] * 3 + [(1, "AA", "vila nova"), (3, "BB", "sao tome"), (3, "BB", "ita")]
     addresses = frame("zip_prefix int, state string, city string", [*rows, *others, (1, "AA", "?"), (1, "AA", None)])
-    expected = {(state, city, "são tomé") for _, state, city in rows} | {(state, city, city) for _, state, city in others}
+    expected = {(state, city, "são tomé") for _, state, city in rows}
+    expected |= {(state, city, city) for _, state, city in others}
     assert_same_rows(standard_city_names(addresses).drop("n_rows"), expected)
 
 

@@ -1,7 +1,6 @@
 """Models are accurate on held-out rows, blind to what they may not see, and calm about degenerate input."""
 
 import math
-import os
 import shutil
 
 import numpy as np
@@ -46,7 +45,8 @@ def test_low_reviews_are_predicted_without_seeing_test_reviews(spark, sample_dir
     assert area >= 0.7
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/evaluation"), [(len(tested), float(area))])
 
-    soured = changed_copy(sample_dir, tmp_path / "in", "order_reviews", "review_score", 1.0, "order_id", tested.order_id)
+    column = "review_score"
+    soured = changed_copy(sample_dir, tmp_path / "in", "order_reviews", column, 1.0, "order_id", tested.order_id)
     assert_same_rows(predict_low_review(spark, soured).drop("is_low"), rows_of(predictions.drop("is_low")))
 
 

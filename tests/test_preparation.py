@@ -52,7 +52,8 @@ def test_sellers_report_their_shape_around_each_step(spark, tmp_path):
 
 
 def test_orders_are_compared_as_text_and_counted_before_parsing(spark, tmp_path):
-    rows = [order("a", "2018-1-2 3:04:05", "soon")] * 2 + [order("a", "2018-01-02 03:04:05", "soon"), order("b", "2018")]
+    rows = [order("a", "2018-1-2 3:04:05", "soon")] * 2
+    rows += [order("a", "2018-01-02 03:04:05", "soon"), order("b", "2018")]
     data_dir = write_marketplace(tmp_path / "in", shop_orders=numbered_rows(rows))
     cleaned = tables.clean_orders(spark, data_dir, f"{tmp_path}/out")
     texts = cleaned.select("row_no", "order_purchase_timestamp_clean")
@@ -76,7 +77,7 @@ def test_reviews_are_stored_best_first_and_counted_after_parsing(spark_at_scale,
     top = spark_at_scale.read.parquet(f"{tmp_path}/out/top")
     assert [row.row_no for row in top.collect()] == [row_no for _, row_no in stored[:5]]
     gaps = by_column(spark_at_scale.read.parquet(f"{tmp_path}/out/missing"), "n_missing")
-    assert (gaps["review_answer_timestamp"], gaps["review_comment_title"], gaps["review_comment_message"]) == (90, 90, 0)
+    assert gaps["review_answer_timestamp"] == gaps["review_comment_title"] == 90 and gaps["review_comment_message"] == 0
 
 
 @pytest.mark.parametrize("score", [None, NAN, float("inf")])
@@ -118,6 +119,15 @@ def test_a_rerun_replaces_its_output(spark, awkward_dir, tmp_path):
     assert run.read_prepared(spark, f"{tmp_path}/out", "sellers").count() == 2
 
 
+@pytest.mark.parametrize("foreign", ["table", "table/notes.txt"])
+def test_only_earlier_results_are_ever_replaced(spark, awkward_dir, tmp_path, foreign):
+    (tmp_path / foreign).parent.mkdir(exist_ok=True)
+    (tmp_path / foreign).write_text("mine")
+    with pytest.raises(FileExistsError, match="will not be replaced"):
+        tables.clean_sellers(spark, awkward_dir, str(tmp_path))
+    assert (tmp_path / foreign).read_text() == "mine"
+
+
 def test_unknown_tables_and_absent_columns_are_named(spark, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match=r"Unknown tables \['invoices'\]"):
         run.prepare_all(spark, awkward_dir, str(tmp_path), ["invoices"])
@@ -162,7 +172,8 @@ def test_reloading_a_month_leaves_the_others_untouched(spark, tmp_path):
 
 def test_the_command_line_prepares_files_of_any_name_and_time_format(spark, tmp_path, capsys):
     header = [*LAYOUTS["shop_orders"].columns, "gift note"]
-    (tmp_path / "export.txt").write_text(delimited_text([header, order("a", "25/1/2018"), order("b", "2018-01-25")], "\t"))
+    rows = [header, order("a", "25/1/2018"), order("b", "2018-01-25")]
+    (tmp_path / "export.txt").write_text(delimited_text(rows, "\t"))
     options = f"--input shop_orders={tmp_path}/export.txt --format tsv --time-format d/M/yyyy --output {tmp_path}/out"
     main(["prepare", *options.split()])
     assert "shop_orders" in capsys.readouterr().out

@@ -35,10 +35,8 @@ def test_shape_and_gaps_leave_out_the_row_number(table):
 
 
 def test_numeric_columns_get_interpolated_quartiles(table):
-    assert_same_rows(
-        profile.describe_table(table),
-        [("a.b", 4, 4.0, (50 / 3) ** 0.5, 1.0, 1.75, 2.5, 4.75, 10.0), ("count", 1, 7.0, None, 7.0, 7.0, 7.0, 7.0, 7.0)],
-    )
+    several = ("a.b", 4, 4.0, (50 / 3) ** 0.5, 1.0, 1.75, 2.5, 4.75, 10.0)
+    assert_same_rows(profile.describe_table(table), [several, ("count", 1, 7.0, None, 7.0, 7.0, 7.0, 7.0, 7.0)])
 
 
 def test_without_numbers_the_summary_is_of_text_and_ties_go_to_the_smallest(table):
@@ -54,7 +52,8 @@ def test_any_schema_can_be_audited(spark, frame, tmp_path):
 
 
 def test_previews_show_the_lowest_row_numbers_untouched(spark, awkward_dir, empty_dir):
-    first_rows = """SELECT table_name, row_number() OVER (PARTITION BY table_name ORDER BY row_no) - 1 AS position, row_no
+    first_rows = """SELECT table_name, row_number() OVER (PARTITION BY table_name ORDER BY row_no) - 1 AS position,
+                           row_no
                     FROM records QUALIFY position < 5"""
     previews = preview_tables(spark, awkward_dir).collect()
     assert_same_rows([row[:3] for row in previews], run_sql(with_shared_views(first_rows), awkward_dir)[1])
@@ -74,15 +73,28 @@ def test_quantiles_are_exact_when_groups_span_slices(spark_at_scale):
     assert_same_rows(found, [(name, len(xs), *np.quantile(xs, shares).tolist()) for name, xs in groups.items()])
 
 
+@pytest.mark.parametrize("n_values", [1999, 2000, 2001, 300_002])
+def test_summaries_stay_exact_when_values_are_bracketed(spark, n_values):
+    shapes = {"rising": "id", "falling": "-id * id", "scattered": "id * 7919 % 100003", "two values": "id % 2"}
+    values = spark.range(0, n_values, 1, 7).selectExpr(*[f"double({x}) AS `{name}`" for name, x in shapes.items()])
+    local = values.toArrow().to_pandas().describe()
+    assert_same_rows(profile.describe_table(values), [(name, n_values, *local[name][1:]) for name in shapes])
+
+
 def test_a_constant_falls_into_the_first_bin_and_the_maximum_into_the_last(frame):
-    values = frame("kind string, value double", [("flat", 2.0), ("flat", 2.0), ("wide", 0.0), ("wide", 9.0), ("none", NAN)])
+    rows = [("flat", 2.0), ("flat", 2.0), ("wide", 0.0), ("wide", 9.0), ("none", NAN)]
+    values = frame("kind string, value double", rows)
     filled = [("flat", 0, 2, 2.0, 2.0), ("wide", 0, 1, 0.0, 0.0), ("wide", 1, 1, 9.0, 9.0)]
     assert_same_rows(distributions.histograms(values, ["kind"], 2), [*filled, ("flat", 1, 0, None, None)])
 
 
 def test_correlations_use_the_rows_that_each_pair_has(frame):
     chance = random.Random(2)
-    rows = [[None if chance.random() < 0.2 else float(x + chance.randrange(6)) ** 2 for x in (n % 4,) * 3] for n in range(90)]
+
+    def noisy(level):
+        return None if chance.random() < 0.2 else float(level + chance.randrange(6)) ** 2
+
+    rows = [[noisy(number % 4) for _ in "abc"] for number in range(90)]
     table = frame("row_no int, a double, b double, c double", numbered_rows(rows)).withColumn("flat", F.lit(0.1))
     found = {(row.column_a, row.column_b): row for row in correlations(table, ["flat", "c", "b", "a"]).collect()}
     local = pd.DataFrame(rows, columns=list("abc"))

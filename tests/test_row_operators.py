@@ -59,11 +59,15 @@ def test_missing_words_are_values_until_they_are_made_null(frame):
 
 
 def test_missing_values_equal_each_other_and_case_matters(table):
-    assert duplicates.duplicate_count(table).first() == (2,)
+    assert duplicates.duplicate_count(table).first() == duplicates.rare_duplicate_count(table).first() == (2,)
     assert_same_rows(duplicates.distinct_rows(table), [(3, 1, None, "p"), (5, 2, 1.0, "p"), (6, 2, 1.0, "P")])
     assert duplicates.distinct_rows(table.drop("row_no")).count() == 3
 
 
+def test_rows_that_only_share_their_hash_are_no_repeats(frame):
+    assert duplicates.rare_duplicate_count(frame("a string, b string", [("x", None), (None, "x")])).first() == (0,)
+
+
 def test_long_texts_are_compared_to_their_end(frame):
     texts = frame("text string", [("x" * 5000 + ending,) for ending in "aab"])
     assert duplicates.duplicate_count(texts).first() == (1,)

@@ -49,6 +49,11 @@ def test_a_salted_lookup_equals_a_plain_join_and_spreads_hot_keys(spark_at_scale
     assert largest_share(found, F.spark_partition_id()) < 0.25
 
 
+def test_keys_of_different_types_are_refused(spark, frame):
+    with pytest.raises(ValueError, match="same types on both sides"):
+        joins.lookup(skewed_rows(spark), frame("key int"), "key")
+
+
 def test_only_a_table_of_known_small_size_is_broadcast(spark):
     assert joins.fits_broadcast(spark.range(1000))
     assert not joins.fits_broadcast(spark.range(10**9).groupBy("id").count())

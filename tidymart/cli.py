@@ -54,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
 
     prepare = commands.add_parser("prepare", help="audit or clean tables, and store them with their reports")
     prepare.add_argument("--data-dir", help="folder of TABLE.parquet, TABLE.csv or TABLE.tsv")
-    prepare.add_argument("--tables", nargs="+", default=list(LAYOUTS), metavar="TABLE", help="the tables to take from it")
+    prepare.add_argument("--tables", nargs="+", default=list(LAYOUTS), metavar="TABLE", help="the tables to take")
     prepare.add_argument("--input", action="append", default=[], type=_named_path, metavar="TABLE=PATH")
     prepare.add_argument("--format", choices=FORMATS, help="by default the name and header of each input decide")
     prepare.add_argument("--time-format", action="append", metavar="PATTERN", help="replaces the standard formats")

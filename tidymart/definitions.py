@@ -48,8 +48,9 @@ def _cell_views() -> list[str]:
     for table, layout in LAYOUTS.items():
         for position, (name, kind) in enumerate(layout.types.items()):
             number = "NULL" if kind == "string" else name
-            listed.append(f"('{table}', '{name}', {position}, '{kind}')")
-            cells.append(f"SELECT '{table}', '{name}', {position}, row_no, {name}::VARCHAR, {number}::DOUBLE FROM {table}_n")
+            identity = f"'{table}', '{name}', {position}"
+            listed.append(f"({identity}, '{kind}')")
+            cells.append(f"SELECT {identity}, row_no, {name}::VARCHAR, {number}::DOUBLE FROM {table}_n")
     return [
         f"missing_words(word) AS (SELECT unnest([{_WORDS}]))",
         f"data_columns(table_name, column_name, position, data_type) AS (VALUES {', '.join(listed)})",

@@ -18,15 +18,15 @@ def parse_timestamp(text: Column, formats: Sequence[str] = STANDARD_FORMATS) ->
     """
     if tuple(formats) == STANDARD_FORMATS:
         return F.when(text.rlike(_STANDARD_SPELLING), text.try_cast("timestamp_ntz"))
-    return F.coalesce(*[parse_in_format(text, F.lit(time_format)) for time_format in formats])
+    return F.coalesce(*[parse_in_format(text, time_format) for time_format in formats])
 
 
-def parse_in_format(text: Column, time_format: Column) -> Column:
+def parse_in_format(text: Column, time_format: str) -> Column:
     """The time that the text spells in a Spark datetime pattern, or null.
 
     The text is read as UTC, because Spark would move a local time that daylight saving skips.
     """
-    instant = F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.concat(time_format, F.lit("|X")))
+    instant = F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{time_format}|X"))
     return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
 
 

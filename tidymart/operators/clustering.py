@@ -1,5 +1,6 @@
 """k-means that gives exactly ``k`` non-empty, settled clusters whenever there are ``k`` distinct points."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -48,6 +49,7 @@ def _farthest_points(points: DataFrame, features: Sequence[str], centers: Sequen
 
 def _settle(points: DataFrame, features: Sequence[str], centers: list[Center], k: int) -> list[Center]:
     """Lloyd steps until little is left to gain. A center without points moves to a point far from all others."""
+    previous_cost = math.inf
     while True:
         centers = sorted(centers)
         clusters = cluster_summary(points, features, centers).collect()
@@ -55,13 +57,11 @@ def _settle(points: DataFrame, features: Sequence[str], centers: list[Center], k
             centers = [centers[cluster.cluster_id] for cluster in clusters]
             centers += _farthest_points(points, features, centers, k - len(centers))
             continue
-        gain = sum(
-            cluster.n_points * (mean - value) ** 2
-            for cluster in clusters
-            for mean, value in zip(cluster.mean, centers[cluster.cluster_id], strict=True)
-        )
-        if gain <= SETTLED_GAIN * sum(cluster.sum_squares for cluster in clusters):
+        cost = sum(cluster.sum_squares for cluster in clusters)
+        gain = sum(cluster.n_points * math.dist(cluster.mean, centers[cluster.cluster_id]) ** 2 for cluster in clusters)
+        if gain <= SETTLED_GAIN * cost or cost >= previous_cost:
             return centers
+        previous_cost = cost
         centers = [tuple(cluster.mean) for cluster in clusters]
 
 
@@ -71,8 +71,9 @@ def learn_centers(df: DataFrame, features: Sequence[str], k: int) -> list[Center
     The features must be present doubles. The rows are read many times, so they should be stored.
     """
     points = df.select(*columns(features))
-    few = points.distinct().take(k + 1)
-    if len(few) <= k:
+    # The estimate spares a large table the shuffle that listing distinct points would take.
+    may_be_few = points.agg(F.approx_count_distinct(F.struct("*"))).first()[0] <= 4 * k
+    if may_be_few and len(few := points.distinct().take(k + 1)) <= k:
         return sorted(tuple(point) for point in few)
     vectors = points.select(array_to_vector(F.array("*")).alias("features"))
     model = KMeans(k=k, seed=SEED, initSteps=3, maxIter=10).fit(vectors)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidymart.functions.names import ROW_NO, column
 from tidymart.operators.columns import cells, require_columns
 from tidymart.operators.distributions import ranked_counts
-from tidymart.operators.frames import small_frame
+from tidymart.operators.frames import with_all_keys
 from tidymart.operators.joins import lookup
 from tidymart.operators.missing import null_nans
 from tidymart.sources.parquet import materialize
@@ -63,5 +63,4 @@ def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
         )
     )
     named_pairs = [(pair, variables[a], variables[b]) for pair, (a, b) in enumerate(pairs)]
-    listed = small_frame(df.sparkSession, named_pairs, "pair int, column_a string, column_b string")
-    return listed.join(coefficients, "pair", "left").drop("pair").fillna(0, ["n"])
+    return with_all_keys(coefficients, named_pairs, "pair int, column_a string, column_b string", ["n"]).drop("pair")

@@ -21,6 +21,12 @@ from tidymart.sources.parquet import materialize
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 STATISTICS = ("count", "mean", "std", "min", *QUARTILES, "max")
 
+# The sketch misplaces a quantile by at most 1 / SKETCH_ACCURACY of the values. A bracket reaches three times as
+# far to either side, which in a group of at least SMALLEST_BRACKETED values also covers the rounding of ranks.
+SKETCH_ACCURACY = 1000
+BRACKET = 3 / SKETCH_ACCURACY
+SMALLEST_BRACKETED = 2 * SKETCH_ACCURACY
+
 
 def ranked_counts(
     values: DataFrame, groups: Sequence[str], counts: Mapping[str, Column], slices_where: Column | None = None
@@ -53,19 +59,39 @@ def quantiles(values: DataFrame, groups: Sequence[str], wanted: Mapping[str, flo
     )
 
 
+def _pulled_into_brackets(n_brackets: int) -> Column:
+    """The value if it lies in one of the ascending ranges that ``cuts`` lists, else the edge of a neighbouring one.
+
+    No two values swap their order by this, so whatever lies in a range keeps both its value and its rank.
+    """
+    value, cuts = F.col("value"), F.col("cuts")
+    reached = [F.when(value >= cuts[2 * index], F.least(value, cuts[2 * index + 1])) for index in range(n_brackets)]
+    return F.greatest(cuts[0], *reached)
+
+
 def summarize(values: DataFrame, groups: Sequence[str], wanted: Mapping[str, float] = QUARTILES) -> DataFrame:
-    """Per group: ``count``, ``mean``, sample ``std``, ``min``, the wanted exact quantiles and ``max``."""
-    moments = (
-        require_values(values, ["value"])
-        .groupBy(*columns(groups))
-        .agg(
+    """Per group: ``count``, ``mean``, sample ``std``, ``min``, the wanted exact quantiles and ``max``.
+
+    This reads the values twice but shuffles hardly any, which suits few, large groups. The first pass takes the
+    moments and a sketch, whose guaranteed error gives a narrow bracket around each quantile. In the second pass
+    all other values collapse onto the brackets' edges before they are counted and ranked.
+    """
+    present = require_values(values, ["value"])
+    edges = [min(max(share + side, 0.0), 1.0) for share in sorted(wanted.values()) for side in (-BRACKET, BRACKET)]
+    cuts = F.when(F.count("*") >= SMALLEST_BRACKETED, F.percentile_approx("value", edges, SKETCH_ACCURACY))
+    overview = materialize(
+        present.groupBy(*columns(groups)).agg(
             F.avg("value").alias("mean"),
             F.stddev_samp("value").alias("std"),
             F.min("value").alias("min"),
             F.max("value").alias("max"),
+            cuts.alias("cuts"),
         )
     )
-    summary = join_on(moments, quantiles(values, groups, wanted), groups, "inner", nulls_match=True)
+    narrowed = lookup(present, overview.select(*columns(groups), "cuts"), groups, "inner", nulls_match=True)
+    value = F.coalesce(_pulled_into_brackets(len(wanted)), "value")
+    exact = quantiles(narrowed.withColumn("value", value), groups, wanted)
+    summary = lookup(exact, overview, groups, "inner", nulls_match=True, keys_like=overview)
     return summary.select(*columns(groups), "count", "mean", "std", "min", *wanted, "max")
 
 

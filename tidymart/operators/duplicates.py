@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidymart.functions.names import ROW_NO, column, columns
 from tidymart.operators.columns import data_columns, require_columns
-from tidymart.operators.joins import lookup
+from tidymart.operators.joins import lookup, with_known_size
 from tidymart.operators.missing import null_nans
 
 COPIES = "__copies"
@@ -57,6 +57,16 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     return copy_counts(df).agg(total(F.col(COPIES) - 1).alias("n_duplicates"))
 
 
+def rare_duplicate_count(df: DataFrame) -> DataFrame:
+    """:func:`duplicate_count` for a table that should have few repeats or none.
+
+    Only 8-byte hashes are shuffled. The rows that share one are then compared in full, so the count is exact.
+    """
+    hashed = null_nans(df).withColumn("__hash", F.xxhash64(*columns(data_columns(df))))
+    shared = with_known_size(hashed.groupBy("__hash").agg(F.count("*").alias(COPIES)).where(F.col(COPIES) > 1))
+    return duplicate_count(lookup(hashed, shared, "__hash", "left_semi").drop("__hash"))
+
+
 def duplicate_histogram(df: DataFrame) -> DataFrame:
     """``is_duplicate`` and ``count`` for first occurrences and for repeats, larger first, without zeros."""
     firsts = F.struct(F.count("*").alias("count"), F.lit(True).alias("is_first"))

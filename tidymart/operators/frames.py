@@ -35,3 +35,13 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def with_all_keys(report: DataFrame, keys: Iterable[Sequence], schema: str, zeros: Sequence[str]) -> DataFrame:
+    """Give a grouped report a row for every listed key. Keys that had no rows get 0 in ``zeros`` and else null.
+
+    The report has at most one row per listed key, which bounds the broadcast.
+    """
+    listed = small_frame(report.sparkSession, keys, schema)
+    shared = [name for name in listed.columns if name in report.columns]
+    return listed.join(F.broadcast(report), shared, "left").fillna(0, list(zeros))

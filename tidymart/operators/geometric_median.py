@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidymart.operators.frames import union_all
-from tidymart.operators.joins import lookup
+from tidymart.operators.joins import lookup, with_known_size
 from tidymart.sources.parquet import materialize
 
 SHARD_SIZE = 4096
 SHARD_STEPS = 60
 # Weiszfeld steps still descend when stretched by any factor below 2, and then converge much faster.
 STEP_STRETCH = 1.6
+# Among points that agree in eleven digits, a step would be lost in the rounding of the center.
+RESOLUTION = 1e-11
 
 
 def _solve_shards(xs: Column, ys: Column, smoothing: float) -> Column:
@@ -44,7 +46,7 @@ def _solve_shards(xs: Column, ys: Column, smoothing: float) -> Column:
 
 
 def _starting_centers(points: DataFrame, group: str, smoothing: float, shard_size: int) -> DataFrame:
-    sizes = materialize(points.groupBy(group).agg(F.ceil(F.count("*") / shard_size).alias("n_shards")))
+    sizes = with_known_size(points.groupBy(group).agg(F.ceil(F.count("*") / shard_size).alias("n_shards")))
     shards = (
         lookup(points, sizes, group, "inner")
         .groupBy(group, F.pmod(F.xxhash64("x", "y"), "n_shards"))
@@ -74,10 +76,11 @@ def _check(points: DataFrame, centers: DataFrame, group: str, tolerance: float)
     pull_x, pull_y = F.avg(weight * dx), F.avg(weight * dy)
     gain = F.avg(weight * distance * distance) - pull_x * F.avg(dx) - pull_y * F.avg(dy)
     lower_bound = gain / (1 + F.hypot(pull_x, pull_y))
+    is_one_spot = F.avg(distance) <= RESOLUTION * F.hypot("center_x", "center_y")
     return offsets.groupBy(group, "center_x", "center_y").agg(
         F.count("*").alias("n_points"),
         F.avg(distance).alias("mean_distance"),
-        ((F.avg(distance) == 0) | (F.avg(distance) <= (1 + tolerance) * lower_bound)).alias("is_proven"),
+        (is_one_spot | (F.avg(distance) <= (1 + tolerance) * lower_bound)).alias("is_proven"),
         (STEP_STRETCH * F.try_divide(pull_x, F.avg(weight))).alias("step_x"),
         (STEP_STRETCH * F.try_divide(pull_y, F.avg(weight))).alias("step_y"),
     )

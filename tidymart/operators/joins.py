@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidymart.functions.names import column, columns
 from tidymart.session import shuffle_partitions
+from tidymart.sources.parquet import materialize
 
 MAX_HOT_KEYS = 1000
 SALTS_PER_PARTITION = 4
@@ -25,6 +26,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return input_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def with_known_size(summary: DataFrame) -> DataFrame:
+    """Prepare a lookup table that should be far smaller than its input: store it, unless the input is small too."""
+    return summary if fits_broadcast(summary) else materialize(summary)
+
+
 def hot_key_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that alone would fill half a shuffle partition, found by a fixed-size sketch."""
     sketch = (
@@ -79,6 +85,9 @@ def lookup(
     Which keys are taken for hot affects only speed, never the result.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    row_types, table_types = ([dict(df.dtypes).get(key) for key in keys] for df in (rows, table))
+    if None in row_types or row_types != table_types:
+        raise ValueError(f"The keys {keys} need the same types on both sides, not {row_types} and {table_types}")
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how, nulls_match)
     hot = hot_key_hashes(rows if keys_like is None else keys_like, keys)

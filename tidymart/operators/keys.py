@@ -62,15 +62,16 @@ def link_report(parent_keys: DataFrame, children: Mapping[str, DataFrame]) -> Da
 
 def _column_sets(values: DataFrame, n_columns: int) -> DataFrame:
     """For each set of ``members``, the ``n_values`` that occur in exactly those columns. Sets travel as bit masks."""
-    member = F.col("member")
-    words = [
-        F.bit_or(F.when(member.between(start, start + _WORD_BITS - 1), F.expr(f"shiftleft(1L, member - {start})")))
-        for start in range(0, n_columns, _WORD_BITS)
+    starts = range(0, n_columns, _WORD_BITS)
+    words = [f"word_{start}" for start in starts]
+    bits = [
+        F.expr(f"bit_or(if(member - {start} BETWEEN 0 AND {_WORD_BITS - 1}, shiftleft(1L, member - {start}), 0))")
+        for start in starts
     ]
-    masks = values.groupBy("is_text", "value").agg(F.array(*words).alias("mask"))
-    is_member = f"bit_get(mask[int(i DIV {_WORD_BITS})], i % {_WORD_BITS}) = 1"
+    masks = values.groupBy("is_text", "value").agg(*[mask.alias(word) for mask, word in zip(bits, words, strict=True)])
+    is_member = f"bit_get(array({', '.join(words)})[int(i DIV {_WORD_BITS})], i % {_WORD_BITS}) = 1"
     members = F.expr(f"filter(sequence(0, {n_columns - 1}), i -> {is_member})")
-    return masks.groupBy("mask").agg(F.count("*").alias("n_values")).select(members.alias("members"), "n_values")
+    return masks.groupBy(*words).agg(F.count("*").alias("n_values")).select(members.alias("members"), "n_values")
 
 
 def contained_columns(tables: Mapping[str, DataFrame], min_containment: float = 0.5) -> DataFrame:

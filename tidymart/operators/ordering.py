@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tidymart.functions.names import ROW_NO, column, columns
 from tidymart.operators.columns import require_columns
-from tidymart.operators.joins import join_on
+from tidymart.operators.joins import with_known_size
 from tidymart.operators.missing import null_nans
 from tidymart.sources.parquet import materialize
 
 SLICE = "__slice"
 
+_GROUP = "__group"
 _PLACE = "__place"
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _PLACE_MASK = (1 << 33) - 1
@@ -99,20 +100,21 @@ def running_totals(
     ``sliced`` comes from :func:`into_slices`, ordered by the groups and then ``order_by``. ``slices_where`` skips
     slices whose rows the caller does not need. It sees each slice of a group as one row, with ``w`` summed.
     """
-    group = Window.partitionBy(*columns(groups))
-    up_to_slice = group.orderBy(SLICE)
-    up_to_row = Window.partitionBy(*columns(groups), SLICE).orderBy(column(order_by))
-    up_to_row = up_to_row.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    slices = sliced.groupBy(*columns(groups), SLICE).agg(*[F.sum(weight).alias(weight) for weight in weights])
+    # As a struct, a group with nulls joins like any other, and the join and the window can share one shuffle.
+    rows = sliced.withColumn(_GROUP, F.struct(*columns(groups)))
+    group = Window.partitionBy(_GROUP)
+    slices = rows.groupBy(SLICE, _GROUP).agg(*[F.sum(weight).alias(weight) for weight in weights])
     slices = slices.withColumns(
-        {f"{weight}_before": F.sum(weight).over(up_to_slice) - F.col(weight) for weight in weights}
+        {f"{weight}_before": F.sum(weight).over(group.orderBy(SLICE)) - F.col(weight) for weight in weights}
         | {f"{weight}_total": F.sum(weight).over(group) for weight in weights}
     )
     if slices_where is not None:
         slices = slices.where(slices_where)
-    rows = join_on(sliced, slices.drop(*weights), [*groups, SLICE], "inner", nulls_match=True)
-    within_slice = {weight: F.sum(weight).over(up_to_row) - F.col(weight) for weight in weights}
-    return rows.withColumns(
-        {f"{weight}_before": F.col(f"{weight}_before") + earlier for weight, earlier in within_slice.items()}
-    ).drop(SLICE)
+
+    up_to_row = Window.partitionBy(SLICE, _GROUP).orderBy(column(order_by))
+    up_to_row = up_to_row.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = {
+        f"{weight}_before": F.col(f"{weight}_before") + F.sum(weight).over(up_to_row) - F.col(weight)
+        for weight in weights
+    }
+    return rows.join(with_known_size(slices.drop(*weights)), [SLICE, _GROUP]).withColumns(before).drop(SLICE, _GROUP)

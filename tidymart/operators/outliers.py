@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tidymart.operators.distributions import quantiles
+from tidymart.operators.distributions import summarize
 from tidymart.operators.frames import small_frame
-from tidymart.operators.joins import lookup
+from tidymart.operators.joins import lookup, with_known_size
 from tidymart.operators.missing import require_values
 from tidymart.sources.parquet import materialize
 
@@ -20,7 +20,7 @@ FENCE_TOLERANCE = 1e-6
 def outside_fences(values: DataFrame, group: str) -> DataFrame:
     """The rows more than 1.5 interquartile ranges outside their group's ``p25`` and ``p75``, with the ``side``."""
     rows = materialize(require_values(values, [group, "value"]))
-    quartiles = materialize(quantiles(rows, [group], {"p25": 0.25, "p75": 0.75}).drop("count"))
+    quartiles = with_known_size(summarize(rows, [group], {"p25": 0.25, "p75": 0.75}).select(group, "p25", "p75"))
     value, p25, p75 = F.col("value"), F.col("p25"), F.col("p75")
     reach = FENCE_WIDTH * (p75 - p25) + FENCE_TOLERANCE
     side = F.when(value < p25 - reach, "low").when(value > p75 + reach, "high")
@@ -87,8 +87,8 @@ def sigma_clip(values: DataFrame, names: list[str], n_deviations: float = 3.0) -
     counts = materialize(counts)
     states = unsettled = {name: _Clipping() for name in names}
     while unsettled:
-        moving = [sums for sums in _kept_sums(counts, unsettled) if states[sums.column_name].advance(sums, n_deviations)]
-        unsettled = {sums.column_name: states[sums.column_name] for sums in moving}
+        sums = {row.column_name: row for row in _kept_sums(counts, unsettled)}
+        unsettled = {name: states[name] for name in sums if states[name].advance(sums[name], n_deviations)}
     return small_frame(
         values.sparkSession,
         [(name, state.n_values, state.n_cuts, *state.kept) for name, state in states.items()],

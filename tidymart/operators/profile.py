@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tidymart.functions.names import ROW_NO
-from tidymart.operators.columns import cells, data_columns, select_column
+from tidymart.functions.names import ROW_NO, column
+from tidymart.operators.columns import data_columns, select_column
 from tidymart.operators.distributions import summarize
 from tidymart.operators.duplicates import COPIES, copy_counts, total
-from tidymart.operators.frames import per_table, small_frame
+from tidymart.operators.frames import small_frame, union_all, with_all_keys
 from tidymart.operators.missing import is_complete, missing_cells, missing_flags, null_nans
 
-COLUMN_ID = ["table_name", "column_name"]
+COLUMN_ID = "column_id"
 
 
 def shape(df: DataFrame) -> DataFrame:
@@ -97,20 +97,36 @@ def row_per_column(df: DataFrame, aggregates: Mapping[str, Sequence[Column]]) ->
 
 
 def table_cells(tables: Mapping[str, DataFrame], as_type: str) -> DataFrame:
-    """``table_name``, ``column_name`` and ``value`` of every present data cell of the tables."""
-    return per_table(tables, lambda df: cells(null_nans(df), data_columns(df), as_type)).where("value IS NOT NULL")
+    """``column_id`` and ``value`` of every present data cell. A number is cheaper to group by than two names."""
+    parts, first_id = [], 0
+    for df in tables.values():
+        values = [column(name).cast(as_type) for name in data_columns(df)]
+        listed = null_nans(df).select(F.posexplode(F.array(*values).cast(f"array<{as_type}>")).alias("place", "value"))
+        parts.append(listed.selectExpr(f"{first_id} + place AS {COLUMN_ID}", "value"))
+        first_id += len(values)
+    return union_all(parts).where("value IS NOT NULL")
 
 
-def for_every_column(tables: Mapping[str, DataFrame], report: DataFrame, zeros: Sequence[str]) -> DataFrame:
-    """Complete a report by table and column with the columns that have no values. Their ``zeros`` are 0."""
+def _column_list(tables: Mapping[str, DataFrame]) -> tuple[list[tuple], str]:
     names = [(table, name) for table, df in tables.items() for name in data_columns(df)]
-    listed = small_frame(report.sparkSession, names, "table_name string, column_name string")
-    return listed.join(report, COLUMN_ID, "left").fillna(0, list(zeros))
+    rows = [(*name, column_id) for column_id, name in enumerate(names)]
+    return rows, f"table_name string, column_name string, {COLUMN_ID} int"
+
+
+def with_column_names(tables: Mapping[str, DataFrame], report: DataFrame) -> DataFrame:
+    """Replace the ``column_id`` of :func:`table_cells` by ``table_name`` and ``column_name``."""
+    listed = small_frame(report.sparkSession, *_column_list(tables))
+    return F.broadcast(listed).join(report, COLUMN_ID).drop(COLUMN_ID)
+
+
+def for_every_column(tables: Mapping[str, DataFrame], report: DataFrame, zeros: Sequence[str]) -> DataFrame:
+    """Name the rows of a report by ``column_id``, and add the columns without values, with 0 in ``zeros``."""
+    return with_all_keys(report, *_column_list(tables), zeros).drop(COLUMN_ID)
 
 
 def describe_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column; all must be numeric."""
-    return for_every_column(tables, summarize(table_cells(tables, "double"), COLUMN_ID), zeros=["count"])
+    return for_every_column(tables, summarize(table_cells(tables, "double"), [COLUMN_ID]), zeros=["count"])
 
 
 def most_frequent(value: str, count: str) -> Column:
@@ -119,12 +135,12 @@ def most_frequent(value: str, count: str) -> Column:
 
 
 def _value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return table_cells(tables, "string").groupBy(*COLUMN_ID, "value").agg(F.count("*").alias("n_rows"))
+    return table_cells(tables, "string").groupBy(COLUMN_ID, "value").agg(F.count("*").alias("n_rows"))
 
 
 def describe_texts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: ``count`` of present values, ``unique`` ones, the ``top`` value and its ``freq``."""
-    report = _value_counts(tables).groupBy(*COLUMN_ID)
+    report = _value_counts(tables).groupBy(COLUMN_ID)
     report = report.agg(
         F.sum("n_rows").alias("count"),
         F.count("*").alias("unique"),
@@ -153,9 +169,10 @@ def top_values(tables: Mapping[str, DataFrame], k: int = 10) -> DataFrame:
     Spark applies the rank limit before the window's shuffle, so each task passes on ``k`` values per column.
     """
     counts = _value_counts(tables)
-    rank = F.row_number().over(Window.partitionBy(*COLUMN_ID).orderBy(F.desc("n_rows"), "value"))
+    rank = F.row_number().over(Window.partitionBy(COLUMN_ID).orderBy(F.desc("n_rows"), "value"))
     best = counts.withColumn("rank", rank).where(F.col("rank") <= k)
-    totals = counts.groupBy(*COLUMN_ID).agg(F.sum("n_rows").alias("n_present"))
-    return best.join(totals, COLUMN_ID).selectExpr(
-        *COLUMN_ID, "rank - 1 AS position", "value", "n_rows", "n_rows / n_present AS share"
+    totals = counts.groupBy(COLUMN_ID).agg(F.sum("n_rows").alias("n_present"))
+    shares = best.join(F.broadcast(totals), COLUMN_ID).selectExpr(
+        COLUMN_ID, "rank - 1 AS position", "value", "n_rows", "n_rows / n_present AS share"
     )
+    return with_column_names(tables, shares)

@@ -1,6 +1,9 @@
-"""Estimates from fixed-size sketches: one scan, and only the sketches cross the network."""
+"""Estimates from fixed-size sketches: one scan, and only the sketches cross the network.
 
-from collections.abc import Sequence
+A large table is read by so many tasks that even their sketches are too much for one. They are merged in two levels.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,50 +12,73 @@ from pyspark.sql.types import NumericType
 from tidymart.functions.names import column, columns, quoted
 from tidymart.operators.columns import data_columns, require_columns
 from tidymart.operators.distributions import QUARTILES
+from tidymart.operators.duplicates import total
 from tidymart.operators.missing import missing_flags, null_nans
 from tidymart.operators.profile import row_per_column
 
+MERGE_GROUPS = 256
 # A sketch of 2**k slots counts distinct values with a standard error of about 2**(-k/2).
 COLUMN_SKETCH_LOG_SIZE = 14
 ROW_SKETCH_LOG_SIZE = 19
-# An estimated quantile is off by at most the reciprocal of this, as a share of the values.
-QUANTILE_ACCURACY = 10_000
+# With this size, 99 of 100 estimated quantiles are off by less than 0.04% of the values.
+QUANTILE_SKETCH_SIZE = 8192
 # An estimated frequency is off by at most 3.5 divided by this, as a share of the values.
 TRACKED_VALUES = 10_000
 
 
-def _distinct_estimate(hashed: Column, log_size: int) -> Column:
-    return F.least(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, log_size)), F.count(hashed))
+def _partial_sketches(df: DataFrame, *sketches: Column) -> DataFrame:
+    return null_nans(df).withColumn("__group", F.spark_partition_id() % MERGE_GROUPS).groupBy("__group").agg(*sketches)
+
+
+def _sketch_columns(
+    df: DataFrame, names: Sequence[str], build: Callable[[str], list[Column]], merge: Callable[[Column], list[Column]]
+) -> DataFrame:
+    """One row per column. ``build`` names its first aggregates, and ``merge`` takes them, as a struct, to the last."""
+    require_columns(df, names)
+    parts = {name: f"part_{index}" for index, name in enumerate(names)}
+    partial = _partial_sketches(df, *[F.struct(*build(name)).alias(part) for name, part in parts.items()])
+    return row_per_column(partial, {name: merge(F.col(part)) for name, part in parts.items()})
 
 
 def estimate_quartiles(df: DataFrame) -> DataFrame:
     """Per numeric column: the exact ``count``, ``min`` and ``max``, and estimated quartiles."""
 
-    def figures(value: Column) -> list[Column]:
-        estimates = F.percentile_approx(value, list(QUARTILES.values()), QUANTILE_ACCURACY)
-        quartiles = [estimates[index].alias(name) for index, name in enumerate(QUARTILES)]
-        return [F.count(value).alias("count"), F.min(value).alias("min"), *quartiles, F.max(value).alias("max")]
+    def build(name: str) -> list[Column]:
+        value = column(name).cast("double")
+        sketch = F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE).alias("sketch")
+        return [F.count(value).alias("n"), F.min(value).alias("min"), F.max(value).alias("max"), sketch]
+
+    def merge(part: Column) -> list[Column]:
+        count, sketch = total(part["n"]), F.kll_merge_agg_double(part["sketch"], QUANTILE_SKETCH_SIZE)
+        quartiles = [
+            F.when(count > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(share))).alias(name)
+            for name, share in QUARTILES.items()
+        ]
+        return [count.alias("count"), F.min(part["min"]).alias("min"), *quartiles, F.max(part["max"]).alias("max")]
 
-    return row_per_column(df, {name: figures(column(name).cast("double")) for name in data_columns(df, NumericType)})
+    return _sketch_columns(df, data_columns(df, NumericType), build, merge)
 
 
-def estimate_distinct_values(df: DataFrame) -> DataFrame:
+def estimate_distinct_values(df: DataFrame, log_size: int = COLUMN_SKETCH_LOG_SIZE) -> DataFrame:
     """Per column: the exact ``n_present`` and an estimate of ``n_distinct``."""
 
-    def figures(value: Column) -> list[Column]:
-        n_distinct = _distinct_estimate(F.when(value.isNotNull(), F.xxhash64(value)), COLUMN_SKETCH_LOG_SIZE)
-        return [F.count(value).alias("n_present"), n_distinct.alias("n_distinct")]
+    def build(name: str) -> list[Column]:
+        hashed = F.when(column(name).isNotNull(), F.xxhash64(column(name)))
+        return [F.count(column(name)).alias("n"), F.hll_sketch_agg(hashed, log_size).alias("sketch")]
+
+    def merge(part: Column) -> list[Column]:
+        n_distinct = F.least(F.hll_sketch_estimate(F.hll_union_agg(part["sketch"])), total(part["n"]))
+        return [total(part["n"]).alias("n_present"), n_distinct.alias("n_distinct")]
 
-    return row_per_column(df, {name: figures(column(name)) for name in data_columns(df)})
+    return _sketch_columns(df, data_columns(df), build, merge)
 
 
 def estimate_duplicates(df: DataFrame) -> DataFrame:
     """The exact ``n_rows``, and estimates of ``n_distinct`` rows and of ``n_duplicates``."""
     # The hash skips nulls, so the flags are needed to tell in which column a gap lies.
     hashed = null_nans(df).select(F.xxhash64(*columns(data_columns(df)), *missing_flags(df).values()).alias("hash"))
-    n_distinct = _distinct_estimate(F.col("hash"), ROW_SKETCH_LOG_SIZE)
-    counts = hashed.agg(F.count("*").alias("n_rows"), n_distinct.alias("n_distinct"))
-    return counts.withColumn("n_duplicates", F.expr("n_rows - n_distinct"))
+    counts = estimate_distinct_values(hashed, ROW_SKETCH_LOG_SIZE)
+    return counts.selectExpr("n_present AS n_rows", "n_distinct", "n_present - n_distinct AS n_duplicates")
 
 
 def estimate_frequent_values(df: DataFrame, names: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -62,21 +88,27 @@ def estimate_frequent_values(df: DataFrame, names: Sequence[str], share: float =
     """
     require_columns(df, names)
     cut = 0.75 * share
+    # So many values can reach the cut, and null may take one more place.
     most = int(1 / cut) + 1
+    tracked = max(TRACKED_VALUES, 20 * most)
 
-    def figures(name: str) -> list[Column]:
-        sketch = f"approx_top_k(CAST({quoted(name)} AS STRING), {most}, {max(TRACKED_VALUES, 20 * most)})"
-        frequent = F.expr(f"{sketch} FILTER (WHERE {quoted(name)} IS NOT NULL)")
-        return [F.count(column(name)).alias("n_present"), frequent.alias("frequent")]
+    def part(name: str) -> Column:
+        sketch = F.expr(f"approx_top_k_accumulate(CAST({quoted(name)} AS STRING), {tracked})")
+        return F.struct(F.lit(name).alias("column_name"), F.count(column(name)).alias("n"), sketch.alias("sketch"))
 
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})")
     return (
-        row_per_column(df, {name: figures(name) for name in names})
+        _partial_sketches(df, F.array(*map(part, names)).alias("parts"))
+        .select(F.inline("parts"))
+        .groupBy("column_name")
+        .agg(F.sum("n").alias("n_present"), frequent.alias("frequent"))
         .select("column_name", F.inline("frequent").alias("value", "n_rows"), "n_present")
-        .where(F.col("n_rows") >= cut * F.col("n_present"))
+        .where(F.col("value").isNotNull() & (F.col("n_rows") >= cut * F.col("n_present")))
         .select("column_name", "value", "n_present", "n_rows")
     )
 
 
 def key_sketch(df: DataFrame, name: str) -> DataFrame:
     """One row with a ``sketch`` of a column's distinct values, which can be intersected with others."""
-    return df.agg(F.theta_sketch_agg(column(name), COLUMN_SKETCH_LOG_SIZE).alias("sketch"))
+    partial = _partial_sketches(df, F.theta_sketch_agg(column(name), COLUMN_SKETCH_LOG_SIZE).alias("part"))
+    return partial.agg(F.theta_union_agg("part", COLUMN_SKETCH_LOG_SIZE).alias("sketch"))

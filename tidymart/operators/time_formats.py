@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidymart.functions.names import column
-from tidymart.functions.times import parse_in_format, parse_timestamp
+from tidymart.functions.times import STANDARD_FORMATS, parse_in_format, parse_timestamp
 from tidymart.operators.columns import cells, require_columns
-from tidymart.operators.frames import small_frame
+from tidymart.operators.frames import with_all_keys
 
 # The formats that guessing chooses from. Among readings of one shape that fit equally well, the earlier wins.
 CANDIDATE_FORMATS = tuple(
@@ -19,15 +19,23 @@ CANDIDATE_FORMATS = tuple(
 ) + ("yyyy-M-d'T'H:m:s", "yyyy-M-d'T'H:m", "yyyy-M-d'T'H:m:s.SSSSSS")
 
 
+def _with_standard_reading(values: DataFrame) -> DataFrame:
+    """Add the ``time`` that each ``value`` spells in a standard format, and that ``standard_format``; or nulls."""
+    n_colons = F.expr("octet_length(value) - octet_length(replace(value, ':'))")
+    by_colons = F.lit(sorted(STANDARD_FORMATS, key=len))
+    parsed = values.withColumn("time", parse_timestamp(F.col("value")))
+    return parsed.withColumn("standard_format", F.when(F.col("time").isNotNull(), F.get(by_colons, n_colons)))
+
+
 def time_spellings(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per column, how many values are missing, fit each standard format or none, and the range of the times."""
-    values = cells(df, names, "string").withColumn("time", parse_timestamp(F.col("value")))
-    n_colons = F.when(F.col("time").isNotNull(), F.expr("octet_length(value) - octet_length(replace(value, ':'))"))
+    values = _with_standard_reading(cells(df, names, "string"))
+    with_seconds, with_minutes, date_only = (F.col("standard_format") == known for known in STANDARD_FORMATS)
     counts = {
         "n_missing": F.col("value").isNull(),
-        "n_seconds": n_colons == 2,
-        "n_minutes": n_colons == 1,
-        "n_date_only": n_colons == 0,
+        "n_seconds": with_seconds,
+        "n_minutes": with_minutes,
+        "n_date_only": date_only,
         "n_unparsed": F.expr("value IS NOT NULL AND time IS NULL"),
     }
     report = values.groupBy("column_name").agg(
@@ -35,8 +43,7 @@ def time_spellings(df: DataFrame, names: Sequence[str]) -> DataFrame:
         F.min("time").alias("earliest"),
         F.max("time").alias("latest"),
     )
-    listed = small_frame(df.sparkSession, [(name,) for name in names], "column_name string")
-    return listed.join(report, "column_name", "left").fillna(0, list(counts))
+    return with_all_keys(report, [(name,) for name in names], "column_name string", zeros=list(counts))
 
 
 def _shape_of_text(text: Column) -> Column:
@@ -49,6 +56,11 @@ def _shape_of_format(time_format: str) -> str:
     return re.sub("[MdHmsS]+", "9", time_format.replace("yyyy", "Y")).replace("'", "")
 
 
+def _parse_in_candidate(text: Column, time_format: Column) -> Column:
+    """One branch per candidate, because Spark builds a new parser for every row unless the format is a constant."""
+    return F.coalesce(*[F.when(time_format == known, parse_in_format(text, known)) for known in CANDIDATE_FORMATS])
+
+
 def guess_formats(values: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The formats in which each group of texts, given in ``value``, spells its times.
 
@@ -57,17 +69,19 @@ def guess_formats(values: DataFrame, groups: Sequence[str]) -> DataFrame:
     ``n_present`` texts, and ``formats``, most used first, each with its ``format``, the ``n_parsed`` texts, the
     ``earliest`` and ``latest`` time, and ``is_ambiguous`` if the other reading fits just as many.
     """
-    readings: dict[str, list[int]] = {}
-    for index, time_format in enumerate(CANDIDATE_FORMATS):
-        readings.setdefault(_shape_of_format(time_format), []).append(index)
-    entries = ", ".join(f"'{shape}', array({', '.join(map(str, found))})" for shape, found in readings.items())
-    time_format = F.get(F.lit(list(CANDIDATE_FORMATS)), "candidate")
+    readings: dict[str, list[str]] = {}
+    for time_format in CANDIDATE_FORMATS:
+        readings.setdefault(_shape_of_format(time_format), []).append(time_format)
+    by_shape = F.map_from_arrays(F.lit(list(readings)), F.lit(list(readings.values())))
+    rivals = F.when(F.col("time").isNotNull(), F.array("standard_format"))
+    rivals = rivals.otherwise(F.try_element_at(by_shape, _shape_of_text(F.col("value"))))
 
     tried = (
-        values.withColumn("rivals", F.try_element_at(F.expr(f"map({entries})"), _shape_of_text(F.col("value"))))
-        .select(*groups, "value", F.get("rivals", 0).alias("shape"), F.explode_outer("rivals").alias("candidate"))
-        .withColumn("time", parse_in_format(F.col("value"), time_format))
-        .groupBy(*groups, "shape", "candidate")
+        _with_standard_reading(values)
+        .withColumn("rivals", rivals)
+        .select("*", F.get("rivals", 0).alias("shape"), F.posexplode_outer("rivals").alias("rank", "format"))
+        .withColumn("time", F.coalesce("time", _parse_in_candidate(F.col("value"), F.col("format"))))
+        .groupBy(*groups, "shape", "rank", "format")
         .agg(
             F.count("value").alias("n_present"),
             F.count("time").alias("n_parsed"),
@@ -75,9 +89,7 @@ def guess_formats(values: DataFrame, groups: Sequence[str]) -> DataFrame:
             F.max("time").alias("latest"),
         )
     )
-    reading = F.struct(
-        "n_parsed", (-F.col("candidate")).alias("preference"), time_format.alias("format"), "earliest", "latest"
-    )
+    reading = F.struct("n_parsed", (-F.col("rank")).alias("preference"), "format", "earliest", "latest")
     is_ambiguous = F.expr("count(*) > 1 AND min(n_parsed) = max(n_parsed)")
     chosen = tried.groupBy(*groups, "shape").agg(
         F.max("n_present").alias("n_present"), F.max(reading).withField("is_ambiguous", is_ambiguous).alias("best")
@@ -89,10 +101,13 @@ def guess_formats(values: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def parse_in_any(text: Column, formats: Column) -> Column:
-    """The time that the text spells in the first fitting format of an array, or null."""
-    nothing = F.lit(None).cast("timestamp_ntz")
-    return F.aggregate(formats, nothing, lambda time, time_format: F.coalesce(time, parse_in_format(text, time_format)))
+def parse_in_guessed(text: Column, formats: Column) -> Column:
+    """The time that a text spells in the formats that were guessed for its group, or null.
+
+    A standard format has no rival, so it is among the guesses whenever it fits and can take the faster way.
+    """
+    standard = parse_timestamp(text)
+    return F.aggregate(formats, standard, lambda time, guess: F.coalesce(time, _parse_in_candidate(text, guess)))
 
 
 def parse_guessed(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -101,5 +116,5 @@ def parse_guessed(df: DataFrame, names: Sequence[str]) -> DataFrame:
     guesses = guess_formats(cells(df, names, "string"), ["column_name"])
     formats = dict(guesses.select("column_name", "formats.format").collect())
     return df.withColumns(
-        {name: parse_in_any(column(name), F.lit(formats.get(name, [])).cast("array<string>")) for name in names}
+        {name: parse_in_guessed(column(name), F.lit(formats.get(name, [])).cast("array<string>")) for name in names}
     )

@@ -38,7 +38,7 @@ def prepare_exports(spark: SparkSession, data_dir: str, output: str | None = Non
 
     def prepare(name: str) -> tuple:
         records = accepted_records(files, name).select(F.struct(*RECORD_ID).alias(ROW_NO), *LAYOUTS[name].columns)
-        counts = prepare_table(name, records, ResultFolder(f"{results.path}/{name}"))
+        counts = prepare_table(name, records, ResultFolder(spark, f"{results.path}/{name}"))
         ledger.finish(run, name, counts)
         return name, *[counts[count] for count in _COUNTS]
 

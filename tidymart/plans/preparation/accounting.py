@@ -80,5 +80,5 @@ def cleaning_effect(spark: SparkSession, data_dir: str) -> DataFrame:
         "products": cleaned_catalogue(products).select(*measures),
         "order_reviews": cleaned_reviews(reviews).select("review_score"),
     }
-    shifts = compare_distributions(table_cells(before, "double"), table_cells(after, "double"), COLUMN_ID)
+    shifts = compare_distributions(table_cells(before, "double"), table_cells(after, "double"), [COLUMN_ID])
     return for_every_column(before, shifts, zeros=["n_before", "n_after"])

@@ -1,5 +1,6 @@
 WITH kept AS (
-    SELECT 'products' AS table_name, row_no FROM kept_products UNION ALL SELECT 'order_reviews', row_no FROM kept_reviews
+    SELECT 'products' AS table_name, row_no FROM kept_products
+    UNION ALL SELECT 'order_reviews', row_no FROM kept_reviews
 ),
 sides AS (
     SELECT table_name, column_name, number AS x, number AS before, NULL::DOUBLE AS after FROM cells

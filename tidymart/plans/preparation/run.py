@@ -83,7 +83,8 @@ def prepare_tables(
 
     def prepare(name: str) -> None:
         raw = read_table(spark, inputs[name], name, file_format)
-        counts = prepare_table(name, raw, ResultFolder(f"{output}/{name}", partial(on_stored, name)), time_formats)
+        results = ResultFolder(spark, f"{output}/{name}", partial(on_stored, name))
+        counts = prepare_table(name, raw, results, time_formats)
         ledger.finish(run, name, {"recipe": recipes[name], **counts})
 
     concurrently(spark, prepare, pending)

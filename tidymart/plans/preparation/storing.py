@@ -12,7 +12,7 @@ from tidymart.operators.validation import require_whole_numbers
 from tidymart.plans.preparation.rules import cleaned_catalogue, cleaned_orders, cleaned_reviews
 from tidymart.session import concurrently
 from tidymart.sources.delimited import write_delimited
-from tidymart.sources.files import list_names, output_folder
+from tidymart.sources.files import list_names, output_folder, require_replaceable
 from tidymart.sources.tables import load, load_tables, write_tables
 
 MONTH = "purchase_month"
@@ -23,6 +23,7 @@ def store_orders(orders: DataFrame, folder: str, month: str | None = None) -> Da
 
     With a ``month`` (``yyyy-MM``), only that month is cleaned and replaced; otherwise the whole table is.
     """
+    require_replaceable(orders.sparkSession, folder)
     if month is not None:
         purchase = F.col(PURCHASED)
         orders = orders.where(purchase.startswith(month[:4]) & (month_text(parse_timestamp(purchase)) == month))
@@ -65,7 +66,7 @@ def write_reviews_delimited(spark: SparkSession, data_dir: str, output: str | No
 def write_cleaned_tables(
     spark: SparkSession, data_dir: str, output: str | None = None, file_format: str = "csv"
 ) -> DataFrame:
-    """Store just the four cleaned tables, as ``parquet``, ``csv`` or ``tsv``, and return the shape of each as read back."""
+    """Store just the four cleaned tables, as ``parquet``, ``csv`` or ``tsv``, and return their stored shapes."""
     rules = {
         "products": cleaned_catalogue,
         "sellers": cleaned_catalogue,

@@ -17,7 +17,7 @@ from tidymart.functions.times import STANDARD_FORMATS
 from tidymart.layouts import LAYOUTS, ORDER_TIMES, REVIEW_COMMENTS, REVIEW_TIMES
 from tidymart.operators.columns import data_columns, replace_columns, require_columns
 from tidymart.operators.distributions import STATISTICS
-from tidymart.operators.duplicates import COPIES, duplicate_count, with_copies
+from tidymart.operators.duplicates import COPIES, rare_duplicate_count, with_copies
 from tidymart.operators.frames import labelled, union_all
 from tidymart.operators.missing import drop_incomplete, null_missing
 from tidymart.operators.ordering import head, sort_rows, top_k
@@ -61,7 +61,7 @@ class Audit:
 
     def run(self, raw: DataFrame, results: ResultFolder) -> None:
         table = null_missing(raw)
-        statistics = {"statistics": self._statistics(table)} if self.described else {}
+        statistics = {"statistics": lambda: self._statistics(table)} if self.described else {}
         results.store(preview=head(raw), counts=table_counts(table), **statistics)
         columns = column_report(table, results["counts"])
         metrics = [self._table_metrics(results["counts"]), _as_metrics(columns, ["n_present"])]
@@ -115,7 +115,7 @@ class CleanOrders:
             parsed=parsed_orders(distinct, self.time_formats),
             preview=head(raw),
             counts=count_groups(groups),
-            repeats=duplicate_count(distinct),
+            repeats=lambda: rare_duplicate_count(distinct),
             missing=missing_by_column(distinct),
         )
         if results["repeats"].first().n_duplicates:

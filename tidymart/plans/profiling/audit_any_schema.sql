@@ -5,7 +5,8 @@ WITH groups(table_name, n_copies, n_missing) AS (
                        nullif(COLUMNS('quantity|price|discount|tax'), 'NaN'::DOUBLE) FROM lineitem) GROUP BY ALL)
     UNION ALL
     SELECT 'orders', n, list_sum([UNPACK((COLUMNS(*) IS NOT DISTINCT FROM NULL)::INT)])
-    FROM (SELECT * REPLACE (nullif(o_totalprice, 'NaN'::DOUBLE) AS o_totalprice), count(*) AS n FROM orders GROUP BY ALL)
+    FROM (SELECT * REPLACE (nullif(o_totalprice, 'NaN'::DOUBLE) AS o_totalprice), count(*) AS n
+          FROM orders GROUP BY ALL)
     UNION ALL
     SELECT 'events', n, list_sum([UNPACK((COLUMNS(*) IS NOT DISTINCT FROM NULL)::INT)])
     FROM (SELECT * REPLACE (nullif(value, 'NaN'::DOUBLE) AS value), count(*) AS n FROM events GROUP BY ALL)

@@ -18,7 +18,7 @@ JOIN_COLUMNS = {
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quartiles of every numeric column, each off by at most 0.01% of the values."""
+    """Estimated quartiles of every numeric column, each off by well under 0.1% of the values."""
     return per_table(of_type(load_tables(spark, data_dir), NumericType), sketches.estimate_quartiles)
 
 

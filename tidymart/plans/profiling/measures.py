@@ -1,7 +1,5 @@
 """The distributions of prices, freight, weights and coordinates, their outliers and their correlations."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from tidymart.operators.correlation import correlations
 from tidymart.operators.distributions import histograms
 from tidymart.operators.joins import lookup
 from tidymart.operators.outliers import outside_fences, sigma_clip
-from tidymart.operators.profile import table_cells
+from tidymart.operators.profile import COLUMN_ID, table_cells, with_column_names
 from tidymart.plans.marketplace import Marketplace
 from tidymart.plans.preparation.categories import CATEGORY
 from tidymart.sources.tables import load_columns
@@ -20,18 +18,17 @@ MEASURES = {**AMOUNTS, "products": ["product_weight_g"], "geolocation": ["geoloc
 PRODUCT_MEASURES = ("product_weight_g", "product_length_cm", "product_photos_qty")
 
 
-def _values(spark: SparkSession, data_dir: str, wanted: Mapping[str, list[str]]) -> DataFrame:
-    return table_cells(load_columns(spark, data_dir, wanted), "double")
-
-
 def numeric_histograms(spark: SparkSession, data_dir: str, n_bins: int = 20) -> DataFrame:
     """The main measures counted in bins of equal width, as data for distribution plots."""
-    return histograms(_values(spark, data_dir, MEASURES), ["column_name"], n_bins)
+    tables = load_columns(spark, data_dir, MEASURES)
+    return with_column_names(tables, histograms(table_cells(tables, "double"), [COLUMN_ID], n_bins)).drop("table_name")
 
 
 def clip_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices, freight and payments summarized once no value is more than three deviations from the mean."""
-    return sigma_clip(_values(spark, data_dir, AMOUNTS), [name for names in AMOUNTS.values() for name in names])
+    tables = load_columns(spark, data_dir, AMOUNTS)
+    values = with_column_names(tables, table_cells(tables, "double"))
+    return sigma_clip(values, [name for names in AMOUNTS.values() for name in names])
 
 
 def freight_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

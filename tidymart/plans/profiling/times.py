@@ -10,7 +10,7 @@ from tidymart.layouts import APPROVED, DELIVERED, ESTIMATED, HANDED_OVER, LAYOUT
 from tidymart.operators.columns import cells
 from tidymart.operators.frames import stack_tables
 from tidymart.operators.joins import lookup
-from tidymart.operators.time_formats import guess_formats, parse_in_any, time_spellings
+from tidymart.operators.time_formats import guess_formats, parse_in_guessed, time_spellings
 from tidymart.plans.preparation.rules import parse_times
 from tidymart.sources.deliveries import load_deliveries, split_files
 from tidymart.sources.parquet import materialize
@@ -90,7 +90,7 @@ def guess_time_formats(spark: SparkSession, data_dir: str, output: str | None =
 
     results = ResultFolder.for_job(spark, output, "time_formats").store(formats=guess_formats(values, source))
     guessed = lookup(values, results["formats"].select(*source, "formats.format"), source, nulls_match=True)
-    results.store(parsed=guessed.withColumn("time", parse_in_any(F.col("value"), F.col("format"))).drop("format"))
+    results.store(parsed=guessed.withColumn("time", parse_in_guessed(F.col("value"), F.col("format"))).drop("format"))
     return results["formats"].selectExpr(
         *source,
         "get(formats, 0).format AS time_format",

@@ -8,11 +8,10 @@ from tidymart.functions.numbers import truncate
 from tidymart.functions.times import parse_timestamp
 from tidymart.layouts import CATEGORY_LINK, LAYOUTS, PURCHASED, RECORD_LINKS
 from tidymart.operators.frames import labelled, stack_tables, union_all
-from tidymart.operators.joins import lookup
+from tidymart.operators.joins import lookup, with_known_size
 from tidymart.operators.keys import contained_columns, key_report, link_report
 from tidymart.operators.missing import is_complete, require_values
 from tidymart.session import concurrently
-from tidymart.sources.parquet import materialize
 from tidymart.sources.tables import load, load_tables
 
 LINKED_TABLES = (*LAYOUTS, CATEGORY_LINK.parent)
@@ -66,7 +65,7 @@ def orphans_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     def lost_ids(name: str) -> DataFrame:
         ids = tables[name].groupBy(F.col(LAYOUTS[name].key[0]).alias("parent_id"))
         fates = ids.agg(F.bool_or(_survives_cleaning(name, tables[name])).alias("survives"))
-        return materialize(fates.where("NOT survives").select("parent_id"))
+        return with_known_size(fates.where("NOT survives").select("parent_id"))
 
     lost = concurrently(spark, lost_ids, parents)
     orphans = []

@@ -71,9 +71,8 @@ def item_details(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def _amounts(rows: DataFrame, names: list[str], is_payment: bool) -> DataFrame:
     amount = sum(F.coalesce(cents(F.col(name)), F.lit(0)) for name in names)
-    return require_values(rows, ["order_id"]).select(
-        "order_id", F.lit(is_payment).alias("is_payment"), amount.alias("cents"), is_complete(rows, names).alias("known")
-    )
+    facts = {"is_payment": F.lit(is_payment), "cents": amount, "known": is_complete(rows, names)}
+    return require_values(rows, ["order_id"]).withColumns(facts).select("order_id", *facts)
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

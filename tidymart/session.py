@@ -19,6 +19,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Reports and micro-batches repeat the same small plans, so let them share their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 MAX_CONCURRENT_ACTIONS = 8
 

@@ -95,7 +95,8 @@ export_lines AS (
 export_rows AS (
     SELECT file_id, record_no,
            [CASE WHEN field[1] = '"' THEN replace(field[2:-2], '""', '"') ELSE field END
-            FOR field IN regexp_extract_all(line || separator, '((?:"[^"]*")+|[^"' || separator || ']*)' || separator, 1)
+            FOR field
+            IN regexp_extract_all(line || separator, '((?:"[^"]*")+|[^"' || separator || ']*)' || separator, 1)
            ] AS fields
     FROM (SELECT file_id, separator, unnest(lines) AS line, generate_subscripts(lines, 1) - 1 AS record_no
           FROM export_lines)

@@ -21,11 +21,12 @@ from tidymart.functions.delimited import (
     strip_byte_order_mark,
 )
 from tidymart.functions.missing import null_if_missing_word
-from tidymart.functions.names import ROW_NO, columns
+from tidymart.functions.names import ROW_NO, column, columns
 from tidymart.operators.inference import apply_types, infer_types
 from tidymart.operators.joins import lookup
 from tidymart.operators.ordering import with_offset, with_position
 from tidymart.operators.validation import DataError
+from tidymart.sources.files import require_replaceable
 from tidymart.sources.parquet import materialize
 
 log = logging.getLogger(__name__)
@@ -170,7 +171,8 @@ def write_delimited(df: DataFrame, path: str, separator: str = ",") -> DataFrame
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     }
-    df.write.mode("overwrite").options(**dialect).csv(path)
+    require_replaceable(df.sparkSession, path)
+    times = {name: column(name).cast("string") for name, kind in df.dtypes if kind == "timestamp_ntz"}
+    df.withColumns(times).write.mode("overwrite").options(**dialect).csv(path)
     return df.sparkSession.read.schema(df.schema).options(**dialect, multiLine=True, mode="FAILFAST").csv(path)

@@ -90,7 +90,7 @@ def split_files(deliveries: DataFrame) -> DataFrame:
 
 
 def judge_files(deliveries: DataFrame, further_faults: Mapping[str, Column] | None = None) -> DataFrame:
-    """:func:`split_files` plus the ``reason`` to refuse a file: ``bad_header``, ``overlong``, another fault, or null."""
+    """:func:`split_files` plus the ``reason`` to refuse a file: ``bad_header``, ``overlong``, another, or null."""
     faults = {"bad_header": ~F.col("header_ok"), "overlong": F.col("n_overlong") > 0, **(further_faults or {})}
     reason = F.coalesce(*[F.when(test, name) for name, test in faults.items()])
     return split_files(deliveries).withColumn("reason", reason)

@@ -1,6 +1,7 @@
 """Folders and small bookkeeping files on any file system that Spark can reach."""
 
 import json
+import re
 import tempfile
 from functools import cache
 from typing import Any
@@ -8,6 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTERS = re.compile(r"[][{}*?\\]")
+
 
 def _locate(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -29,6 +32,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless the path is free, an empty folder, or a table that Spark wrote or began to write."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location) or not file_system.listStatusIterator(location).hasNext():
+        return
+    _, table_parts = _locate(spark, _GLOB_CHARACTERS.sub(r"\\\g<0>", path) + "/{_SUCCESS,_temporary,part-*,*=*}")
+    if not file_system.globStatus(table_parts):
+        raise FileExistsError(f"{path} holds something other than an earlier result and will not be replaced")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
     file_system, location = _locate(spark, path)

@@ -63,7 +63,7 @@ class KeyedTable:
             self._commit(version, [], self.read(), sum(layer["n_batches"] for layer in version["layers"]))
 
     def unused_layers(self) -> list[str]:
-        """The folders that the table no longer needs. They are kept for earlier readers, until their owner expires them."""
+        """The folders that the table no longer needs. They stay, for earlier readers, until you remove them."""
         used = {layer["name"] for layer in self._current()["layers"]}
         stored = list_names(self._spark, f"{self._folder}/layers")
         return [f"{self._folder}/layers/{name}" for name in stored if name not in used]

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from tidymart.sources.files import scratch_folder
+from tidymart.sources.files import require_replaceable, scratch_folder
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Store a table, replacing an earlier one at that path, and return it as read from there."""
+    require_replaceable(df.sparkSession, path)
     df.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

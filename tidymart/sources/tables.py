@@ -80,20 +80,28 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str, file_format: str
 class ResultFolder:
     """The named tables and reports of one job. Whatever was stored is read from storage, not computed again."""
 
-    def __init__(self, path: str, on_stored: Callable[[list[str]], None] | None = None):
+    def __init__(self, spark: SparkSession, path: str, on_stored: Callable[[list[str]], None] | None = None):
         self.path = path
-        self._on_stored = on_stored
+        self._spark, self._on_stored = spark, on_stored
         self._stored: dict[str, DataFrame] = {}
 
     @classmethod
     def for_job(cls, spark: SparkSession, output: str | None, job: str) -> "ResultFolder":
         """Results in ``output`` or, without one, in a new folder named after the job."""
-        return cls(output_folder(spark, output, job))
+        return cls(spark, output_folder(spark, output, job))
 
-    def store(self, **tables: DataFrame) -> "ResultFolder":
-        """Write the tables side by side, each replacing an earlier one of its name."""
-        self._stored |= write_tables(tables, self.path)
-        if self._on_stored and tables:
+    def store(self, **tables: DataFrame | Callable[[], DataFrame]) -> "ResultFolder":
+        """Write the tables side by side, each replacing an earlier one of its name.
+
+        A table that runs Spark jobs while it is built can be given as a function, so that the others need not wait.
+        """
+
+        def write(name: str) -> DataFrame:
+            table = tables[name]
+            return write_table(table if isinstance(table, DataFrame) else table(), f"{self.path}/{name}")
+
+        self._stored |= concurrently(self._spark, write, tables)
+        if self._on_stored:
             self._on_stored(list(tables))
         return self
 

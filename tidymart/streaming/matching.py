@@ -27,8 +27,8 @@ def _purchases(orders: DataFrame) -> DataFrame:
 
 def _answers(reviews: DataFrame) -> DataFrame:
     keys = ["order_id", "review_id", "review_score", "answered_at"]
-    answered_at = parse_timestamp(F.col("review_answer_timestamp"))
-    rows = null_missing(reviews).withColumns({"review_score": truncate(F.col("review_score")), "answered_at": answered_at})
+    score, answered_at = truncate(F.col("review_score")), parse_timestamp(F.col("review_answer_timestamp"))
+    rows = null_missing(reviews).withColumns({"review_score": score, "answered_at": answered_at})
     return first_arrivals(require_values(rows.select(ROW_NO, *keys), ["order_id", "answered_at"]), keys).drop(ROW_NO)
 
 

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tidymart.functions.names import ROW_NO
 from tidymart.session import default_settings
 from tidymart.sources.batches import DEFAULT_BATCHES, cut_into_batches
-from tidymart.sources.files import exists
-from tidymart.sources.parquet import write_table
+from tidymart.sources.files import exists, publish_json, read_json
+from tidymart.sources.tables import write_tables
 
 # Without watermarks state grows with the data, so it must live on disk and be saved as changes.
 STATE_SETTINGS = {
@@ -27,7 +27,9 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval:
     With an ``interval`` such as ``"1 minute"`` it runs until stopped; otherwise it takes what has arrived and ends.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with default_settings(spark, STATE_SETTINGS):
+    # Each partition of a stateful step has its own store, and adaptive execution cannot merge them.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, STATE_SETTINGS | partitions):
         return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 
@@ -47,14 +49,17 @@ def backfill(
     """Feed stored tables to a streaming job, which takes one stream per table and then the folder.
 
     Batch after batch is put into the folder's ``inbox``. The job is started for each and stops when it has taken
-    it in, so every batch but the first meets a restart from saved progress. Batches that an earlier attempt
-    delivered are not delivered again.
+    it in, so every batch but the first meets a restart from saved progress. A second backfill into the same
+    folder goes on where the first one stopped.
     """
-    spark = next(iter(tables.values())).sparkSession
+    spark, inbox = next(iter(tables.values())).sparkSession, f"{folder}/inbox"
     batches = {name: cut_into_batches(table, n_batches, row_id) for name, table in tables.items()}
     for number in range(n_batches):
-        for name in tables:
-            if not exists(spark, f"{folder}/inbox/{name}/{number}/_SUCCESS"):
-                write_table(batches[name][number], f"{folder}/inbox/{name}/{number}")
-        streams = [spark.readStream.schema(df.schema).parquet(f"{folder}/inbox/{name}/*") for name, df in tables.items()]
+        receipt = f"{folder}/delivered/{number}.json"
+        if not exists(spark, receipt):
+            write_tables({f"{name}/{number}": batches[name][number] for name in tables}, inbox)
+            publish_json(spark, receipt, n_batches)
+        elif read_json(spark, receipt) != n_batches:
+            raise ValueError(f"{folder} holds a backfill that was cut into {read_json(spark, receipt)} batches")
+        streams = [spark.readStream.schema(df.schema).parquet(f"{inbox}/{name}/*") for name, df in tables.items()]
         start_query(*streams, folder).awaitTermination()

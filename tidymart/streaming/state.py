@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidymart.functions.names import ROW_NO
+from tidymart.functions.missing import FLOAT_TYPES
+from tidymart.functions.names import ROW_NO, column
 from tidymart.operators.duplicates import last_per_key, total
 from tidymart.sources.keyed_table import KeyedTable
 from tidymart.streaming.runtime import start
@@ -14,14 +15,22 @@ from tidymart.streaming.runtime import start
 DEDUPLICATION_SALTS = 64
 
 
+def _digest(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """The SHA-256 of the keys. Adding zero gives -0.0 the digest of 0.0, which it equals."""
+    floats = {name for name, kind in rows.dtypes if kind in FLOAT_TYPES}
+    texts = [(column(key) + 0.0 if key in floats else column(key)).cast("string") for key in keys]
+    return F.unhex(F.sha2(F.to_json(F.array(*texts)), 256))
+
+
 def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row to arrive for each key, however late its copies come. Null equals null.
 
     A stream's ``dropDuplicates`` sends all copies of a key to one task. They are thinned out under a salt first,
-    so that only a few ever get there.
+    so that only a few ever get there. The state holds a digest per key, whatever the width of the rows.
     """
-    salted = rows.withColumn("__salt", F.pmod(F.hash(ROW_NO), F.lit(DEDUPLICATION_SALTS)))
-    return salted.dropDuplicates([*keys, "__salt"]).drop("__salt").dropDuplicates(list(keys))
+    salt = F.pmod(F.hash(ROW_NO), F.lit(DEDUPLICATION_SALTS))
+    keyed = rows.withColumns({"__key": _digest(rows, keys), "__salt": salt})
+    return keyed.dropDuplicates(["__key", "__salt"]).dropDuplicates(["__key"]).drop("__key", "__salt")
 
 
 def running_counts(
