@@ -16,6 +16,7 @@ from tidymart.operators.duplicates import last_per_key
 from tidymart.operators.frames import small_frame
 from tidymart.plans.incremental import orders, profiles
 from tidymart.sources.batches import cut_into_batches
+from tidymart.sources.deliveries import watch_delivery_folder
 from tidymart.sources.keyed_table import KeyedTable
 from tidymart.sources.tables import load_raw
 from tidymart.streaming import cleaning, counts, ingest, matching
@@ -159,3 +160,18 @@ def test_each_file_is_routed_once_even_if_its_batch_is_replayed(spark, tmp_path)
     assert_same_rows(ledger, [(1, "sellers", "loaded", 1, 2), (2, "products", "bad_header", 0, 0)])
     assert rows_of(spark.read.parquet(f"{folder}/tables/sellers")) == [(1, 1, "s", "007", None, None, 0)]
     assert rows_of(spark.read.parquet(f"{folder}/quarantine")) == [(*files[1], "bad_header", 0)]
+
+
+def test_files_are_ingested_as_they_appear_in_a_folder(spark, tmp_path):
+    inbox, header = tmp_path / "inbox", "\t".join(LAYOUTS["sellers"].columns)
+    inbox.mkdir()
+    for seller in ("a", "b"):
+        (inbox / f"sellers {seller}.csv").write_text(f"{header}\n{seller}\t1\tx\tAA\n")
+        ingest.start_export_ingest(watch_delivery_folder(spark, str(inbox)), f"{tmp_path}/out").awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/tables/sellers").select("seller_id"), [("a",), ("b",)])
+
+
+def test_a_backfill_cannot_go_on_with_another_cut(spark, empty_dir, tmp_path):
+    cleaning.stream_clean_reviews(spark, empty_dir, str(tmp_path), n_batches=1)
+    with pytest.raises(ValueError, match="cut into 1 batches"):
+        cleaning.stream_clean_reviews(spark, empty_dir, str(tmp_path), n_batches=2)

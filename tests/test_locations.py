@@ -11,7 +11,7 @@ from tests.made_up import numbered_rows, write_marketplace
 from tidymart.definitions import with_shared_views
 from tidymart.operators import clustering
 from tidymart.operators.components import connected_components
-from tidymart.operators.geometric_median import geometric_medians
+from tidymart.operators.geometric_median import SHARD_SIZE, geometric_medians
 from tidymart.plans.locations.cities import resolve_city_names, standard_city_names
 from tidymart.plans.locations.zip_prefixes import cluster_locations, zip_robust_centers
 
@@ -50,7 +50,7 @@ def assert_near_best_centers(centers, groups):
         assert distance <= 1.01 * least_mean_distance(points)
 
 
-@pytest.mark.parametrize("shard_size", [4096, 8])
+@pytest.mark.parametrize("shard_size", [SHARD_SIZE, 8])
 def test_geometric_medians_of_difficult_shapes(frame, shard_size):
     chance = np.random.default_rng(4)
     groups = {

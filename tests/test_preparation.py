@@ -3,6 +3,8 @@
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -135,6 +137,15 @@ def test_unknown_tables_and_absent_columns_are_named(spark, awkward_dir, tmp_pat
         run.prepare_tables(spark, {"products": f"{awkward_dir}/sellers.parquet"}, str(tmp_path))
     with pytest.raises(FileNotFoundError, match="holds no table sellers"):
         run.prepare_all(spark, str(tmp_path), tables=["sellers"])
+    assert not files_below(tmp_path)
+
+
+def test_parquet_without_row_numbers_is_taken_in_file_order(spark, tmp_path):
+    (tmp_path / "sellers.parquet").mkdir()
+    for name, rows in {"b": SELLERS[1:], "a": SELLERS[:1]}.items():
+        records = [dict(zip(LAYOUTS["sellers"].columns, row[1:], strict=True)) for row in rows]
+        pq.write_table(pa.Table.from_pylist(records), tmp_path / "sellers.parquet" / f"{name}.parquet")
+    assert_same_rows(tables.clean_sellers(spark, str(tmp_path)), [SELLERS[0], SELLERS[3]])
 
 
 def test_a_resumed_run_redoes_only_what_is_unfinished_or_changed(spark, awkward_dir, empty_dir, tmp_path):

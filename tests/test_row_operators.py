@@ -62,6 +62,9 @@ def test_missing_values_equal_each_other_and_case_matters(table):
     assert duplicates.duplicate_count(table).first() == duplicates.rare_duplicate_count(table).first() == (2,)
     assert_same_rows(duplicates.distinct_rows(table), [(3, 1, None, "p"), (5, 2, 1.0, "p"), (6, 2, 1.0, "P")])
     assert duplicates.distinct_rows(table.drop("row_no")).count() == 3
+    originals = duplicates.flag_duplicates(table).select("row_no", "first_row_no")
+    assert_same_rows(originals, [(3, 3), (7, 3), (9, 3), (5, 5), (6, 6)])
+    assert_same_rows(duplicates.last_per_key(table, ["a.b"]), [(9, 1, None, "p"), (6, 2, 1.0, "P")])
 
 
 def test_rows_that_only_share_their_hash_are_no_repeats(frame):

@@ -14,7 +14,7 @@ from tidymart.operators.frames import union_all
 from tidymart.operators.joins import lookup, with_known_size
 from tidymart.sources.parquet import materialize
 
-SHARD_SIZE = 4096
+SHARD_SIZE = 1024
 SHARD_STEPS = 60
 # Weiszfeld steps still descend when stretched by any factor below 2, and then converge much faster.
 STEP_STRETCH = 1.6

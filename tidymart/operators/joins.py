@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidymart.functions.names import column, columns
+from tidymart.operators.missing import require_values
 from tidymart.session import shuffle_partitions
 from tidymart.sources.parquet import materialize
 
@@ -90,7 +91,9 @@ def lookup(
         raise ValueError(f"The keys {keys} need the same types on both sides, not {row_types} and {table_types}")
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how, nulls_match)
-    hot = hot_key_hashes(rows if keys_like is None else keys_like, keys)
+    examined = rows if keys_like is None else keys_like
+    drops_nulls = how in ("inner", "left_semi") and not nulls_match
+    hot = hot_key_hashes(require_values(examined, keys) if drops_nulls else examined, keys)
     if not hot:
         return join_on(rows, table, keys, how, nulls_match)
     return join_on(*_salted(rows, table, keys, hot), [*keys, _SALT], how, nulls_match).drop(_SALT)

@@ -4,13 +4,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidymart.operators.distributions import ranked_counts
 
+_ESTIMATORS = {"gaussian": LinearRegression, "binomial": LogisticRegression}
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -36,16 +40,16 @@ class LinearModel:
             prediction = f"CAST({'NULL' if constant is None else repr(constant)} AS DOUBLE)"
             stages = [SQLTransformer(statement=f"SELECT *, {prediction} AS prediction FROM __THIS__")]
         else:
-            stages = [
-                FeatureHasher(inputCols=list(self.features), outputCol="features", numFeatures=self.n_slots),
-                GeneralizedLinearRegression(family=self.family, regParam=self.penalty, tol=1e-3),
-            ]
+            hasher = FeatureHasher(inputCols=list(self.features), outputCol="features", numFeatures=self.n_slots)
+            stages = [hasher, _ESTIMATORS[self.family](regParam=self.penalty, tol=1e-4)]
         Pipeline(stages=stages).fit(training).write().overwrite().save(path)
 
 
 def predict(rows: DataFrame, path: str) -> DataFrame:
-    """Add the ``prediction`` of the model stored at ``path``."""
-    return PipelineModel.load(path).transform(rows).drop("features")
+    """Add the ``prediction`` of the model stored at ``path``; for a logistic model, the probability of label 1."""
+    scored = PipelineModel.load(path).transform(rows)
+    prediction = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
+    return scored.select(*rows.columns, prediction.alias("prediction"))
 
 
 def area_under_roc(rows: DataFrame, outcome: str, score: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tidymart.operators.frames import labelled, small_frame, stack_tables
 from tidymart.operators.missing import null_missing
 from tidymart.operators.profile import table_counts
 from tidymart.plans.preparation.ledger import RunLedger
-from tidymart.plans.preparation.table_jobs import require_known_tables, run_table_job
+from tidymart.plans.preparation.table_jobs import require_job_columns, require_known_tables, run_table_job
 from tidymart.session import concurrently
 from tidymart.sources.files import output_folder
 from tidymart.sources.parquet import write_table
@@ -72,19 +72,26 @@ def prepare_tables(
 
     ``file_format`` is ``parquet``, ``csv`` or ``tsv``; by default each input shows its own. A rerun replaces
     earlier results. With ``resume``, tables that were finished with the same input and options are left
-    untouched. A table that fails does not stop the others; its error is raised once they are done.
+    untouched. An input that is unreadable or lacks a column fails the run before it changes anything. A table that
+    fails later does not stop the others; its error is raised once they are done.
     ``on_stored`` is told the table and the names whenever results have been written.
     """
     require_known_tables(list(inputs))
     ledger = RunLedger(spark, output)
     recipes = {name: [path, file_format, list(time_formats)] for name, path in inputs.items()}
     pending = [name for name in inputs if not resume or (ledger.finished(name) or {}).get("recipe") != recipes[name]]
+
+    def read(name: str) -> DataFrame:
+        raw = read_table(spark, inputs[name], name, file_format)
+        require_job_columns(name, raw)
+        return raw
+
+    delivered = concurrently(spark, read, pending)
     run = ledger.start(pending)
 
     def prepare(name: str) -> None:
-        raw = read_table(spark, inputs[name], name, file_format)
         results = ResultFolder(spark, f"{output}/{name}", partial(on_stored, name))
-        counts = prepare_table(name, raw, results, time_formats)
+        counts = prepare_table(name, delivered[name], results, time_formats)
         ledger.finish(run, name, {"recipe": recipes[name], **counts})
 
     concurrently(spark, prepare, pending)

@@ -178,12 +178,16 @@ def require_known_tables(names: Sequence[str]) -> None:
         raise ValueError(f"Unknown tables {unknown}; the tables are {list(LAYOUTS)}")
 
 
+def require_job_columns(name: str, raw: DataFrame) -> None:
+    """Raise a ``ValueError`` unless a delivered table has the columns that its job needs."""
+    require_known_tables([name])
+    require_columns(raw, [ROW_NO, *table_jobs()[name].required], f"Table {name}")
+
+
 def run_table_job(
     name: str, raw: DataFrame, results: ResultFolder, time_formats: Sequence[str] = STANDARD_FORMATS
 ) -> ResultFolder:
-    """Check that a delivered table has the columns that its job needs, and run the job."""
-    require_known_tables([name])
-    job = table_jobs(time_formats)[name]
-    require_columns(raw, [ROW_NO, *job.required], f"Table {name}")
-    job.run(raw, results)
+    """Run the job of the named table on its delivered rows."""
+    require_job_columns(name, raw)
+    table_jobs(time_formats)[name].run(raw, results)
     return results

@@ -89,9 +89,14 @@ def _join_spanning_lines(lines: DataFrame, separator: str) -> DataFrame:
     """
     text = F.col("text")
     n_quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    odd_lines = with_position(lines.where(n_quotes % 2 == 1).select("file", ROW_NO), [F.col(ROW_NO)])
-    spans = odd_lines.groupBy("file", F.expr("position DIV 2"))
-    spans = spans.agg(F.min(ROW_NO).alias("first_no"), F.max(ROW_NO).alias("last_no"))
+    opens = ends_inside_quotes(text, F.lit(separator))
+    odd_lines = lines.where(n_quotes % 2 == 1).select("file", ROW_NO, opens.alias("opens"))
+    spans = (
+        with_position(odd_lines, [F.col(ROW_NO)])
+        .groupBy("file", F.expr("position DIV 2"))
+        .agg(F.min(ROW_NO).alias("first_no"), F.max(ROW_NO).alias("last_no"), F.min_by("opens", ROW_NO).alias("opens"))
+        .where("opens")
+    )
     members = materialize(spans.select("first_no", F.explode(F.sequence("first_no", "last_no")).alias(ROW_NO)))
 
     marked = lines.select("file", ROW_NO, "text").join(members, ROW_NO, "left")
@@ -100,8 +105,7 @@ def _join_spanning_lines(lines: DataFrame, separator: str) -> DataFrame:
     records = materialize(marked.where("first_no IS NULL").drop("first_no").union(joined))
 
     holds_several = text.contains("\n") & (F.size(split_records(text, F.lit(separator))) > 1)
-    broken = records.where(ends_inside_quotes(text, F.lit(separator)) | holds_several)
-    if file := broken.agg(F.min("file")).first()[0]:
+    if file := records.where(opens | holds_several).agg(F.min("file")).first()[0]:
         raise DataError(f"{file} has a quote that is never closed or stands inside an unquoted field")
     return records
 

@@ -19,34 +19,39 @@ from tidymart.sources.files import exists
 RECORD_ID = ["file_id", "record_no"]
 
 
-def _table_named_in(path: str) -> str:
-    """The record table that the path names last, or ``unknown``."""
-    name = max(LAYOUTS, key=path.rfind)
-    return name if name in path else "unknown"
+def _as_deliveries(files: DataFrame) -> DataFrame:
+    """A file is meant for the table that its name, or else its nearest folder, mentions; else for ``unknown``."""
+    return files.selectExpr(
+        "file_id",
+        f"coalesce(nullif(regexp_extract(location, '.*({'|'.join(LAYOUTS)})'), ''), 'unknown') AS table_name",
+        "url_decode(replace(substring_index(location, '/', -1), '+', '%2B')) AS file_name",
+        "CAST(modificationTime AS TIMESTAMP_NTZ) AS received_at",
+        "coalesce(CAST(content AS STRING), '') AS content",
+    )
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in a folder and below it as deliveries, numbered from 1 in path order.
-
-    A file is meant for the table that its name, or else its nearest folder, mentions.
-    """
+    """The files in a folder and below it as deliveries, numbered from 1 in path order."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    listed = [(uri, file_id, _table_named_in(uri)) for file_id, uri in enumerate(sorted(files.inputFiles()), 1)]
     # The listing and the scan spell a location with different numbers of slashes after the scheme.
     location = F.regexp_replace("uri", r"\A([^:/]+):/+", "$1:/").alias("location")
-    listing = small_frame(spark, listed, "uri string, file_id bigint, table_name string")
-    listing = listing.select(location, "file_id", "table_name")
+    listing = small_frame(spark, enumerate(sorted(files.inputFiles()), 1), "file_id bigint, uri string")
+    listing = listing.select(location, "file_id")
     contents = files.withColumn("uri", F.col("_metadata.file_path")).select(location, "modificationTime", "content")
     # Spark lists empty files but gives them no row.
     empty_files = listing.join(contents, "location", "left_anti")
-    all_files = lookup(contents, listing, "location", "inner").unionByName(empty_files, allowMissingColumns=True)
-    return all_files.selectExpr(
-        "file_id",
-        "table_name",
-        "url_decode(replace(substring_index(location, '/', -1), '+', '%2B')) AS file_name",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS received_at",
-        "coalesce(CAST(content AS STRING), '') AS content",
-    )
+    filled_files = lookup(contents, listing, "location", "inner")
+    return _as_deliveries(filled_files.unionByName(empty_files, allowMissingColumns=True))
+
+
+def watch_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that appear in a folder as a stream of deliveries, each identified by a hash of its path.
+
+    Files must be moved in whole. Spark's file source passes over files of zero bytes.
+    """
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", True).load(folder)
+    return _as_deliveries(files.withColumns({"location": F.col("_metadata.file_path"), "file_id": F.xxhash64("path")}))
 
 
 def load_deliveries(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

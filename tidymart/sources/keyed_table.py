@@ -1,12 +1,14 @@
 """A Parquet table that batches are upserted into, atomically and without rewriting all of it each time."""
 
+from bisect import bisect_left
 from collections.abc import Callable
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidymart.sources.files import list_names, publish_json, read_json
+from tidymart.sources.files import exists, list_names, publish_json, read_json
 
 
 class KeyedTable:
@@ -24,9 +26,17 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, folder: str, combine: Callable[[DataFrame], DataFrame]):
         self._spark, self._folder, self._combine = spark, folder, combine
 
+    def _version_path(self, number: int) -> str:
+        return f"{self._folder}/versions/{number}.json"
+
+    def _is_free(self, number: int) -> bool:
+        return not exists(self._spark, self._version_path(number))
+
     def _current(self) -> dict:
-        names = list_names(self._spark, f"{self._folder}/versions")
-        return read_json(self._spark, f"{self._folder}/versions/{names[-1]}") if names else {"number": 0, "layers": []}
+        """The newest version. Numbers have no gaps, so a few probes find it however long a stream has run."""
+        limit = next(2**power for power in count() if self._is_free(2**power))
+        number = bisect_left(range(1, limit), True, key=self._is_free)
+        return read_json(self._spark, self._version_path(number)) if number else {"number": 0, "layers": []}
 
     def _read_layers(self, version: dict, layers: list[dict]) -> DataFrame:
         reader = self._spark.read.schema(StructType.fromJson(version["schema"]))
@@ -36,7 +46,7 @@ class KeyedTable:
         layer, number = {"name": uuid4().hex, "n_batches": n_batches}, previous["number"] + 1
         rows.write.parquet(f"{self._folder}/layers/{layer['name']}")
         version = {"number": number, "schema": rows.schema.jsonValue(), "layers": [*kept, layer]}
-        publish_json(self._spark, f"{self._folder}/versions/{number:012d}.json", version)
+        publish_json(self._spark, self._version_path(number), version)
 
     def upsert(self, batch: DataFrame) -> None:
         """Merge a batch into the table."""

@@ -3,9 +3,13 @@
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidymart.functions.names import ROW_NO, columns
 from tidymart.layouts import LAYOUTS
+from tidymart.operators.joins import lookup
 from tidymart.operators.missing import null_missing
+from tidymart.operators.ordering import with_offset
 from tidymart.session import concurrently
 from tidymart.sources.delimited import read_delimited, write_delimited
 from tidymart.sources.files import exists, output_folder
@@ -30,8 +34,17 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
     raise FileNotFoundError(f"{data_dir} holds no table {name} in any of the formats {FORMATS}")
 
 
+def _in_file_order(scan: DataFrame) -> DataFrame:
+    """Put ``row_no`` in front of a Parquet scan, counting from 1 through its files in path order."""
+    placed = scan.withColumns({"__file": F.col("_metadata.file_path"), "__index": F.col("_metadata.row_index")})
+    sizes = placed.groupBy("__file").agg(F.count("*").alias("__size"))
+    offsets = with_offset(sizes, [F.col("__file")], "__size", "__offset")
+    row_no = F.expr("__offset + __index + 1").alias(ROW_NO)
+    return lookup(placed, offsets, "__file", "inner").select(row_no, *columns(scan.columns))
+
+
 def read_table(spark: SparkSession, path: str, name: str, file_format: str | None = None) -> DataFrame:
-    """A table as delivered. Delimited files are typed by the layout of table ``name`` and get a ``row_no``.
+    """A table as delivered. A record table gets a ``row_no`` if it has none, and its layout types delimited files.
 
     Without a ``file_format``, a path ending in ``.parquet`` is Parquet, and any other holds delimited files
     whose header shows the separator.
@@ -39,7 +52,8 @@ def read_table(spark: SparkSession, path: str, name: str, file_format: str | Non
     if file_format is not None:
         _require_format(file_format)
     if file_format == "parquet" or (file_format is None and path.rstrip("/").endswith(".parquet")):
-        return spark.read.parquet(path)
+        table = spark.read.parquet(path)
+        return _in_file_order(table) if name in LAYOUTS and ROW_NO not in table.columns else table
     return read_delimited(spark, path, _SEPARATOR_OF.get(file_format), LAYOUTS[name].types if name in LAYOUTS else {})
 
 

@@ -45,7 +45,7 @@ def ingest_batch(deliveries: DataFrame, batch_id: int, folder: str) -> None:
 
 
 def start_export_ingest(deliveries: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Run :func:`ingest_batch` on a stream of deliveries."""
+    """Run :func:`ingest_batch` on a stream of deliveries, such as that of ``watch_delivery_folder``."""
     writer = deliveries.writeStream.foreachBatch(partial(ingest_batch, folder=folder))
     return start(deliveries.sparkSession, writer, folder, interval)
 
