@@ -23,7 +23,8 @@ _TIME_SPELLING = r"\d{4}-\d\d?-\d\d?( ([01]?\d|2[0-3]):[0-5]?\d(:[0-5]?\d)?)?"
 def _nulled(name: str, kind: str) -> str:
     if kind == INTEGER:
         return name
-    present = f"NOT isnan({name})" if kind == DECIMAL else f"{name} NOT IN ({_WORDS})"
+    # DuckDB answers isnan from a Parquet file's statistics where it can, and those leave NaN out.
+    present = f"{name}::VARCHAR NOT LIKE '%nan'" if kind == DECIMAL else f"{name} NOT IN ({_WORDS})"
     return f"CASE WHEN {present} THEN {name} END AS {name}"
 
 
