@@ -13,6 +13,7 @@ from tidymart.operators import clustering
 from tidymart.operators.components import connected_components
 from tidymart.operators.geometric_median import SHARD_SIZE, geometric_medians
 from tidymart.plans.locations.cities import resolve_city_names, standard_city_names
+from tidymart.plans.locations.repairs import repair_coordinates
 from tidymart.plans.locations.zip_prefixes import cluster_locations, zip_robust_centers
 
 
@@ -134,3 +135,12 @@ def test_every_address_keeps_its_row_and_no_variant_or_typo_stays_beside_its_nam
     assert not placed & {(prefix, name[:at] + name[at + 1 :]) for prefix, name in placed for at in range(len(name))}
     assert sum(row.city == row.standard_city for row in resolved) > 0.8 * len(resolved)
     assert resolve_city_names(spark, empty_dir).isEmpty()
+
+
+def test_damaged_coordinates_are_told_apart_and_restored(spark, tmp_path):
+    sound = [(-21.0 - number / 10, -48.0 + number / 10) for number in range(15)]
+    damaged = [(21.5, -47.5), (-21.5, 47.5), (21.5, 47.5), (-47.5, -21.5), (0.0, 0.0), (60.0, 10.0), (None, 5.0)]
+    rows = numbered_rows([(1, *point, "c", "AA") for point in [*damaged, *sound]])
+    repaired = repair_coordinates(spark, write_marketplace(tmp_path, geolocation=rows))
+    restored = numbered_rows([(fault, -21.5, -47.5) for fault in ("lat_sign", "lng_sign", "both_signs", "swapped")])
+    assert_same_rows(repaired.drop("lat", "lng"), [*restored, (5, "zero", None, None), (6, "unexplained", None, None)])

@@ -7,6 +7,7 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -81,6 +82,12 @@ def test_summaries_stay_exact_when_values_are_bracketed(spark, n_values):
     assert_same_rows(profile.describe_table(values), [(name, n_values, *local[name][1:]) for name in shapes])
 
 
+def test_a_bracket_that_misses_fails_instead_of_giving_a_wrong_quantile(spark, monkeypatch):
+    monkeypatch.setattr(distributions, "SKETCH_ACCURACY", 5)
+    with pytest.raises(PySparkException, match="missed it"):
+        profile.describe_table(spark.range(100_000)).collect()
+
+
 def test_a_constant_falls_into_the_first_bin_and_the_maximum_into_the_last(frame):
     rows = [("flat", 2.0), ("flat", 2.0), ("wide", 0.0), ("wide", 9.0), ("none", NAN)]
     values = frame("kind string, value double", rows)

@@ -7,6 +7,7 @@ slice by slice.
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -59,14 +60,24 @@ def quantiles(values: DataFrame, groups: Sequence[str], wanted: Mapping[str, flo
     )
 
 
-def _pulled_into_brackets(n_brackets: int) -> Column:
-    """The value if it lies in one of the ascending ranges that ``cuts`` lists, else the edge of a neighbouring one.
+def _collapsed_outside(brackets: Sequence[tuple[Column, Column]]) -> Column:
+    """The value if it lies in one of the ascending brackets, else one stand-in for the whole gap that it lies in.
 
-    No two values swap their order by this, so whatever lies in a range keeps both its value and its rank.
+    No two values swap their order by this, so whatever lies in a bracket keeps both its value and its rank.
     """
-    value, cuts = F.col("value"), F.col("cuts")
-    reached = [F.when(value >= cuts[2 * index], F.least(value, cuts[2 * index + 1])) for index in range(n_brackets)]
-    return F.greatest(cuts[0], *reached)
+    value = F.col("value")
+    between = [
+        F.when((value > end) & (value < start), F.nanvl(end / 2 + start / 2, F.lit(0.0)))
+        for (_, end), (start, _) in pairwise(brackets)
+    ]
+    below, above = F.when(value < brackets[0][0], F.col("min")), F.when(value > brackets[-1][1], F.col("max"))
+    return F.coalesce(below, *between, above, value)
+
+
+def _confirmed(name: str, start: Column, end: Column) -> Column:
+    """A quantile that came out within its bracket is no stand-in, and so is exact."""
+    missed = ~F.isnan(name) & ~F.col(name).between(start, end)
+    return F.when(missed, F.raise_error(f"The bracket for {name} missed it")).otherwise(F.col(name)).alias(name)
 
 
 def summarize(values: DataFrame, groups: Sequence[str], wanted: Mapping[str, float] = QUARTILES) -> DataFrame:
@@ -74,10 +85,12 @@ def summarize(values: DataFrame, groups: Sequence[str], wanted: Mapping[str, flo
 
     This reads the values twice but shuffles hardly any, which suits few, large groups. The first pass takes the
     moments and a sketch, whose guaranteed error gives a narrow bracket around each quantile. In the second pass
-    all other values collapse onto the brackets' edges before they are counted and ranked.
+    all other values collapse into a few stand-ins before they are counted and ranked.
     """
     present = require_values(values, ["value"])
-    edges = [min(max(share + side, 0.0), 1.0) for share in sorted(wanted.values()) for side in (-BRACKET, BRACKET)]
+    ascending = sorted(wanted, key=wanted.get)
+    edges = [min(max(wanted[name] + side, 0.0), 1.0) for name in ascending for side in (-BRACKET, BRACKET)]
+    brackets = {name: (F.col("cuts")[2 * index], F.col("cuts")[2 * index + 1]) for index, name in enumerate(ascending)}
     cuts = F.when(F.count("*") >= SMALLEST_BRACKETED, F.percentile_approx("value", edges, SKETCH_ACCURACY))
     overview = materialize(
         present.groupBy(*columns(groups)).agg(
@@ -88,25 +101,24 @@ def summarize(values: DataFrame, groups: Sequence[str], wanted: Mapping[str, flo
             cuts.alias("cuts"),
         )
     )
-    narrowed = lookup(present, overview.select(*columns(groups), "cuts"), groups, "inner", nulls_match=True)
-    value = F.coalesce(_pulled_into_brackets(len(wanted)), "value")
-    exact = quantiles(narrowed.withColumn("value", value), groups, wanted)
+    bracketed = lookup(present, overview, groups, "inner", nulls_match=True)
+    exact = quantiles(bracketed.withColumn("value", _collapsed_outside(list(brackets.values()))), groups, wanted)
     summary = lookup(exact, overview, groups, "inner", nulls_match=True, keys_like=overview)
-    return summary.select(*columns(groups), "count", "mean", "std", "min", *wanted, "max")
+    confirmed = [_confirmed(name, *brackets[name]) for name in wanted]
+    return summary.select(*columns(groups), "count", "mean", "std", "min", *confirmed, "max")
 
 
 def compare_distributions(before: DataFrame, after: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group: both sides' counts and means, and ``max_gap``, their Kolmogorov-Smirnov distance."""
     both = before.withColumn("is_old", F.lit(True)).unionByName(after.withColumn("is_old", F.lit(False)))
     ranked = ranked_counts(both, groups, {"old": F.count_if("is_old"), "new": F.count_if(~F.col("is_old"))})
+    gap = F.expr("try_divide(old_before + old, old_total) - try_divide(new_before + new, new_total)")
     return ranked.groupBy(*columns(groups)).agg(
         F.sum("old").alias("n_before"),
         F.sum("new").alias("n_after"),
         F.expr("try_divide(sum(old * value), sum(old))").alias("mean_before"),
         F.expr("try_divide(sum(new * value), sum(new))").alias("mean_after"),
-        F.expr("max(abs(try_divide(old_before + old, old_total) - try_divide(new_before + new, new_total)))").alias(
-            "max_gap"
-        ),
+        F.max(F.abs(gap)).alias("max_gap"),
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidymart.operators.distributions import ranked_counts
+from tidymart.sources.files import require_replaceable
 
 _ESTIMATORS = {"gaussian": LinearRegression, "binomial": LogisticRegression}
 
@@ -34,6 +35,7 @@ class LinearModel:
 
         Rows that all have one label give a model that predicts it, and no rows one that predicts ``default``.
         """
+        require_replaceable(training.sparkSession, path)
         lowest, highest = training.agg(F.min("label"), F.max("label")).first()
         if lowest == highest:
             constant = default if lowest is None else lowest

@@ -1,13 +1,14 @@
-"""Checks that look at every row at once and raise before a job goes on."""
+"""Checks that look at every row, and either raise before a job goes on or report what they find."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidymart.functions.names import ROW_NO, column, columns
+from tidymart.functions.names import ROW_NO, column, columns, quoted
 from tidymart.functions.numbers import whole_number
 from tidymart.operators.columns import require_columns
+from tidymart.operators.profile import row_per_column
 
 
 class DataError(ValueError):
@@ -31,3 +32,22 @@ def require_unique(df: DataFrame, keys: Sequence[str], table: str = "The table")
     n_repeated, first = repeated.agg(F.count("*"), F.min("key")).first()
     if n_repeated:
         raise DataError(f"{table} has {n_repeated} repeated key(s), first {first.asDict()}")
+
+
+def rule_report(df: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """Test the present values of columns against a ``rule`` each, an SQL predicate such as ``BETWEEN 1 AND 5``.
+
+    Per column: the ``n_checked`` values, the ``n_broken`` among them, and the ``first_row_no`` of those. One scan.
+    """
+    require_columns(df, [ROW_NO, *rules])
+
+    def figures(name: str) -> list[Column]:
+        is_broken = column(name).isNotNull() & ~F.expr(f"{quoted(name)} {rules[name]}")
+        return [
+            F.lit(rules[name]).alias("rule"),
+            F.count(column(name)).alias("n_checked"),
+            F.count_if(is_broken).alias("n_broken"),
+            F.min(F.when(is_broken, F.col(ROW_NO))).alias("first_row_no"),
+        ]
+
+    return row_per_column(df, {name: figures(name) for name in rules})

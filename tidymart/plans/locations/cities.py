@@ -1,5 +1,7 @@
 """Finding the spellings that mean the same city."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,12 @@ DOMINANCE_IN_STATE = 20
 SHORTEST_CORRECTED = 5
 
 
+def load_addresses(spark: SparkSession, data_dir: str, names: Iterable[str]) -> DataFrame:
+    """``table_name``, ``row_no``, ``zip_prefix``, ``state`` and ``city`` of all rows of the named tables."""
+    tables = load_columns(spark, data_dir, {name: ADDRESS_COLUMNS[name] for name in names})
+    return per_table(tables, lambda df: df.toDF(ROW_NO, "zip_prefix", *SPELLING))
+
+
 def city_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of the locations, with the size and most frequent city of its group.
 
@@ -116,7 +124,6 @@ def resolve_city_names(spark: SparkSession, data_dir: str, output: str | None =
 
     The translation of each spelling is stored as ``spellings``, for review and for later deliveries.
     """
-    tables = load_columns(spark, data_dir, ADDRESS_COLUMNS)
-    addresses = per_table(tables, lambda df: df.toDF(ROW_NO, "zip_prefix", *SPELLING))
+    addresses = load_addresses(spark, data_dir, ADDRESS_COLUMNS)
     results = ResultFolder.for_job(spark, output, "city_names").store(spellings=standard_city_names(addresses))
     return lookup(addresses, results["spellings"].drop("n_rows"), SPELLING, nulls_match=True)

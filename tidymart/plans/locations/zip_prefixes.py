@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidymart.operators.clustering import cluster_summary, learn_centers
-from tidymart.operators.columns import cells
 from tidymart.operators.distributions import quantiles
 from tidymart.operators.duplicates import total
 from tidymart.operators.geometric_median import geometric_medians
@@ -31,30 +30,31 @@ def _distinct_points(geolocation: DataFrame, *groups: str) -> DataFrame:
     return drop_incomplete(with_short_names(geolocation).select(*groups, "lat", "lng")).distinct()
 
 
-def median_locations(geolocation: DataFrame) -> DataFrame:
-    """Per ``zip_prefix`` with points: their number, ``n_points``, and their exact median ``lat`` and ``lng``."""
+def median_locations(geolocation: DataFrame, by: str = "zip_prefix") -> DataFrame:
+    """Per zip prefix or state with points: their number, ``n_points``, and their exact median ``lat`` and ``lng``."""
     axes = ["lat", "lng"]
-    coordinates = cells(_distinct_points(geolocation, "zip_prefix"), axes, "double", keep=["zip_prefix"])
-    medians = quantiles(coordinates, ["zip_prefix", "column_name"], {"median": 0.5})
-    return medians.groupBy("zip_prefix").agg(
+    coordinates = _distinct_points(geolocation, by).select(by, F.posexplode(F.array(*axes)).alias("axis", "value"))
+    medians = quantiles(coordinates, [by, "axis"], {"median": 0.5})
+    return medians.groupBy(by).agg(
         F.max("count").alias("n_points"),
-        *[F.max(F.when(F.col("column_name") == axis, F.col("median"))).alias(axis) for axis in axes],
+        *[F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(name) for axis, name in enumerate(axes)],
     )
 
 
-def zip_locations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A stored lookup table with one row per zip prefix: its median location and its usual city and state."""
-    geolocation = load(spark, data_dir, "geolocation")
+def usual_name(geolocation: DataFrame, name: str) -> DataFrame:
+    """Per ``zip_prefix``: its ``n_rows`` and most frequent ``city`` or ``state``. Both share their first shuffle."""
     rows = require_values(with_short_names(geolocation), ["zip_prefix"])
     spellings = rows.groupBy("zip_prefix", "city", "state").count()
+    counts = spellings.groupBy("zip_prefix", name).agg(F.sum("count").alias("n"))
+    return counts.groupBy("zip_prefix").agg(total("n").alias("n_rows"), most_frequent(name, "n").alias(name))
 
-    def usual(name: str) -> DataFrame:
-        counts = spellings.groupBy("zip_prefix", name).agg(F.sum("count").alias("n"))
-        return counts.groupBy("zip_prefix").agg(total("n").alias("n_rows"), most_frequent(name, "n").alias(name))
 
+def zip_locations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A stored lookup table with one row per zip prefix: its median location and its usual city and state."""
+    geolocation = load(spark, data_dir, "geolocation")
     prefixes = (
-        usual("city")
-        .join(usual("state").drop("n_rows"), "zip_prefix")
+        usual_name(geolocation, "city")
+        .join(usual_name(geolocation, "state").drop("n_rows"), "zip_prefix")
         .join(median_locations(geolocation), "zip_prefix", "left")
         .fillna(0, ["n_points"])
         .select("zip_prefix", "n_rows", "n_points", "lat", "lng", "city", "state")

@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_WRITTEN_BY_SPARK = "{_SUCCESS,_temporary,part-*,*=*,stages}"
 _GLOB_CHARACTERS = re.compile(r"[][{}*?\\]")
 
 
@@ -33,12 +34,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Raise unless the path is free, an empty folder, or a table that Spark wrote or began to write."""
+    """Raise unless the path is free, an empty folder, or a table or model that Spark wrote or began to write."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location) or not file_system.listStatusIterator(location).hasNext():
         return
-    _, table_parts = _locate(spark, _GLOB_CHARACTERS.sub(r"\\\g<0>", path) + "/{_SUCCESS,_temporary,part-*,*=*}")
-    if not file_system.globStatus(table_parts):
+    _, traces = _locate(spark, _GLOB_CHARACTERS.sub(r"\\\g<0>", path) + f"/{_WRITTEN_BY_SPARK}")
+    if not file_system.globStatus(traces):
         raise FileExistsError(f"{path} holds something other than an earlier result and will not be replaced")
 
 
