@@ -74,7 +74,7 @@ def test_quantiles_are_exact_when_groups_span_slices(spark_at_scale):
     assert_same_rows(found, [(name, len(xs), *np.quantile(xs, shares).tolist()) for name, xs in groups.items()])
 
 
-@pytest.mark.parametrize("n_values", [1999, 2000, 2001, 300_002])
+@pytest.mark.parametrize("n_values", [distributions.SKETCH_SIZE, distributions.SKETCH_SIZE + 1, 300_002])
 def test_summaries_stay_exact_when_values_are_bracketed(spark, n_values):
     shapes = {"rising": "id", "falling": "-id * id", "scattered": "id * 7919 % 100003", "two values": "id % 2"}
     values = spark.range(0, n_values, 1, 7).selectExpr(*[f"double({x}) AS `{name}`" for name, x in shapes.items()])
@@ -83,7 +83,7 @@ def test_summaries_stay_exact_when_values_are_bracketed(spark, n_values):
 
 
 def test_a_bracket_that_misses_fails_instead_of_giving_a_wrong_quantile(spark, monkeypatch):
-    monkeypatch.setattr(distributions, "SKETCH_ACCURACY", 5)
+    monkeypatch.setattr(distributions, "BRACKET", 0.0)
     with pytest.raises(PySparkException, match="missed it"):
         profile.describe_table(spark.range(100_000)).collect()
 

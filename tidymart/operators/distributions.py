@@ -17,16 +17,16 @@ from tidymart.functions.names import columns
 from tidymart.operators.joins import join_on, lookup
 from tidymart.operators.missing import require_values
 from tidymart.operators.ordering import into_slices, running_totals
+from tidymart.operators.partials import aggregate_parts, merge_moments, partial_moments
 from tidymart.sources.parquet import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 STATISTICS = ("count", "mean", "std", "min", *QUARTILES, "max")
 
-# The sketch misplaces a quantile by at most 1 / SKETCH_ACCURACY of the values. A bracket reaches three times as
-# far to either side, which in a group of at least SMALLEST_BRACKETED values also covers the rounding of ranks.
-SKETCH_ACCURACY = 1000
-BRACKET = 3 / SKETCH_ACCURACY
-SMALLEST_BRACKETED = 2 * SKETCH_ACCURACY
+# A sketch of this size holds smaller groups whole, and misplaces a quantile of larger ones with a standard error of
+# about 0.05% of the values. A bracket reaches ten times as far to either side.
+SKETCH_SIZE = 2048
+BRACKET = 0.005
 
 
 def ranked_counts(
@@ -60,6 +60,17 @@ def quantiles(values: DataFrame, groups: Sequence[str], wanted: Mapping[str, flo
     )
 
 
+def _moments_and_cuts(present: DataFrame, groups: Sequence[str], shares: list[float]) -> DataFrame:
+    """Per group, its moments and, if it is large, the estimated quantiles at the ``shares`` as ``cuts``.
+
+    ``percentile_approx`` would not do: merging its sketches takes time quadratic in the number of tasks.
+    """
+    sketch = F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("sketch")
+    parts = aggregate_parts(present, groups, *partial_moments(F.col("value")), sketch)
+    cuts = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", SKETCH_SIZE), F.lit(shares))
+    return merge_moments(parts, groups, F.when(F.sum("count") > SKETCH_SIZE, cuts).alias("cuts")).drop("count")
+
+
 def _collapsed_outside(brackets: Sequence[tuple[Column, Column]]) -> Column:
     """The value if it lies in one of the ascending brackets, else one stand-in for the whole gap that it lies in.
 
@@ -84,23 +95,14 @@ def summarize(values: DataFrame, groups: Sequence[str], wanted: Mapping[str, flo
     """Per group: ``count``, ``mean``, sample ``std``, ``min``, the wanted exact quantiles and ``max``.
 
     This reads the values twice but shuffles hardly any, which suits few, large groups. The first pass takes the
-    moments and a sketch, whose guaranteed error gives a narrow bracket around each quantile. In the second pass
+    moments and a sketch, which gives a narrow bracket around each quantile. In the second pass
     all other values collapse into a few stand-ins before they are counted and ranked.
     """
     present = require_values(values, ["value"])
     ascending = sorted(wanted, key=wanted.get)
     edges = [min(max(wanted[name] + side, 0.0), 1.0) for name in ascending for side in (-BRACKET, BRACKET)]
     brackets = {name: (F.col("cuts")[2 * index], F.col("cuts")[2 * index + 1]) for index, name in enumerate(ascending)}
-    cuts = F.when(F.count("*") >= SMALLEST_BRACKETED, F.percentile_approx("value", edges, SKETCH_ACCURACY))
-    overview = materialize(
-        present.groupBy(*columns(groups)).agg(
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("min"),
-            F.max("value").alias("max"),
-            cuts.alias("cuts"),
-        )
-    )
+    overview = materialize(_moments_and_cuts(present, groups, edges))
     bracketed = lookup(present, overview, groups, "inner", nulls_match=True)
     exact = quantiles(bracketed.withColumn("value", _collapsed_outside(list(brackets.values()))), groups, wanted)
     summary = lookup(exact, overview, groups, "inner", nulls_match=True, keys_like=overview)

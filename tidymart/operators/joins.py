@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidymart.functions.names import column, columns
 from tidymart.operators.missing import require_values
+from tidymart.operators.partials import aggregate_parts
 from tidymart.session import shuffle_partitions
 from tidymart.sources.parquet import materialize
 
@@ -34,13 +35,15 @@ def with_known_size(summary: DataFrame) -> DataFrame:
 
 def hot_key_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that alone would fill half a shuffle partition, found by a fixed-size sketch."""
-    sketch = (
-        df.select(F.xxhash64(*columns(keys)).alias("key"))
-        .agg(F.count("*").alias("n_rows"), F.expr(f"approx_top_k(key, {MAX_HOT_KEYS})").alias("frequent"))
-        .first()
-    )
-    least = max(sketch.n_rows / shuffle_partitions(df.sparkSession) / 2, 1)
-    return [key for key, n_rows in sketch.frequent if n_rows > least]
+    hashes = df.select(F.xxhash64(*columns(keys)).alias("key"))
+    parts = aggregate_parts(hashes, [], F.count("*").alias("n"), F.expr("approx_top_k_accumulate(key)").alias("sketch"))
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {MAX_HOT_KEYS})")
+    # Grouping by a constant gives no row for an empty input, on which combining sketches would fail.
+    merged = parts.groupBy(F.lit("all")).agg(F.sum("n").alias("n_rows"), frequent.alias("frequent")).first()
+    if merged is None:
+        return []
+    least = max(merged.n_rows / shuffle_partitions(df.sparkSession) / 2, 1)
+    return [key for key, n_rows in merged.frequent if n_rows > least]
 
 
 def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: list[int]) -> tuple[DataFrame, DataFrame]:

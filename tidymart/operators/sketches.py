@@ -1,7 +1,4 @@
-"""Estimates from fixed-size sketches: one scan, and only the sketches cross the network.
-
-A large table is read by so many tasks that even their sketches are too much for one. They are merged in two levels.
-"""
+"""Estimates from fixed-size sketches: one scan, and only the sketches cross the network."""
 
 from collections.abc import Callable, Sequence
 
@@ -14,9 +11,9 @@ from tidymart.operators.columns import data_columns, require_columns
 from tidymart.operators.distributions import QUARTILES
 from tidymart.operators.duplicates import total
 from tidymart.operators.missing import missing_flags, null_nans
+from tidymart.operators.partials import aggregate_parts
 from tidymart.operators.profile import row_per_column
 
-MERGE_GROUPS = 256
 # A sketch of 2**k slots counts distinct values with a standard error of about 2**(-k/2).
 COLUMN_SKETCH_LOG_SIZE = 14
 ROW_SKETCH_LOG_SIZE = 19
@@ -26,17 +23,13 @@ QUANTILE_SKETCH_SIZE = 8192
 TRACKED_VALUES = 10_000
 
 
-def _partial_sketches(df: DataFrame, *sketches: Column) -> DataFrame:
-    return null_nans(df).withColumn("__group", F.spark_partition_id() % MERGE_GROUPS).groupBy("__group").agg(*sketches)
-
-
 def _sketch_columns(
     df: DataFrame, names: Sequence[str], build: Callable[[str], list[Column]], merge: Callable[[Column], list[Column]]
 ) -> DataFrame:
     """One row per column. ``build`` names its first aggregates, and ``merge`` takes them, as a struct, to the last."""
     require_columns(df, names)
     parts = {name: f"part_{index}" for index, name in enumerate(names)}
-    partial = _partial_sketches(df, *[F.struct(*build(name)).alias(part) for name, part in parts.items()])
+    partial = aggregate_parts(null_nans(df), [], *[F.struct(*build(name)).alias(part) for name, part in parts.items()])
     return row_per_column(partial, {name: merge(F.col(part)) for name, part in parts.items()})
 
 
@@ -98,7 +91,7 @@ def estimate_frequent_values(df: DataFrame, names: Sequence[str], share: float =
 
     frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})")
     return (
-        _partial_sketches(df, F.array(*map(part, names)).alias("parts"))
+        aggregate_parts(null_nans(df), [], F.array(*map(part, names)).alias("parts"))
         .select(F.inline("parts"))
         .groupBy("column_name")
         .agg(F.sum("n").alias("n_present"), frequent.alias("frequent"))
@@ -110,5 +103,5 @@ def estimate_frequent_values(df: DataFrame, names: Sequence[str], share: float =
 
 def key_sketch(df: DataFrame, name: str) -> DataFrame:
     """One row with a ``sketch`` of a column's distinct values, which can be intersected with others."""
-    partial = _partial_sketches(df, F.theta_sketch_agg(column(name), COLUMN_SKETCH_LOG_SIZE).alias("part"))
+    partial = aggregate_parts(null_nans(df), [], F.theta_sketch_agg(column(name), COLUMN_SKETCH_LOG_SIZE).alias("part"))
     return partial.agg(F.theta_union_agg("part", COLUMN_SKETCH_LOG_SIZE).alias("sketch"))

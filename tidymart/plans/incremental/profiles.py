@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidymart.functions.names import column
+from tidymart.operators.partials import merge_moments, partial_moments
 from tidymart.operators.profile import row_per_column
 from tidymart.sources.batches import DEFAULT_BATCHES, at_least_once
 from tidymart.sources.files import output_folder
@@ -17,40 +18,14 @@ PROFILED_COLUMNS = ("order_item_id", "price", "freight_value")
 
 def store_batch_summary(batch: DataFrame, batch_id: int, names: Sequence[str], folder: str) -> None:
     """Store one row of sums per named column, replacing an earlier summary of the same batch."""
-
-    def figures(value: Column) -> list[Column]:
-        return [
-            F.count("*").alias("n_rows"),
-            F.count(value).alias("count"),
-            F.avg(value).alias("mean"),
-            (F.var_pop(value) * F.count(value)).alias("squared_deviations"),
-            F.min(value).alias("min"),
-            F.max(value).alias("max"),
-        ]
-
-    summary = row_per_column(batch, {name: figures(column(name).cast("double")) for name in names})
-    write_table(summary, f"{folder}/summaries/batch_id={batch_id}")
+    figures = {name: [F.count("*").alias("n_rows"), *partial_moments(column(name).cast("double"))] for name in names}
+    write_table(row_per_column(batch, figures), f"{folder}/summaries/batch_id={batch_id}")
 
 
 def combined_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """The profile of all batches together, from their summaries alone.
-
-    Deviations within and between batches are added, which stays precise where sums of squares would cancel.
-    """
-    all_batches = Window.partitionBy("column_name")
-    overall_mean = F.try_divide(F.expr("sum(count * mean)").over(all_batches), F.sum("count").over(all_batches))
-    summaries = spark.read.parquet(f"{folder}/summaries").withColumn("overall_mean", overall_mean)
-    n_values = F.sum("count")
-    squared_deviations = F.sum(F.expr("squared_deviations + count * pow(mean - overall_mean, 2)"))
-    return summaries.groupBy("column_name").agg(
-        F.sum("n_rows").alias("n_rows"),
-        (F.sum("n_rows") - n_values).alias("n_missing"),
-        n_values.alias("count"),
-        F.max("overall_mean").alias("mean"),
-        F.when(n_values > 1, F.sqrt(squared_deviations / (n_values - 1))).alias("std"),
-        F.min("min").alias("min"),
-        F.max("max").alias("max"),
-    )
+    """The profile of all batches together, from their summaries alone."""
+    n_rows, n_missing = F.sum("n_rows").alias("n_rows"), F.expr("sum(n_rows - count)").alias("n_missing")
+    return merge_moments(spark.read.parquet(f"{folder}/summaries"), ["column_name"], n_rows, n_missing)
 
 
 def merge_profile_batches(
