@@ -17,6 +17,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "2m",
+            "spark.shuffle.sort.bypassMergeThreshold": "0",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "20",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -13,7 +13,6 @@ from tidymart.definitions import definition_path, sql_definition
 from tidymart.plans.profiling.columns import audit_any_schema
 
 JOBS = [job for job in all_jobs().values() if definition_path(job).exists()]
-PACKAGES = sorted({definition_path(job).parent.name for job in JOBS})
 
 
 def test_every_definition_belongs_to_a_job():
@@ -21,19 +20,17 @@ def test_every_definition_belongs_to_a_job():
     assert files == {definition_path(job) for job in JOBS}
 
 
-@pytest.mark.parametrize("package", PACKAGES)
 @pytest.mark.parametrize(
     ("session", "folder"), [("spark", "sample_dir"), ("spark_at_scale", "awkward_dir"), ("spark", "empty_dir")]
 )
-def test_jobs_match_their_definitions(request, subtests, session, folder, package):
+def test_jobs_match_their_definitions(request, subtests, session, folder):
     spark, data_dir = request.getfixturevalue(session), request.getfixturevalue(folder)
-    jobs = [job for job in JOBS if definition_path(job).parent.name == package]
-    jobs = [job for job in jobs if job is not audit_any_schema or folder == "sample_dir"]
+    jobs = [job for job in JOBS if job is not audit_any_schema or folder == "sample_dir"]
 
     def check(job: Callable) -> None:
         assert_matches_sql(job(spark, data_dir), sql_definition(job), data_dir)
 
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         checks = {job.__name__: pool.submit(check, job) for job in jobs}
     for name, outcome in checks.items():
         with subtests.test(name):

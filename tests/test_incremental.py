@@ -1,5 +1,6 @@
 """Merged and streamed results do not depend on batching, and survive stops at the worst moment."""
 
+import os
 import statistics
 from datetime import date, datetime
 from pathlib import Path
@@ -162,11 +163,13 @@ def test_each_file_is_routed_once_even_if_its_batch_is_replayed(spark, tmp_path)
     assert rows_of(spark.read.parquet(f"{folder}/quarantine")) == [(*files[1], "bad_header", 0)]
 
 
-def test_files_are_ingested_as_they_appear_in_a_folder(spark, tmp_path):
+def test_files_are_ingested_as_they_appear_in_a_folder_however_old(spark, tmp_path):
     inbox, header = tmp_path / "inbox", "\t".join(LAYOUTS["sellers"].columns)
     inbox.mkdir()
-    for seller in ("a", "b"):
-        (inbox / f"sellers {seller}.csv").write_text(f"{header}\n{seller}\t1\tx\tAA\n")
+    for seller, written_at in {"a": 1_500_000_000, "b": 1_400_000_000}.items():
+        path = inbox / f"sellers {seller}.csv"
+        path.write_text(f"{header}\n{seller}\t1\tx\tAA\n")
+        os.utime(path, (written_at, written_at))
         ingest.start_export_ingest(watch_delivery_folder(spark, str(inbox)), f"{tmp_path}/out").awaitTermination()
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/tables/sellers").select("seller_id"), [("a",), ("b",)])
 

@@ -50,7 +50,8 @@ def watch_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     Files must be moved in whole. Spark's file source passes over files of zero bytes.
     """
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", True).load(folder)
+    # By default Spark would skip a file that is a week older than the newest one it has seen.
+    files = spark.readStream.load(folder, "binaryFile", schema, recursiveFileLookup=True, maxFileAge="36500d")
     return _as_deliveries(files.withColumns({"location": F.col("_metadata.file_path"), "file_id": F.xxhash64("path")}))
 
 
