@@ -15,8 +15,7 @@ from tidymart.sources.tables import load_raw
 from tidymart.streaming.runtime import backfill, start_appending
 from tidymart.streaming.state import first_arrivals
 
-JOIN_SALTS = 8
-"""The number of tasks that share one order's reviews. Each of them keeps the order's id and purchase time."""
+JOIN_SALTS = 1024
 
 
 def _purchases(orders: DataFrame) -> DataFrame:
@@ -38,10 +37,14 @@ def start_review_matching(
     """Append each distinct match of a purchase and a review of that order which was not answered before it.
 
     Both sides are made distinct first. That keeps repeats from multiplying, and makes every match distinct.
+
+    Any order may turn out to have a flood of reviews, so reviews are salted. Copying each purchase to every salt
+    would multiply the state; a first join copies it only to the salts under which its order has reviews.
     """
-    purchases = _purchases(orders).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
+    keys = ["order_id", "salt"]
     answers = _answers(reviews).withColumn("salt", F.pmod(F.hash("review_id", "answered_at"), F.lit(JOIN_SALTS)))
-    matches = answers.join(purchases, ["order_id", "salt"]).where("answered_at >= purchased_at")
+    purchases = _purchases(orders).join(answers.select(*keys).dropDuplicates(), "order_id")
+    matches = answers.join(purchases, keys).where("answered_at >= purchased_at")
     return start_appending(
         matches.select("order_id", "review_id", "review_score", "purchased_at", "answered_at"), folder, interval
     )

@@ -11,13 +11,15 @@ from tidymart.sources.batches import DEFAULT_BATCHES, cut_into_batches
 from tidymart.sources.files import exists, publish_json, read_json
 from tidymart.sources.tables import write_tables
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Without watermarks state grows with the data, so it must live on disk and be saved as changes.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+ROCKSDB_SETTINGS = {
+    _PROVIDER: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # This format keeps a join's state in one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -28,8 +30,10 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval:
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # Each partition of a stateful step has its own store, and adaptive execution cannot merge them.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, STATE_SETTINGS | partitions):
+    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if spark.conf.get(_PROVIDER, _ROCKSDB) == _ROCKSDB:
+        settings |= ROCKSDB_SETTINGS
+    with default_settings(spark, settings):
         return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 
