@@ -94,8 +94,9 @@ def contained_columns(tables: Mapping[str, DataFrame], min_containment: float =
 
     shared = (
         _column_sets(union_all(parts).where("value IS NOT NULL"), len(listed))
-        .withColumn("source", F.explode("members"))
-        .withColumn("target", F.explode("members"))
+        # A plain explode implies a filter on the members, which Spark would push down to every single value.
+        .withColumn("source", F.explode_outer("members"))
+        .withColumn("target", F.explode_outer("members"))
         .groupBy("source", "target")
         .agg(F.sum("n_values").alias("n_shared"))
     )

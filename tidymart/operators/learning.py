@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tidymart.operators.distributions import ranked_counts
 from tidymart.sources.files import require_replaceable
 
+# Each iteration is a pass over the training rows, and later ones hardly change the predictions.
+MAX_ITERATIONS = 25
+
 _ESTIMATORS = {"gaussian": LinearRegression, "binomial": LogisticRegression}
 
 
@@ -43,7 +46,7 @@ class LinearModel:
             stages = [SQLTransformer(statement=f"SELECT *, {prediction} AS prediction FROM __THIS__")]
         else:
             hasher = FeatureHasher(inputCols=list(self.features), outputCol="features", numFeatures=self.n_slots)
-            stages = [hasher, _ESTIMATORS[self.family](regParam=self.penalty, tol=1e-4)]
+            stages = [hasher, _ESTIMATORS[self.family](regParam=self.penalty, maxIter=MAX_ITERATIONS, tol=1e-4)]
         Pipeline(stages=stages).fit(training).write().overwrite().save(path)
 
 

@@ -56,9 +56,16 @@ def _shape_of_format(time_format: str) -> str:
     return re.sub("[MdHmsS]+", "9", time_format.replace("yyyy", "Y")).replace("'", "")
 
 
-def _parse_in_candidate(text: Column, time_format: Column) -> Column:
-    """One branch per candidate, because Spark builds a new parser for every row unless the format is a constant."""
-    return F.coalesce(*[F.when(time_format == known, parse_in_format(text, known)) for known in CANDIDATE_FORMATS])
+def _or_first_fitting(time: Column, text: Column, formats: Column) -> Column:
+    """The time if there is one, else what the text spells in the first fitting candidate of an array.
+
+    Each candidate has its own branch, because Spark builds a new parser per row unless the format is a constant.
+    """
+
+    def attempt(found: Column, tried: Column) -> Column:
+        return F.coalesce(found, *[F.when(tried == known, parse_in_format(text, known)) for known in CANDIDATE_FORMATS])
+
+    return F.aggregate(formats, time, attempt)
 
 
 def guess_formats(values: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -80,7 +87,7 @@ def guess_formats(values: DataFrame, groups: Sequence[str]) -> DataFrame:
         _with_standard_reading(values)
         .withColumn("rivals", rivals)
         .select("*", F.get("rivals", 0).alias("shape"), F.posexplode_outer("rivals").alias("rank", "format"))
-        .withColumn("time", F.coalesce("time", _parse_in_candidate(F.col("value"), F.col("format"))))
+        .withColumn("time", _or_first_fitting(F.col("time"), F.col("value"), F.array("format")))
         .groupBy(*groups, "shape", "rank", "format")
         .agg(
             F.count("value").alias("n_present"),
@@ -106,8 +113,7 @@ def parse_in_guessed(text: Column, formats: Column) -> Column:
 
     A standard format has no rival, so it is among the guesses whenever it fits and can take the faster way.
     """
-    standard = parse_timestamp(text)
-    return F.aggregate(formats, standard, lambda time, guess: F.coalesce(time, _parse_in_candidate(text, guess)))
+    return _or_first_fitting(parse_timestamp(text), text, formats)
 
 
 def parse_guessed(df: DataFrame, names: Sequence[str]) -> DataFrame:

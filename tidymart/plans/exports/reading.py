@@ -1,11 +1,12 @@
 """Turning delivered files into tables. Each job stores the list of ``refused`` files in ``output``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidymart.functions.missing import count_true
 from tidymart.functions.numbers import PARSERS, parse_decimal
-from tidymart.layouts import LAYOUTS
+from tidymart.layouts import DECIMAL, INTEGER, LAYOUTS
 from tidymart.operators.columns import replace_columns
 from tidymart.sources.deliveries import (
     RECORD_ID,
@@ -35,12 +36,17 @@ def read_review_exports(spark: SparkSession, data_dir: str, output: str | None =
     return replace_columns(_read_exports(spark, data_dir, "order_reviews", output), ["review_score"], parse_decimal)
 
 
+def _has_unreadable(types: Mapping[str, str], kind: str) -> Column:
+    texts = F.array(*[name for name in types if types[name] == kind]).cast("array<string>")
+    return F.exists(texts, lambda text: text.isNotNull() & PARSERS[kind](text).isNull())
+
+
 def typed_records(files: DataFrame, table: str) -> DataFrame:
     """The records of split files under a table's types, each ``loaded``, ``overlong`` or with a ``bad_number``."""
     types = LAYOUTS[table].types
     numbers = {name: PARSERS[kind](F.col(name)) for name, kind in types.items() if kind in PARSERS}
-    n_bad = count_true(F.col(name).isNotNull() & number.isNull() for name, number in numbers.items())
-    status = F.when(F.col("is_overlong"), "overlong").when(n_bad > 0, "bad_number").otherwise("loaded")
+    has_bad_number = _has_unreadable(types, INTEGER) | _has_unreadable(types, DECIMAL)
+    status = F.when(F.col("is_overlong"), "overlong").when(has_bad_number, "bad_number").otherwise("loaded")
     records = file_records(files).withColumns(named_fields(table)).withColumns({"status": status, **numbers})
     return records.select(*RECORD_ID, "status", *types, "fields")
 
