@@ -1,8 +1,10 @@
 """Creating a Spark session, and running independent actions on one side by side."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from threading import RLock
 from typing import TypeVar
 
@@ -32,7 +34,19 @@ _SETTINGS_LOCK = RLock()
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. No result depends on them, so any session will do."""
     builder = SparkSession.builder.appName("tidymart").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return with_library((builder.master(master) if master else builder).getOrCreate())
+
+
+def with_library(spark: SparkSession) -> SparkSession:
+    """Let the session's Python workers import this library from where it lies here, though it is not installed.
+
+    That serves a single machine or a shared checkout. Other clusters get the library through ``--py-files``.
+    """
+    root, environment = str(Path(__file__).resolve().parents[1]), spark.sparkContext.environment
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

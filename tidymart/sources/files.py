@@ -3,6 +3,9 @@
 import json
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -11,6 +14,7 @@ from pyspark.sql import SparkSession
 
 _WRITTEN_BY_SPARK = "{_SUCCESS,_temporary,part-*,*=*,stages}"
 _GLOB_CHARACTERS = re.compile(r"[][{}*?\\]")
+_SCOPED_SCRATCH: ContextVar[list[str]] = ContextVar("scoped_scratch")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -91,9 +95,45 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Create a folder for intermediate data, which is removed when the application ends."""
+    """Create a folder for intermediate data. It lasts as long as the enclosing :class:`Scratch`, or the application."""
     folder = f"{shared_folder(spark)}/scratch-{uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _SCOPED_SCRATCH.get([]).append(folder)
     return folder
+
+
+class Scratch:
+    """The scratch folders of one step of a job, to be freed as soon as their last reader is done.
+
+    As a context manager it gathers those that its thread creates within the block, and frees them at its end.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[str] = []
+
+    @contextmanager
+    def gathering(self) -> Iterator["Scratch"]:
+        """Gather the folders created within the block, and keep them until :meth:`release`."""
+        token = _SCOPED_SCRATCH.set(self._folders)
+        try:
+            yield self
+        finally:
+            _SCOPED_SCRATCH.reset(token)
+
+    def release(self) -> None:
+        """Remove the gathered folders."""
+        while self._folders:
+            file_system, location = _locate(self._spark, self._folders.pop())
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+    def __enter__(self) -> "Scratch":
+        self._token = _SCOPED_SCRATCH.set(self._folders)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        _SCOPED_SCRATCH.reset(self._token)
+        self.release()

@@ -1,8 +1,10 @@
 """Storing results and intermediate tables as Parquet."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from tidymart.sources.files import require_replaceable, scratch_folder
+from pyspark.sql import DataFrame, SparkSession
+
+from tidymart.sources.files import Scratch, require_replaceable, scratch_folder
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -19,3 +21,10 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     later joins can rely on.
     """
     return write_table(df, f"{scratch_folder(df.sparkSession)}/table", partition_by)
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Store the table that ``step`` returns, and free the intermediate tables that it stored on the way."""
+    path = f"{scratch_folder(spark)}/table"
+    with Scratch(spark):
+        return write_table(step(), path)
