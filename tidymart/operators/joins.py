@@ -11,10 +11,11 @@ from tidymart.operators.partials import aggregate_parts
 from tidymart.session import shuffle_partitions
 from tidymart.sources.parquet import materialize
 
-MAX_HOT_KEYS = 1000
 SALTS_PER_PARTITION = 4
 
 _SALT = "__salt"
+_TRACKED_PER_PARTITION = 40
+_LARGEST_SKETCH = 1_000_000
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -34,16 +35,19 @@ def with_known_size(summary: DataFrame) -> DataFrame:
 
 
 def hot_key_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that alone would fill half a shuffle partition, found by a fixed-size sketch."""
+    """Hashes of all keys that alone would fill half a shuffle partition.
+
+    There are at most two for each partition, and the sketch that finds them is sized by that number.
+    """
+    n_partitions = shuffle_partitions(df.sparkSession)
+    n_tracked = min(_TRACKED_PER_PARTITION * n_partitions, _LARGEST_SKETCH)
     hashes = df.select(F.xxhash64(*columns(keys)).alias("key"))
-    parts = aggregate_parts(hashes, [], F.count("*").alias("n"), F.expr("approx_top_k_accumulate(key)").alias("sketch"))
-    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {MAX_HOT_KEYS})")
+    sketch = F.expr(f"approx_top_k_accumulate(key, {n_tracked})")
+    parts = aggregate_parts(hashes, [], F.count("*").alias("n"), sketch.alias("sketch"))
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_tracked}), {2 * n_partitions})")
     # Grouping by a constant gives no row for an empty input, on which combining sketches would fail.
-    merged = parts.groupBy(F.lit("all")).agg(F.sum("n").alias("n_rows"), frequent.alias("frequent")).first()
-    if merged is None:
-        return []
-    least = max(merged.n_rows / shuffle_partitions(df.sparkSession) / 2, 1)
-    return [key for key, n_rows in merged.frequent if n_rows > least]
+    merged = parts.groupBy(F.lit("all")).agg(F.sum("n").alias("n_rows"), frequent.alias("frequent")).collect()
+    return [key for row in merged for key, n_rows in row.frequent if n_rows > max(row.n_rows / n_partitions / 2, 1)]
 
 
 def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: list[int]) -> tuple[DataFrame, DataFrame]:
