@@ -3,7 +3,6 @@
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,14 +10,15 @@ from pyspark.sql import functions as F
 
 from tidymart.functions.names import column
 from tidymart.llm.arrays import Ragged, offsets_of, run_starts
+from tidymart.session import with_library
 
 BATCH_BYTES = 1 << 19
-MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``documents``, ``labels`` or ``embeddings`` of a data folder."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return with_library(spark).read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -37,12 +37,13 @@ def count_shards(texts: DataFrame, shard_bytes: int) -> int:
     return max(1, math.ceil((n_bytes or 0) / shard_bytes))
 
 
-def restricted(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows that have one of some stored fixed-width ``keys``, or with ``left_anti`` those that have none.
+def sized_for_join(keys: DataFrame) -> DataFrame:
+    """A stored table of a few fixed-width columns, to be broadcast if it has at most ``MAX_BROADCAST_KEYS`` rows.
 
-    Up to ``MAX_BROADCAST_KEYS`` are broadcast, so that wide rows need not move. Beyond that both sides are shuffled.
+    That spares wide rows a shuffle. With more rows, or where the session forbids broadcasts, both sides are shuffled.
     """
-    return rows.join(F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys, keys.columns, how)
+    allowed = keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return F.broadcast(keys) if allowed and keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, names: Sequence[str], max_rows: int) -> DataFrame:

@@ -1,12 +1,15 @@
 """Each operator with its production settings, applied to the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidymart.llm.bpe import encode_documents
 from tidymart.llm.corpus import in_fold, read_corpus_table
+from tidymart.llm.line_dedup import deduplicate_lines
+from tidymart.llm.minhash import MinHash, near_duplicate_groups
 from tidymart.llm.packing import pack_documents
 from tidymart.llm.quality import QUALITY_THRESHOLD, fit_quality_model, quality_score
+from tidymart.llm.toxicity import TOXICITY_THRESHOLD, ToxicityModel, fit_toxicity_model, toxicity_scores
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +32,33 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_quality_model(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of four-word shingles are at least 80% alike."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), MinHash(shingle_words=4))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the blocks of lines that an earlier one holds, and how much it lost."""
+    return deduplicate_lines(read_corpus_table(spark, data_dir, "documents"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str, held_out: Column | None = None) -> ToxicityModel:
+    """The chain that a data folder's labels teach: first ``spam``, which is a quality of 0, then ``toxic``."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    labels = labels.select("doc_id", (1 - F.col("quality")).alias("spam"), "toxic")
+    return fit_toxicity_model(docs, labels if held_out is None else labels.where(~held_out), ["spam", "toxic"])
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity and flag it as ``toxic``, with a quarter of them ``held_out`` from learning."""
+    held_out = in_fold(4, 2)
+    scores = toxicity_scores(toxicity_model(spark, data_dir, held_out), F.col("text"))
+    return read_corpus_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (scores["toxic"] >= TOXICITY_THRESHOLD).alias("toxic"),
+        scores["toxic"].alias("score"),
+        scores["spam"].alias("spam_probability"),
+        held_out.alias("held_out"),
+    )

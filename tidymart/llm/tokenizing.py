@@ -21,10 +21,11 @@ from tidymart.llm.corpus import batch_slices, texts_of
 
 TOKEN = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 80 << 20
 ENCODING_BATCH_BYTES = 2 << 20
 
 _CACHE_ENTRY_BYTES = 130
+_STALE_SHARE = 0.8
 _WORDS_PER_CALL = 256
 # The bytes with which no white space character of Unicode begins.
 _BEGINS_NO_SPACE = ~np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -50,7 +51,11 @@ def _cut_before_words(texts: Ragged) -> Ragged:
 
 
 class CachingEncoder:
-    """Encodes texts word by word, and asks ``encode_words`` only for words that it does not remember."""
+    """Encodes texts word by word, and asks ``encode_words`` only for words that it does not remember.
+
+    Frequent words show up early, so a full cache is kept as it is. It starts afresh when it stops knowing most of a
+    batch's words, as after a change of language.
+    """
 
     def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]]):
         self._encode_words = encode_words
@@ -70,13 +75,18 @@ class CachingEncoder:
         return Ragged(ids.values, ids.offsets[np.searchsorted(words.offsets, texts.offsets)])
 
     def _recall(self, words: list[bytes]) -> Ragged:
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
+        ids = list(map(self._known.get, words))
+        places = [place for place, known in enumerate(ids) if known is None]
+        new = [words[place] for place in places]
         encoded = self._encode_words(new)
-        self._known.update(zip(new, encoded, strict=True))
-        self._known_bytes += _CACHE_ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
-        return Ragged.of_bytes(pa.array(list(map(self._known.__getitem__, words)), pa.large_binary()), TOKEN)
+        for place, word_ids in zip(places, encoded, strict=True):
+            ids[place] = word_ids
+        if self._known_bytes < CACHE_BYTES:
+            self._known.update(zip(new, encoded, strict=True))
+            self._known_bytes += _CACHE_ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
+        elif len(new) > max(_STALE_SHARE * len(words), _WORDS_PER_CALL):
+            self._known, self._known_bytes = {}, 0
+        return Ragged.of_bytes(pa.array(ids, pa.large_binary()), TOKEN)
 
 
 def _require_plain_byte_level(definition: dict) -> None:
