@@ -47,6 +47,15 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds something other than an earlier result and will not be replaced")
 
 
+def new_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder, or accept an empty one, and return its full URI."""
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location) and file_system.listStatusIterator(location).hasNext():
+        raise FileExistsError(f"{folder} is not empty")
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
     file_system, location = _locate(spark, path)
