@@ -95,6 +95,10 @@ class Ragged:
         places = np.flatnonzero(keep)
         return Ragged(self.values[places], np.searchsorted(places, self.offsets))
 
+    def ended_with(self, value: int) -> "Ragged":
+        """Each row followed by one more value."""
+        return Ragged(np.insert(self.values, self.offsets[1:], value), self.offsets + np.arange(len(self) + 1))
+
     def distinct(self) -> "Ragged":
         """Each row sorted and without repeats."""
         ordered = Ragged(self.values.copy(), self.offsets)
@@ -110,6 +114,12 @@ class Ragged:
         result[filled] = operation.reduceat(values, self.offsets[:-1][filled], dtype=dtype)
         return result
 
+    def padded(self) -> np.ndarray:
+        """The rows as a matrix, filled up with zeros."""
+        matrix = np.zeros((len(self), self.lengths.max(initial=0)), self.values.dtype)
+        matrix[np.arange(matrix.shape[1]) < self.lengths[:, None]] = self.values
+        return matrix
+
     def to_binary(self) -> pa.Array:
         """Each row as one binary value."""
         buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]

@@ -11,8 +11,8 @@ import numpy as np
 
 from tidymart.llm.arrays import Ragged, sigmoid
 
-# The log-likelihood ratio statistic that a feature unrelated to the label exceeds once in 10,000 times.
-_SIGNIFICANT = 15.1
+# The log-likelihood ratio statistic that a feature unrelated to the label exceeds once in 1,000 times.
+_SIGNIFICANT = 10.8
 _HISTORY = 10
 _TOLERANCE = 1e-7
 
@@ -102,7 +102,7 @@ def _fit_link(
 
 
 def fit_chain(
-    rows: Ragged, n_features: int, targets: np.ndarray, folds: np.ndarray, max_features: int = 2048, l2: float = 4.0
+    rows: Ragged, n_features: int, targets: np.ndarray, folds: np.ndarray, max_features: int = 4096, l2: float = 2.0
 ) -> Chain:
     """Fit a chain to a column of targets per category: 0, 1, or -1 for unknown. ``folds`` gives each row's fold.
 

@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidymart.llm.boosting import Forest
 from tidymart.llm.bpe import encode_documents
 from tidymart.llm.corpus import in_fold, read_corpus_table
+from tidymart.llm.embedding_dedup import embedding_groups
 from tidymart.llm.line_dedup import deduplicate_lines
 from tidymart.llm.minhash import MinHash, near_duplicate_groups
 from tidymart.llm.packing import pack_documents
 from tidymart.llm.quality import QUALITY_THRESHOLD, fit_quality_model, quality_score
+from tidymart.llm.search import quantize, top_inner_products
+from tidymart.llm.suffix_tree import fit_suffix_tree, score_documents
 from tidymart.llm.toxicity import TOXICITY_THRESHOLD, ToxicityModel, fit_toxicity_model, toxicity_scores
 
 
@@ -25,12 +29,21 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("doc_id", "n_tokens", *digests)
 
 
+def _teaching_tables(spark: SparkSession, data_dir: str, held_out: Column | None) -> tuple[DataFrame, DataFrame]:
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return docs, labels if held_out is None else labels.where(~held_out)
+
+
+def quality_model(spark: SparkSession, data_dir: str, held_out: Column | None = None) -> Forest:
+    """The trees that a data folder's quality labels teach."""
+    return fit_quality_model(*_teaching_tables(spark, data_dir, held_out))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, with a quarter of them ``held_out`` from learning."""
-    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    held_out = in_fold(4, 2)
-    model = fit_quality_model(docs, labels.where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(model, F.col("text")).alias("score"))
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(4, 2)
+    score = quality_score(quality_model(spark, data_dir, held_out), F.col("text"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
@@ -46,9 +59,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str, held_out: Column | None = None) -> ToxicityModel:
     """The chain that a data folder's labels teach: first ``spam``, which is a quality of 0, then ``toxic``."""
-    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    labels = labels.select("doc_id", (1 - F.col("quality")).alias("spam"), "toxic")
-    return fit_toxicity_model(docs, labels if held_out is None else labels.where(~held_out), ["spam", "toxic"])
+    docs, labels = _teaching_tables(spark, data_dir, held_out)
+    return fit_toxicity_model(docs, labels.selectExpr("doc_id", "1 - quality AS spam", "toxic"), ["spam", "toxic"])
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +74,21 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         scores["spam"].alias("spam_probability"),
         held_out.alias("held_out"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product after quantizing."""
+    vectors = quantize(read_corpus_table(spark, data_dir, "embeddings"))
+    return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label whose cosine is at least 0.98."""
+    return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a suffix tree, with a fifth of them ``held_out`` from learning."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(5, 1)
+    scores = score_documents(docs, fit_suffix_tree(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

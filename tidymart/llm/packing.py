@@ -15,13 +15,7 @@ from pyspark.sql import functions as F
 
 from tidymart.llm.arrays import Ragged, offsets_of
 from tidymart.llm.corpus import count_shards
-from tidymart.llm.tokenizing import (
-    DEFAULT_TOKENIZER,
-    encodable_texts,
-    share_vocabulary,
-    tokenizer_encoder,
-    with_separator,
-)
+from tidymart.llm.tokenizing import DEFAULT_TOKENIZER, encodable_texts, share_vocabulary, tokenizer_encoder
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
@@ -138,7 +132,7 @@ def pack_documents(
 
     def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        ids = with_separator(tokenizer_encoder(definition.value).encode(shard["text"]), separator_id)
+        ids = tokenizer_encoder(definition.value).encode(shard["text"]).ended_with(separator_id)
         return _pack_shard(key[0].as_py(), shard["doc_id"], ids, tiers, step_tokens)
 
     texts = encodable_texts(docs)

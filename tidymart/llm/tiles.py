@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tidymart.llm.arrays import run_starts
 from tidymart.session import shuffle_partitions
 
-_RESULT_ROWS = 10_000
+_RESULT_BYTES = 1 << 20
 
 
 def _tiles(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
@@ -39,13 +39,13 @@ def map_tiles(
     """
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results, n_rows = [], 0
+        results, n_bytes = [], 0
         for result in filter(len, map(compute, _tiles(batches, keys))):
             results.append(result)
-            n_rows += len(result)
-            if n_rows >= _RESULT_ROWS:
+            n_bytes += result.nbytes
+            if n_bytes >= _RESULT_BYTES:
                 yield from pa.concat_tables(results).combine_chunks().to_batches()
-                results, n_rows = [], 0
+                results, n_bytes = [], 0
         if results:
             yield from pa.concat_tables(results).combine_chunks().to_batches()
 

@@ -124,8 +124,3 @@ def tokenizer_encoder(definition: bytes) -> CachingEncoder:
         return Ragged(ids, bounds).to_binary().to_numpy(zero_copy_only=False).tolist()
 
     return CachingEncoder(encode_words)
-
-
-def with_separator(ids: Ragged, separator_id: int) -> Ragged:
-    """Each row of ids followed by the separator."""
-    return Ragged(np.insert(ids.values, ids.offsets[1:], separator_id), ids.offsets + np.arange(len(ids) + 1))

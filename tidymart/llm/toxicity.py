@@ -19,7 +19,7 @@ from tidymart.llm.corpus import labelled_sample, per_text
 from tidymart.llm.words import folding, split_words
 
 TOXICITY_THRESHOLD = 0.5
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6, 7, 8)
 
 _WORD_BREAKS = folding(whitespace + punctuation)
 
