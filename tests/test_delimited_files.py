@@ -1,6 +1,8 @@
 """Reading and writing comma- and tab-separated files. The damaged files are made up for these tests."""
 
+import csv
 import gzip
+import io
 import random
 
 import pandas as pd
@@ -29,6 +31,7 @@ def tiny_splits(spark):
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     session.conf.set("spark.sql.files.openCostInBytes", "0")
     session.conf.set("spark.sql.files.maxPartitionNum", "6")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     return session
 
 
@@ -69,6 +72,54 @@ def test_records_that_span_lines_and_splits_keep_their_text_and_order(tiny_split
     assert in_file_order(read_delimited(tiny_splits, str(tmp_path), types={"id": "bigint"})) == rows
 
 
+def test_a_bare_quote_is_a_character_even_beside_quoted_line_breaks(spark, file):
+    path = file('a,"b\nc"\n1,5" disk\n2,"x\ny"\n3,"big" box\n4,7" disk\n')
+    table = read_csv(spark, path)
+    assert table.columns[1:] == list(pd.read_csv(path).columns) == ["a", "b\nc"]
+    assert in_file_order(table) == [(1, '5" disk'), (2, "x\ny"), (3, "big box"), (4, '7" disk')]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_any_mix_of_quotes_and_line_breaks_reads_as_in_the_csv_module(tiny_splits, file, seed):
+    body = "".join(random.Random(seed).choices(['"', ",", "\n", "\r\n", "ab", "é"], [3, 2, 3, 1, 4, 1], k=6000))
+    content = ",".join(f"c{place}" for place in range(20)) + f'\n{body}x"\n'
+    _, *records = filter(None, csv.reader(io.StringIO(content, newline="")))
+    expected = [tuple(field or None for field in record + [""] * (20 - len(record))) for record in records]
+    assert in_file_order(read_csv(tiny_splits, file(content), {})) == expected
+
+
+@pytest.mark.parametrize("content", ["a,b\n1,x\n", 'a,b\n1,"x\ny"\n'])
+def test_records_are_parsed_from_the_files_and_not_from_a_copy(spark, file, content, capsys):
+    read_csv(spark, file(content), {}).explain("formatted")
+    schemas = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
+    assert "ReadSchema: struct<value:string>" in schemas and not any("text:" in schema for schema in schemas)
+
+
+def test_splits_that_change_between_passes_are_an_error(spark, file):
+    table = read_csv(spark, file("a\n1\n"), {})
+    session_splits = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2")
+    try:
+        with pytest.raises(PySparkException, match="changed while it was being read"):
+            table.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", session_splits)
+
+
+def test_whole_numbers_saved_by_pandas_keep_their_type(spark, file):
+    path = file(pd.DataFrame({"id": ["a", "b"], "weight": [42, None]}).to_csv(index=False))
+    assert in_file_order(read_csv(spark, path, {"weight": "bigint"})) == [("a", 42), ("b", None)]
+    with pytest.raises(PySparkException, match="no bigint: 42.5"):
+        read_csv(spark, file("weight\n42.5\n"), {"weight": "bigint"}).collect()
+
+
+@pytest.mark.parametrize(("kind", "values"), [("string", ["x", None, "y"]), ("bigint", [1, None, 2])])
+def test_a_single_column_keeps_its_null_rows(spark, frame, tmp_path, kind, values):
+    rows = [(value,) for value in values]
+    assert_same_rows(write_delimited(frame(f"a {kind}", rows), str(tmp_path)), rows)
+    assert_same_rows(read_csv(spark, str(tmp_path)).drop("row_no"), rows)
+
+
 def test_compressed_files_are_read(spark, tmp_path):
     (tmp_path / "table.csv.gz").write_bytes(gzip.compress(b'a,b\n1,"x\ny"\n2,z\n'))
     assert in_file_order(read_csv(spark, f"{tmp_path}/table.csv.gz")) == [(1, "x\ny"), (2, "z")]
@@ -86,8 +137,9 @@ def test_an_overlong_record_fails_even_a_count(spark, file, record):
         ("", "holds no header"),
         ("a,A\n1,2\n", "names a column twice"),
         ('a,b\n1,"never closed\n2,3\n', "quote that is never closed"),
-        ('a,b\n1,5" disk\n2,"x\ny"\n3,7" disk\n', "inside an unquoted field"),
-        ('a,b\n5" disk,"x\ny\n', "inside an unquoted field"),
+        ('a,b\n5" disk,"x\ny\n', "quote that is never closed"),
+        ("row_no,a\n1,x\n2,y\n1,z\n", "row_no that is missing or repeated: 1"),
+        ("row_no,a\n1,x\n,y\n", "row_no that is missing or repeated: None"),
     ],
 )
 def test_a_broken_file_is_refused(spark, file, content, complaint):

@@ -1,8 +1,8 @@
 """Cutting comma- or tab-separated text into records and fields.
 
-A field that starts with a double quote may hold separators, line breaks and doubled quotes. A backslash
-is an ordinary character, and nothing is trimmed. ``from_csv`` is of no use here: it cannot count a
-record's fields. All repetitions in the patterns are possessive, so they neither backtrack nor recurse,
+A field that starts with a double quote may hold separators, line breaks and doubled quotes. Any other quote
+is an ordinary character, as is a backslash, and nothing is trimmed. ``from_csv`` is of no use here: it cannot
+count a record's fields. All repetitions in the patterns are possessive, so they neither backtrack nor recurse,
 however long a field is.
 """
 
@@ -14,7 +14,8 @@ SEPARATORS = {"comma": ",", "tab": "\t"}
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?:[^<sep>\r\n]++|\r(?!\n))*+'
 _RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:<sep>{_FIELD})*+)"
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^<sep>]*+<sep>)*+"{_QUOTED_TEXT}\z'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^<sep>\n]*+[<sep>\n])*+"{_QUOTED_TEXT}\z'
+_QUOTED_AND_REST = rf'(?s)\A(?:"({_QUOTED_TEXT})")?+(.*+)'
 _FIRST_RECORD = r'\A(?:\r?\n)*+((?:"[^"]*+"|[^\n])*+)'
 
 
@@ -23,9 +24,9 @@ def _pattern(template: str, separator: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """A field's text. Whatever follows a closing quote continues it unquoted."""
+    quoted, rest = (F.regexp_extract(field, _QUOTED_AND_REST, group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
 
 def strip_byte_order_mark(text: Column) -> Column:
@@ -38,6 +39,17 @@ def detect_separator(text: Column) -> Column:
     return F.when(F.regexp_extract(text, _FIRST_RECORD, 1).contains("\t"), "\t").otherwise(",")
 
 
+def first_line_separator(text: Column) -> Column:
+    """A tab if the first line that is not empty holds one, else a comma."""
+    return F.when(text.rlike(r"\A(?:\r?\n)*+[^\t\n]*+\t"), "\t").otherwise(",")
+
+
+def header_fields(content: Column) -> Column:
+    """The fields of a whole file's first record."""
+    text = strip_byte_order_mark(content)
+    return split_fields(F.rtrim(F.regexp_extract(text, _FIRST_RECORD, 1), F.lit("\r")), first_line_separator(text))
+
+
 def split_records(text: Column, separator: Column) -> Column:
     """The records of a whole file, without their LF or CRLF. Empty lines are no records."""
     return F.regexp_extract_all(text, _pattern(_RECORD, separator), 1)
@@ -49,6 +61,6 @@ def split_fields(record: Column, separator: Column) -> Column:
     return F.when(record.contains('"'), F.transform(raw_fields, _unquote)).otherwise(F.split(record, separator))
 
 
-def ends_inside_quotes(line: Column, separator: Column) -> Column:
-    """Whether a record that starts with this line goes on in the next one."""
-    return line.contains('"') & F.regexp_like(line, _pattern(_ENDS_INSIDE_QUOTES, separator))
+def ends_inside_quotes(text: Column, separator: Column) -> Column:
+    """Whether a line or a whole file, read from the start of a record, ends inside a quoted field."""
+    return text.contains('"') & F.regexp_like(text, _pattern(_ENDS_INSIDE_QUOTES, separator))

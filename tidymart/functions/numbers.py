@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 _INTEGER = r"\A[+-]?\d++\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_DECIMAL_PARTS = r"\A([+-]?)(\d*+)\.?(\d*+)[eE]?(.*+)"
 _BOOLEAN = r"(?i)\A(?:true|false)\z"
 _DIGITS_BEFORE_POINT = r"\A([+-]?\d++)(?:\.\d*+)?\z"
 
@@ -19,6 +20,19 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
+def parse_whole(text: Column) -> Column:
+    """A decimal number whose exact value is whole, such as ``42.0`` or ``4.2e1``, as a bigint; else null.
+
+    The digits are shifted as text, so nothing is rounded.
+    """
+    sign, before, after, exponent = (F.regexp_extract(text, _DECIMAL_PARTS, group) for group in (1, 2, 3, 4))
+    digits = F.rtrim(F.concat(before, after), F.lit("0"))
+    n_zeros = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint") + F.length(before) - F.length(digits)
+    shifted = F.when(n_zeros.between(0, 18), F.concat(sign, digits, F.repeat(F.lit("0"), n_zeros.cast("int"))))
+    exact = F.when(digits == "", 0).otherwise(shifted.try_cast("bigint"))
+    return F.coalesce(parse_integer(text), F.when(text.rlike(_DECIMAL), exact))
+
+
 def parse_boolean(text: Column) -> Column:
     """``true`` or ``false`` in any letter case as a boolean; null for other text."""
     return F.when(text.rlike(_BOOLEAN), text.try_cast("boolean"))

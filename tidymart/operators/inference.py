@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tidymart.functions.names import column
-from tidymart.functions.numbers import PARSERS
+from tidymart.functions.numbers import PARSERS, parse_whole
 from tidymart.operators.columns import data_columns, require_columns
 from tidymart.operators.missing import null_missing
 
@@ -28,11 +28,14 @@ def _converted(name: str, kind: str) -> Column:
         raise ValueError(f"Cannot read {name} as {kind}; the types are {['string', *PARSERS]}")
     text = column(name)
     failure = F.raise_error(F.concat(F.lit(f"Column {name} holds a value that is no {kind}: "), text))
-    return F.when(text.isNotNull(), F.coalesce(PARSERS[kind](text), failure))
+    return F.when(text.isNotNull(), F.coalesce((parse_whole if kind == "bigint" else PARSERS[kind])(text), failure))
 
 
 def apply_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Convert text columns to the given types. A value that does not fit fails the query instead of being lost."""
+    """Convert text columns to the given types. A value that does not fit fails the query instead of being lost.
+
+    A whole number may be spelled ``42.0``, as pandas writes every integer column that has a gap.
+    """
     require_columns(df, types)
     return df.withColumns({name: _converted(name, kind) for name, kind in types.items() if kind != "string"})
 

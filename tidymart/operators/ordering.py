@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidymart.functions.names import ROW_NO, column, columns
 from tidymart.operators.columns import require_columns
-from tidymart.operators.joins import with_known_size
+from tidymart.operators.joins import fits_broadcast, with_known_size
 from tidymart.operators.missing import null_nans
 from tidymart.sources.parquet import materialize
 
@@ -85,11 +85,17 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
 
 
 def with_offset(df: DataFrame, order: Sequence[Column], size: str, name: str = "offset") -> DataFrame:
-    """Add the sum of the whole-number column ``size`` over all earlier rows in a total order."""
-    sliced = into_slices(df, order)
+    """Add the sum of the whole-number column ``size`` over all earlier rows in a total order.
+
+    A table that is small enough to be broadcast is summed by one task, which saves storing its slices.
+    """
+    if fits_broadcast(df):
+        sliced, before_slice = df.coalesce(1).withColumn(SLICE, F.spark_partition_id()), F.lit(0)
+    else:
+        sliced = into_slices(df, order)
+        before_slice = _total_before_slice(sliced, column(size))
     so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offset = _total_before_slice(sliced, column(size)) + F.sum(column(size)).over(so_far) - column(size)
-    return sliced.withColumn(name, offset).drop(SLICE)
+    return sliced.withColumn(name, before_slice + F.sum(column(size)).over(so_far) - column(size)).drop(SLICE)
 
 
 def running_totals(

@@ -2,125 +2,66 @@
 
 Spark's CSV source does not keep delivered files intact. It drops a tab-separated record whose fields are all
 empty, turns a quoted CRLF into LF, and reads each file in a single task as soon as records may span lines.
-:func:`read_delimited` therefore reads plain lines, which splits files of any size over many tasks, numbers
-them in file order, and joins those that belong to one record.
+:func:`read_delimited` therefore takes its records from :mod:`.lines`.
 """
 
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidymart.functions.delimited import (
-    SEPARATORS,
-    detect_separator,
-    ends_inside_quotes,
-    split_fields,
-    split_records,
-    strip_byte_order_mark,
-)
+from tidymart.functions.delimited import SEPARATORS, split_fields
 from tidymart.functions.missing import null_if_missing_word
-from tidymart.functions.names import ROW_NO, column, columns
+from tidymart.functions.names import ROW_NO, column
 from tidymart.operators.inference import apply_types, infer_types
-from tidymart.operators.joins import lookup
-from tidymart.operators.ordering import with_offset, with_position
 from tidymart.operators.validation import DataError
 from tidymart.sources.files import require_replaceable
-from tidymart.sources.parquet import materialize
+from tidymart.sources.lines import DelimitedLines
 
 log = logging.getLogger(__name__)
 
-_SPLIT = ["file", "split_start"]
-
-
-def _without_line_end(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-
-
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with its file split and an ``id`` that counts up within the split."""
-    split_start = F.col("_metadata.file_block_start")
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        split_start.alias("split_start"),
-        F.monotonically_increasing_id().alias("id"),
-        F.col("value").alias("text"),
-    )
-    return materialize(lines)
-
-
-def _describe_splits(lines: DataFrame) -> DataFrame:
-    """Per split: the ``shift`` from ids to line numbers, its file's header, and whether a record spans lines."""
-    text = F.col("text")
-    spanning = {name: ends_inside_quotes(text, F.lit(separator)) for name, separator in SEPARATORS.items()}
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.count("*").alias("n_lines"),
-        F.min("id").alias("first_id"),
-        F.min(F.when(~text.isin("", "\r"), F.col("id"))).alias("first_filled_id"),
-        *[F.bool_or(spans).alias(f"spans_if_{name}") for name, spans in spanning.items()],
-    )
-    splits = with_offset(splits, columns(_SPLIT), "n_lines").withColumn("shift", F.expr("offset - first_id"))
-    header_no = F.min(F.expr("first_filled_id + shift")).over(Window.partitionBy("file"))
-    return materialize(splits.withColumn("header_no", header_no))
-
-
-def _read_header(headers: DataFrame, separator: str | None, path: str) -> tuple[str, list[str]]:
-    text = _without_line_end(strip_byte_order_mark(F.col("text")))
-    used = detect_separator(text) if separator is None else F.lit(separator)
-    header = F.struct(used.alias("separator"), split_fields(text, used).alias("names"))
-    lowest, highest = headers.agg(F.min(header), F.max(header)).first()
+
+def _read_header(records: DataFrame, start_alike: bool, path: str) -> tuple[str, list[str]]:
+    """The separator and the names that all files share. If their one-line headers are alike, any one will do."""
+    header = F.struct("separator", split_fields(F.col("text"), F.col("separator")).alias("names")).alias("header")
+    headers = records.where("is_header").select(header)
+    lowest = highest = (headers.first() or [None])[0]
     if lowest is None:
         raise DataError(f"{path} holds no header")
+    if not start_alike or any("\n" in name for name in lowest.names):
+        lowest, highest = headers.agg(F.min("header"), F.max("header")).first()
     if lowest != highest:
         raise DataError(f"The files of {path} differ in their headers: {lowest.asDict()} and {highest.asDict()}")
-    if len({name.lower() for name in lowest.names}) < len(lowest.names):
-        raise DataError(f"The header of {path} names a column twice: {lowest.names}")
     if len(lowest.names) == 1:
         log.warning("%s reads as the single column %r; is the separator right?", path, lowest.names[0])
     return lowest.separator, lowest.names
 
 
-def _join_spanning_lines(lines: DataFrame, separator: str) -> DataFrame:
-    """Put together the records whose quoted fields hold line breaks.
+def _require_row_numbers(table: DataFrame, path: str) -> None:
+    """Raise unless the ``row_no`` that files bring along can order their rows."""
+    unfit = table.groupBy(ROW_NO).count().where((F.col("count") > 1) | F.col(ROW_NO).isNull())
+    if found := unfit.orderBy(ROW_NO).first():
+        raise DataError(f"{path} has a {ROW_NO} that is missing or repeated: {found[ROW_NO]}")
 
-    Lines with an odd number of quotes alternately open and close such a record, so ranking those few lines
-    pairs them up, wherever the splits fall. A stray quote upsets the pairing, so the outcome is checked.
-    """
-    text = F.col("text")
-    n_quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    opens = ends_inside_quotes(text, F.lit(separator))
-    odd_lines = lines.where(n_quotes % 2 == 1).select("file", ROW_NO, opens.alias("opens"))
-    spans = (
-        with_position(odd_lines, [F.col(ROW_NO)])
-        .groupBy("file", F.expr("position DIV 2"))
-        .agg(F.min(ROW_NO).alias("first_no"), F.max(ROW_NO).alias("last_no"), F.min_by("opens", ROW_NO).alias("opens"))
-        .where("opens")
-    )
-    members = materialize(spans.select("first_no", F.explode(F.sequence("first_no", "last_no")).alias(ROW_NO)))
-
-    marked = lines.select("file", ROW_NO, "text").join(members, ROW_NO, "left")
-    in_order = F.sort_array(F.collect_list(F.struct(ROW_NO, "text")))["text"]
-    joined = marked.where("first_no IS NOT NULL").groupBy("first_no", "file").agg(F.array_join(in_order, "\n"))
-    records = materialize(marked.where("first_no IS NULL").drop("first_no").union(joined))
-
-    holds_several = text.contains("\n") & (F.size(split_records(text, F.lit(separator))) > 1)
-    if file := records.where(opens | holds_several).agg(F.min("file")).first()[0]:
-        raise DataError(f"{file} has a quote that is never closed or stands inside an unquoted field")
-    return records
-
-
-def _into_columns(records: DataFrame, separator: str, names: list[str]) -> DataFrame:
-    text = _without_line_end(F.col("text"))
-    split = records.where(text != "").select(ROW_NO, split_fields(text, F.lit(separator)).alias("fields"))
-    complaint = F.format_string(f"The record in line %d has more than {len(names)} fields", F.col(ROW_NO) + 1)
+
+def read_fields(spark: SparkSession, path: str, separator: str | None = None) -> tuple[DataFrame, list[str]]:
+    """The records of :func:`read_delimited` as ``row_no`` and text columns named by position, and the header's names."""
+    if separator is not None and separator not in SEPARATORS.values():
+        raise ValueError(f"The separator must be a comma or a tab, not {separator!r}")
+    lines = DelimitedLines(spark.read.text(path, lineSep="\n"), separator)
+    if lines.spans_lines and (file := lines.files().where("is_cut_off").agg(F.min("file_path")).first()[0]):
+        raise DataError(f"{file} has a quote that is never closed")
+    records = lines.records()
+    separator, names = _read_header(records, lines.start_alike, path)
+
+    split = records.where("NOT is_header").withColumn("fields", split_fields(F.col("text"), F.lit(separator)))
+    complaint = F.format_string(f"The record in line %d has more than {len(names)} fields", F.col("line_no") + 1)
     checked = F.when(F.size("fields") > len(names), F.raise_error(complaint)).otherwise(F.col("fields"))
     # Going through a generator stops later filters from repeating the split for each column they test.
-    split = split.select(ROW_NO, F.explode(F.array(checked)).alias("fields"))
-    values = [null_if_missing_word(f"get(fields, {position})").alias(name) for position, name in enumerate(names)]
-    if ROW_NO in names:
-        return apply_types(split.select(*values), {ROW_NO: "bigint"})
-    return split.select(ROW_NO, *values)
+    split = split.select(F.col("line_no").alias(ROW_NO), F.explode(F.array(checked)).alias("fields"))
+    values = [null_if_missing_word(f"get(fields, {at})").alias(f"column_{at}") for at in range(len(names))]
+    return split.select(ROW_NO, *values), names
 
 
 def read_delimited(
@@ -129,24 +70,19 @@ def read_delimited(
     """Read a UTF-8 file, or a folder or pattern of files with the same header, keeping file order.
 
     ``row_no`` is the number of the line on which a record starts, counted from 0 through the files in path
-    order; files that have a ``row_no`` column keep theirs. Without a ``separator`` it is a tab if the header
-    holds one, else a comma. Missing words and the absent fields of short records are null; a record with too
-    many fields fails the query. Columns get the given ``types`` and otherwise stay text; without ``types``
-    all are inferred.
+    order; files that have a ``row_no`` column keep theirs, which must be filled and unique. Without a ``separator``
+    it is a tab if the first line holds one, else a comma. A quote opens a quoted field only as its first character.
+    Missing words and the absent fields of short records are null; a record with too many fields fails the query.
+    Columns get the given ``types`` and otherwise stay text; without ``types`` all are inferred.
     """
-    if separator is not None and separator not in SEPARATORS.values():
-        raise ValueError(f"The separator must be a comma or a tab, not {separator!r}")
-    lines = _read_lines(spark, path)
-    splits = _describe_splits(lines)
-    lines = lookup(lines, splits.select(*_SPLIT, "shift", "header_no"), _SPLIT, "inner")
-    lines = lines.withColumn(ROW_NO, F.expr("id + shift"))
-    is_header = F.col(ROW_NO) == F.col("header_no")
-    separator, names = _read_header(lines.where(is_header), separator, path)
-
-    records = lines.where(~is_header)
-    if not splits.where("spans_if_tab" if separator == "\t" else "spans_if_comma").isEmpty():
-        records = _join_spanning_lines(records, separator)
-    table = _into_columns(records, separator, names)
+    fields, names = read_fields(spark, path, separator)
+    if len({name.lower() for name in names}) < len(names):
+        raise DataError(f"The header of {path} names a column twice: {names}")
+    if ROW_NO in names:
+        table = apply_types(fields.drop(ROW_NO).toDF(*names), {ROW_NO: "bigint"})
+        _require_row_numbers(table, path)
+    else:
+        table = fields.toDF(ROW_NO, *names)
     if types is None:
         return infer_types(table)
     return apply_types(table, {name: kind for name, kind in types.items() if name in names and name != ROW_NO})
@@ -165,8 +101,9 @@ def read_tsv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
 def write_delimited(df: DataFrame, path: str, separator: str = ",") -> DataFrame:
     """Store a table as files with a header each, replacing earlier ones, and return it as read from them.
 
-    Null is an empty field, quotes are doubled, and nothing is trimmed. These files end their records in LF
-    and each is one task's output, so Spark's own CSV source reads them back whole and in parallel.
+    Null is an empty field, quotes are doubled, and nothing is trimmed. In a table of one column null is ``""``,
+    since an empty line would be no record. These files end their records in LF and each is one task's output, so
+    Spark's own CSV source reads them back whole and in parallel.
     """
     dialect = {
         "header": True,
@@ -177,6 +114,8 @@ def write_delimited(df: DataFrame, path: str, separator: str = ",") -> DataFrame
         "ignoreTrailingWhiteSpace": False,
     }
     require_replaceable(df.sparkSession, path)
-    times = {name: column(name).cast("string") for name, kind in df.dtypes if kind == "timestamp_ntz"}
-    df.withColumns(times).write.mode("overwrite").options(**dialect).csv(path)
+    texts = {name: column(name).cast("string") for name, kind in df.dtypes if kind == "timestamp_ntz"}
+    if len(df.columns) == 1:
+        texts = {name: F.coalesce(column(name).cast("string"), F.lit("")) for name in df.columns}
+    df.withColumns(texts).write.mode("overwrite").options(**dialect, quoteAll=len(df.columns) == 1).csv(path)
     return df.sparkSession.read.schema(df.schema).options(**dialect, multiLine=True, mode="FAILFAST").csv(path)

@@ -7,10 +7,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tidymart.operators.frames import small_frame
 
 _WRITTEN_BY_SPARK = "{_SUCCESS,_temporary,part-*,*=*,stages}"
 _GLOB_CHARACTERS = re.compile(r"[][{}*?\\]")
@@ -22,6 +25,17 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def _literal(path: str) -> str:
+    """A pattern that matches just this path."""
+    return _GLOB_CHARACTERS.sub(r"\\\g<0>", path)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from its root."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
@@ -37,12 +51,44 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+def listed_uris(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark listed for a scan, empty ones too. The list stays in the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("uri")
+
+
+def hidden_uris(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``uri`` of each file or folder below a folder that Spark does not list, but for Spark's own markers."""
+    file_system, hidden = _locate(spark, folder)[0], []
+
+    def matches(depth: int, name: str) -> list:
+        return file_system.globStatus(_locate(spark, f"{_literal(folder)}{'/[^_.]*' * depth}/{name}")[1]) or []
+
+    for depth in count():
+        hidden += [status.getPath().toUri().toString() for status in matches(depth, "[_.]*")]
+        if not matches(depth, "[^_.]*"):
+            break
+    return small_frame(spark, [(uri,) for uri in hidden if not uri.endswith(("/_SUCCESS", ".crc"))], "uri string")
+
+
+def file_identity(spark: SparkSession, path: str) -> list[int]:
+    """A few numbers that change when a file changes, or any file of a folder or pattern. No content is read."""
+    file_system, location = _locate(spark, path)
+    if file_system.isFile(location):
+        status = file_system.getFileStatus(location)
+        return [status.getLen(), status.getModificationTime()]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return list(files.selectExpr("sum(length)", "bit_xor(xxhash64(path, length, modificationTime))").first())
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Raise unless the path is free, an empty folder, or a table or model that Spark wrote or began to write."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location) or not file_system.listStatusIterator(location).hasNext():
         return
-    _, traces = _locate(spark, _GLOB_CHARACTERS.sub(r"\\\g<0>", path) + f"/{_WRITTEN_BY_SPARK}")
+    _, traces = _locate(spark, f"{_literal(path)}/{_WRITTEN_BY_SPARK}")
     if not file_system.globStatus(traces):
         raise FileExistsError(f"{path} holds something other than an earlier result and will not be replaced")
 
@@ -53,7 +99,7 @@ def new_folder(spark: SparkSession, folder: str) -> str:
     if file_system.exists(location) and file_system.listStatusIterator(location).hasNext():
         raise FileExistsError(f"{folder} is not empty")
     file_system.mkdirs(location)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return full_uri(spark, folder)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
