@@ -2,6 +2,7 @@
 
 import math
 import shutil
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -13,9 +14,9 @@ import pytest
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.made_up import numbered_rows, write_marketplace
 from tidymart.definitions import with_shared_views
-from tidymart.operators.learning import area_under_roc
+from tidymart.operators.learning import LinearModel, area_under_roc, predict
 from tidymart.operators.regression import least_squares
-from tidymart.plans.models.buyers import segment_buyers
+from tidymart.plans.models.buyers import predict_repeat_buyers, segment_buyers
 from tidymart.plans.models.orders import predict_delivery_days, predict_low_review
 from tidymart.plans.models.products import fit_freight_model, impute_product_weight
 
@@ -84,7 +85,7 @@ def test_hidden_weights_are_recovered(spark, sample_dir, tmp_path):
     ("job", "name", "lowest", "highest"),
     [
         (predict_low_review, "probability", 0, 1),
-        (predict_delivery_days, "predicted_days", 0, 365),
+        (predict_delivery_days, "predicted_days", 0, (date.max - date.min).days),
         (impute_product_weight, "predicted_weight_g", 1e-9, 1e9),
         (segment_buyers, "segment", 0, 4),
     ],
@@ -155,3 +156,44 @@ def test_segments_explain_most_of_the_differences_between_buyers(spark, sample_d
     logs = np.log1p(buyers[["n_orders", "recency_days", "spent"]])
     within = ((logs - logs.groupby(buyers.segment).transform("mean")) ** 2).mean() / logs.var(ddof=0)
     assert set(buyers.segment) == set(range(5)) and within.mean() <= 0.5
+
+
+def test_every_category_and_number_has_a_coefficient_of_its_own(frame, tmp_path):
+    kinds = [None, "", *[f"kind {number}" for number in range(300)]]
+    rows = [(kind, size, float(place % 17 + 2 * (size or 0))) for place, kind in enumerate(kinds) for size in (None, 3.0)]
+    schema = "kind string, size double, label double"
+    LinearModel("gaussian", ["kind", "size"], penalty=1e-6).fit(frame(schema, rows), f"{tmp_path}/model")
+    *fitted, unseen = predict(frame(schema, [*rows, ("unseen", 1.0, 0.0)]), f"{tmp_path}/model").collect()
+    assert max(abs(row.prediction - row.label) for row in fitted) < 0.001 and 2 < unseen.prediction < 18
+
+
+def test_a_fit_that_does_not_converge_is_an_error(frame, tmp_path):
+    rows = frame("size double, label double", [(float(number), float(number % 7 < number / 9)) for number in range(60)])
+    with pytest.raises(ArithmeticError, match="not converged after 2 iterations"):
+        LinearModel("binomial", ["size"], max_iterations=2).fit(rows, f"{tmp_path}/model")
+    assert not (tmp_path / "model").exists()
+
+
+def test_deliveries_of_over_a_year_are_learned_and_predicted_in_full(spark, tmp_path):
+    orders = numbered_rows([(name, "c", "delivered", "2017-01-01", None, None, "2019-01-01", None) for name in "ab"])
+    predictions = predict_delivery_days(spark, write_marketplace(tmp_path, shop_orders=orders))
+    assert_same_rows(predictions.select("predicted_days"), [(730.0,)] * 2)
+
+
+def test_repeat_buyers_are_predicted_without_seeing_later_orders(spark, sample_dir, tmp_path):
+    predictions = predict_repeat_buyers(spark, sample_dir, f"{tmp_path}/out")
+    labels = """SELECT customer_unique_id, count(*) FILTER (order_purchase_timestamp < '2018-07-01') AS n_orders,
+                       bool_or(order_purchase_timestamp::DATE BETWEEN '2018-07-01' AND '2018-12-27') AS buys_again
+                FROM latest_orders JOIN first_customers USING (customer_id) WHERE customer_unique_id IS NOT NULL
+                GROUP BY customer_unique_id HAVING n_orders > 0"""
+    assert_matches_sql(predictions.drop("probability"), with_shared_views(labels), sample_dir)
+
+    rows = as_pandas(predictions)
+    error, constant_error = ((rows.probability - rows.buys_again) ** 2).mean(), rows.buys_again.var(ddof=0)
+    assert error <= 1.03 * constant_error
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/evaluation"), [(len(rows), float(error), float(constant_error))])
+
+    later = with_shared_views("SELECT order_id FROM latest_orders WHERE order_purchase_timestamp >= '2018-07-01'")
+    ids = [order_id for (order_id,) in run_sql(later, sample_dir)[1]]
+    cut_short = changed_copy(sample_dir, tmp_path / "in", "shop_orders", "customer_id", None, "order_id", ids)
+    assert_same_rows(predict_repeat_buyers(spark, cut_short).drop("buys_again"), rows_of(predictions.drop("buys_again")))

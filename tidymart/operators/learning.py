@@ -5,18 +5,16 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidymart.functions.names import quoted
 from tidymart.operators.distributions import ranked_counts
 from tidymart.sources.files import require_replaceable
 
-# Each iteration is a pass over the training rows, and later ones hardly change the predictions.
-MAX_ITERATIONS = 25
-
 _ESTIMATORS = {"gaussian": LinearRegression, "binomial": LogisticRegression}
 
 
@@ -24,14 +22,29 @@ _ESTIMATORS = {"gaussian": LinearRegression, "binomial": LogisticRegression}
 class LinearModel:
     """A ridge-penalized linear (``gaussian``) or logistic (``binomial``) model of the column ``label``.
 
-    Numeric and text features are hashed into ``n_slots``, so the model's size does not grow with the data, and
-    null or unseen values need no preparation. The only learned scaling is part of the fit.
+    Every number has a coefficient of its own, and so has every text that a feature takes in the training rows, null
+    included. A null number and an unseen text add nothing. The fit runs until it improves by less than ``tolerance``;
+    one that has not by ``max_iterations`` is an error.
     """
 
     family: str
     features: Sequence[str]
-    n_slots: int = 512
     penalty: float = 0.001
+    tolerance: float = 1e-4
+    max_iterations: int = 1000
+
+    def _encoding(self, training: DataFrame) -> list:
+        """The stages that turn the features into the vector ``features``."""
+        texts = [name for name in self.features if dict(training.dtypes)[name] == "string"]
+        numbers = [name for name in self.features if name not in texts]
+        filled = [f"concat_ws(':', '=', {quoted(name)}) AS {quoted(name + '_filled')}" for name in texts]
+        filled += [f"coalesce(nanvl(double({quoted(name)}), 0), 0) AS {quoted(name + '_slots')}" for name in numbers]
+        stages = [SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__")]
+        if texts:
+            values, indexes, slots = ([f"{name}_{step}" for name in texts] for step in ("filled", "index", "slots"))
+            stages.append(StringIndexer(inputCols=values, outputCols=indexes, handleInvalid="keep"))
+            stages.append(OneHotEncoder(inputCols=indexes, outputCols=slots))
+        return [*stages, VectorAssembler(inputCols=[f"{name}_slots" for name in self.features], outputCol="features")]
 
     def fit(self, training: DataFrame, path: str, default: float | None = None) -> None:
         """Learn from all rows and store the model at ``path``.
@@ -45,9 +58,12 @@ class LinearModel:
             prediction = f"CAST({'NULL' if constant is None else repr(constant)} AS DOUBLE)"
             stages = [SQLTransformer(statement=f"SELECT *, {prediction} AS prediction FROM __THIS__")]
         else:
-            hasher = FeatureHasher(inputCols=list(self.features), outputCol="features", numFeatures=self.n_slots)
-            stages = [hasher, _ESTIMATORS[self.family](regParam=self.penalty, maxIter=MAX_ITERATIONS, tol=1e-4)]
-        Pipeline(stages=stages).fit(training).write().overwrite().save(path)
+            settings = {"regParam": self.penalty, "maxIter": self.max_iterations, "tol": self.tolerance}
+            stages = [*self._encoding(training), _ESTIMATORS[self.family](**settings)]
+        model = Pipeline(stages=stages).fit(training)
+        if lowest != highest and model.stages[-1].summary.totalIterations >= self.max_iterations:
+            raise ArithmeticError(f"The model has not converged after {self.max_iterations} iterations")
+        model.write().overwrite().save(path)
 
 
 def predict(rows: DataFrame, path: str) -> DataFrame:

@@ -73,10 +73,10 @@ class Marketplace:
         """One row per ``product_id``."""
         return self._first_rows("products", "product_id", names)
 
-    def review_scores(self) -> DataFrame:
-        """One row per reviewed ``order_id``, with its whole ``review_score``."""
-        scores = self._first_rows("order_reviews", "order_id", ("review_score",))
-        return scores.withColumn("review_score", truncate(F.col("review_score")))
+    def review_scores(self, *times: str) -> DataFrame:
+        """One row per reviewed ``order_id``, with its whole ``review_score`` and the named times parsed."""
+        scores = self._first_rows("order_reviews", "order_id", ("review_score", *times))
+        return parse_times(scores, times).withColumn("review_score", truncate(F.col("review_score")))
 
     def with_customer(self, orders: DataFrame, *names: str) -> DataFrame:
         """Add columns of each order's customer, or nulls."""

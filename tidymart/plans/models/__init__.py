@@ -1 +1 @@
-"""Models learned from the joined tables: low reviews, delivery times, freight, weights and buyer segments."""
+"""Models learned from the joined tables: low reviews, delivery times, freight, weights, buyers and sellers."""

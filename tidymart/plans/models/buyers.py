@@ -1,4 +1,6 @@
-"""Segments of buyers by how recently, how often and how much they buy."""
+"""What follows from how recently, how often and how much people buy: their segments, and who comes back."""
+
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,17 +8,24 @@ from pyspark.sql import functions as F
 from tidymart.layouts import PURCHASED
 from tidymart.operators.clustering import learn_centers, nearest_center
 from tidymart.operators.duplicates import total
+from tidymart.operators.learning import LinearModel, predict
 from tidymart.plans.marketplace import Marketplace
 from tidymart.sources.parquet import materialize
+from tidymart.sources.tables import ResultFolder
 
 MEASURES = ("n_orders", "recency_days", "spent")
 
 
-def buyer_measures(market: Marketplace) -> DataFrame:
-    """Per buyer: their orders, the days from their last purchase to anyone's last, and their positive payments."""
+def _paid_purchases(market: Marketplace) -> DataFrame:
+    """The purchases of known buyers, each with the sum of its positive payments as ``paid``."""
     payments = market.distinct("order_payments").where("payment_value > 0")
     paid = payments.groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
-    buyers = market.buyer_purchases().join(paid, "order_id", "left").groupBy("customer_unique_id")
+    return market.buyer_purchases().join(paid, "order_id", "left")
+
+
+def buyer_measures(market: Marketplace) -> DataFrame:
+    """Per buyer: their orders, the days from their last purchase to anyone's last, and their positive payments."""
+    buyers = _paid_purchases(market).groupBy("customer_unique_id")
     last_day = F.max(F.unix_date(F.col(PURCHASED).cast("date"))).alias("last_day")
     buyers = materialize(buyers.agg(F.count("*").alias("n_orders"), last_day, total("paid").alias("spent")))
     today = F.lit(buyers.agg(F.max("last_day")).first()[0])
@@ -31,3 +40,48 @@ def segment_buyers(spark: SparkSession, data_dir: str, n_segments: int = 5) -> D
     points = buyers.withColumns(scaled)
     centers = learn_centers(points, list(scaled), n_segments)
     return points.select(*buyers.columns, nearest_center(list(scaled), centers)["cluster_id"].alias("segment"))
+
+
+def _histories(purchases: DataFrame, today: date, horizon_days: int) -> DataFrame:
+    """Per buyer with purchases before ``today``: features of those, and whether one follows within the horizon."""
+    age = F.datediff(F.lit(today), F.col(PURCHASED).cast("date"))
+    past = F.when(age > 0, age)
+    histories = purchases.groupBy("customer_unique_id").agg(
+        F.count(past).alias("n_orders"),
+        F.bool_or(age.between(1 - horizon_days, 0)).alias("buys_again"),
+        F.log(F.count(past)).alias("log_orders"),
+        F.log1p(F.count_if(past <= horizon_days)).alias("log_recent_orders"),
+        F.log(F.min(past)).alias("log_days_since_last"),
+        F.log(F.max(past) + horizon_days).alias("log_days_known"),
+        F.log1p(F.avg(F.when(age > 0, F.col("paid")))).alias("log_mean_paid"),
+    )
+    return histories.where("n_orders > 0")
+
+
+def predict_repeat_buyers(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    today: date = date(2018, 7, 1),
+    horizon_days: int = 180,
+) -> DataFrame:
+    """For each buyer known before ``today``, the ``probability`` that they buy again within ``horizon_days``.
+
+    The model learns by stepping back one horizon, so that its features and its labels all lie before ``today``. The
+    job stores the ``model``, its ``predictions`` and their ``evaluation`` against the best constant.
+    """
+    purchases = materialize(_paid_purchases(Marketplace(spark, data_dir)).select("customer_unique_id", PURCHASED, "paid"))
+    training = _histories(purchases, today - timedelta(horizon_days), horizon_days)
+    features = [name for name in training.columns if name.startswith("log_")]
+
+    results = ResultFolder.for_job(spark, output, "repeat_buyer_model")
+    labelled = materialize(training.withColumn("label", F.col("buys_again").cast("double")))
+    LinearModel("binomial", features).fit(labelled, f"{results.path}/model", default=0.0)
+    scored = predict(_histories(purchases, today, horizon_days), f"{results.path}/model")
+    results.store(predictions=scored.selectExpr("customer_unique_id", "n_orders", "buys_again", "prediction AS probability"))
+    errors = results["predictions"].selectExpr(
+        "count(*) AS n_rows",
+        "avg(pow(probability - int(buys_again), 2)) AS model_squared_error",
+        "var_pop(int(buys_again)) AS constant_squared_error",
+    )
+    return results.store(evaluation=errors)["predictions"]

@@ -20,7 +20,6 @@ from tidymart.sources.parquet import materialize
 from tidymart.sources.tables import ResultFolder
 
 TEST_FROM = date(2018, 7, 1)
-# Longer spans come from mistyped times and must not dominate a linear model.
 LONGEST_PLAUSIBLE_DAYS = 365
 
 
@@ -28,18 +27,23 @@ def _clamped(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value).cast("double")
 
 
-def _log_days(days: Column) -> Column:
-    return F.log1p(_clamped(days, 0, LONGEST_PLAUSIBLE_DAYS))
-
-
 def _is_test(test_from: date) -> Column:
     return F.col(PURCHASED).cast("date") >= F.lit(test_from)
 
 
 def predict_low_review(
-    spark: SparkSession, data_dir: str, output: str | None = None, test_from: date = TEST_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    test_from: date = TEST_FROM,
+    longest_days: float = LONGEST_PLAUSIBLE_DAYS,
+    linear_delay_days: float = 30,
 ) -> DataFrame:
-    """For each reviewed order, the ``probability`` of a score below 3, from its status, times and lines."""
+    """For each reviewed order, the ``probability`` of a score below 3, from its status, times and lines.
+
+    Every order is learned from or scored. So that a mistyped time cannot dominate the model, spans enter its features
+    as at most ``longest_days``, and a delay counts day by day up to ``linear_delay_days`` and by its logarithm beyond.
+    """
     market = Marketplace(spark, data_dir)
     items = market.table("order_items").groupBy("order_id")
     items = items.agg(
@@ -52,9 +56,9 @@ def predict_low_review(
         "status": F.lower("order_status"),
         "arrival": F.when(delay_days() > 0, "late").when(delay_days() <= 0, "in_time").otherwise("unknown"),
         "undelivered": F.col(DELIVERED).isNull().cast("double"),
-        "delay": _clamped(delay_days(), -30, 30),
-        "log_days_late": _log_days(delay_days()),
-        "log_days": _log_days(delivery_days()),
+        "delay": _clamped(delay_days(), -linear_delay_days, linear_delay_days),
+        "log_days_late": F.log1p(_clamped(delay_days(), 0, longest_days)),
+        "log_days": F.log1p(_clamped(delivery_days(), 0, longest_days)),
         "log_items": F.log1p("n_items"),
         "log_price": F.log1p(F.abs("price")),
         "log_freight": F.log1p(F.abs("freight")),
@@ -71,7 +75,7 @@ def predict_low_review(
 
     results = ResultFolder.for_job(spark, output, "low_review_model")
     training = rows.where("NOT is_test").withColumn("label", F.col("is_low").cast("double"))
-    LinearModel("binomial", list(features), n_slots=256).fit(training, f"{results.path}/model", default=0.5)
+    LinearModel("binomial", list(features)).fit(training, f"{results.path}/model", default=0.5)
     scored = predict(rows, f"{results.path}/model")
     results.store(predictions=scored.selectExpr("order_id", "is_test", "is_low", "prediction AS probability"))
     results.store(evaluation=area_under_roc(results["predictions"].where("is_test"), "is_low", "probability"))
@@ -107,14 +111,19 @@ def _delivery_errors(predictions: DataFrame) -> DataFrame:
 
 
 def predict_delivery_days(
-    spark: SparkSession, data_dir: str, output: str | None = None, test_from: date = TEST_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    test_from: date = TEST_FROM,
+    longest_promise_days: float = LONGEST_PLAUSIBLE_DAYS,
 ) -> DataFrame:
     """For each order, the days that delivery will take, from only what is known at purchase: promise and route.
 
     The model is fitted to the logarithm of the days, so it predicts a typical time and not the long tail's mean.
+    A promise of over ``longest_promise_days`` is taken for mistyped, and the order for one without a promise.
     """
     promised = days_between(F.col(PURCHASED), F.col(ESTIMATED))
-    has_promise = F.coalesce(promised.between(0, LONGEST_PLAUSIBLE_DAYS), F.lit(False))
+    has_promise = F.coalesce(promised.between(0, longest_promise_days), F.lit(False))
     is_local = F.expr("origin = customer_state AND other_origin = customer_state")
     features = {
         "log_promised": F.when(has_promise, F.log1p(promised)),
@@ -128,9 +137,9 @@ def predict_delivery_days(
 
     results = ResultFolder.for_job(spark, output, "delivery_model")
     training = rows.where("NOT is_test AND actual_days IS NOT NULL")
-    training = training.withColumn("label", _log_days(F.col("actual_days")))
+    training = training.withColumn("label", F.log1p("actual_days"))
     LinearModel("gaussian", list(features), penalty=0.01).fit(training, f"{results.path}/model", default=0.0)
-    days = _clamped(F.expm1("prediction"), 0, LONGEST_PLAUSIBLE_DAYS).alias("predicted_days")
+    days = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_days")
     results.store(predictions=predict(rows, f"{results.path}/model").select("order_id", "is_test", "actual_days", days))
     results.store(evaluation=_delivery_errors(results["predictions"]))
     return results["predictions"]
