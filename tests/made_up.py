@@ -14,16 +14,18 @@ NAN = float("nan")
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64(), "time": pa.timestamp("us")}
+_DELIVERY = {
+    "file_id": "bigint",
+    "table_name": "string",
+    "file_name": "string",
+    "received_at": "time",
+    "content": "string",
+}
 _SCHEMAS = {
     **{name: {"row_no": "bigint", **layout.types} for name, layout in LAYOUTS.items()},
     "category_translation": {"product_category_name": "string", "product_category_name_english": "string"},
-    "export_files": {
-        "file_id": "bigint",
-        "table_name": "string",
-        "file_name": "string",
-        "received_at": "time",
-        "content": "string",
-    },
+    "export_files": _DELIVERY,
+    "partner_files": _DELIVERY,
 }
 
 _GAPS = {"string": [None, "", "NA", "null", "#N/A N/A", "-1.#QNAN"], "bigint": [None], "double": [None, NAN]}

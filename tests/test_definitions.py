@@ -6,8 +6,8 @@ from pathlib import Path
 
 import pytest
 
-import tidymart
 from tests.comparing import assert_matches_sql
+from tidymart import plans, streaming
 from tidymart.cli import all_jobs
 from tidymart.definitions import definition_path, sql_definition
 from tidymart.plans.profiling.columns import audit_any_schema
@@ -16,7 +16,7 @@ JOBS = [job for job in all_jobs().values() if definition_path(job).exists()]
 
 
 def test_every_definition_belongs_to_a_job():
-    files = {path for path in Path(tidymart.__file__).parent.rglob("*.sql") if path.name != "shared_views.sql"}
+    files = {path for package in (plans, streaming) for path in Path(package.__file__).parent.rglob("*.sql")}
     assert files == {definition_path(job) for job in JOBS}
 
 

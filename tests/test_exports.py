@@ -14,7 +14,9 @@ from tidymart.plans.exports import checks, reading
 from tidymart.plans.exports.run import prepare_exports
 from tidymart.plans.preparation.run import read_prepared
 from tidymart.plans.profiling.times import guess_time_formats, timestamp_parse_report
-from tidymart.sources.deliveries import load_deliveries, read_delivery_folder
+from tidymart.sources import deliveries as delivered
+from tidymart.sources.deliveries import load_deliveries
+from tidymart.sources.delivery_folders import DeliveryFolder
 
 
 def export(table, *rows):
@@ -48,12 +50,47 @@ def test_a_folder_of_files_gives_the_same_result(spark, both_forms, job):
     assert_matches_sql(job(spark, folder_dir), sql_definition(job), table_dir)
 
 
-def test_a_file_belongs_to_the_table_that_its_path_names_last(spark, tmp_path):
+@pytest.mark.parametrize("job", [checks.check_export_files, reading.read_review_exports, checks.validate_review_scores])
+def test_large_files_are_read_in_parts_with_the_same_result(spark, both_forms, monkeypatch, job):
+    monkeypatch.setattr(delivered, "WHOLE_FILE_BYTES", 200)
+    monkeypatch.setattr(delivered, "RECORDS_PER_PART", 5)
+    table_dir, folder_dir = both_forms
+    assert_matches_sql(job(spark, folder_dir), sql_definition(job), table_dir)
+
+
+def test_a_file_belongs_to_the_table_of_its_folder_or_else_its_name_or_else_its_header(spark, tmp_path):
     (tmp_path / "sellers").mkdir()
-    for name in ("sellers/a b+c.csv", "sellers/new_products.csv", "z.csv"):
+    for name in ("new_products.csv", "sellers/a b+c.csv", "sellers/new_products.csv", "z.csv"):
         (tmp_path / name).write_text("x")
-    found = read_delivery_folder(spark, str(tmp_path)).select("file_id", "table_name", "file_name")
-    assert_same_rows(found, [(1, "sellers", "a b+c.csv"), (2, "products", "new_products.csv"), (3, "unknown", "z.csv")])
+    (tmp_path / "y.csv").write_text("\t".join(LAYOUTS["order_items"].columns) + "\r\n")
+    assert_same_rows(
+        DeliveryFolder(spark, str(tmp_path)).deliveries().select("file_id", "table_name", "file_name"),
+        [
+            (1, "products", "new_products.csv"),
+            (2, "sellers", "a b+c.csv"),
+            (3, "sellers", "new_products.csv"),
+            (4, "order_items", "y.csv"),
+            (5, "unknown", "z.csv"),
+        ],
+    )
+
+
+def test_every_file_of_a_folder_is_read_or_listed(spark, tmp_path):
+    (tmp_path / "export_files" / "shop_orders").mkdir(parents=True)
+    for name in ("shop_orders/a.csv", "shop_orders/_b.csv", "shop_orders/from_sellers.csv", "orders_2018.csv"):
+        (tmp_path / "export_files" / name).write_text(export("shop_orders", [name])[1])
+    records = reading.read_order_exports(spark, str(tmp_path), f"{tmp_path}/out")
+    expected = [(1, "orders_2018.csv"), (3, "shop_orders/a.csv"), (4, "shop_orders/from_sellers.csv")]
+    assert_same_rows(records.select("file_id", "order_id"), expected)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/refused")) == [(2, "shop_orders", "_b.csv", "hidden")]
+
+
+def test_files_without_inferred_types_are_listed(spark, tmp_path):
+    files = deliveries(("sellers", "a\n1"), ("sellers", "a\n1,2"), ("sellers", ""))
+    types = checks.infer_export_types(spark, write_marketplace(tmp_path / "in", export_files=files), f"{tmp_path}/out")
+    assert rows_of(types) == [(1, 0, "a", "bigint", 1)]
+    refused = spark.read.parquet(f"{tmp_path}/out/refused")
+    assert_same_rows(refused.select("file_id", "reason"), [(2, "overlong"), (3, "no_header")])
 
 
 def test_single_column_files_are_warned_of(spark, awkward_dir, caplog):
@@ -97,9 +134,14 @@ def test_a_file_can_be_read_with_its_inferred_types(spark, tmp_path):
         checks.read_with_inferred_types(stored, 2)
 
 
-def test_a_second_run_on_exports_replaces_the_first(spark, tmp_path):
-    first = deliveries(export("products", "123456789"), export("order_reviews", ["r", "o", "five"]))
-    prepare_exports(spark, write_marketplace(tmp_path / "a", export_files=first), f"{tmp_path}/out")
+def test_a_run_on_exports_keeps_huge_scores_and_a_second_run_replaces_it(spark, tmp_path):
+    huge_score = export("order_reviews", ["r", "o", "1e30"], ["s", "o", "4.5"])
+    first = deliveries(export("products", "123456789"), export("order_reviews", ["r", "o", "five"]), huge_score)
+    summary = prepare_exports(spark, write_marketplace(tmp_path / "a", export_files=first), f"{tmp_path}/out")
+    assert ("order_reviews", 2, 1, 2, 8, 0, 2) in rows_of(summary)
+    scores = read_prepared(spark, f"{tmp_path}/out", "order_reviews").select("review_id", "review_score")
+    assert_same_rows(scores, [("r", None), ("s", 4)])
+    assert rows_of(read_prepared(spark, f"{tmp_path}/out", "order_reviews", "unusable_scores")) == [((3, 1), "r", "1e30")]
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/refused").select("file_id", "reason")) == [(2, "bad_score")]
 
     second = deliveries(export("sellers", ["s", "01", "c", "x"], ["s", "1", "c", "x"]), export("sellers", "s1cx"))
@@ -119,6 +161,28 @@ def test_one_telling_value_settles_day_and_month_for_its_whole_column(frame):
     ]
 
 
+def test_short_years_zones_half_days_month_names_and_bare_digits_are_guessed(frame):
+    spelled = {
+        "10/2/17 10:56": datetime(2017, 10, 2, 10, 56),
+        "10/2/69": datetime(1969, 10, 2),
+        "2018-01-02T03:04:05Z": datetime(2018, 1, 2, 3, 4, 5),
+        "1/25/2018 3:04 PM": datetime(2018, 1, 25, 15, 4),
+        "1/25/2018 12:04:59 AM": datetime(2018, 1, 25, 0, 4, 59),
+        "Jan 5 2018": datetime(2018, 1, 5),
+        "15 Oct 2017 0:30": datetime(2017, 10, 15, 0, 30),
+        "20180105": datetime(2018, 1, 5),
+        **dict.fromkeys(["jan 5 2018", "20180230", "1/25/2018 13:04 PM", "1/2/2018 24:00", "1/2/2018 ", "1/2/2018 |"]),
+    }
+    texts = frame("text string, time string", [(text, text) for text in spelled])
+    assert dict(rows_of(parse_guessed(texts, ["time"]))) == spelled
+
+
+def test_overlong_records_count_when_formats_are_guessed(spark, tmp_path):
+    files = deliveries(export("order_items", ["o", 1, "p", "s", "2018-01-02", 1, 2, 3], ["o", 1, "p", "s", "x", "y", 1, 2]))
+    report = guess_time_formats(spark, write_marketplace(tmp_path, export_files=files))
+    assert rows_of(report.select("n_present", "n_parsed")) == [(2, 1)]
+
+
 def test_each_file_gets_its_own_time_format(spark, tmp_path):
     def items(*times):
         return export("order_items", *[["o", 1, "p", "s", time] for time in times])

@@ -17,7 +17,6 @@ from tidymart.operators.duplicates import last_per_key
 from tidymart.operators.frames import small_frame
 from tidymart.plans.incremental import orders, profiles
 from tidymart.sources.batches import cut_into_batches
-from tidymart.sources.deliveries import watch_delivery_folder
 from tidymart.sources.keyed_table import KeyedTable
 from tidymart.sources.tables import load_raw
 from tidymart.streaming import cleaning, counts, ingest, matching
@@ -55,19 +54,24 @@ def forget_last_commit(folder):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), lambda rows: last_per_key(rows, ["key"]))
+    return KeyedTable(spark, str(tmp_path), ["key"], lambda rows: last_per_key(rows, ["key"]))
 
 
-def test_upserts_keep_few_layers_and_leave_old_ones_alone(table, frame):
-    layers = []
-    for number in range(7):
-        table.upsert(frame("row_no int, key int", [(number, number % 3)]))
-        layers.append({Path(file).parent for file in table.read().inputFiles()})
-    assert list(map(len, layers)) == [1, 1, 2, 1, 2, 2, 3] and layers[3] < layers[6]
-    assert_same_rows(table.read(), [(6, 0), (4, 1), (5, 2)])
+def test_small_upserts_keep_few_layers_and_leave_a_large_load_alone(table, frame):
+    def layers():
+        return {Path(file).parent for file in table.read().inputFiles()}
+
+    table.upsert(frame("row_no int, key int", [(0, key) for key in [None, *range(1000)]]))
+    load = layers()
+    for number, key in enumerate([1, 2, None, 1, 2000, 3, 4, 1], 1):
+        table.upsert(frame("row_no int, key int", [(number, key)]))
+        assert load < layers() and len(layers()) <= 3
+    expected = dict.fromkeys(range(1000), 0) | {1: 8, 2: 2, None: 3, 2000: 5, 3: 6, 4: 7}
+    assert_same_rows(table.read().select("key", "row_no"), expected.items())
+    n_needed, n_unused = len(layers()), len(table.unused_layers())
     table.compact()
-    assert_same_rows(table.read(), [(6, 0), (4, 1), (5, 2)])
-    assert len(table.unused_layers()) == 7
+    assert_same_rows(table.read().select("key", "row_no"), expected.items())
+    assert len(layers()) == 1 and len(table.unused_layers()) == n_needed + n_unused
 
 
 def test_an_upsert_that_dies_leaves_the_previous_table(table, frame):
@@ -107,6 +111,12 @@ def test_summaries_are_replaced_and_combine_precisely(spark, frame, tmp_path):
     assert_same_rows(profiles.combined_profile(spark, str(tmp_path)), [expected])
 
 
+def test_another_cut_into_the_same_folder_counts_each_row_once(spark, awkward_dir, tmp_path):
+    profiles.merge_profile_batches(spark, awkward_dir, str(tmp_path), n_batches=5)
+    profile = profiles.merge_profile_batches(spark, awkward_dir, str(tmp_path), n_batches=3)
+    assert [row.n_rows for row in profile.collect()] == [200] * 3
+
+
 def test_an_order_row_is_emitted_once_across_restarts_and_replays(spark, tmp_path):
     feed, folder = Feed(spark, tmp_path, "shop_orders"), f"{tmp_path}/out"
     cleaning.start_order_cleaning(feed.add(order(5, None, "2018-01-02")), folder).awaitTermination()
@@ -148,7 +158,22 @@ def test_a_review_waits_for_its_order(spark, tmp_path):
     purchases = order_feed.add(order(1, "o", "2018-01-02"), order(2, "o", "2018-1-2"))
     reviews = review_feed.add(review(3, "NA", 4.0, "2018-01-02 00:00"))
     matching.start_review_matching(purchases, reviews, f"{tmp_path}/out").awaitTermination()
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out/table")) == [("o", None, 4, *[datetime(2018, 1, 2)] * 2)]
+    forget_last_commit(f"{tmp_path}/out")
+    matching.start_review_matching(purchases, reviews, f"{tmp_path}/out").awaitTermination()
+    assert rows_of(matching.stored_matches(spark, f"{tmp_path}/out")) == [("o", None, 4, *[datetime(2018, 1, 2)] * 2)]
+
+
+def test_an_order_that_is_hot_on_both_sides_is_matched_by_many_tasks_from_one_store(spark_at_scale, tmp_path):
+    purchases = [order(minute, "o", f"2018-01-01 0:{minute}") for minute in range(60)]
+    reviews = [review(number, f"r{number}", 5.0, "2018-01-02") for number in range(200)]
+    feeds = {"shop_orders": purchases, "order_reviews": reviews}
+    streams = [Feed(spark_at_scale, tmp_path, name).add(*rows, *rows) for name, rows in feeds.items()]
+    query = matching.start_review_matching(*streams, f"{tmp_path}/out", state_partitions=5, slice_rows=10)
+    query.awaitTermination()
+    assert [operator.numShufflePartitions for operator in query.lastProgress.stateOperators] == [5]
+    per_task = spark_at_scale.read.parquet(f"{tmp_path}/out/table").groupBy("_metadata.file_name").count()
+    sizes = [row["count"] for row in per_task.collect()]
+    assert sum(sizes) == 60 * 200 and max(sizes) < 0.35 * sum(sizes)
 
 
 def test_each_file_is_routed_once_even_if_its_batch_is_replayed(spark, tmp_path):
@@ -163,18 +188,25 @@ def test_each_file_is_routed_once_even_if_its_batch_is_replayed(spark, tmp_path)
     assert rows_of(spark.read.parquet(f"{folder}/quarantine")) == [(*files[1], "bad_header", 0)]
 
 
-def test_files_are_ingested_as_they_appear_in_a_folder_however_old(spark, tmp_path):
+def test_files_are_ingested_as_they_appear_however_old_or_empty_and_leave_no_scratch(spark, tmp_path):
     inbox, header = tmp_path / "inbox", "\t".join(LAYOUTS["sellers"].columns)
     inbox.mkdir()
+    (inbox / "products.csv").touch()
+    scratch = set(os.listdir(spark.conf.get("spark.checkpoint.dir")))
     for seller, written_at in {"a": 1_500_000_000, "b": 1_400_000_000}.items():
         path = inbox / f"sellers {seller}.csv"
         path.write_text(f"{header}\n{seller}\t1\tx\tAA\n")
         os.utime(path, (written_at, written_at))
-        ingest.start_export_ingest(watch_delivery_folder(spark, str(inbox)), f"{tmp_path}/out").awaitTermination()
+        ingest.start_folder_ingest(spark, str(inbox), f"{tmp_path}/out").awaitTermination()
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/tables/sellers").select("seller_id"), [("a",), ("b",)])
+    ledger = spark.read.parquet(f"{tmp_path}/out/ledger").select("table_name", "status")
+    assert_same_rows(ledger, [("sellers", "loaded"), ("sellers", "loaded"), ("products", "bad_header")])
+    assert set(os.listdir(spark.conf.get("spark.checkpoint.dir"))) == scratch
 
 
-def test_a_backfill_cannot_go_on_with_another_cut(spark, empty_dir, tmp_path):
+def test_a_backfill_cannot_go_on_with_another_cut_or_other_rows(spark, empty_dir, awkward_dir, tmp_path):
     cleaning.stream_clean_reviews(spark, empty_dir, str(tmp_path), n_batches=1)
     with pytest.raises(ValueError, match="cut into 1 batches"):
         cleaning.stream_clean_reviews(spark, empty_dir, str(tmp_path), n_batches=2)
+    with pytest.raises(ValueError, match="a backfill of other rows"):
+        cleaning.stream_clean_reviews(spark, awkward_dir, str(tmp_path), n_batches=1)

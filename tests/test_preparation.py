@@ -133,13 +133,41 @@ def test_only_earlier_results_are_ever_replaced(spark, awkward_dir, tmp_path, fo
 def test_unknown_tables_and_absent_columns_are_named(spark, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match=r"Unknown tables \['invoices'\]"):
         run.prepare_all(spark, awkward_dir, str(tmp_path), ["invoices"])
-    with pytest.raises(ValueError, match=r"Table products lacks the columns \['product_id'\]"):
+    with pytest.raises(ValueError, match=r"Table products lacks the columns \['product_id', 'product_category_name'"):
         run.prepare_tables(spark, {"products": f"{awkward_dir}/sellers.parquet"}, str(tmp_path))
     with pytest.raises(FileNotFoundError, match="holds no table sellers"):
         run.prepare_all(spark, str(tmp_path), tables=["sellers"])
     assert not files_below(tmp_path)
 
 
+def test_a_table_needs_all_columns_of_its_layout_unless_told_otherwise(spark, tmp_path):
+    (tmp_path / "sellers.csv").write_text("seller_id,seller_city\na,x\n")
+    with pytest.raises(ValueError, match=r"lacks the columns \['seller_zip_code_prefix', 'seller_state'\]"):
+        tables.clean_sellers(spark, str(tmp_path))
+    summary = run.prepare_tables(spark, {"sellers": f"{tmp_path}/sellers.csv"}, f"{tmp_path}/out", whole_layout=False)
+    assert rows_of(summary) == [("sellers", 1, 1, 0, 0)]
+
+
+def test_a_resumed_run_notices_that_a_file_has_changed(spark, tmp_path):
+    inputs = {"sellers": f"{write_marketplace(tmp_path / 'in', sellers=SELLERS[:1])}/sellers.parquet"}
+    run.prepare_tables(spark, inputs, f"{tmp_path}/out")
+    write_marketplace(tmp_path / "in", sellers=SELLERS)
+    assert rows_of(run.prepare_tables(spark, inputs, f"{tmp_path}/out", resume=True)) == [("sellers", 4, 2, 1, 1)]
+
+
+def test_times_are_guessed_only_on_request(spark, tmp_path):
+    orders = numbered_rows([order("a", "10/2/2017 10:56", "10/2/17"), order("b", "25/2/2017 1:00", "NA")])
+    reviews = numbered_rows([review("r", 5.0, "Jan 5 2018")])
+    data_dir = write_marketplace(tmp_path / "in", shop_orders=orders, order_reviews=reviews)
+    assert tables.clean_orders(spark, data_dir).isEmpty()
+    options = f"--data-dir {data_dir} --tables shop_orders order_reviews --guess-times --output {tmp_path}/out"
+    main(["prepare", *options.split()])
+    times = run.read_prepared(spark, f"{tmp_path}/out", "shop_orders").select(LAYOUTS["shop_orders"].times[:2])
+    assert_same_rows(times, [(datetime(2017, 2, 10, 10, 56), datetime(2017, 10, 2)), (datetime(2017, 2, 25, 1), None)])
+    answered = run.read_prepared(spark, f"{tmp_path}/out", "order_reviews").first().review_answer_timestamp
+    assert answered == datetime(2018, 1, 5)
+
+
 def test_parquet_without_row_numbers_is_taken_in_file_order(spark, tmp_path):
     (tmp_path / "sellers.parquet").mkdir()
     for name, rows in {"b": SELLERS[1:], "a": SELLERS[:1]}.items():

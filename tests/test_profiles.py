@@ -7,7 +7,6 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -16,6 +15,7 @@ from tidymart.definitions import with_shared_views
 from tidymart.operators import distributions, keys, profile
 from tidymart.operators.correlation import correlations
 from tidymart.operators.frames import small_frame
+from tidymart.operators.missing import null_missing
 from tidymart.operators.outliers import sigma_clip
 from tidymart.plans.profiling.columns import audit_any_schema, preview_tables
 from tidymart.plans.profiling.measures import clip_amount_outliers
@@ -82,10 +82,22 @@ def test_summaries_stay_exact_when_values_are_bracketed(spark, n_values):
     assert_same_rows(profile.describe_table(values), [(name, n_values, *local[name][1:]) for name in shapes])
 
 
-def test_a_bracket_that_misses_fails_instead_of_giving_a_wrong_quantile(spark, monkeypatch):
+def test_a_group_whose_bracket_misses_is_ranked_in_full(spark, monkeypatch):
     monkeypatch.setattr(distributions, "BRACKET", 0.0)
-    with pytest.raises(PySparkException, match="missed it"):
-        profile.describe_table(spark.range(100_000)).collect()
+    summary = profile.describe_table(spark.range(100_000).withColumn("one", F.lit(1)))
+    quartiles = summary.select("column_name", "p25", "p50", "p75")
+    assert_same_rows(quartiles, [("id", 24_999.75, 49_999.5, 74_999.25), ("one", 1.0, 1.0, 1.0)])
+
+
+@pytest.mark.parametrize("name", ["row_no", "cost ${usd}", "__copies"])
+def test_every_column_of_any_schema_is_audited_whatever_its_name(spark, tmp_path, name):
+    pd.DataFrame({name: [1, 2, None], "a.b c": ["x", "x", "x"]}).to_parquet(tmp_path / "things.parquet")
+    assert rows_of(audit_any_schema(spark, str(tmp_path), ["things"])) == [("things", 3, 2, 1, 0, 2, 2)]
+
+
+def test_a_name_that_looks_like_an_sql_variable_is_just_a_name(frame):
+    table = null_missing(frame("a string", [("NA",), ("x",)]).toDF("cost ${usd}"))
+    assert rows_of(profile.missing_by_column(table)) == [("cost ${usd}", 1)]
 
 
 def test_a_constant_falls_into_the_first_bin_and_the_maximum_into_the_last(frame):

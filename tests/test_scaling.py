@@ -1,5 +1,6 @@
 """Plans that hold on large, skewed data, and intermediate results that outlive an executor."""
 
+import os
 import re
 from types import SimpleNamespace
 
@@ -10,8 +11,9 @@ from tests.comparing import assert_same_rows, rows_of
 from tidymart.cli import all_jobs
 from tidymart.operators import joins, ordering
 from tidymart.operators.profile import table_counts
+from tidymart.sources.deliveries import accepted_records, judge_files, load_split
 from tidymart.sources.files import publish_json, read_json, shared_folder
-from tidymart.sources.parquet import materialize
+from tidymart.sources.parquet import materialize, materialize_step
 from tidymart.sources.tables import load
 
 JOBS = all_jobs()
@@ -49,6 +51,14 @@ def test_a_salted_lookup_equals_a_plain_join_and_spreads_hot_keys(spark_at_scale
     assert largest_share(found, F.spark_partition_id()) < 0.25
 
 
+def test_every_hot_key_is_found_however_many_there_are(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "4000")
+    rows = session.range(0, 400_000, 1, 4).selectExpr("if(id % 2 = 0, id % 4000, id) AS key")
+    expected = session.range(0, 4000, 2).select(F.xxhash64("id"))
+    assert set(joins.hot_key_hashes(rows, ["key"])) == {hashed for (hashed,) in expected.collect()}
+
+
 def test_keys_of_different_types_are_refused(spark, frame):
     with pytest.raises(ValueError, match="same types on both sides"):
         joins.lookup(skewed_rows(spark), frame("key int"), "key")
@@ -80,9 +90,14 @@ def test_a_preview_pushes_its_last_row_number_into_the_scan(spark, sample_dir, p
 
 
 def test_deliveries_are_filtered_in_the_scan_split_once_and_not_shuffled(spark, sample_dir, plan_of):
-    plan = plan_of(JOBS["read_order_exports"](spark, sample_dir))
+    plan = plan_of(accepted_records(judge_files(load_split(spark, sample_dir, ["shop_orders"])), "shop_orders"))
     assert "EqualTo(table_name,shop_orders)" in plan and count_nodes(plan, "Exchange") == 0
     assert plan.count("transform(regexp_extract_all(text") == 1
+    assert "regexp_extract_all" not in plan_of(JOBS["read_order_exports"](spark, sample_dir))
+
+
+def test_required_values_are_pushed_into_the_scan(spark, sample_dir, plan_of):
+    assert "PushedFilters: [IsNotNull(order_purchase_timestamp)]" in plan_of(JOBS["require_values"](spark, sample_dir))
 
 
 def test_frequent_values_are_cut_down_before_their_window(spark, sample_dir, plan_of):
@@ -104,6 +119,13 @@ def test_intermediate_tables_are_files_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_step_keeps_its_result_and_frees_what_it_stored_on_the_way(spark):
+    before = set(os.listdir(shared_folder(spark)))
+    result = materialize_step(spark, lambda: materialize(materialize(spark.range(3)).where("id > 0")))
+    assert_same_rows(result, [(1,), (2,)])
+    assert len(set(os.listdir(shared_folder(spark))) - before) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

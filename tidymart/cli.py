@@ -58,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     prepare.add_argument("--input", action="append", default=[], type=_named_path, metavar="TABLE=PATH")
     prepare.add_argument("--format", choices=FORMATS, help="by default the name and header of each input decide")
     prepare.add_argument("--time-format", action="append", metavar="PATTERN", help="replaces the standard formats")
+    prepare.add_argument("--guess-times", action="store_true", help="work out each time column's formats from it")
     prepare.add_argument("--output", required=True)
     prepare.add_argument("--resume", action="store_true", help="leave finished tables untouched")
     return parser
@@ -74,9 +75,14 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     inputs = dict(options.input)
     if options.data_dir:
         inputs |= find_inputs(spark, options.data_dir, [name for name in options.tables if name not in inputs])
-    time_formats = options.time_format or STANDARD_FORMATS
     return prepare_tables(
-        spark, inputs, options.output, file_format=options.format, time_formats=time_formats, resume=options.resume
+        spark,
+        inputs,
+        options.output,
+        file_format=options.format,
+        time_formats=options.time_format or STANDARD_FORMATS,
+        guess_times=options.guess_times,
+        resume=options.resume,
     )
 
 

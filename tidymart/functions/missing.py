@@ -1,6 +1,7 @@
 """What counts as a missing value."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,9 +48,13 @@ def null_if_nan(number: Column) -> Column:
     return F.when(~F.isnan(number), number)
 
 
-def count_true(flags: Iterable[Column]) -> Column:
-    """How many of the flags are true. They are added as a balanced tree, so any number of them fits."""
-    terms = [flag.cast("int") for flag in flags] or [F.lit(0)]
+def balanced(combine: Callable[[Column, Column], Column], terms: list[Column]) -> Column:
+    """Combine terms as a balanced tree, so that any number of them fits into a plan."""
     while len(terms) > 1:
-        terms = [*terms[2:], terms[0] + terms[1]]
+        terms = [*terms[2:], combine(terms[0], terms[1])]
     return terms[0]
+
+
+def count_true(flags: Iterable[Column]) -> Column:
+    """How many of the flags are true."""
+    return balanced(add, [flag.cast("int") for flag in flags] or [F.lit(0)])

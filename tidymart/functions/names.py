@@ -14,6 +14,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def fits_sql(name: str) -> bool:
+    """Whether the name survives in SQL text, where Spark takes ``${...}`` for a variable even within backticks."""
+    return "${" not in name
+
+
 def column(name: str) -> Column:
     """The column with exactly this name."""
     return F.col(quoted(name))

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidymart.operators.joins import lookup
+from tidymart.sources.files import Scratch
 from tidymart.sources.parquet import materialize
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+def _simplified(edges: DataFrame) -> tuple[DataFrame, Scratch]:
+    """The distinct edges without loops, and the scratch that holds them."""
+    distinct = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    with Scratch(edges.sparkSession).gathering() as scratch:
+        return materialize(distinct), scratch
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -33,13 +37,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes grow with the logarithm of a component's size, not with the length of its chains, and get ever
     cheaper. A node with very many neighbours is only ever aggregated or looked up.
     """
-    edges, merges = _simplified(edges), []
+    no_labels, (edges, scratch), merges = edges.select("a", "b").limit(0), _simplified(edges), []
     while not edges.isEmpty():
         leaders = _choose_leaders(edges, seed=len(merges))
-        edges = _simplified(_follow_leaders(_follow_leaders(edges, "a", leaders), "b", leaders, keys_like=edges))
+        contracted = _follow_leaders(_follow_leaders(edges, "a", leaders), "b", leaders, keys_like=edges)
+        used_up, (edges, scratch) = scratch, _simplified(contracted)
+        used_up.release()
         merges.append(leaders)
+    scratch.release()
 
-    labels = merges.pop() if merges else edges
+    labels = merges.pop() if merges else no_labels
     for earlier in reversed(merges):
         labels = _follow_leaders(earlier, "leader", labels)
     return labels.toDF("node", "component")

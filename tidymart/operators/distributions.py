@@ -85,29 +85,31 @@ def _collapsed_outside(brackets: Sequence[tuple[Column, Column]]) -> Column:
     return F.coalesce(below, *between, above, value)
 
 
-def _confirmed(name: str, start: Column, end: Column) -> Column:
-    """A quantile that came out within its bracket is no stand-in, and so is exact."""
-    missed = ~F.isnan(name) & ~F.col(name).between(start, end)
-    return F.when(missed, F.raise_error(f"The bracket for {name} missed it")).otherwise(F.col(name)).alias(name)
-
-
 def summarize(values: DataFrame, groups: Sequence[str], wanted: Mapping[str, float] = QUARTILES) -> DataFrame:
     """Per group: ``count``, ``mean``, sample ``std``, ``min``, the wanted exact quantiles and ``max``.
 
     This reads the values twice but shuffles hardly any, which suits few, large groups. The first pass takes the
     moments and a sketch, which gives a narrow bracket around each quantile. In the second pass
-    all other values collapse into a few stand-ins before they are counted and ranked.
+    all other values collapse into a few stand-ins before they are counted and ranked. A quantile that comes out
+    within its bracket is no stand-in, and so is exact. Should a bracket miss, its group is ranked in full.
     """
     present = require_values(values, ["value"])
     ascending = sorted(wanted, key=wanted.get)
     edges = [min(max(wanted[name] + side, 0.0), 1.0) for name in ascending for side in (-BRACKET, BRACKET)]
     brackets = {name: (F.col("cuts")[2 * index], F.col("cuts")[2 * index + 1]) for index, name in enumerate(ascending)}
     overview = materialize(_moments_and_cuts(present, groups, edges))
+
+    def with_overview(found: DataFrame) -> DataFrame:
+        return lookup(found, overview, groups, "inner", nulls_match=True, keys_like=overview)
+
     bracketed = lookup(present, overview, groups, "inner", nulls_match=True)
     exact = quantiles(bracketed.withColumn("value", _collapsed_outside(list(brackets.values()))), groups, wanted)
-    summary = lookup(exact, overview, groups, "inner", nulls_match=True, keys_like=overview)
-    confirmed = [_confirmed(name, *brackets[name]) for name in wanted]
-    return summary.select(*columns(groups), "count", "mean", "std", "min", *confirmed, "max")
+    missed = reduce(or_, [~F.isnan(name) & ~F.col(name).between(*brackets[name]) for name in wanted])
+    summary = materialize(with_overview(exact).withColumn("missed", missed.eqNullSafe(True)))
+    if not summary.where("missed").isEmpty():
+        again = lookup(present, summary.where("missed"), groups, "left_semi", nulls_match=True)
+        summary = summary.where("NOT missed").drop("missed").unionByName(with_overview(quantiles(again, groups, wanted)))
+    return summary.select(*columns(groups), "count", "mean", "std", "min", *wanted, "max")
 
 
 def compare_distributions(before: DataFrame, after: DataFrame, groups: Sequence[str]) -> DataFrame:

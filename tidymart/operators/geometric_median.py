@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidymart.operators.frames import union_all
 from tidymart.operators.joins import lookup, with_known_size
-from tidymart.sources.parquet import materialize
+from tidymart.sources.parquet import materialize, materialize_step
 
 SHARD_SIZE = 1024
 SHARD_STEPS = 60
@@ -86,13 +86,7 @@ def _check(points: DataFrame, centers: DataFrame, group: str, tolerance: float)
     )
 
 
-def geometric_medians(
-    points: DataFrame, group: str, tolerance: float = 0.009, shard_size: int = SHARD_SIZE
-) -> DataFrame:
-    """Per group of distinct points ``(x, y)``: ``n_points``, the center ``x`` and ``y``, and its ``mean_distance``.
-
-    That distance exceeds the least possible one by at most the share ``tolerance``, for every group.
-    """
+def _proven_centers(points: DataFrame, group: str, tolerance: float, shard_size: int) -> DataFrame:
     points = materialize(points.select(group, "x", "y"))
     centers = materialize(_starting_centers(points, group, tolerance, shard_size))
     checks = []
@@ -104,3 +98,13 @@ def geometric_medians(
         )
     proven = union_all(checks).where("is_proven")
     return proven.selectExpr(group, "n_points", "center_x AS x", "center_y AS y", "mean_distance")
+
+
+def geometric_medians(
+    points: DataFrame, group: str, tolerance: float = 0.009, shard_size: int = SHARD_SIZE
+) -> DataFrame:
+    """Per group of distinct points ``(x, y)``: ``n_points``, the center ``x`` and ``y``, and its ``mean_distance``.
+
+    That distance exceeds the least possible one by at most the share ``tolerance``, for every group.
+    """
+    return materialize_step(points.sparkSession, lambda: _proven_centers(points, group, tolerance, shard_size))

@@ -1,4 +1,4 @@
-"""Joining many rows to one row per key, however unevenly the keys are spread."""
+"""Joins that share their work evenly, however unevenly the keys are spread."""
 
 from collections.abc import Sequence
 
@@ -12,6 +12,7 @@ from tidymart.session import shuffle_partitions
 from tidymart.sources.parquet import materialize
 
 SALTS_PER_PARTITION = 4
+SLICE_ROWS = 2000
 
 _SALT = "__salt"
 _TRACKED_PER_PARTITION = 40
@@ -104,3 +105,26 @@ def lookup(
     if not hot:
         return join_on(rows, table, keys, how, nulls_match)
     return join_on(*_salted(rows, table, keys, hot), [*keys, _SALT], how, nulls_match).drop(_SALT)
+
+
+def grid_join(left: DataFrame, right: DataFrame, key: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """An inner join in which a key may have very many distinct rows on both sides.
+
+    Each side of a key is cut into slices of about ``slice_rows``, and every two slices meet in a cell of their own.
+    A key with few rows has one cell, and one that a side lacks has none.
+    """
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    n_slices = {"__n_left": F.count_if("is_left"), "__n_right": F.count_if(~F.col("is_left"))}
+    grid = sides.groupBy(key).agg(*[F.ceil(n_rows / slice_rows).alias(name) for name, n_rows in n_slices.items()])
+    grid = materialize(grid.where("__n_left > 0 AND __n_right > 0"))
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        cell = {
+            f"__{own}": F.pmod(F.xxhash64(*columns(rows.columns)), f"__n_{own}"),
+            f"__{other}": F.explode(F.expr(f"sequence(0, __n_{other} - 1)")),
+        }
+        return lookup(rows, grid, key, "inner").withColumns(cell).drop(*n_slices)
+
+    # A broadcast would leave all pairs of a key to the task that happens to read its other side.
+    cells = in_cells(left, "left", "right").hint("merge"), in_cells(right, "right", "left")
+    return cells[0].join(cells[1], [key, "__left", "__right"]).drop("__left", "__right")

@@ -5,12 +5,20 @@ turned into nulls once, by :func:`null_missing`, when a raw table is loaded.
 """
 
 from collections.abc import Sequence
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidymart.functions.missing import FLOAT_TYPES, count_true, null_if_missing_word, null_if_nan
-from tidymart.functions.names import column, quoted
+from tidymart.functions.missing import (
+    FLOAT_TYPES,
+    MISSING_WORDS,
+    balanced,
+    count_true,
+    null_if_missing_word,
+    null_if_nan,
+)
+from tidymart.functions.names import column, fits_sql, quoted
 from tidymart.operators.columns import data_columns, require_columns
 
 
@@ -22,22 +30,23 @@ def null_nans(df: DataFrame) -> DataFrame:
 
 def null_missing(df: DataFrame) -> DataFrame:
     """Turn NaN and the missing words into null, so that all gaps are spelled alike."""
-    changes = {name: null_if_missing_word(quoted(name)) for name, kind in df.dtypes if kind == "string"}
-    return null_nans(df).withColumns(changes) if changes else null_nans(df)
 
+    def nulled(name: str) -> Column:
+        if fits_sql(name):
+            return null_if_missing_word(quoted(name))
+        return F.when(~column(name).isin(*MISSING_WORDS), column(name))
 
-def _missing_tests(df: DataFrame, names: Sequence[str] | None) -> dict[str, str]:
-    names = data_columns(df) if names is None else names
-    require_columns(df, names)
-    floats = {name for name, kind in df.dtypes if kind in FLOAT_TYPES}
-    return {
-        name: f"{quoted(name)} IS NULL" + (f" OR isnan({quoted(name)})" if name in floats else "") for name in names
-    }
+    changes = {name: nulled(name) for name, kind in df.dtypes if kind == "string"}
+    return null_nans(df).withColumns(changes) if changes else null_nans(df)
 
 
 def missing_flags(df: DataFrame, names: Sequence[str] | None = None) -> dict[str, Column]:
     """For each named column, by default each data column, whether its value is missing."""
-    return {name: F.expr(test) for name, test in _missing_tests(df, names).items()}
+    names = data_columns(df) if names is None else names
+    require_columns(df, names)
+    floats = {name for name, kind in df.dtypes if kind in FLOAT_TYPES}
+    values = {name: column(name) for name in names}
+    return {name: value.isNull() | value.isNaN() if name in floats else value.isNull() for name, value in values.items()}
 
 
 def missing_cells(df: DataFrame, names: Sequence[str] | None = None) -> Column:
@@ -46,8 +55,8 @@ def missing_cells(df: DataFrame, names: Sequence[str] | None = None) -> Column:
 
 
 def is_complete(df: DataFrame, names: Sequence[str] | None = None) -> Column:
-    """Whether a row has no missing value. Unlike ``dropna``, this filter can be pushed into a scan."""
-    return F.expr(" AND ".join(f"NOT ({test})" for test in _missing_tests(df, names).values()) or "true")
+    """Whether a row has no missing value. On stored columns, unlike ``dropna``, this is pushed into the scan."""
+    return ~balanced(or_, list(missing_flags(df, names).values()) or [F.lit(False)])
 
 
 def missing_mask(df: DataFrame) -> DataFrame:

@@ -1,23 +1,16 @@
 """How the times in text columns are spelled, and parsing them when their format is not known."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidymart.functions.names import column
-from tidymart.functions.times import STANDARD_FORMATS, parse_in_format, parse_timestamp
-from tidymart.operators.columns import cells, require_columns
+from tidymart.functions.spellings import day_first_format, once, read_time, time_in_order
+from tidymart.functions.times import STANDARD_FORMATS, parse_timestamp
+from tidymart.operators.columns import cells
 from tidymart.operators.frames import with_all_keys
 
-# The formats that guessing chooses from. Among readings of one shape that fit equally well, the earlier wins.
-CANDIDATE_FORMATS = tuple(
-    date + clock
-    for date in ("yyyy-M-d", "yyyy/M/d", "d/M/yyyy", "M/d/yyyy", "d-M-yyyy", "M-d-yyyy", "d.M.yyyy")
-    for clock in (" H:m:s", " H:m", "", " H:m:s.SSSSSS")
-) + ("yyyy-M-d'T'H:m:s", "yyyy-M-d'T'H:m", "yyyy-M-d'T'H:m:s.SSSSSS")
-
 
 def _with_standard_reading(values: DataFrame) -> DataFrame:
     """Add the ``time`` that each ``value`` spells in a standard format, and that ``standard_format``; or nulls."""
@@ -46,81 +39,84 @@ def time_spellings(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return with_all_keys(report, [(name,) for name in names], "column_name string", zeros=list(counts))
 
 
-def _shape_of_text(text: Column) -> Column:
-    """The text with ``Y`` for each four-digit number, unless it ends a fraction, and ``9`` for any other number."""
-    without_fraction = F.regexp_replace(text, r"(?<=:\d|:\d\d)\.\d++\z", ".9")
-    return F.regexp_replace(F.regexp_replace(without_fraction, r"(?<!\d)(?!0000)\d{4}(?!\d)", "Y"), r"\d++", "9")
+def _with_reading(values: DataFrame) -> DataFrame:
+    # Going through a generator makes Spark read each text once, however many fields of the reading are used.
+    return values.withColumn("reading", F.explode(F.array(read_time(F.col("value")))))
 
 
-def _shape_of_format(time_format: str) -> str:
-    return re.sub("[MdHmsS]+", "9", time_format.replace("yyyy", "Y")).replace("'", "")
+def guess_formats(values: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The formats in which each group of texts, given in ``value``, spells its times.
 
+    Where a spelling can be read day first or month first, the reading that fits more of the whole group is taken for
+    all its texts, and day first if both fit equally. Each group gets one row: ``n_present`` texts, and ``formats``,
+    most used first, each with its ``format``, the ``n_parsed`` texts, the ``earliest`` and ``latest`` time, and
+    ``is_ambiguous`` if the other reading fits just as many.
+    """
 
-def _or_first_fitting(time: Column, text: Column, formats: Column) -> Column:
-    """The time if there is one, else what the text spells in the first fitting candidate of an array.
+    def figures(order: str, time_format: Column) -> Column:
+        time = F.col(f"reading.{order}")
+        extremes = F.min(time).alias("earliest"), F.max(time).alias("latest")
+        return F.struct(F.count(time).alias("n_parsed"), time_format.alias("format"), *extremes).alias(order)
 
-    Each candidate has its own branch, because Spark builds a new parser per row unless the format is a constant.
-    """
+    spelled = _with_reading(values).select("*", "reading.format", "reading.has_order")
+    counted = spelled.groupBy(*groups, "format", "has_order").agg(
+        F.count("value").alias("n_present"),
+        figures("month_first", F.col("format")),
+        figures("day_first", day_first_format(F.col("format"))),
+    )
+    best = F.expr("if(day_first.n_parsed >= month_first.n_parsed, day_first, month_first)")
+    best = best.withField("is_ambiguous", F.expr("has_order AND day_first.n_parsed = month_first.n_parsed"))
+    in_use = F.sort_array(F.collect_list(F.when(best["n_parsed"] > 0, best)), asc=False)
+    return counted.groupBy(*groups).agg(F.sum("n_present").alias("n_present"), in_use.alias("formats"))
 
-    def attempt(found: Column, tried: Column) -> Column:
-        return F.coalesce(found, *[F.when(tried == known, parse_in_format(text, known)) for known in CANDIDATE_FORMATS])
 
-    return F.aggregate(formats, time, attempt)
+def parse_in_guessed(text: Column, formats: Column) -> Column:
+    """The time that a text spells in the formats that were guessed for its group, or null.
 
+    A standard format has no rival, so it is among the guesses whenever it fits and can take the faster way.
+    """
+    guessed = once(read_time(text), lambda found: time_in_order(found, ~F.array_contains(formats, found["format"])))
+    return F.coalesce(parse_timestamp(text), guessed)
 
-def guess_formats(values: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """The formats in which each group of texts, given in ``value``, spells its times.
 
-    A text is tried only in the one or two formats of its shape. Where a shape can be read day first or month
-    first, the reading that fits more of the whole group is taken for all its texts. Each group gets one row:
-    ``n_present`` texts, and ``formats``, most used first, each with its ``format``, the ``n_parsed`` texts, the
-    ``earliest`` and ``latest`` time, and ``is_ambiguous`` if the other reading fits just as many.
+def day_month_order(readings: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group of texts in ``value`` with their ``reading``, whether it ``is_day_first``, and what that costs.
+
+    The day comes first if more texts fit that way. ``is_undecided`` tells that some texts depend on the order and
+    equally many fit each. Of the ``n_present`` texts, ``n_lost`` give no time in the chosen order.
     """
-    readings: dict[str, list[str]] = {}
-    for time_format in CANDIDATE_FORMATS:
-        readings.setdefault(_shape_of_format(time_format), []).append(time_format)
-    by_shape = F.map_from_arrays(F.lit(list(readings)), F.lit(list(readings.values())))
-    rivals = F.when(F.col("time").isNotNull(), F.array("standard_format"))
-    rivals = rivals.otherwise(F.try_element_at(by_shape, _shape_of_text(F.col("value"))))
-
-    tried = (
-        _with_standard_reading(values)
-        .withColumn("rivals", rivals)
-        .select("*", F.get("rivals", 0).alias("shape"), F.posexplode_outer("rivals").alias("rank", "format"))
-        .withColumn("time", _or_first_fitting(F.col("time"), F.col("value"), F.array("format")))
-        .groupBy(*groups, "shape", "rank", "format")
-        .agg(
-            F.count("value").alias("n_present"),
-            F.count("time").alias("n_parsed"),
-            F.min("time").alias("earliest"),
-            F.max("time").alias("latest"),
-        )
-    )
-    reading = F.struct("n_parsed", (-F.col("rank")).alias("preference"), "format", "earliest", "latest")
-    is_ambiguous = F.expr("count(*) > 1 AND min(n_parsed) = max(n_parsed)")
-    chosen = tried.groupBy(*groups, "shape").agg(
-        F.max("n_present").alias("n_present"), F.max(reading).withField("is_ambiguous", is_ambiguous).alias("best")
+    counted = readings.groupBy(*groups).agg(
+        F.count("value").alias("n_present"),
+        F.count("reading.month_first").alias("by_month"),
+        F.count("reading.day_first").alias("by_day"),
+        F.expr("count_if(reading.has_order AND reading.month_first IS NOT NULL) AS n_ordered"),
     )
-    in_use = F.sort_array(F.collect_list(F.when(F.col("best.n_parsed") > 0, F.col("best"))), asc=False)
-    return chosen.groupBy(*groups).agg(
-        F.sum("n_present").alias("n_present"),
-        F.transform(in_use, lambda found: found.dropFields("preference")).alias("formats"),
+    return counted.selectExpr(
+        *groups,
+        "by_day > by_month AS is_day_first",
+        "by_day = by_month AND n_ordered > 0 AS is_undecided",
+        "n_present",
+        "n_present - greatest(by_day, by_month) AS n_lost",
     )
 
 
-def parse_in_guessed(text: Column, formats: Column) -> Column:
-    """The time that a text spells in the formats that were guessed for its group, or null.
+def guessed_parsers(df: DataFrame, names: Sequence[str]) -> dict[str, Column]:
+    """For each text column, its times in any known format, with :func:`day_month_order` settled by all its values.
 
-    A standard format has no rival, so it is among the guesses whenever it fits and can take the faster way.
+    Where that is undecided, custom decides: the day comes first between dots, and else the month.
     """
-    return _or_first_fitting(parse_timestamp(text), text, formats)
+    orders = day_month_order(_with_reading(cells(df, names, "string")), ["column_name"]).collect()
+    day_first, undecided = ({row.column_name for row in orders if row[flag]} for flag in ("is_day_first", "is_undecided"))
+
+    def parsed(name: str) -> Column:
+        def time(found: Column) -> Column:
+            return time_in_order(found, found["format"].startswith("M.") if name in undecided else F.lit(name in day_first))
+
+        return F.coalesce(parse_timestamp(column(name)), once(read_time(column(name)), time))
+
+    return {name: parsed(name) for name in names}
 
 
 def parse_guessed(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Replace text columns by their times, each parsed in the formats guessed from all of its values."""
-    require_columns(df, names)
-    guesses = guess_formats(cells(df, names, "string"), ["column_name"])
-    formats = dict(guesses.select("column_name", "formats.format").collect())
-    return df.withColumns(
-        {name: parse_in_guessed(column(name), F.lit(formats.get(name, [])).cast("array<string>")) for name in names}
-    )
+    """Replace text columns by the times of :func:`guessed_parsers`."""
+    return df.withColumns(guessed_parsers(df, names))

@@ -10,8 +10,19 @@ from tidymart.functions.numbers import truncate_text
 from tidymart.operators.inference import infer_types, inferred_type
 from tidymart.operators.joins import lookup
 from tidymart.operators.validation import DataError
-from tidymart.sources.deliveries import RECORD_ID, file_records, load_deliveries, named_fields, split_files
+from tidymart.sources.deliveries import (
+    RECORD_ID,
+    file_records,
+    load_split,
+    named_fields,
+    refused_files,
+    split_files,
+    stored_once,
+    whole_files,
+    with_reason,
+)
 from tidymart.sources.parquet import materialize
+from tidymart.sources.tables import ResultFolder
 
 log = logging.getLogger(__name__)
 
@@ -23,16 +34,16 @@ def check_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     are compared by their SHA-256, so that they are not shuffled.
     """
     checked = materialize(
-        split_files(load_deliveries(spark, data_dir)).select(
+        whole_files(load_split(spark, data_dir)).select(
             "file_id",
             F.when(F.col("separator") == "\t", "tab").otherwise("comma").alias("separator"),
             F.size("header").alias("n_columns"),
             "header_ok",
-            F.size("records").cast("bigint").alias("n_records"),
+            "n_records",
             "n_short",
             "n_overlong",
             "table_name",
-            F.sha2("content", 256).alias("digest"),
+            "digest",
         )
     )
     n_narrow, first_narrow = checked.where("n_columns = 1").agg(F.count("*"), F.min("file_id")).first()
@@ -45,15 +56,20 @@ def check_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.withColumn("repeat_of", F.nullif("repeat_of", "file_id"))
 
 
-def infer_export_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_export_types(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Per file and header field: the type that all its values fit, and their number.
 
     Each file is read under its own header, to show where files disagree. Files with overlong records are left
-    out, since their fields cannot be matched to columns.
+    out, since their fields cannot be matched to columns. With an ``output``, all files that give no row are listed
+    there as ``refused``.
     """
-    files = split_files(load_deliveries(spark, data_dir)).where("n_overlong = 0")
+    files = with_reason(load_split(spark, data_dir), {"no_header": "size(header) = 0", "overlong": "n_overlong > 0"})
+    if output:
+        files = stored_once(files)
+        ResultFolder(spark, output).store(refused=refused_files(files))
     fields = (
-        files.select("file_id", "header", F.explode_outer("records").alias("fields"))
+        files.where("reason IS NULL")
+        .select("file_id", "header", F.explode_outer("records").alias("fields"))
         .select("file_id", "fields", F.posexplode("header").alias("position", "column_name"))
         .withColumn("text", null_if_missing_word("get(fields, position)"))
     )
@@ -77,7 +93,7 @@ def validate_review_scores(spark: SparkSession, data_dir: str, strict: bool = Fa
 
     With ``strict``, the first problem raises a :class:`DataError` that names its file and record.
     """
-    files = split_files(load_deliveries(spark, data_dir, "order_reviews")).where("header_ok")
+    files = load_split(spark, data_dir, ["order_reviews"]).where("header_ok")
     records = file_records(files).withColumn("score_text", named_fields("order_reviews")["review_score"])
     records = records.withColumn("review_score", F.when(~F.col("is_overlong"), truncate_text(F.col("score_text"))))
     problem = (

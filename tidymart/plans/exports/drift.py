@@ -9,8 +9,7 @@ from tidymart.operators.columns import replace_columns
 from tidymart.operators.distributions import compare_distributions
 from tidymart.operators.profile import COLUMN_ID, for_every_column, table_cells
 from tidymart.plans.profiling.columns import of_type
-from tidymart.sources.deliveries import accepted_records, judge_files, load_deliveries
-from tidymart.sources.parquet import materialize
+from tidymart.sources.deliveries import accepted_records, judge_files, load_split, stored_once
 from tidymart.sources.tables import load_columns
 
 
@@ -22,7 +21,7 @@ def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = load_columns(spark, data_dir, {name: layout.columns for name, layout in LAYOUTS.items()})
     known = of_type(tables, NumericType)
-    files = materialize(judge_files(load_deliveries(spark, data_dir)).drop("content"), partition_by="table_name")
+    files = stored_once(judge_files(load_split(spark, data_dir)), partition_by="table_name")
     delivered = {
         name: replace_columns(accepted_records(files, name).select(df.columns), df.columns, parse_decimal)
         for name, df in known.items()

@@ -13,15 +13,17 @@ from tidymart.sources.deliveries import (
     accepted_records,
     file_records,
     judge_files,
-    load_deliveries,
+    load_split,
     named_fields,
     refused_files,
+    stored_once,
+    with_reason,
 )
 from tidymart.sources.tables import ResultFolder
 
 
 def _read_exports(spark: SparkSession, data_dir: str, table: str, output: str | None) -> DataFrame:
-    files = judge_files(load_deliveries(spark, data_dir, table))
+    files = stored_once(judge_files(load_split(spark, data_dir, [table])))
     ResultFolder.for_job(spark, output, f"{table}_exports").store(refused=refused_files(files))
     return accepted_records(files, table)
 
@@ -57,12 +59,12 @@ def load_product_exports(spark: SparkSession, data_dir: str, output: str | None
     Only a wrong header refuses a file. Loaded records are stored as ``table``, and the others in ``quarantine``
     with their original fields and the reason.
     """
-    files = judge_files(load_deliveries(spark, data_dir, "products"))
-    records = typed_records(files.where("header_ok"), "products")
+    files = stored_once(with_reason(load_split(spark, data_dir, ["products"]), {"bad_header": "NOT header_ok"}))
+    records = typed_records(files, "products")
     results = ResultFolder.for_job(spark, output, "products_exports").store(
         table=records.where("status = 'loaded'").drop("status", "fields"),
         quarantine=records.where("status != 'loaded'").select(*RECORD_ID, "fields", F.col("status").alias("reason")),
-        refused=refused_files(files.where("NOT header_ok")),
+        refused=refused_files(files),
     )
     set_aside = results["quarantine"].select(*RECORD_ID, F.col("reason").alias("status"))
     return set_aside.unionByName(results["table"].withColumn("status", F.lit("loaded")), allowMissingColumns=True)

@@ -4,46 +4,56 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidymart.functions.names import ROW_NO
-from tidymart.functions.numbers import truncate_text
+from tidymart.functions.numbers import parse_decimal
 from tidymart.layouts import LAYOUTS
 from tidymart.operators.frames import small_frame
 from tidymart.plans.preparation.ledger import RunLedger
 from tidymart.plans.preparation.run import prepare_table
+from tidymart.plans.preparation.table_jobs import Options
 from tidymart.session import concurrently
-from tidymart.sources.deliveries import RECORD_ID, accepted_records, judge_files, load_deliveries, refused_files
-from tidymart.sources.parquet import materialize
+from tidymart.sources.deliveries import (
+    RECORD_ID,
+    accepted_records,
+    judge_files,
+    load_split,
+    refused_files,
+    stored_once,
+    whole_files,
+)
 from tidymart.sources.tables import ResultFolder
 
 _COUNTS = ("rows_in", "n_missing", "n_duplicates", "rows_out")
+_OPTIONS = Options(strict_scores=False)
 
 
-def _has_bad_score() -> Column:
-    position = LAYOUTS["order_reviews"].columns.index("review_score")
-    is_bad = F.exists("records", lambda fields: truncate_text(F.get(fields, position)).isNull())
-    return (F.col("table_name") == "order_reviews") & is_bad
+def _has_bad_score(fields: Column) -> Column:
+    score = F.get(fields, LAYOUTS["order_reviews"].columns.index("review_score"))
+    return (F.col("table_name") == "order_reviews") & parse_decimal(score).isNull()
 
 
 def prepare_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Audit or clean the records of all acceptable files, and summarize files and rows per table.
 
-    A wrong header, an overlong record or a review score that cleaning could not convert refuses a whole file.
-    Records stay text and are compared as text; their ``row_no`` is the pair of file and place. ``output`` is laid
-    out like that of :mod:`tidymart.plans.preparation.run`, and also lists the ``refused`` files.
+    A wrong header, an overlong record or a review score that is no number refuses a whole file. A score beyond 64
+    bits becomes null and is listed in ``order_reviews/unusable_scores``. Records stay text and are compared as text;
+    their ``row_no`` is the pair of file and place. ``output`` is laid out like that of
+    :mod:`tidymart.plans.preparation.run`, and also lists the ``refused`` files.
     """
-    files = judge_files(load_deliveries(spark, data_dir), {"bad_score": _has_bad_score()})
-    files = materialize(files.select("file_id", "file_name", "reason", "header", "records", "table_name"), "table_name")
+    files = judge_files(load_split(spark, data_dir, is_flagged=_has_bad_score), bad_score="n_flagged > 0")
+    files = stored_once(files, partition_by="table_name")
     results = ResultFolder.for_job(spark, output, "prepared_exports")
     ledger = RunLedger(spark, results.path)
     run = ledger.start(LAYOUTS)
 
     def prepare(name: str) -> tuple:
         records = accepted_records(files, name).select(F.struct(*RECORD_ID).alias(ROW_NO), *LAYOUTS[name].columns)
-        counts = prepare_table(name, records, ResultFolder(spark, f"{results.path}/{name}"))
+        counts = prepare_table(name, records, ResultFolder(spark, f"{results.path}/{name}"), _OPTIONS)
         ledger.finish(run, name, counts)
         return name, *[counts[count] for count in _COUNTS]
 
     schema = "table_name string, " + ", ".join(f"{count} bigint" for count in _COUNTS)
     row_counts = small_frame(spark, concurrently(spark, prepare, LAYOUTS).values(), schema)
-    file_counts = files.groupBy("table_name").agg(F.count("*").alias("n_files"), F.count("reason").alias("n_refused"))
+    per_table = whole_files(files).groupBy("table_name")
+    file_counts = per_table.agg(F.count("*").alias("n_files"), F.count("reason").alias("n_refused"))
     summary = file_counts.join(row_counts, "table_name", "left").fillna(0)
     return results.store(refused=refused_files(files), summary=summary)["summary"]

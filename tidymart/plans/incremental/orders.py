@@ -18,7 +18,7 @@ from tidymart.sources.tables import load_raw
 
 def latest_orders(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored table, in which the row with the highest ``row_no`` stands for each order."""
-    return KeyedTable(spark, f"{folder}/table", lambda rows: last_per_key(rows, ["order_id"]))
+    return KeyedTable(spark, f"{folder}/table", ["order_id"], lambda rows: last_per_key(rows, ["order_id"]))
 
 
 def merge_orders(batch: DataFrame, batch_id: int, folder: str) -> None:

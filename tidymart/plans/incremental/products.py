@@ -22,7 +22,7 @@ def _combine_equal_rows(rows: DataFrame) -> DataFrame:
 
 def catalogue(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored table of distinct complete rows, each with the first and the last place it was seen in."""
-    return KeyedTable(spark, f"{folder}/table", _combine_equal_rows)
+    return KeyedTable(spark, f"{folder}/table", ["product_id"], _combine_equal_rows)
 
 
 def merge_products(batch: DataFrame, folder: str) -> None:

@@ -31,8 +31,11 @@ def combined_profile(spark: SparkSession, folder: str) -> DataFrame:
 def merge_profile_batches(
     spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Backfill the summaries from a folder's order lines, and return the combined profile."""
-    folder = output_folder(spark, output, "item_profile")
+    """Backfill the summaries from a folder's order lines, and return the combined profile.
+
+    Each cut has a folder of its own, since the batches of another cut hold the same rows again.
+    """
+    folder = f"{output_folder(spark, output, 'item_profile')}/cut_into_{n_batches}"
     for batch_id, batch in at_least_once(load(spark, data_dir, "order_items"), n_batches):
         store_batch_summary(batch, batch_id, PROFILED_COLUMNS, folder)
     return combined_profile(spark, folder)

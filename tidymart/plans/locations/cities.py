@@ -26,7 +26,6 @@ SPELLING = ["state", "city"]
 # How many times more frequent a similar name must be to replace another. A shared zip prefix is strong evidence.
 DOMINANCE_IN_PREFIX = 2
 DOMINANCE_IN_STATE = 20
-# Shorter names differ in a single letter too often to take that for a typo.
 SHORTEST_CORRECTED = 5
 
 
@@ -59,7 +58,7 @@ def city_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(grouped, groups, "component", "inner").drop("node", "component")
 
 
-def _dominant_neighbours(names: DataFrame, area: str, dominance: int) -> DataFrame:
+def _dominant_neighbours(names: DataFrame, area: str, dominance: int, shortest: int) -> DataFrame:
     """For each ``name`` in an area, the ``target``: a far more frequent name there that is at most one edit away.
 
     Names meet in buckets of their deletion hashes, where each is compared only with the most frequent one.
@@ -67,7 +66,7 @@ def _dominant_neighbours(names: DataFrame, area: str, dominance: int) -> DataFra
     buckets = require_values(names, [area]).withColumn("bucket", F.explode(deletion_hashes(F.col("name.key"))))
     leaders = buckets.groupBy(area, "bucket").agg(F.max(F.struct("n_name", "name")).alias("leader"))
     key, leader_key = F.col("name.key"), F.col("leader.name.key")
-    is_typo = (F.length(leader_key) >= SHORTEST_CORRECTED) & (F.levenshtein(key, leader_key, 1) == 1)
+    is_typo = (F.length(leader_key) >= shortest) & (F.levenshtein(key, leader_key, 1) == 1)
     return (
         lookup(buckets, leaders, [area, "bucket"], "inner")
         .where((F.col("leader.n_name") >= dominance * F.col("n_name")) & ((key == leader_key) | is_typo))
@@ -76,18 +75,18 @@ def _dominant_neighbours(names: DataFrame, area: str, dominance: int) -> DataFra
     )
 
 
-def _corrections(uses: DataFrame) -> DataFrame:
+def _corrections(uses: DataFrame, shortest: int) -> DataFrame:
     """The ``target`` of each ``name`` that is a typo of another, or the same city under a wrong or missing state."""
     n_placed = F.sum(F.when(F.col("zip_prefix").isNotNull(), F.col("n")))
     names = uses.groupBy("name").agg(F.sum("n").alias("n_name"), n_placed.alias("n_placed"))
     placed = lookup(uses.groupBy("zip_prefix", "name").agg(F.sum("n").alias("n")), names, "name", "inner")
     by_prefix = (
-        _dominant_neighbours(placed, "zip_prefix", DOMINANCE_IN_PREFIX)
+        _dominant_neighbours(placed, "zip_prefix", DOMINANCE_IN_PREFIX, shortest)
         .groupBy("name", "target")
         .agg((F.sum("n") / F.max("n_placed")).alias("support"))
         .where("support > 0.5")
     )
-    by_state = _dominant_neighbours(names.withColumn("state", F.col("name.state")), "state", DOMINANCE_IN_STATE)
+    by_state = _dominant_neighbours(names.select("*", "name.state"), "state", DOMINANCE_IN_STATE, shortest)
     # A name that leads a zip prefix with several rows is a town of its own, however much it resembles a large city.
     leaders = placed.groupBy("zip_prefix").agg(F.max(F.struct("n", "n_name", "name")).alias("leader"))
     towns = leaders.where("zip_prefix IS NOT NULL AND leader.n > 1").select("leader.name").distinct()
@@ -98,12 +97,13 @@ def _corrections(uses: DataFrame) -> DataFrame:
     return lookup(proposed, proposed.select(F.col("name").alias("target")), "target", "left_anti")
 
 
-def standard_city_names(addresses: DataFrame) -> DataFrame:
+def standard_city_names(addresses: DataFrame, shortest_corrected: int = SHORTEST_CORRECTED) -> DataFrame:
     """For each ``state`` and ``city`` among rows that also have a ``zip_prefix``: ``n_rows`` and the ``standard_city``.
 
     Spellings in one state that differ only in case, accents, spacing, punctuation or an addition after a comma
     are one name. A rare name then gives way to a much more frequent one that is one edit away. The standard is
     the name's most frequent tidy spelling, preferring composed accents. Placeholders such as ``?`` have none.
+    Names of fewer than ``shortest_corrected`` letters differ in one letter too often to take that for a typo.
     """
     uses = require_values(addresses, ["city"]).groupBy("zip_prefix", *SPELLING).agg(F.count("*").alias("n"))
     uses = uses.withColumn("tidy", tidy_name(F.col("city")))
@@ -115,15 +115,20 @@ def standard_city_names(addresses: DataFrame) -> DataFrame:
     standards = tidy_counts.groupBy("name").agg(F.min_by("tidy", preference).alias("standard_city"))
 
     spellings = uses.groupBy(*SPELLING, "name").agg(F.sum("n").alias("n_rows"))
-    corrected = lookup(spellings, _corrections(uses), "name").withColumn("name", F.coalesce("target", "name"))
+    corrected = lookup(spellings, _corrections(uses, shortest_corrected), "name")
+    corrected = corrected.withColumn("name", F.coalesce("target", "name"))
     return lookup(corrected, standards, "name", "inner", keys_like=uses).select(*SPELLING, "n_rows", "standard_city")
 
 
-def resolve_city_names(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def resolve_city_names(
+    spark: SparkSession, data_dir: str, output: str | None = None, shortest_corrected: int = SHORTEST_CORRECTED
+) -> DataFrame:
     """Every location, customer and seller row with the ``standard_city`` for its city, learned from all three.
 
-    The translation of each spelling is stored as ``spellings``, for review and for later deliveries.
+    The translation of each spelling is stored as ``spellings``, for review and for later deliveries. Typos are
+    corrected toward names of at least ``shortest_corrected`` letters.
     """
     addresses = load_addresses(spark, data_dir, ADDRESS_COLUMNS)
-    results = ResultFolder.for_job(spark, output, "city_names").store(spellings=standard_city_names(addresses))
+    spellings = standard_city_names(addresses, shortest_corrected)
+    results = ResultFolder.for_job(spark, output, "city_names").store(spellings=spellings)
     return lookup(addresses, results["spellings"].drop("n_rows"), SPELLING, nulls_match=True)

@@ -3,22 +3,21 @@
 Every function takes a table whose missing values are already null, and returns a lazy plan.
 """
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tidymart.functions.numbers import strict_int
-from tidymart.functions.times import STANDARD_FORMATS, format_timestamp, parse_timestamp
+from tidymart.functions.times import format_timestamp, parse_timestamp
 from tidymart.layouts import ORDER_TIMES, PURCHASED, REVIEW_COMMENTS, REVIEW_TIMES
 from tidymart.operators.columns import derive_columns, drop_columns, replace_columns
 from tidymart.operators.duplicates import distinct_rows, first_per_key
 from tidymart.operators.missing import drop_incomplete, require_values
 
 
-def parse_times(df: DataFrame, names: Sequence[str], time_formats: Sequence[str] = STANDARD_FORMATS) -> DataFrame:
-    """Replace text columns by their times. Text that fits no format becomes null."""
-    return replace_columns(df, names, partial(parse_timestamp, formats=time_formats))
+def parse_times(df: DataFrame, names: Sequence[str], parsers: Mapping[str, Column] | None = None) -> DataFrame:
+    """Replace text columns by their times in the standard formats, or by what ``parsers`` make of them."""
+    return df.withColumns(dict(parsers)) if parsers else replace_columns(df, names, parse_timestamp)
 
 
 def cleaned_catalogue(df: DataFrame) -> DataFrame:
@@ -26,9 +25,9 @@ def cleaned_catalogue(df: DataFrame) -> DataFrame:
     return distinct_rows(drop_incomplete(df))
 
 
-def parsed_orders(orders: DataFrame, time_formats: Sequence[str] = STANDARD_FORMATS) -> DataFrame:
+def parsed_orders(orders: DataFrame, parsers: Mapping[str, Column] | None = None) -> DataFrame:
     """Orders with their five times parsed, and the standard text of each in a ``_clean`` column."""
-    return derive_columns(parse_times(orders, ORDER_TIMES, time_formats), ORDER_TIMES, format_timestamp)
+    return derive_columns(parse_times(orders, ORDER_TIMES, parsers), ORDER_TIMES, format_timestamp)
 
 
 def purchased_orders(parsed: DataFrame) -> DataFrame:
@@ -46,10 +45,12 @@ def first_reviews(reviews: DataFrame) -> DataFrame:
     return first_per_key(reviews, ["review_id"])
 
 
-def cleaned_reviews(reviews: DataFrame, time_formats: Sequence[str] = STANDARD_FORMATS) -> DataFrame:
+def cleaned_reviews(
+    reviews: DataFrame, parsers: Mapping[str, Column] | None = None, to_whole: Callable[[Column], Column] = strict_int
+) -> DataFrame:
     """The first row of each review id, with parsed times, a whole score and no comments.
 
     Only the kept rows are converted, so callers check the scores of all rows beforehand.
     """
     kept = first_reviews(drop_columns(reviews, REVIEW_COMMENTS))
-    return replace_columns(parse_times(kept, REVIEW_TIMES, time_formats), ["review_score"], strict_int)
+    return replace_columns(parse_times(kept, REVIEW_TIMES, parsers), ["review_score"], to_whole)

@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 from tidymart.functions.times import STANDARD_FORMATS
 from tidymart.layouts import LAYOUTS
 from tidymart.operators.frames import labelled, small_frame, stack_tables
-from tidymart.operators.missing import null_missing
-from tidymart.operators.profile import table_counts
 from tidymart.plans.preparation.ledger import RunLedger
-from tidymart.plans.preparation.table_jobs import require_job_columns, require_known_tables, run_table_job
+from tidymart.plans.preparation.table_jobs import Options, require_job_columns, require_known_tables, run_table_job
 from tidymart.session import concurrently
-from tidymart.sources.files import output_folder
+from tidymart.sources.files import file_identity, output_folder
 from tidymart.sources.parquet import write_table
 from tidymart.sources.tables import ResultFolder, find_table, read_table
 
@@ -36,15 +34,11 @@ class UnfinishedTable(RuntimeError):
     """The table's last run did not finish, so whatever lies in its folder is no result."""
 
 
-def prepare_table(
-    name: str, raw: DataFrame, results: ResultFolder, time_formats: Sequence[str] = STANDARD_FORMATS
-) -> dict[str, int]:
+def prepare_table(name: str, raw: DataFrame, results: ResultFolder, options: Options = Options()) -> dict[str, int]:
     """Run a table's job and return its summary counts. An audited table is stored as it was delivered."""
-    run_table_job(name, raw, results, time_formats)
+    run_table_job(name, raw, results, options, with_counts=True)
     if "table" not in results:
         results.store(table=raw)
-    if "counts" not in results:
-        results.store(counts=table_counts(null_missing(raw)))
     counts = results["counts"].first()
     return {
         "rows_in": counts.n_rows,
@@ -65,25 +59,29 @@ def prepare_tables(
     *,
     file_format: str | None = None,
     time_formats: Sequence[str] = STANDARD_FORMATS,
+    guess_times: bool = False,
+    whole_layout: bool = True,
     resume: bool = False,
     on_stored: Callable[[str, list[str]], None] = _log_progress,
 ) -> DataFrame:
     """Prepare the tables whose locations ``inputs`` gives by name, side by side, and return the stored summary.
 
-    ``file_format`` is ``parquet``, ``csv`` or ``tsv``; by default each input shows its own. A rerun replaces
-    earlier results. With ``resume``, tables that were finished with the same input and options are left
-    untouched. An input that is unreadable or lacks a column fails the run before it changes anything. A table that
-    fails later does not stop the others; its error is raised once they are done.
+    ``file_format`` is ``parquet``, ``csv`` or ``tsv``; by default each input shows its own. ``time_formats``,
+    ``guess_times`` and ``whole_layout`` are those of :class:`.table_jobs.Options`. A rerun replaces earlier results.
+    With ``resume``, tables that were finished from the same, unchanged files and options are left untouched. An input
+    that is unreadable or lacks a column fails the run before it changes anything. A table that fails later does not
+    stop the others; its error is raised once they are done.
     ``on_stored`` is told the table and the names whenever results have been written.
     """
     require_known_tables(list(inputs))
-    ledger = RunLedger(spark, output)
-    recipes = {name: [path, file_format, list(time_formats)] for name, path in inputs.items()}
+    ledger, options = RunLedger(spark, output), Options(tuple(time_formats), guess_times, whole_layout=whole_layout)
+    identities = concurrently(spark, lambda name: file_identity(spark, inputs[name]), inputs)
+    recipes = {name: [path, identities[name], file_format, repr(options)] for name, path in inputs.items()}
     pending = [name for name in inputs if not resume or (ledger.finished(name) or {}).get("recipe") != recipes[name]]
 
     def read(name: str) -> DataFrame:
         raw = read_table(spark, inputs[name], name, file_format)
-        require_job_columns(name, raw)
+        require_job_columns(name, raw, options)
         return raw
 
     delivered = concurrently(spark, read, pending)
@@ -91,7 +89,7 @@ def prepare_tables(
 
     def prepare(name: str) -> None:
         results = ResultFolder(spark, f"{output}/{name}", partial(on_stored, name))
-        counts = prepare_table(name, delivered[name], results, time_formats)
+        counts = prepare_table(name, delivered[name], results, options)
         ledger.finish(run, name, {"recipe": recipes[name], **counts})
 
     concurrently(spark, prepare, pending)

@@ -1,19 +1,19 @@
 """The job of each record table: it takes the table as delivered and stores its results by name.
 
-A job needs only the columns that it names in ``required``. Any others are audited and carried along.
+A table must have all columns of its layout, unless the options say otherwise. Any others are audited and carried along.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tidymart.functions.names import ROW_NO
-from tidymart.functions.numbers import parse_decimal
-from tidymart.functions.times import STANDARD_FORMATS
+from tidymart.functions.names import ROW_NO, column
+from tidymart.functions.numbers import parse_decimal, strict_int, whole_number
+from tidymart.functions.times import STANDARD_FORMATS, parse_timestamp
 from tidymart.layouts import LAYOUTS, ORDER_TIMES, REVIEW_COMMENTS, REVIEW_TIMES
 from tidymart.operators.columns import data_columns, replace_columns, require_columns
 from tidymart.operators.distributions import STATISTICS
@@ -29,6 +29,7 @@ from tidymart.operators.profile import (
     table_counts,
     table_info,
 )
+from tidymart.operators.time_formats import guessed_parsers
 from tidymart.operators.validation import DataError, require_whole_numbers
 from tidymart.plans.preparation.rules import cleaned_reviews, parse_times, parsed_orders, purchased_orders
 from tidymart.plans.preparation.steps import catalogue_steps
@@ -36,6 +37,27 @@ from tidymart.sources.parquet import materialize
 from tidymart.sources.tables import ResultFolder
 
 
+@dataclass(frozen=True)
+class Options:
+    """How tables are checked and cleaned.
+
+    Times are read in ``time_formats`` or, with ``guess_times``, in whatever formats each column shows. A score that has
+    no whole number fails the job; without ``strict_scores`` it becomes null and is listed in ``unusable_scores``.
+    Without ``whole_layout``, a table needs only the columns that its job names in ``required``.
+    """
+
+    time_formats: Sequence[str] = STANDARD_FORMATS
+    guess_times: bool = False
+    strict_scores: bool = True
+    whole_layout: bool = True
+
+    def time_parsers(self, table: DataFrame, names: Sequence[str]) -> dict[str, Column]:
+        """The times in each of a table's named text columns."""
+        if self.guess_times:
+            return guessed_parsers(table, names)
+        return {name: parse_timestamp(column(name), self.time_formats) for name in names}
+
+
 class TableJob(Protocol):
     required: tuple[str, ...]
 
@@ -105,14 +127,14 @@ class CleanOrders:
     before parsing, and ``parse_losses`` the times that fit none of the formats.
     """
 
-    time_formats: Sequence[str] = STANDARD_FORMATS
+    options: Options
     required: tuple[str, ...] = ("order_id", *ORDER_TIMES)
 
     def run(self, raw: DataFrame, results: ResultFolder) -> None:
         groups = materialize(with_copies(null_missing(raw)))
         distinct = groups.drop(COPIES)
         results.store(
-            parsed=parsed_orders(distinct, self.time_formats),
+            parsed=parsed_orders(distinct, self.options.time_parsers(raw, ORDER_TIMES)),
             preview=head(raw),
             counts=count_groups(groups),
             repeats=lambda: rare_duplicate_count(distinct),
@@ -131,22 +153,29 @@ class CleanOrders:
 class CleanReviews:
     """Check every score, then store each id's first review as ``table``, best first, and the best five as ``top``.
 
-    ``preview`` and ``columns`` describe the input, and ``missing`` all rows after parsing.
+    ``preview`` and ``columns`` describe the input, as do ``counts`` if asked for, and ``missing`` all rows after parsing.
     """
 
-    time_formats: Sequence[str] = STANDARD_FORMATS
+    options: Options
+    with_counts: bool = False
     required: tuple[str, ...] = ("review_id", "review_score", *REVIEW_COMMENTS, *REVIEW_TIMES)
 
     def run(self, raw: DataFrame, results: ResultFolder) -> None:
         reviews = null_missing(raw)
-        require_whole_numbers(reviews, "review_score")
-        results.store(
-            table=sort_rows(cleaned_reviews(reviews, self.time_formats), "review_score", ascending=False),
-            preview=head(raw),
-            columns=table_info(reviews),
-        )
-        times = parse_times(reviews.select(*REVIEW_TIMES), REVIEW_TIMES, self.time_formats)
-        results.store(top=top_k(results["table"], "review_score"), missing=_parse_losses(results["columns"], times))
+        parsers = self.options.time_parsers(raw, REVIEW_TIMES)
+        reports = {"counts": table_counts(reviews)} if self.with_counts else {"columns": table_info(reviews)}
+        if self.options.strict_scores:
+            require_whole_numbers(reviews, "review_score")
+        else:
+            unusable = reviews.where(whole_number(F.col("review_score")).isNull())
+            reports["unusable_scores"] = unusable.select(ROW_NO, "review_id", "review_score")
+        cleaned = cleaned_reviews(reviews, parsers, strict_int if self.options.strict_scores else whole_number)
+        results.store(table=sort_rows(cleaned, "review_score", ascending=False), preview=head(raw), **reports)
+
+        later = {"columns": column_report(raw, results["counts"])} if self.with_counts else {}
+        gaps = later["columns"] if self.with_counts else results["columns"]
+        times = parse_times(reviews.select(*REVIEW_TIMES), REVIEW_TIMES, parsers)
+        results.store(top=top_k(results["table"], "review_score"), missing=_parse_losses(gaps, times), **later)
 
 
 def _parse_losses(before: DataFrame, parsed_times: DataFrame) -> DataFrame:
@@ -157,15 +186,15 @@ def _parse_losses(before: DataFrame, parsed_times: DataFrame) -> DataFrame:
     )
 
 
-def table_jobs(time_formats: Sequence[str] = STANDARD_FORMATS) -> dict[str, TableJob]:
-    """The job of each record table, parsing times in the given formats."""
+def table_jobs(options: Options = Options(), with_counts: bool = False) -> dict[str, TableJob]:
+    """The job of each record table. With ``with_counts`` they all store ``counts``."""
     return {
         "geolocation": Audit(("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng")),
         "shop_customers": Audit(("customer_id", "customer_zip_code_prefix"), described=("customer_zip_code_prefix",)),
-        "shop_orders": CleanOrders(time_formats),
+        "shop_orders": CleanOrders(options),
         "order_items": Audit(("order_id", "freight_value"), described=("freight_value",), as_histogram=True),
         "order_payments": Audit(("order_id", "payment_value"), as_histogram=True),
-        "order_reviews": CleanReviews(time_formats),
+        "order_reviews": CleanReviews(options, with_counts),
         "products": CleanCatalogue(("product_id",)),
         "sellers": CleanCatalogue(("seller_id",)),
     }
@@ -178,16 +207,17 @@ def require_known_tables(names: Sequence[str]) -> None:
         raise ValueError(f"Unknown tables {unknown}; the tables are {list(LAYOUTS)}")
 
 
-def require_job_columns(name: str, raw: DataFrame) -> None:
-    """Raise a ``ValueError`` unless a delivered table has the columns that its job needs."""
+def require_job_columns(name: str, raw: DataFrame, options: Options = Options()) -> None:
+    """Raise a ``ValueError`` that lists the required columns which a delivered table lacks."""
     require_known_tables([name])
-    require_columns(raw, [ROW_NO, *table_jobs()[name].required], f"Table {name}")
+    required = LAYOUTS[name].columns if options.whole_layout else table_jobs()[name].required
+    require_columns(raw, [ROW_NO, *required], f"Table {name}")
 
 
 def run_table_job(
-    name: str, raw: DataFrame, results: ResultFolder, time_formats: Sequence[str] = STANDARD_FORMATS
+    name: str, raw: DataFrame, results: ResultFolder, options: Options = Options(), with_counts: bool = False
 ) -> ResultFolder:
     """Run the job of the named table on its delivered rows."""
-    require_job_columns(name, raw)
-    table_jobs(time_formats)[name].run(raw, results)
+    require_job_columns(name, raw, options)
+    table_jobs(options, with_counts)[name].run(raw, results)
     return results

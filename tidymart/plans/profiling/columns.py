@@ -14,7 +14,7 @@ from tidymart.operators.columns import data_columns
 from tidymart.operators.frames import per_table
 from tidymart.operators.ordering import head, numbered
 from tidymart.session import concurrently
-from tidymart.sources.tables import load, load_columns, load_raw, load_tables
+from tidymart.sources.tables import load, load_by_position, load_columns, load_raw, load_tables
 
 CATEGORY_COLUMNS = {
     "geolocation": ["geolocation_city", "geolocation_state"],
@@ -77,7 +77,8 @@ def preview_tables(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 def audit_any_schema(spark: SparkSession, data_dir: str, tables: Sequence[str] = TYPED_TABLES) -> DataFrame:
     """Shape, missing cells, repeats and complete rows of tables that are already typed, whatever their schema.
 
-    In such tables only null and NaN are missing; every text is a value.
+    In such tables only null and NaN are missing; every text is a value. Every column is data, whatever its name.
     """
-    counts = per_table(concurrently(spark, lambda name: load_raw(spark, data_dir, name), tables), profile.table_counts)
+    loaded = concurrently(spark, lambda name: load_by_position(spark, data_dir, name), tables)
+    counts = per_table(loaded, profile.table_counts)
     return counts.select("table_name", "n_rows", "n_columns", "n_missing", "n_duplicates", "n_complete", "n_clean")

@@ -12,7 +12,7 @@ from tidymart.operators.frames import stack_tables
 from tidymart.operators.joins import lookup
 from tidymart.operators.time_formats import guess_formats, parse_in_guessed, time_spellings
 from tidymart.plans.preparation.rules import parse_times
-from tidymart.sources.deliveries import load_deliveries, split_files
+from tidymart.sources.deliveries import file_records, load_split
 from tidymart.sources.parquet import materialize
 from tidymart.sources.tables import ResultFolder, load, load_tables
 
@@ -61,16 +61,17 @@ def monthly_order_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("previous_share", F.max("bad_share").over(months.rangeBetween(-1, -1)))
 
 
-def _delivered_times(deliveries: DataFrame) -> DataFrame:
-    """The fields of delivered files whose header names them as times, wherever in the header they stand."""
-    files = split_files(deliveries.where(F.col("table_name").isin(*TIME_COLUMNS)))
+def _delivered_times(files: DataFrame) -> DataFrame:
+    """The fields of split files whose header names them as times, wherever in the header they stand.
+
+    Overlong records count too. If their extra field has shifted a time, what stands in its place stays unparsed.
+    """
     time_names = [name for names in TIME_COLUMNS.values() for name in names]
     return (
-        files.select("table_name", "file_id", "header", F.posexplode("records").alias("index", "fields"))
-        .where("size(fields) <= size(header)")
+        file_records(files, "table_name", "header")
         .select("*", F.posexplode("header").alias("position", "column_name"))
         .where(F.col("column_name").isin(time_names))
-        .withColumns({ROW_NO: F.expr("index + 1L"), "value": null_if_missing_word("get(fields, position)")})
+        .withColumns({ROW_NO: F.col("record_no"), "value": null_if_missing_word("get(fields, position)")})
         .select("table_name", "file_id", ROW_NO, "column_name", "value")
     )
 
@@ -85,7 +86,8 @@ def guess_time_formats(spark: SparkSession, data_dir: str, output: str | None =
     """
     tables = load_tables(spark, data_dir, ["shop_orders", "order_reviews"])
     own = stack_tables({name: cells(df, TIME_COLUMNS[name], "string", keep=[ROW_NO]) for name, df in tables.items()})
-    values = materialize(_delivered_times(load_deliveries(spark, data_dir)).unionByName(own, allowMissingColumns=True))
+    delivered = _delivered_times(load_split(spark, data_dir, list(TIME_COLUMNS)))
+    values = materialize(delivered.unionByName(own, allowMissingColumns=True))
     source = ["table_name", "file_id", "column_name"]
 
     results = ResultFolder.for_job(spark, output, "time_formats").store(formats=guess_formats(values, source))

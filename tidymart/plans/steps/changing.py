@@ -21,7 +21,7 @@ def require_values(
     spark: SparkSession, data_dir: str, table: str = "shop_orders", names: Sequence[str] = (PURCHASED,)
 ) -> DataFrame:
     """A table's rows that have a value in the named columns."""
-    return missing.require_values(load(spark, data_dir, table), names)
+    return load(spark, data_dir, table, required=names)
 
 
 def distinct_rows(spark: SparkSession, data_dir: str, table: str = "shop_orders") -> DataFrame:

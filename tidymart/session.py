@@ -55,17 +55,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those ``settings`` that the user has not set."""
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str], defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply ``settings``, and those ``defaults`` that the user has not set."""
     with _SETTINGS_LOCK:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
+        before = {key: spark.conf.get(key, None) for key in (*defaults, *settings)}
+        for key, value in before.items():
+            spark.conf.set(key, settings.get(key) or value or defaults[key])
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:

@@ -1,116 +1,168 @@
-"""Delivered export files: many small delimited files, each with its own separator, header and faults.
+"""Delivered files: many delimited files, each with its own separator, header and faults.
 
-A delivery is one row: ``file_id``, ``table_name``, ``file_name``, ``received_at`` and the whole ``content``. A file is
-split and judged within its row, so nothing here shuffles. Large files belong to :mod:`.delimited`.
+A delivery is one row: ``file_id``, ``table_name``, ``file_name``, ``received_at`` and the whole ``content``. It is split
+and judged within that row, without a shuffle. A large file in a folder is never one row. It is read by many tasks and
+becomes several *parts*, each with some of its records and with the figures of the whole file.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidymart.functions.delimited import detect_separator, split_fields, split_records, strip_byte_order_mark
+from tidymart.functions.delimited import (
+    detect_separator,
+    ends_inside_quotes,
+    first_line_separator,
+    split_fields,
+    split_records,
+    strip_byte_order_mark,
+)
 from tidymart.functions.missing import null_if_missing_word
 from tidymart.layouts import LAYOUTS
-from tidymart.operators.frames import small_frame
 from tidymart.operators.joins import lookup
+from tidymart.sources.delivery_folders import DeliveryFolder
 from tidymart.sources.files import exists
+from tidymart.sources.parquet import materialize
 
+EXPORTS, PARTNERS = "export_files", "partner_files"
 RECORD_ID = ["file_id", "record_no"]
+WHOLE_FILE_BYTES = 16 << 20
+RECORDS_PER_PART = 2000
 
-
-def _as_deliveries(files: DataFrame) -> DataFrame:
-    """A file is meant for the table that its name, or else its nearest folder, mentions; else for ``unknown``."""
-    return files.selectExpr(
-        "file_id",
-        f"coalesce(nullif(regexp_extract(location, '.*({'|'.join(LAYOUTS)})'), ''), 'unknown') AS table_name",
-        "url_decode(replace(substring_index(location, '/', -1), '+', '%2B')) AS file_name",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS received_at",
-        "coalesce(CAST(content AS STRING), '') AS content",
-    )
-
-
-def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in a folder and below it as deliveries, numbered from 1 in path order."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    # The listing and the scan spell a location with different numbers of slashes after the scheme.
-    location = F.regexp_replace("uri", r"\A([^:/]+):/+", "$1:/").alias("location")
-    listing = small_frame(spark, enumerate(sorted(files.inputFiles()), 1), "file_id bigint, uri string")
-    listing = listing.select(location, "file_id")
-    contents = files.withColumn("uri", F.col("_metadata.file_path")).select(location, "modificationTime", "content")
-    # Spark lists empty files but gives them no row.
-    empty_files = listing.join(contents, "location", "left_anti")
-    filled_files = lookup(contents, listing, "location", "inner")
-    return _as_deliveries(filled_files.unionByName(empty_files, allowMissingColumns=True))
-
-
-def watch_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that appear in a folder as a stream of deliveries, each identified by a hash of its path.
-
-    Files must be moved in whole. Spark's file source passes over files of zero bytes.
-    """
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    # By default Spark would skip a file that is a week older than the newest one it has seen.
-    files = spark.readStream.load(folder, "binaryFile", schema, recursiveFileLookup=True, maxFileAge="36500d")
-    return _as_deliveries(files.withColumns({"location": F.col("_metadata.file_path"), "file_id": F.xxhash64("path")}))
+RecordTest = Callable[[Column], Column]
 
 
-def load_deliveries(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """The deliveries in ``export_files.parquet`` or else in the folder ``export_files``; all, or one table's."""
-    path = f"{data_dir}/export_files"
-    stored = exists(spark, f"{path}.parquet")
-    deliveries = spark.read.parquet(f"{path}.parquet") if stored else read_delivery_folder(spark, path)
-    return deliveries if table is None else deliveries.where(F.col("table_name") == table)
+def load_deliveries(spark: SparkSession, data_dir: str, source: str = EXPORTS) -> DataFrame:
+    """The deliveries in the table ``source.parquet`` or else in the folder ``source``, each whole."""
+    path = f"{data_dir}/{source}"
+    if exists(spark, f"{path}.parquet"):
+        return spark.read.parquet(f"{path}.parquet")
+    return DeliveryFolder(spark, path).deliveries()
 
 
-def _expected_header() -> Column:
+def table_columns() -> Column:
+    """The data columns of a file's ``table_name``, or null."""
     headers = [f"""WHEN '{name}' THEN split('{",".join(layout.columns)}', ',')""" for name, layout in LAYOUTS.items()]
     return F.expr(f"CASE table_name {' '.join(headers)} END")
 
 
-def split_files(deliveries: DataFrame) -> DataFrame:
+def _record_counts(is_flagged: RecordTest | None) -> dict[str, Column]:
+    counts = {
+        "n_records": F.expr("bigint(size(records))"),
+        "n_short": F.expr("bigint(size(filter(records, fields -> size(fields) < size(header))))"),
+        "n_overlong": F.expr("bigint(size(filter(records, fields -> size(fields) > size(header))))"),
+    }
+    return counts | ({"n_flagged": F.size(F.filter("records", is_flagged)).cast("bigint")} if is_flagged else {})
+
+
+def split_files(deliveries: DataFrame, source: str = EXPORTS, is_flagged: RecordTest | None = None) -> DataFrame:
     """Add to each delivery what it holds.
 
-    ``separator``; the ``header`` fields and whether they are its table's columns, ``header_ok``; the ``records`` as
-    lists of fields; and how many have fewer or more fields than the header, ``n_short`` and ``n_overlong``.
+    ``separator``; whether it ``is_hidden`` or ``is_cut_off`` inside quotes; a ``digest`` that equal files share; the
+    ``header`` fields and whether they are its table's columns, ``header_ok``; the ``records`` as lists of fields, with
+    no ``records_before`` them; and how many records there are, have fewer or more fields than the header, or pass
+    ``is_flagged``: ``n_records``, ``n_short``, ``n_overlong`` and ``n_flagged``.
     """
-    text, separator, width = F.col("text"), F.col("separator"), F.size("header")
+    text, separator = F.col("text"), F.col("separator")
     rows = F.transform(split_records(text, separator), lambda record: split_fields(record, separator))
     return (
-        deliveries.withColumn("text", strip_byte_order_mark(F.col("content")))
-        .withColumn("separator", detect_separator(text))
+        deliveries.withColumn("text", strip_byte_order_mark(F.expr("coalesce(content, '')")))
+        .withColumn("separator", detect_separator(text) if source == EXPORTS else first_line_separator(text))
         # Going through a generator stops later filters from splitting the file again for each test.
         .withColumn("rows", F.explode(F.array(rows)))
-        .withColumns(
-            {"header": F.expr("coalesce(get(rows, 0), array())"), "records": F.expr("slice(rows, 2, size(rows))")}
+        .selectExpr(
+            "*",
+            "content IS NULL AS is_hidden",
+            "sha2(content, 256) AS digest",
+            "coalesce(get(rows, 0), array()) AS header",
+            "slice(rows, 2, size(rows)) AS records",
+            "0L AS records_before",
         )
         .withColumns(
             {
-                "header_ok": F.col("header").eqNullSafe(_expected_header()),
-                "n_short": F.size(F.filter("records", lambda fields: F.size(fields) < width)).cast("bigint"),
-                "n_overlong": F.size(F.filter("records", lambda fields: F.size(fields) > width)).cast("bigint"),
+                "is_cut_off": ends_inside_quotes(text, separator),
+                "header_ok": F.col("header").eqNullSafe(table_columns()),
+                **_record_counts(is_flagged),
             }
         )
         .drop("text", "rows")
     )
 
 
-def judge_files(deliveries: DataFrame, further_faults: Mapping[str, Column] | None = None) -> DataFrame:
-    """:func:`split_files` plus the ``reason`` to refuse a file: ``bad_header``, ``overlong``, another, or null."""
-    faults = {"bad_header": ~F.col("header_ok"), "overlong": F.col("n_overlong") > 0, **(further_faults or {})}
-    reason = F.coalesce(*[F.when(test, name) for name, test in faults.items()])
-    return split_files(deliveries).withColumn("reason", reason)
+def _in_parts(files: DataFrame, records: DataFrame, is_flagged: RecordTest | None) -> DataFrame:
+    """Large files in the form of :func:`split_files`, as parts that each have ``records_before`` them."""
+    before = F.expr(f"greatest(record_no - 1, 0) DIV {RECORDS_PER_PART} * {RECORDS_PER_PART} AS records_before")
+    in_order = F.sort_array(F.collect_list(F.when(F.col("record_no") > 0, F.struct("record_no", "fields"))))["fields"]
+    parts = records.groupBy("file_id", before).agg(
+        in_order.alias("records"), F.bit_xor(F.xxhash64("line_no", "text")).alias("digest")
+    )
+    parts = materialize(parts)
+    counts = _record_counts(is_flagged)
+    totals = lookup(parts, files.select("file_id", "table_name", "header"), "file_id", "inner").groupBy("file_id")
+    totals = totals.agg(F.bit_xor("digest").alias("digest"), *[F.sum(n).alias(name) for name, n in counts.items()])
+    whole = {
+        "digest": F.expr("concat(length, ':', digest)"),
+        "is_hidden": F.lit(False),
+        "header_ok": F.col("header").eqNullSafe(table_columns()),
+    }
+    files = materialize(files.join(totals, "file_id", "left").fillna(0, list(counts)).withColumns(whole).drop("length"))
+    bare = files.where("digest IS NULL").selectExpr("*", "array() AS records", "0L AS records_before")
+    return lookup(parts.drop("digest"), files, "file_id", "inner").unionByName(bare)
+
+
+def load_split(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str] = (),
+    source: str = EXPORTS,
+    is_flagged: RecordTest | None = None,
+) -> DataFrame:
+    """:func:`split_files` without ``content``, for a table or folder of files of any size; all, or some tables'."""
+    path = f"{data_dir}/{source}"
+    if exists(spark, f"{path}.parquet"):
+        files = split_files(spark.read.parquet(f"{path}.parquet"), source, is_flagged).drop("content")
+    else:
+        folder = DeliveryFolder(spark, path)
+        files = split_files(folder.deliveries(WHOLE_FILE_BYTES), source, is_flagged).drop("content")
+        if large := folder.large_files(WHOLE_FILE_BYTES):
+            files = files.unionByName(_in_parts(*large, is_flagged))
+    return files.where(F.col("table_name").isin(*tables)) if tables else files
+
+
+def with_reason(files: DataFrame, faults: Mapping[str, str]) -> DataFrame:
+    """Add the ``reason`` to refuse a split file: ``hidden``, ``cut_off``, the first of the SQL ``faults``, or null."""
+    tests = {"hidden": "is_hidden", "cut_off": "is_cut_off", **faults}
+    cases = " ".join(f"WHEN {test} THEN '{name}'" for name, test in tests.items())
+    return files.withColumn("reason", F.expr(f"CASE {cases} END"))
+
+
+def judge_files(files: DataFrame, **further_faults: str) -> DataFrame:
+    """:func:`with_reason` for files that must have exactly their table's header and no overlong record."""
+    return with_reason(files, {"bad_header": "NOT header_ok", "overlong": "n_overlong > 0", **further_faults})
+
+
+def stored_once(judged: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Store judged files for a job with several outputs, so that each file is split only once."""
+    kept = "file_id", "file_name", "reason", "header", "records_before", "if(reason IS NULL, records, NULL) AS records"
+    return materialize(judged.selectExpr(*kept, "table_name"), partition_by)
+
+
+def whole_files(files: DataFrame) -> DataFrame:
+    """One row for each split file."""
+    return files.where("records_before = 0")
 
 
 def refused_files(judged: DataFrame) -> DataFrame:
     """The judged files that have a reason to be refused."""
-    return judged.where("reason IS NOT NULL").select("file_id", "table_name", "file_name", "reason")
+    return whole_files(judged).where("reason IS NOT NULL").select("file_id", "table_name", "file_name", "reason")
 
 
-def file_records(files: DataFrame) -> DataFrame:
-    """One row per record of split files: ``file_id``, ``record_no`` from 1, ``fields`` and ``is_overlong``."""
-    records = files.select("file_id", F.size("header").alias("width"), F.posexplode("records").alias("index", "fields"))
-    return records.selectExpr("file_id", "index + 1L AS record_no", "fields", "size(fields) > width AS is_overlong")
+def file_records(files: DataFrame, *kept: str) -> DataFrame:
+    """Per record of split files: ``file_id``, ``record_no`` from 1, ``fields``, ``is_overlong`` and ``kept`` columns."""
+    records = files.select("*", F.posexplode("records").alias("index", "fields"))
+    place = "records_before + index + 1 AS record_no"
+    return records.selectExpr("file_id", place, "fields", "size(fields) > size(header) AS is_overlong", *kept)
 
 
 def named_fields(table: str) -> dict[str, Column]:

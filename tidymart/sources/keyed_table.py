@@ -1,30 +1,33 @@
-"""A Parquet table that batches are upserted into, atomically and without rewriting all of it each time."""
+"""A Parquet table that batches are upserted into, atomically and at the cost of the batch."""
 
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tidymart.functions.names import columns
+from tidymart.operators.joins import fits_broadcast, lookup
 from tidymart.sources.files import exists, list_names, publish_json, read_json
+from tidymart.sources.parquet import write_table
 
 
 class KeyedTable:
-    """A stored table with one row per key, for one writer at a time.
+    """A stored table of combined rows, for one writer at a time.
 
-    ``combine`` reduces rows to one per key. Its result must not depend on the order, grouping or repetition of
-    its input, which holds for "first", "last", minimum and maximum. Then batches may come late or twice.
+    ``combine`` merges rows, and only such as agree in ``keys``. Its result must not depend on the order, grouping or
+    repetition of its input, which holds for "first", "last", minimum and maximum. Then batches may come late or twice.
 
-    The table is a short list of layers, each a Parquet folder that is written once. An upsert merges the batch
-    with the newest layers, as long as those hold no more batches than it has gathered. After n batches there are
-    at most log2(n) + 1 layers, and each row was rewritten at most that often. A new list of layers takes effect
-    when its version file appears, so an upsert that dies before then changes nothing.
+    The table is a short list of layers, each a Parquet folder that is written once and holds more than twice the rows
+    of the next. A batch becomes a new layer and is merged only with layers of about its size. So a large load stays
+    untouched until half as many rows have followed it. A new list of layers takes effect when its version file
+    appears, so an upsert that dies leaves the table readable.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, combine: Callable[[DataFrame], DataFrame]):
-        self._spark, self._folder, self._combine = spark, folder, combine
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]):
+        self._spark, self._folder, self._keys, self._combine = spark, folder, keys, combine
 
     def _version_path(self, number: int) -> str:
         return f"{self._folder}/versions/{number}.json"
@@ -42,35 +45,48 @@ class KeyedTable:
         reader = self._spark.read.schema(StructType.fromJson(version["schema"]))
         return reader.parquet(*[f"{self._folder}/layers/{layer['name']}" for layer in layers])
 
-    def _commit(self, previous: dict, kept: list[dict], rows: DataFrame, n_batches: int) -> None:
-        layer, number = {"name": uuid4().hex, "n_batches": n_batches}, previous["number"] + 1
-        rows.write.parquet(f"{self._folder}/layers/{layer['name']}")
+    def _commit(self, previous: dict, kept: list[dict], rows: DataFrame) -> dict:
+        name, number = uuid4().hex, previous["number"] + 1
+        layer = {"name": name, "n_rows": write_table(rows, f"{self._folder}/layers/{name}").count()}
         version = {"number": number, "schema": rows.schema.jsonValue(), "layers": [*kept, layer]}
         publish_json(self._spark, self._version_path(number), version)
+        return version
+
+    def _merge(self, version: dict, n_kept: int) -> None:
+        kept, merged = version["layers"][:n_kept], version["layers"][n_kept:]
+        if len(merged) > 1:
+            self._commit(version, kept, self._combine(self._read_layers(version, merged)))
 
     def upsert(self, batch: DataFrame) -> None:
         """Merge a batch into the table."""
-        version = self._current()
-        kept, absorbed, n_batches = list(version["layers"]), [], 1
-        while kept and kept[-1]["n_batches"] <= n_batches:
-            absorbed.append(kept.pop())
-            n_batches += absorbed[-1]["n_batches"]
-        rows = batch.unionByName(self._read_layers(version, absorbed)) if absorbed else batch
-        self._commit(version, kept, self._combine(rows), n_batches)
+        previous = self._current()
+        version = self._commit(previous, previous["layers"], self._combine(batch))
+        *sizes, gathered = (layer["n_rows"] for layer in version["layers"])
+        while sizes and sizes[-1] <= 2 * gathered:
+            gathered += sizes.pop()
+        self._merge(version, len(sizes))
 
     def read(self) -> DataFrame:
-        """The table as of the last completed upsert. The frame stays valid while later ones go on."""
+        """The table as of the last completed upsert. The frame stays valid while later ones go on.
+
+        While the newer layers are small enough to broadcast, only the keys that they touch are shuffled.
+        """
         version = self._current()
         if not version["layers"]:
             raise FileNotFoundError(f"Nothing has been stored in {self._folder} yet")
-        rows = self._read_layers(version, version["layers"])
-        return rows if len(version["layers"]) == 1 else self._combine(rows)
+        oldest = self._read_layers(version, version["layers"][:1])
+        if len(version["layers"]) == 1:
+            return oldest
+        newer = self._read_layers(version, version["layers"][1:])
+        if not fits_broadcast(newer):
+            return self._combine(oldest.unionByName(newer))
+        keys = newer.select(*columns(self._keys))
+        rest, touched = (lookup(oldest, keys, self._keys, how, nulls_match=True) for how in ("left_anti", "left_semi"))
+        return rest.unionByName(self._combine(touched.unionByName(newer)))
 
     def compact(self) -> None:
         """Merge all layers into one, so that reading is a plain scan."""
-        version = self._current()
-        if len(version["layers"]) > 1:
-            self._commit(version, [], self.read(), sum(layer["n_batches"] for layer in version["layers"]))
+        self._merge(self._current(), 0)
 
     def unused_layers(self) -> list[str]:
         """The folders that the table no longer needs. They stay, for earlier readers, until you remove them."""

@@ -1,6 +1,6 @@
 """Loading the marketplace's tables from a folder, and storing named results in one."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tidymart.functions.names import ROW_NO, columns
 from tidymart.layouts import LAYOUTS
 from tidymart.operators.joins import lookup
-from tidymart.operators.missing import null_missing
+from tidymart.operators.missing import null_missing, require_values
 from tidymart.operators.ordering import with_offset
 from tidymart.session import concurrently
-from tidymart.sources.delimited import read_delimited, write_delimited
+from tidymart.sources.delimited import read_delimited, read_fields, write_delimited
 from tidymart.sources.files import exists, output_folder
 from tidymart.sources.parquet import write_table
 
@@ -43,6 +43,10 @@ def _in_file_order(scan: DataFrame) -> DataFrame:
     return lookup(placed, offsets, "__file", "inner").select(row_no, *columns(scan.columns))
 
 
+def _is_parquet(path: str, file_format: str | None = None) -> bool:
+    return file_format == "parquet" or (file_format is None and path.rstrip("/").endswith(".parquet"))
+
+
 def read_table(spark: SparkSession, path: str, name: str, file_format: str | None = None) -> DataFrame:
     """A table as delivered. A record table gets a ``row_no`` if it has none, and its layout types delimited files.
 
@@ -51,20 +55,31 @@ def read_table(spark: SparkSession, path: str, name: str, file_format: str | Non
     """
     if file_format is not None:
         _require_format(file_format)
-    if file_format == "parquet" or (file_format is None and path.rstrip("/").endswith(".parquet")):
+    if _is_parquet(path, file_format):
         table = spark.read.parquet(path)
         return _in_file_order(table) if name in LAYOUTS and ROW_NO not in table.columns else table
     return read_delimited(spark, path, _SEPARATOR_OF.get(file_format), LAYOUTS[name].types if name in LAYOUTS else {})
 
 
+def load_by_position(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Exactly the stored columns of a folder's table, as ``column_0`` and so on, so that no name means anything."""
+    path = find_table(spark, data_dir, name)
+    table = spark.read.parquet(path) if _is_parquet(path) else read_fields(spark, path)[0].drop(ROW_NO)
+    return table.toDF(*[f"column_{position}" for position in range(len(table.columns))])
+
+
 def load_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table of a folder, as delivered."""
     return read_table(spark, find_table(spark, data_dir, name), name)
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named table of a folder, with every missing value as null."""
-    return null_missing(load_raw(spark, data_dir, name))
+def load(spark: SparkSession, data_dir: str, name: str, required: Sequence[str] = ()) -> DataFrame:
+    """The named table of a folder, with every missing value as null; only rows that have the ``required`` values.
+
+    Those are also tested on the stored columns, where the scan can skip nulls by itself.
+    """
+    table = load_raw(spark, data_dir, name)
+    return require_values(null_missing(require_values(table, required)), required) if required else null_missing(table)
 
 
 def load_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = LAYOUTS) -> dict[str, DataFrame]:

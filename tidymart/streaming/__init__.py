@@ -1,6 +1,7 @@
 """Structured Streaming versions of the cleaning, audit and ingest jobs.
 
 Each ``start_*`` function takes streaming DataFrames from any source and a folder, where it keeps its results and
-its progress. No row is ever too late, so there are no watermarks. Each ``stream_*`` function backfills such a
-job from a stored table and returns the result.
+its progress. No row is ever too late, so there are no watermarks. ``interval`` and ``state_partitions`` are
+those of :func:`.runtime.start`. Each ``stream_*`` function backfills such a job from a stored table
+and returns the result.
 """

@@ -1,25 +1,31 @@
 """Cleaning orders and reviews as they arrive, by the same rules as the batch jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidymart.functions.names import ROW_NO
+from tidymart.functions.times import parse_timestamp
+from tidymart.layouts import PURCHASED
 from tidymart.operators.columns import data_columns
 from tidymart.operators.missing import null_missing
 from tidymart.operators.validation import require_whole_numbers
-from tidymart.plans.preparation.rules import cleaned_reviews, first_reviews, parsed_orders, purchased_orders
+from tidymart.plans.preparation.rules import cleaned_reviews, first_reviews, parsed_orders
 from tidymart.sources.batches import DEFAULT_BATCHES
 from tidymart.sources.files import output_folder
 from tidymart.sources.keyed_table import KeyedTable
 from tidymart.sources.tables import load_raw
-from tidymart.streaming.runtime import backfill, start, start_appending
+from tidymart.streaming.runtime import backfill, start
 from tidymart.streaming.state import first_arrivals
 
 
-def start_order_cleaning(orders: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_order_cleaning(
+    orders: DataFrame, folder: str, interval: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Append each distinct order row that has a purchase time, once. Any copy may come first, so ``row_no`` goes."""
-    distinct = first_arrivals(null_missing(orders), data_columns(orders)).drop(ROW_NO)
-    return start_appending(purchased_orders(parsed_orders(distinct)), folder, interval)
+    purchased = null_missing(orders).where(parse_timestamp(F.col(PURCHASED)).isNotNull())
+    # The sink's own log makes each row appear once.
+    writer = parsed_orders(first_arrivals(purchased, data_columns(orders))).writeStream.format("parquet")
+    return start(orders.sparkSession, writer.option("path", f"{folder}/table"), folder, interval, state_partitions)
 
 
 def stream_clean_orders(
@@ -33,17 +39,20 @@ def stream_clean_orders(
 
 def review_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored cleaned reviews, in which each id's lowest ``row_no`` wins even if it arrives last."""
-    return KeyedTable(spark, f"{folder}/table", first_reviews)
+    return KeyedTable(spark, f"{folder}/table", ["review_id"], first_reviews)
 
 
-def start_review_cleaning(reviews: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_review_cleaning(
+    reviews: DataFrame, folder: str, interval: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Upsert arriving reviews into :func:`review_table`. A bad score fails its batch before any of it is written."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         require_whole_numbers(batch, "review_score")
         review_table(batch.sparkSession, folder).upsert(cleaned_reviews(batch))
 
-    return start(reviews.sparkSession, null_missing(reviews).writeStream.foreachBatch(upsert), folder, interval)
+    writer = null_missing(reviews).writeStream.foreachBatch(upsert)
+    return start(reviews.sparkSession, writer, folder, interval, state_partitions)
 
 
 def stream_clean_reviews(

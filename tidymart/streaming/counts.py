@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidymart.functions.names import ROW_NO
 from tidymart.functions.times import parse_timestamp
 from tidymart.layouts import PURCHASED
 from tidymart.operators.columns import data_columns
@@ -19,13 +18,15 @@ STATE = "geolocation_state"
 DAY = "purchase_date"
 
 
-def start_geolocation_audit(locations: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_geolocation_audit(
+    locations: DataFrame, folder: str, interval: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep the rows, missing cells and repeats of arriving locations stored per state."""
     rows = null_missing(locations)
     sums = {"n_rows": F.lit(1), "n_missing": missing_cells(rows)}
     counts = running_counts(rows, STATE, sums, first_arrivals(rows, data_columns(rows)), "n_first")
     audit = counts.selectExpr(STATE, *sums, "n_rows - n_first AS n_duplicates")
-    return start_storing_counts(audit, STATE, folder, interval)
+    return start_storing_counts(audit, STATE, folder, interval, state_partitions)
 
 
 def stream_geolocation_audit(
@@ -37,13 +38,15 @@ def stream_geolocation_audit(
     return stored_counts(spark, folder, STATE)
 
 
-def start_daily_orders(orders: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_daily_orders(
+    orders: DataFrame, folder: str, interval: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep the rows and distinct orders of each purchase day stored, however old the day."""
     day = parse_timestamp(F.col(PURCHASED)).cast("date")
-    rows = require_values(null_missing(orders).select(ROW_NO, "order_id", day.alias(DAY)), [DAY])
+    rows = require_values(null_missing(orders).select("order_id", day.alias(DAY)), [DAY])
     new_orders = first_arrivals(require_values(rows, ["order_id"]), [DAY, "order_id"])
     counts = running_counts(rows, DAY, {"n_rows": F.lit(1)}, new_orders, "n_orders")
-    return start_storing_counts(counts, DAY, folder, interval)
+    return start_storing_counts(counts, DAY, folder, interval, state_partitions)
 
 
 def stream_daily_orders(

@@ -8,16 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidymart.functions.missing import MISSING_WORDS
 from tidymart.sources.batches import DEFAULT_BATCHES
-from tidymart.sources.deliveries import accepted_records, judge_files, load_deliveries
-from tidymart.sources.files import output_folder
+from tidymart.sources.deliveries import accepted_records, judge_files, load_deliveries, split_files
+from tidymart.sources.delivery_folders import unwatched_deliveries, watch_delivery_folder
+from tidymart.sources.files import Scratch, output_folder
 from tidymart.sources.parquet import materialize, write_table
 from tidymart.sources.tables import write_tables
 from tidymart.streaming.runtime import backfill, start
 
 
 def _ledger_entries(files: DataFrame) -> DataFrame:
-    is_loaded = F.col("reason").isNull()
-    n_records = F.size("records").cast("bigint")
+    is_loaded, n_records = F.col("reason").isNull(), F.col("n_records")
     n_present = F.size(F.filter(F.flatten("records"), lambda field: ~field.isin(*MISSING_WORDS)))
     return files.select(
         "file_id",
@@ -33,21 +33,40 @@ def ingest_batch(deliveries: DataFrame, batch_id: int, folder: str) -> None:
 
     Everything goes into partitions named after the batch, so a batch that runs again replaces its own output.
     """
-    refused_content = F.when(F.col("reason").isNotNull(), F.col("content"))
-    files = materialize(judge_files(deliveries).withColumn("content", refused_content), partition_by="table_name")
-    loaded_tables = files.where("reason IS NULL").agg(F.collect_set("table_name")).first()[0]
-
+    judged = judge_files(split_files(deliveries)).withColumn("content", F.expr("if(reason IS NULL, NULL, content)"))
     part = f"batch_id={batch_id}"
-    outputs = {f"tables/{name}/{part}": accepted_records(files, name) for name in loaded_tables}
-    outputs[f"quarantine/{part}"] = files.where("reason IS NOT NULL").select(*deliveries.columns, "reason")
-    write_tables(outputs, folder)
-    write_table(_ledger_entries(files), f"{folder}/ledger/{part}")
+    with Scratch(deliveries.sparkSession):
+        files = materialize(judged.drop("digest"), partition_by="table_name")
+        loaded_tables = files.where("reason IS NULL").agg(F.collect_set("table_name")).first()[0]
+        outputs = {f"tables/{name}/{part}": accepted_records(files, name) for name in loaded_tables}
+        outputs[f"quarantine/{part}"] = files.where("reason IS NOT NULL").select(*deliveries.columns, "reason")
+        write_tables(outputs, folder)
+        write_table(_ledger_entries(files), f"{folder}/ledger/{part}")
 
 
-def start_export_ingest(deliveries: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_export_ingest(
+    deliveries: DataFrame, folder: str, interval: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Run :func:`ingest_batch` on a stream of deliveries, such as that of ``watch_delivery_folder``."""
     writer = deliveries.writeStream.foreachBatch(partial(ingest_batch, folder=folder))
-    return start(deliveries.sparkSession, writer, folder, interval)
+    return start(deliveries.sparkSession, writer, folder, interval, state_partitions)
+
+
+def start_folder_ingest(
+    spark: SparkSession, inbox: str, folder: str, interval: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Run :func:`ingest_batch` on the files that appear in ``inbox``. Empty and hidden ones enter the ledger too."""
+
+    def ingest(deliveries: DataFrame, batch_id: int) -> None:
+        session = deliveries.sparkSession
+        unread = unwatched_deliveries(session, inbox)
+        if batch_id:
+            entered = session.read.parquet(f"{folder}/ledger").where(F.col("batch_id") < batch_id)
+            unread = unread.join(entered.where("status != 'loaded'"), "file_id", "left_anti")
+        ingest_batch(deliveries.unionByName(unread), batch_id, folder)
+
+    writer = watch_delivery_folder(spark, inbox).writeStream.foreachBatch(ingest)
+    return start(spark, writer, folder, interval, state_partitions)
 
 
 def stream_export_ingest(
@@ -55,5 +74,6 @@ def stream_export_ingest(
 ) -> DataFrame:
     """The ledger of :func:`start_export_ingest` for a folder's deliveries: each file's status and stored records."""
     folder = output_folder(spark, output, "export_stream")
-    backfill(start_export_ingest, {"export_files": load_deliveries(spark, data_dir)}, folder, n_batches, "file_id")
+    deliveries = {"export_files": load_deliveries(spark, data_dir)}
+    backfill(start_export_ingest, deliveries, folder, n_batches, row_id="file_id")
     return spark.read.parquet(f"{folder}/ledger").drop("batch_id")

@@ -1,53 +1,79 @@
 """Matching reviews to their orders, whichever arrives first."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidymart.functions.names import ROW_NO
 from tidymart.functions.numbers import truncate
 from tidymart.functions.times import parse_timestamp
 from tidymart.layouts import PURCHASED
+from tidymart.operators.joins import SLICE_ROWS, grid_join
 from tidymart.operators.missing import null_missing, require_values
 from tidymart.sources.batches import DEFAULT_BATCHES
-from tidymart.sources.files import output_folder
+from tidymart.sources.files import Scratch, output_folder
+from tidymart.sources.parquet import write_table
 from tidymart.sources.tables import load_raw
-from tidymart.streaming.runtime import backfill, start_appending
+from tidymart.streaming.runtime import backfill, start
 from tidymart.streaming.state import first_arrivals
 
-JOIN_SALTS = 1024
+
+def _both_sides(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Purchases and answers as one stream, each with its ``order_id`` and ``time``."""
+    purchased_at, answered_at = (parse_timestamp(F.col(name)) for name in (PURCHASED, "review_answer_timestamp"))
+    purchases = null_missing(orders).select("order_id", purchased_at.alias("time"), F.lit("purchase").alias("side"))
+    answers = null_missing(reviews).select(
+        "order_id",
+        answered_at.alias("time"),
+        F.lit("answer").alias("side"),
+        "review_id",
+        truncate(F.col("review_score")).alias("review_score"),
+    )
+    return require_values(purchases.unionByName(answers, allowMissingColumns=True), ["order_id", "time"])
 
 
-def _purchases(orders: DataFrame) -> DataFrame:
-    keys = ["order_id", "purchased_at"]
-    rows = null_missing(orders).withColumn("purchased_at", parse_timestamp(F.col(PURCHASED)))
-    return first_arrivals(require_values(rows.select(ROW_NO, *keys), keys), keys).drop(ROW_NO)
+def _matches(with_purchases: DataFrame, with_answers: DataFrame, slice_rows: int) -> DataFrame:
+    purchases = with_purchases.where("side = 'purchase'").selectExpr("order_id", "time AS purchased_at")
+    answers = with_answers.where("side = 'answer'").selectExpr("order_id", "review_id", "review_score", "time AS answered_at")
+    pairs = grid_join(purchases, answers, "order_id", slice_rows).where("answered_at >= purchased_at")
+    return pairs.select("order_id", "review_id", "review_score", "purchased_at", "answered_at")
 
 
-def _answers(reviews: DataFrame) -> DataFrame:
-    keys = ["order_id", "review_id", "review_score", "answered_at"]
-    score, answered_at = truncate(F.col("review_score")), parse_timestamp(F.col("review_answer_timestamp"))
-    rows = null_missing(reviews).withColumns({"review_score": score, "answered_at": answered_at})
-    return first_arrivals(require_values(rows.select(ROW_NO, *keys), ["order_id", "answered_at"]), keys).drop(ROW_NO)
+def match_batch(arrivals: DataFrame, batch_id: int, folder: str, slice_rows: int = SLICE_ROWS) -> None:
+    """Store a batch's new purchases and answers in ``seen``, and in ``table`` the matches that they complete.
+
+    Both go into partitions named after the batch, so a batch that runs again replaces its own output.
+    """
+    spark, new = arrivals.sparkSession, write_table(arrivals, f"{folder}/seen/batch_id={batch_id}")
+    earlier = spark.read.schema(new.schema).parquet(f"{folder}/seen").where(F.col("batch_id") < batch_id).drop("batch_id")
+    with Scratch(spark):
+        completed = _matches(new, earlier.unionByName(new), slice_rows).union(_matches(earlier, new, slice_rows))
+        write_table(completed, f"{folder}/table/batch_id={batch_id}")
 
 
 def start_review_matching(
-    orders: DataFrame, reviews: DataFrame, folder: str, interval: str | None = None
+    orders: DataFrame,
+    reviews: DataFrame,
+    folder: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
+    slice_rows: int = SLICE_ROWS,
 ) -> StreamingQuery:
     """Append each distinct match of a purchase and a review of that order which was not answered before it.
 
-    Both sides are made distinct first. That keeps repeats from multiplying, and makes every match distinct.
-
-    Any order may turn out to have a flood of reviews, so reviews are salted. Copying each purchase to every salt
-    would multiply the state; a first join copies it only to the salts under which its order has reviews.
+    Both sides are made distinct first, in one state store. That keeps repeats from multiplying, and makes every match
+    distinct. An order with many purchase times and many reviews is split on both sides, into ``slice_rows`` each.
     """
-    keys = ["order_id", "salt"]
-    answers = _answers(reviews).withColumn("salt", F.pmod(F.hash("review_id", "answered_at"), F.lit(JOIN_SALTS)))
-    purchases = _purchases(orders).join(answers.select(*keys).dropDuplicates(), "order_id")
-    matches = answers.join(purchases, keys).where("answered_at >= purchased_at")
-    return start_appending(
-        matches.select("order_id", "review_id", "review_score", "purchased_at", "answered_at"), folder, interval
-    )
+    sides = _both_sides(orders, reviews)
+    store = partial(match_batch, folder=folder, slice_rows=slice_rows)
+    writer = first_arrivals(sides, sides.columns).writeStream.foreachBatch(store)
+    return start(orders.sparkSession, writer, folder, interval, state_partitions)
+
+
+def stored_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The matches that :func:`start_review_matching` has stored so far."""
+    return spark.read.parquet(f"{folder}/table").drop("batch_id")
 
 
 def stream_order_reviews(
@@ -57,4 +83,4 @@ def stream_order_reviews(
     folder = output_folder(spark, output, "order_review_stream")
     tables = {name: load_raw(spark, data_dir, name) for name in ("shop_orders", "order_reviews")}
     backfill(start_review_matching, tables, folder, n_batches)
-    return spark.read.parquet(f"{folder}/table")
+    return stored_matches(spark, folder)

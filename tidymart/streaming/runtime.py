@@ -1,16 +1,22 @@
 """Starting streaming queries, and backfilling them from stored tables."""
 
+import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidymart.functions.names import ROW_NO
-from tidymart.session import default_settings
+from tidymart.operators.frames import union_all
+from tidymart.session import shuffle_partitions, temporary_settings
 from tidymart.sources.batches import DEFAULT_BATCHES, cut_into_batches
 from tidymart.sources.files import exists, publish_json, read_json
 from tidymart.sources.tables import write_tables
 
+ROWS_PER_STATE_PARTITION = 5_000_000
+MIN_STATE_PARTITIONS = 4
+
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Without watermarks state grows with the data, so it must live on disk and be saved as changes.
@@ -18,29 +24,29 @@ ROCKSDB_SETTINGS = {
     _PROVIDER: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # This format keeps a join's state in one store per partition instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None, state_partitions: int | None
+) -> StreamingQuery:
     """Start a query, or restart it from the progress saved in ``folder``.
 
     With an ``interval`` such as ``"1 minute"`` it runs until stopped; otherwise it takes what has arrived and ends.
+    Its state is spread over ``state_partitions``, by default the session's shuffle partitions. The number of the first
+    start holds for good, so choose it for the size that the state will reach.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    # Each partition of a stateful step has its own store, and adaptive execution cannot merge them.
-    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    if spark.conf.get(_PROVIDER, _ROCKSDB) == _ROCKSDB:
-        settings |= ROCKSDB_SETTINGS
-    with default_settings(spark, settings):
+    defaults = ROCKSDB_SETTINGS if spark.conf.get(_PROVIDER, _ROCKSDB) == _ROCKSDB else {}
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions or shuffle_partitions(spark))}
+    with temporary_settings(spark, partitions, defaults):
         return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 
-def start_appending(rows: DataFrame, folder: str, interval: str | None) -> StreamingQuery:
-    """Append a stream to the Parquet ``table`` in a folder. The sink's own log makes each row appear once."""
-    writer = rows.writeStream.format("parquet").option("path", f"{folder}/table")
-    return start(rows.sparkSession, writer, folder, interval)
+def _identity(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of rows and a checksum of them, in any order."""
+    hashes = union_all(df.select(F.xxhash64(F.lit(name), "*").alias("hash")) for name, df in tables.items())
+    return hashes.agg(F.count("*").alias("n_rows"), F.bit_xor("hash").alias("checksum")).first().asDict()
 
 
 def backfill(
@@ -48,22 +54,32 @@ def backfill(
     tables: Mapping[str, DataFrame],
     folder: str,
     n_batches: int = DEFAULT_BATCHES,
+    state_partitions: int | None = None,
     row_id: str = ROW_NO,
 ) -> None:
     """Feed stored tables to a streaming job, which takes one stream per table and then the folder.
 
     Batch after batch is put into the folder's ``inbox``. The job is started for each and stops when it has taken
-    it in, so every batch but the first meets a restart from saved progress. A second backfill into the same
-    folder goes on where the first one stopped.
+    it in, so every batch but the first meets a restart from saved progress. By default the ``state_partitions``
+    follow from the number of rows.
+
+    A second backfill into the same folder goes on where the first one stopped. With other rows or another cut it is
+    refused, since what was streamed cannot be taken back.
     """
     spark, inbox = next(iter(tables.values())).sparkSession, f"{folder}/inbox"
+    plan = {"n_batches": n_batches, **_identity(tables)}
+    if not exists(spark, f"{folder}/backfill.json"):
+        publish_json(spark, f"{folder}/backfill.json", plan)
+    elif (begun := read_json(spark, f"{folder}/backfill.json")) != plan:
+        held = "of other rows" if begun["n_batches"] == n_batches else f"that was cut into {begun['n_batches']} batches"
+        raise ValueError(f"{folder} holds a backfill {held}; choose another output folder")
+
+    state_partitions = state_partitions or max(math.ceil(plan["n_rows"] / ROWS_PER_STATE_PARTITION), MIN_STATE_PARTITIONS)
     batches = {name: cut_into_batches(table, n_batches, row_id) for name, table in tables.items()}
     for number in range(n_batches):
         receipt = f"{folder}/delivered/{number}.json"
         if not exists(spark, receipt):
             write_tables({f"{name}/{number}": batches[name][number] for name in tables}, inbox)
-            publish_json(spark, receipt, n_batches)
-        elif read_json(spark, receipt) != n_batches:
-            raise ValueError(f"{folder} holds a backfill that was cut into {read_json(spark, receipt)} batches")
+            publish_json(spark, receipt, list(tables))
         streams = [spark.readStream.schema(df.schema).parquet(f"{inbox}/{name}/*") for name, df in tables.items()]
-        start_query(*streams, folder).awaitTermination()
+        start_query(*streams, folder, state_partitions=state_partitions).awaitTermination()

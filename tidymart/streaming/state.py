@@ -1,19 +1,20 @@
 """Stateful building blocks that spread hot keys over tasks."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidymart.functions.missing import FLOAT_TYPES
-from tidymart.functions.names import ROW_NO, column
+from tidymart.functions.names import column, columns
 from tidymart.operators.duplicates import last_per_key, total
+from tidymart.session import with_library
 from tidymart.sources.keyed_table import KeyedTable
 from tidymart.streaming.runtime import start
 
-DEDUPLICATION_SALTS = 64
-
 
 def _digest(rows: DataFrame, keys: Sequence[str]) -> Column:
     """The SHA-256 of the keys. Adding zero gives -0.0 the digest of 0.0, which it equals."""
@@ -22,15 +23,20 @@ def _digest(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.unhex(F.sha2(F.to_json(F.array(*texts)), 256))
 
 
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(pc.index_in(batch["__key"].unique(), batch["__key"]))
+
+
 def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row to arrive for each key, however late its copies come. Null equals null.
+    """Each distinct value of the ``keys`` when it first arrives, however late its copies come. Null equals null.
 
-    A stream's ``dropDuplicates`` sends all copies of a key to one task. They are thinned out under a salt first,
-    so that only a few ever get there. The state holds a digest per key, whatever the width of the rows.
+    A stream's ``dropDuplicates`` sends all copies of a key to one task. So the reading task first drops the copies
+    within each of its Arrow batches. The state holds one digest per key, whatever the width of the rows.
     """
-    salt = F.pmod(F.hash(ROW_NO), F.lit(DEDUPLICATION_SALTS))
-    keyed = rows.withColumns({"__key": _digest(rows, keys), "__salt": salt})
-    return keyed.dropDuplicates(["__key", "__salt"]).dropDuplicates(["__key"]).drop("__key", "__salt")
+    with_library(rows.sparkSession)
+    keyed = rows.select(*columns(keys), _digest(rows, keys).alias("__key"))
+    return keyed.mapInArrow(_without_copies, keyed.schema).dropDuplicates(["__key"]).drop("__key")
 
 
 def running_counts(
@@ -43,17 +49,20 @@ def running_counts(
 
 
 def _counts_table(spark: SparkSession, folder: str, group: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/table", lambda rows: last_per_key(rows, [group], order_by="batch_id"))
+    return KeyedTable(spark, f"{folder}/table", [group], lambda rows: last_per_key(rows, [group], order_by="batch_id"))
 
 
-def start_storing_counts(counts: DataFrame, group: str, folder: str, interval: str | None) -> StreamingQuery:
+def start_storing_counts(
+    counts: DataFrame, group: str, folder: str, interval: str | None, state_partitions: int | None
+) -> StreamingQuery:
     """After each batch, upsert the new totals of the groups it touched. Totals, unlike increments, can be replayed."""
 
     def store(changed: DataFrame, batch_id: int) -> None:
         versioned = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         _counts_table(changed.sparkSession, folder, group).upsert(versioned)
 
-    return start(counts.sparkSession, counts.writeStream.outputMode("update").foreachBatch(store), folder, interval)
+    writer = counts.writeStream.outputMode("update").foreachBatch(store)
+    return start(counts.sparkSession, writer, folder, interval, state_partitions)
 
 
 def stored_counts(spark: SparkSession, folder: str, group: str) -> DataFrame:
