@@ -51,6 +51,12 @@ def test_a_short_line_goes_only_as_part_of_a_block(spark):
     assert_same_rows(blocks.drop("text_hash"), [(2, 1, 2, 4)])
 
 
+def test_a_rare_line_finds_a_block_that_only_its_second_holder_has(spark):
+    both = "twelve bytes\neleven more"
+    docs = documents(spark, [(1, "twelve bytes"), (2, "eleven more"), (3, both), (4, both)])
+    assert_same_rows(repeated_blocks(docs).drop("text_hash"), [(4, 3, 0, 1)])
+
+
 def test_odd_rows_stay_as_they_are_and_emptied_copies_go(spark):
     line = "A line that is long enough to count."
     untouched = [*enumerate(ODD_TEXTS, 10), (20, ""), (21, " \t\n "), (1, f"{line}\n{line}"), (1, line), (None, line)]

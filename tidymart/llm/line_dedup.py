@@ -1,18 +1,19 @@
 """Deleting blocks of lines that an earlier document already holds, by aligning pairs of documents.
 
-Line hashes that documents share tell which of them overlap. A shared line pairs each of its documents with the
-earliest one only. A rare line thus finds the source of a copied passage, and a frequent one needs no cut-off, since it
-too adds just one pair per document. Each pair is aligned with patience diff.
+Line hashes that documents share tell which of them overlap. A document is paired with every earlier one that shares a
+rare line with it. A frequent line is not ignored, or the passages that are copied most would stay: it pairs each of
+its documents with just the earliest. Pairs thus grow with the lines, and each is aligned with patience diff.
 
 A line that no other document has can match nothing. So the alignment works on *outlines*, the shared lines of a
 document with their places, and texts move only once, to have their blocks deleted.
 """
 
 from collections.abc import Hashable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidymart.functions.names import quoted
@@ -20,15 +21,30 @@ from tidymart.llm.arrays import Ragged
 from tidymart.llm.corpus import sized_for_join, texts_of
 from tidymart.llm.patience import copied_blocks
 from tidymart.operators.joins import lookup
-from tidymart.session import shuffle_partitions
 from tidymart.sources.parquet import materialize, materialize_step
 
-MIN_BLOCK_BYTES = 20
 BLOCKS = "doc_id long, text_hash long, source_id long, first_line long, last_line long"
 
 _WHITE_SPACE = " \t\r\x0b\x0c"
 _ROW = ["doc_id", "text_hash"]
 _OUTLINE = ["place", "line_no", "line_hash", "n_bytes"]
+_SHORT_OUTLINE = 64
+
+
+@dataclass(frozen=True)
+class Alignment:
+    """Which documents are aligned, and which of their common blocks count.
+
+    A line is rare if the corpus holds it at most ``rare_count`` times. A block needs ``min_block_bytes``, so that a
+    lone "Yes." is no copy.
+    """
+
+    rare_count: int = 8
+    min_block_bytes: int = 20
+
+    def is_long_enough(self, lines: list[tuple[int, int]]) -> bool:
+        """Whether lines, each a hash and a length, make a block."""
+        return sum(n_bytes for _, n_bytes in lines) >= self.min_block_bytes
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -47,20 +63,31 @@ def _lines(texts: DataFrame) -> DataFrame:
     return numbered.where("doc_id IS NOT NULL AND line IS NOT NULL").select(*_ROW, "place", "line.*")
 
 
-def _outlines(lines: DataFrame) -> DataFrame:
-    """Per document with shared lines, its flattened ``outline`` and the earlier documents that are their sources."""
-    holders = lines.groupBy("line_hash", "n_bytes").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = lookup(lines, materialize(holders.where("first < last").drop("last")), ["line_hash", "n_bytes"], "inner")
-    return shared.groupBy(_ROW).agg(
+def _outlines(lines: DataFrame, rare_count: int) -> DataFrame:
+    """Per document with shared lines, its flattened ``outline`` and the earlier documents to align it with."""
+    line, span = ["line_hash", "n_bytes"], [F.min("doc_id").alias("first"), F.max("doc_id").alias("last")]
+    counted = lines.groupBy(line).agg(*span, (F.count("*") <= rare_count).alias("is_rare"))
+    shared = lookup(lines, materialize(counted.where("first < last").drop("last")), line, "inner")
+    # Only the few holders of a rare line meet. Each holder of a frequent one is a group of its own.
+    met = F.collect_set("doc_id").over(Window.partitionBy(*line, F.when(~F.col("is_rare"), F.col("doc_id"))))
+    earlier = F.filter(F.array_append("met", F.col("first")), lambda holder: holder < F.col("doc_id"))
+    per_row = shared.withColumn("met", met).groupBy(_ROW)
+    return per_row.agg(
         F.flatten(F.sort_array(F.collect_set(F.array(*_OUTLINE)))).alias("outline"),
-        F.collect_set(F.when(F.col("first") < F.col("doc_id"), F.col("first"))).alias("sources"),
+        F.array_distinct(F.flatten(F.collect_set(earlier))).alias("sources"),
     )
 
 
-def _with_gaps(outline: np.ndarray) -> tuple[list[Hashable], list[int]]:
-    """An outline's lines and their numbers, with a line that matches nothing wherever others were left out."""
+def _with_gaps(outline: np.ndarray, other: np.ndarray) -> tuple[list[Hashable], list[int]]:
+    """An outline's lines and their numbers, with a line that matches nothing wherever others were left out.
+
+    A long outline is first cut down to the lines that the ``other`` holds too.
+    """
+    rows, other_rows = outline.reshape(-1, len(_OUTLINE)), other.reshape(-1, len(_OUTLINE))
+    if len(rows) > _SHORT_OUTLINE:
+        rows = rows[np.isin(*(side[:, _OUTLINE.index("line_hash")] for side in (rows, other_rows)))]
     lines, numbers, expected = [], [], 0
-    for place, line_no, line_hash, n_bytes in outline.reshape(-1, len(_OUTLINE)).tolist():
+    for place, line_no, line_hash, n_bytes in rows.tolist():
         if place != expected:
             lines.append(object())
             numbers.append(line_no)
@@ -70,41 +97,36 @@ def _with_gaps(outline: np.ndarray) -> tuple[list[Hashable], list[int]]:
     return lines, numbers
 
 
-def _aligned_blocks(texts: DataFrame, min_block_bytes: int) -> DataFrame:
-    def is_long_enough(lines: list[tuple[int, int]]) -> bool:
-        return sum(n_bytes for _, n_bytes in lines) >= min_block_bytes
-
+def _aligned_blocks(texts: DataFrame, method: Alignment) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             later, earlier, blocks = Ragged.of_lists(batch["outline"]), Ragged.of_lists(batch["source_outline"]), []
             for pair in range(len(batch)):
-                (lines, numbers), (source_lines, _) = _with_gaps(later[pair]), _with_gaps(earlier[pair])
-                copied = copied_blocks(lines, source_lines, is_long_enough)
+                lines, numbers = _with_gaps(later[pair], earlier[pair])
+                copied = copied_blocks(lines, _with_gaps(earlier[pair], later[pair])[0], method.is_long_enough)
                 blocks += [(pair, numbers[block[0]], numbers[block[-1]]) for block in copied]
             pairs, first_lines, last_lines = np.array(blocks, np.int64).reshape(-1, 3).T
             found = batch.select([*_ROW, "source_id"]).take(pairs)
             yield found.append_column("first_line", first_lines).append_column("last_line", last_lines)
 
-    outlines = materialize(_outlines(materialize(_lines(texts))))
+    outlines = materialize(_outlines(materialize(_lines(texts)), method.rare_count))
     pairs = outlines.select(*_ROW, "outline", F.explode("sources").alias("source_id"))
-    spread = pairs.repartition(shuffle_partitions(texts.sparkSession), "doc_id", "source_id")
     sources = outlines.selectExpr("doc_id AS source_id", "outline AS source_outline")
-    return lookup(spread, sources, "source_id", "inner", keys_like=pairs).mapInArrow(align, BLOCKS)
+    return lookup(pairs, sources, "source_id", "inner").mapInArrow(align, BLOCKS)
 
 
-def repeated_blocks(docs: DataFrame, min_block_bytes: int = MIN_BLOCK_BYTES) -> DataFrame:
+def repeated_blocks(docs: DataFrame, method: Alignment = Alignment()) -> DataFrame:
     """The lines ``first_line`` to ``last_line``, from 0, of ``doc_id`` that align with the earlier ``source_id``.
 
-    Lines are compared without their outer white space, by 64-bit hash and length. Blank lines are passed over. A block
-    needs ``min_block_bytes``, so that a lone "Yes." is no copy. Blocks from different sources may overlap.
-    ``text_hash`` tells apart rows that share an id.
+    Lines are compared without their outer white space, by 64-bit hash and length. Blank lines are passed over. Blocks
+    from different sources may overlap. ``text_hash`` tells apart rows that share an id.
     """
-    return materialize_step(docs.sparkSession, lambda: _aligned_blocks(texts_of(docs), min_block_bytes))
+    return materialize_step(docs.sparkSession, lambda: _aligned_blocks(texts_of(docs), method))
 
 
-def _edited(docs: DataFrame, min_block_bytes: int) -> DataFrame:
+def _edited(docs: DataFrame, method: Alignment) -> DataFrame:
     """Each ``row`` as a struct, with its new ``text`` and ``n_deleted``. Rows without blocks are not shuffled."""
-    blocks = repeated_blocks(docs, min_block_bytes)
+    blocks = repeated_blocks(docs, method)
     numbers = blocks.select(*_ROW, F.explode(F.sequence("first_line", "last_line")).alias("line_no"))
     deletions = materialize(numbers.groupBy(_ROW).agg(F.collect_set(F.col("line_no").cast("int")).alias("deleted")))
     affected = sized_for_join(deletions.select(_ROW))
@@ -120,7 +142,7 @@ def _edited(docs: DataFrame, min_block_bytes: int) -> DataFrame:
     return untouched.union(cut.select("row", shortened, F.size("deleted"))).toDF("row", "text", "n_deleted")
 
 
-def deduplicate_lines(docs: DataFrame, min_block_bytes: int = MIN_BLOCK_BYTES) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, method: Alignment = Alignment()) -> DataFrame:
     """Per row: ``doc_id``, ``text`` without its :func:`repeated_blocks`, ``n_lines_deleted``, ``n_chars_deleted``.
 
     The smaller id is the earlier document, so the first occurrence of every line stays and an exact copy becomes the
@@ -129,7 +151,7 @@ def deduplicate_lines(docs: DataFrame, min_block_bytes: int = MIN_BLOCK_BYTES) -
     Null and empty texts, and rows with a null id, come back unchanged. Rows that repeat an id are edited one by one,
     and none of them is earlier than another. No rows give no rows.
     """
-    return _edited(docs, min_block_bytes).select(
+    return _edited(docs, method).select(
         F.col("row.doc_id").cast("long").alias("doc_id"),
         "text",
         F.col("n_deleted").cast("long").alias("n_lines_deleted"),
@@ -137,7 +159,7 @@ def deduplicate_lines(docs: DataFrame, min_block_bytes: int = MIN_BLOCK_BYTES) -
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_block_bytes: int = MIN_BLOCK_BYTES) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, method: Alignment = Alignment()) -> DataFrame:
     """The rows with all their columns and the text of :func:`deduplicate_lines`, but for those that lost every line."""
-    left = _edited(docs, min_block_bytes).where((F.col("n_deleted") == 0) | F.col("text").rlike(r"\S"))
+    left = _edited(docs, method).where((F.col("n_deleted") == 0) | F.col("text").rlike(r"\S"))
     return left.select([F.col("text" if name == "text" else f"row.{quoted(name)}") for name in docs.columns])
