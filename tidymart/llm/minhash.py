@@ -122,9 +122,8 @@ def _first_tiles(probes: DataFrame, method: MinHash) -> DataFrame:
     n_slices = F.pow(2, F.ceil(F.log2(F.ceil(F.col("length") * F.col("seats") / method.slice_seats)))).cast("long")
     slice_no = F.pmod(F.xxhash64("doc_id"), n_slices).alias("slice")
     seated = longest.select("token", slice_no, F.explode(F.array("doc_id", "head")).alias("member")).distinct()
-    tiles = seated.selectExpr("member AS doc_id", "token", "slice", "slice AS row_slice", "slice AS column_slice")
-    members = probes.selectExpr("doc_id", "doc_id AS component_id", "0 AS n_rarer", "tokens")
-    return tiles.join(members, "doc_id")
+    tile = "token", "slice", "slice AS row_slice", "slice AS column_slice"
+    return seated.selectExpr("member AS doc_id", "member AS component_id", "0 AS n_rarer", *tile)
 
 
 def _open_lists(postings: DataFrame, method: MinHash) -> DataFrame:
@@ -165,13 +164,14 @@ def _near_links(texts: DataFrame, sketches: DataFrame, method: MinHash) -> DataF
     """Links that connect all similar ones among documents with different sets."""
     probes = materialize_step(texts.sparkSession, lambda: _probes(sketches, method))
     probed = sized_for_join(probes.select("doc_id"))
-    texts = materialize(texts.join(probed, "doc_id", "left_semi").distinct())
     sizes = sketches.join(probed, "doc_id", "left_semi").groupBy("doc_id")
     seats = sizes.agg(F.ceil(F.max("n_shingles") / _SHINGLES_PER_SEAT).alias("seats"))
+    contents = materialize(texts.join(probed, "doc_id", "left_semi").distinct().join(probes.drop("prefix"), "doc_id"))
     probes = probes.join(sized_for_join(materialize(seats)), "doc_id")
 
     def confirmed(tiles: DataFrame) -> DataFrame:
-        return map_tiles(tiles.join(texts, "doc_id"), _TILE, method.confirm, LINKS)
+        filled = lookup(materialize(tiles.drop("tokens")), contents, "doc_id", "inner")
+        return map_tiles(filled, _TILE, method.confirm, LINKS)
 
     connected = smallest_linked(materialize(confirmed(_first_tiles(probes, method))))
     tiles = _remaining_tiles(with_component(probes, "doc_id", connected), method)
