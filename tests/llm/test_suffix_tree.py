@@ -8,7 +8,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, words
 from tidymart.llm.suffix_tree import TreeSettings, fit_suffix_tree, score_documents
 
-SETTINGS = TreeSettings(max_depth=3, min_share=0.001, strength=5.0, bucket_bytes=10_000)
+SETTINGS = TreeSettings(max_depth=3, min_share=0.001, strength=5.0, bucket_bytes=10_000, fan_in=3)
 PHRASES = ["red apple pie", "green apple tree", "the old red door", "a new red apple car"]
 
 
@@ -65,7 +65,8 @@ def test_scores_equal_those_of_a_plain_tree(spark_at_scale):
     chance = random.Random(0)
     training = [*ODD_TEXTS, *[phrased(chance, chance.randint(1, 25)) for _ in range(300)], *["Red APPLE pie"] * 150]
     plain = PlainTree(training)
-    assert {(b"red", b"apple"), (b"new", b"red", b"apple")} <= plain.retained and (b"apple", b"tree") not in plain.retained
+    assert {(b"red", b"apple"), (b"new", b"red", b"apple")} <= plain.retained
+    assert (b"apple", b"tree") not in plain.retained
     for state in plain.retained:
         assert math.isclose(sum(plain.probability(token, state) for token in [*plain.counts[()], b"unknown"]), 1)
 

@@ -8,7 +8,8 @@ corpus and grow with it. They stay in a table of hash buckets, and tokens travel
 sends each bucket its share of a batch as compressed arrays, which costs a few bytes per token instead of a row.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,6 +30,7 @@ from tidymart.sources.parquet import materialize, materialize_step
 
 BATCH_BYTES = 4 << 20
 
+_Two = tuple[np.ndarray, np.ndarray]
 _PACKED = {"tokens": np.uint64, "nodes": np.int32, "counts": np.int64, "doc_ids": np.int64}
 _COUNTS = "bucket long, tokens binary, nodes binary, counts binary"
 _EVENTS = "bucket long, tokens binary, nodes binary, doc_ids binary"
@@ -42,7 +44,8 @@ class TreeSettings:
     A context is tried if it has at most ``max_depth`` tokens, and occurs at ``min_share`` of all training places and
     ``min_count`` times. It is retained if its divergence from its parent, in nats per token, is ``min_divergence`` or
     more, or if a longer one is. ``discount`` and ``strength`` are those of :class:`Smoothing`. A bucket holds the
-    counts of about ``bucket_bytes`` of text.
+    counts of about ``bucket_bytes`` of text. Every batch has counts for the bucket of a frequent phrase, so with more
+    than ``fan_in`` buckets' worth of text they are merged in two steps.
     """
 
     max_depth: int = 4
@@ -52,6 +55,7 @@ class TreeSettings:
     discount: float = 0.8
     strength: float = 200.0
     bucket_bytes: int = 8 << 20
+    fan_in: int = 10_000
 
 
 @dataclass(frozen=True)
@@ -126,13 +130,14 @@ def _count(contexts: Broadcast, n_buckets: int, batches: Iterator[pa.RecordBatch
         yield _dealt(buckets, **entries._asdict())
 
 
-def _merge(contexts: Broadcast, bucket: pa.Table) -> pa.Table:
-    entries = _table_of(bucket).rolled_up(contexts.value).entries
-    packed = {name: [_pack(name, values)] for name, values in entries._asdict().items()}
+def _merge(bucket: pa.Table, contexts: Broadcast | None = None) -> pa.Table:
+    """A bucket's counts as one row. Given the contexts, it also has the counts after all shorter suffixes."""
+    table = _table_of(bucket).rolled_up(contexts.value) if contexts else _table_of(bucket)
+    packed = {name: [_pack(name, values)] for name, values in table.entries._asdict().items()}
     return pa.table({"bucket": bucket["bucket"][:1], **packed})
 
 
-def _sums_per_node(counts: DataFrame, n_nodes: int, measure: partial) -> tuple[np.ndarray, np.ndarray]:
+def _sums_per_node(counts: DataFrame, n_nodes: int, measure: Callable[[CountTable], _Two]) -> _Two:
     """Add up, by node, the two values that ``measure`` gives for each entry of each bucket."""
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,13 +152,13 @@ def _sums_per_node(counts: DataFrame, n_nodes: int, measure: partial) -> tuple[n
     return tuple(np.bincount(nodes, values, n_nodes) for values in found)
 
 
-def _occurrences_and_kinds(contexts: Broadcast, table: CountTable) -> tuple[np.ndarray, np.ndarray]:
+def _occurrences_and_kinds(contexts: Broadcast, table: CountTable) -> _Two:
     """Frequent tokens lie in many buckets, so after the empty context they are no kind of any one bucket."""
     tokens, nodes, counts = table.entries
     return counts, (nodes > 0) | (contexts.value.nodes_of(tokens) == 0)
 
 
-def _log_likelihoods(shared: Broadcast, table: CountTable) -> tuple[np.ndarray, np.ndarray]:
+def _log_likelihoods(shared: Broadcast, table: CountTable) -> _Two:
     """How well each node, and its parent, predict what follows the node. An occurrence never predicts itself."""
     (tokens, nodes, counts), smoothing = table.entries, shared.value
     contexts = nodes, smoothing.contexts.parents[nodes]
@@ -172,7 +177,10 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     contexts = _candidate_contexts(texts, settings)
     shared = spark.sparkContext.broadcast(contexts)
     counted = texts.mapInArrow(partial(_count, shared, n_buckets), _COUNTS)
-    counts = materialize(map_tiles(counted, ["bucket"], partial(_merge, shared), _COUNTS))
+    if n_buckets > settings.fan_in:
+        parts = counted.withColumn("part", F.spark_partition_id() % math.ceil(n_buckets / settings.fan_in))
+        counted = map_tiles(parts, ["bucket", "part"], _merge, _COUNTS)
+    counts = materialize(map_tiles(counted, ["bucket"], partial(_merge, contexts=shared), _COUNTS))
 
     totals, kinds = _sums_per_node(counts, len(contexts), partial(_occurrences_and_kinds, shared))
     kinds[0] += np.count_nonzero(contexts.depths == 1)
@@ -242,7 +250,7 @@ def _scores(texts: DataFrame, tree: SuffixTree, tile_tokens: int) -> DataFrame:
 
 
 def score_documents(docs: DataFrame, tree: SuffixTree, tile_tokens: int = 2_000_000) -> DataFrame:
-    """Per ``doc_id``: ``n_tokens``, ``n_known``, ``train_tokens``, and log10 probabilities ``base_score`` and ``score``.
+    """Per ``doc_id``: ``n_tokens``, ``n_known``, ``train_tokens``, and ``base_score`` and ``score`` in log10.
 
     ``n_known`` counts the tokens that training saw. ``base_score`` uses no context, and ``score`` the whole tree. A
     bucket that more than ``tile_tokens`` ask for, as with a phrase that is everywhere, is copied to several tasks.
