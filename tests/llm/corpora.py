@@ -19,7 +19,7 @@ ODD_TEXTS = [
     " \t\n ",
     "one",
     "It's  they'll 'tis\n\n\n  42 3.14 !!! \t\r\n",
-    "naïve café    　x\x1c\x1d y \u0085 日本語のテキスト 📦📦 ‍ é",
+    "naïve café\u00a0 \u2003 \u3000x\x1c\x1d y \u0085 日本語のテキスト 📦📦 \u200d é",
     "<|endoftext|> \x00 trailing space ",
     "a" * 5000 + " " * 700 + "=" * 900,
 ]

@@ -18,7 +18,8 @@ from tidymart.llm.bpe import SPLIT_PATTERN, Codec, decode_documents, encode_docu
 from tidymart.llm.transducer import BpeTransducer
 from tidymart.llm.utf8 import Utf8Stream
 
-PARTS = [*"as't1.= \n\t\x1c\x85  　é日📦", "ll", "the", "ing", "  ", "...."]
+PARTS = [*"as't1.= \n\t\x1c\x85\u00a0\u2003\u3000é日📦", "ll", "the", "ing", "  ", "...."]
+TELLING_BYTES = b"a\x80\x8f\x90\x9f\xa0\xbf\xc2\xe0\xe2\xed\xf0\xf4\xff"
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=30).map("".join), max_size=5)
 
 
@@ -50,7 +51,8 @@ def test_any_text_encodes_as_in_tiktoken_and_decodes_to_itself(vocabulary, texts
 def test_any_merge_order_is_followed_even_if_states_are_forgotten(tokens, pieces):
     ranks = {token: rank for rank, token in enumerate([*(bytes([b]) for b in range(256)), *map(str.encode, tokens)])}
     transducer, library = BpeTransducer(ranks, max_transitions=20), library_of(ranks)
-    assert [transducer.encode(piece.encode()) for piece in pieces] == [packed(library.encode(piece)) for piece in pieces]
+    for piece in pieces:
+        assert transducer.encode(piece.encode()) == packed(library.encode(piece))
 
 
 def test_the_lookahead_does_not_grow_with_the_piece(vocabulary):
@@ -67,7 +69,7 @@ def test_a_full_cache_changes_no_result(vocabulary, monkeypatch):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc2\xe0\xe2\xed\xf0\xf4\xff"), max_size=4).map(bytes)))
+@given(st.lists(st.lists(st.sampled_from(TELLING_BYTES), max_size=4).map(bytes)))
 def test_bytes_decode_alike_however_they_are_cut(feeds):
     stream = Utf8Stream()
     assert "".join(map(stream.feed, feeds)) + stream.finish() == codecs.decode(b"".join(feeds), errors="replace")
@@ -89,4 +91,4 @@ def test_documents_make_an_exact_round_trip(spark, frame, vocabulary):
     # Made-up damage: no ids, and an unknown id with a stray byte after it.
     damaged = frame("doc_id long, ids binary", [(-1, None), (-2, packed([2**31]) + b"x")])
     decoded = decode_documents(encoded.drop("n_tokens").union(damaged), path)
-    assert_same_rows(decoded, [(-1, ""), (-2, "�"), *[(doc_id, text or "") for doc_id, text in rows]])
+    assert_same_rows(decoded, [(-1, ""), (-2, "\ufffd"), *[(doc_id, text or "") for doc_id, text in rows]])

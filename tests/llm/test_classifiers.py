@@ -59,7 +59,8 @@ def test_junk_goes_and_prose_stays_whatever_else_the_rows_hold(spark, frame):
     kept = drop_low_quality(unseen, model)
     assert kept.columns == unseen.columns
     assert_same_rows(kept.select("doc_id", "text"), good + [(n, texts[n]) for n in range(300, 400) if n % 4])
-    odd = dict(rows_of(documents(spark, list(enumerate(ODD_TEXTS))).select("text", quality_score(model, F.col("text")))))
+    odd_docs = documents(spark, list(enumerate(ODD_TEXTS)))
+    odd = dict(rows_of(odd_docs.select("text", quality_score(model, F.col("text")))))
     assert odd[None] == odd[""] and all(0 <= score <= 1 for score in odd.values())
 
 
@@ -85,7 +86,8 @@ def test_each_category_is_recognized_in_unseen_texts_and_word_forms(spark, frame
     model = fit_toxicity_model(documents(spark, texts), taught, taught.columns[1:])
 
     scores = toxicity_scores(model, F.col("text"))
-    found = documents(spark, texts[500:]).select("doc_id", *[(scores[name] > 0.5).cast("int") for name in model.categories])
+    flags = [(scores[name] > 0.5).cast("int") for name in model.categories]
+    found = documents(spark, texts[500:]).select("doc_id", *flags)
     assert_same_rows(found, labels[500:])
     long = prose(chance, 9000)
     clean = [*enumerate(ODD_TEXTS), (None, long), texts[1], texts[1]]

@@ -41,7 +41,8 @@ def remainder(doc_id, n_folds):
 def held_out_with_labels(scores, data_dir):
     rows = scores.toArrow().to_pandas()
     assert rows.held_out.tolist() == [remainder(doc_id, 4) == 2 for doc_id in rows.doc_id]
-    return rows[rows.held_out].merge(pd.read_parquet(f"{data_dir}/labels.parquet"), on="doc_id", suffixes=("", "_label"))
+    labels = pd.read_parquet(f"{data_dir}/labels.parquet")
+    return rows[rows.held_out].merge(labels, on="doc_id", suffixes=("", "_label"))
 
 
 @pytest.mark.parametrize("job", WITH_SQL)
@@ -86,7 +87,8 @@ def test_base_scores_count_only_training_documents_and_the_tree_beats_them(spark
     counts = Counter(token for doc_id in tokens if remainder(doc_id, 5) != 1 for token in tokens[doc_id])
     mass = (total := counts.total()) + 0.5 * (len(counts) + 1)
     base = {i: sum(math.log10((counts[token] + 0.5) / mass) for token in row) for i, row in tokens.items()}
-    expected = [(i, remainder(i, 5) == 1, len(r), sum(t in counts for t in r), total, base[i]) for i, r in tokens.items()]
+    n_known = {i: sum(token in counts for token in row) for i, row in tokens.items()}
+    expected = [(i, remainder(i, 5) == 1, len(row), n_known[i], total, base[i]) for i, row in tokens.items()]
     scores = jobs.language_model_scores(spark, sample_dir)
     assert_same_rows(scores.drop("score"), expected)
     assert sum(row.score - row.base_score for row in scores.where("held_out").collect()) > 0

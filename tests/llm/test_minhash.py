@@ -38,7 +38,8 @@ def test_groups_equal_those_of_all_pairs_around_the_threshold(request, session,
     texts += [long := words(chance, 30_000), changed(chance, long, 300), long[:20_000] + words(chance, 10_000)]
     texts = [*map(" ".join, texts), *ODD_TEXTS, *ODD_TEXTS, "ONE", "É", "é"]
     rows = list(zip(chance.sample(range(-500, 500), len(texts)), texts, strict=True))
-    groups = near_duplicate_groups(documents(request.getfixturevalue(session), rows), MinHash(4, slice_seats=slice_seats))
+    docs = documents(request.getfixturevalue(session), rows)
+    groups = near_duplicate_groups(docs, MinHash(4, slice_seats=slice_seats))
     assert_same_rows(groups, all_pairs_groups(rows, 4))
 
 

@@ -19,7 +19,8 @@ from tidymart.llm.tokenizing import tokenizer_encoder
 
 
 def test_documents_go_to_their_tier_and_gaps_are_filled_from_shorter_ones():
-    plan = [(window, [(p.document, p.length) for p in pieces]) for window, pieces in plan_sequences([14, 4, 3, 2, 2], [4, 8])]
+    sequences = plan_sequences([14, 4, 3, 2, 2], tiers=[4, 8])
+    plan = [(window, [(piece.document, piece.length) for piece in pieces]) for window, pieces in sequences]
     assert plan == [(8, [(0, 8)]), (8, [(0, 6), (4, 2)]), (4, [(1, 4)]), (4, [(2, 3), (3, 1)]), (4, [(3, 1)])]
 
 
@@ -55,7 +56,8 @@ def test_a_tokenizer_that_cannot_go_word_by_word_is_refused():
 
 def test_pieces_rebuild_each_document_and_fill_their_sequences_however_rows_are_split(spark, plain_ids):
     chance = random.Random(0)
-    texts = dict(enumerate([*ODD_TEXTS, prose(chance, 2000), *(prose(chance, chance.randint(1, 40)) for _ in range(200))]))
+    usual = [prose(chance, chance.randint(1, 40)) for _ in range(200)]
+    texts = dict(enumerate([*ODD_TEXTS, prose(chance, 2000), *usual]))
     docs = documents(spark, list(texts.items()))
     pieces = pack_documents(docs, shard_bytes=200_000).collect()
     assert_same_rows(pack_documents(docs.repartition(5), shard_bytes=200_000), map(tuple, pieces))
@@ -66,7 +68,8 @@ def test_pieces_rebuild_each_document_and_fill_their_sequences_however_rows_are_
         rebuilt[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     assert rebuilt == {doc_id: [*plain_ids(text), 0] for doc_id, text in texts.items()}
     for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert piece.offset == filled[piece.sequence_id, piece.window] and piece.doc_tokens == len(rebuilt[piece.doc_id])
+        assert piece.offset == filled[piece.sequence_id, piece.window]
+        assert piece.doc_tokens == len(rebuilt[piece.doc_id])
         filled[piece.sequence_id, piece.window] += piece.length
     room = [window - n_tokens for (_, window), n_tokens in filled.items() if n_tokens != window]
     assert len(room) <= 3 and min(room, default=0) >= 0

@@ -43,7 +43,8 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
 
 def test_the_tree_skips_far_balls_and_a_shared_score_skips_more():
     chance = np.random.default_rng(0)
-    points = (unit_rows(chance.normal(size=(40, 8))).repeat(100, axis=0) * 256 + chance.normal(0, 3, (4000, 8))).astype(int)
+    centers = unit_rows(chance.normal(size=(40, 8))) * 256
+    points = chance.normal(centers.repeat(100, axis=0), 3).astype(int)
     tree, ids = build_tree(np.arange(4000), points, leaf_size=32), np.arange(0, 4000, 50)
     alone = Search(ids, points[ids], np.full(len(ids), NO_SCORE), 5).run(tree)
     helped = Search(ids, points[ids], alone.floors + 2000, 5).run(tree)

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from tidymart.llm.arrays import Ragged
 from tidymart.llm.words import shingles, split_words
 
-TEXTS = st.lists(st.none() | st.text("aAbÉé \t\n\x0b\x00 ", max_size=60), max_size=6)
+TEXTS = st.lists(st.none() | st.text("aAbÉé \t\n\x0b\x00\u00a0", max_size=60), max_size=6)
 
 
 @settings(deadline=None)

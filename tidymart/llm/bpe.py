@@ -45,7 +45,7 @@ class Codec:
     def _tokens(self) -> pa.Array:
         """The bytes of each id. The last entry stands for all higher ids."""
         known = {rank: token for token, rank in self.ranks.items()}
-        return pa.array([known.get(rank, "�".encode()) for rank in range(max(known) + 2)], pa.large_binary())
+        return pa.array([known.get(rank, "\ufffd".encode()) for rank in range(max(known) + 2)], pa.large_binary())
 
     def stream(self, feeds: Iterable[np.ndarray]) -> Iterator[str]:
         """Decode ids as they come. A character whose bytes span tokens appears once it is whole."""

@@ -75,7 +75,8 @@ class CodedSearch:
         units = unit_rows(Ragged.of_lists(tile["vector"]).padded())
         codes, factors = Ragged.of_bytes(tile["code"]).padded()[right], tile["factor"].to_numpy()[right]
         bounds = error_bound(factors, units.shape[1], self.min_cosine, self.deviations)
-        possible = estimate(units[left] @ rotation(units.shape[1], self.seed), codes, factors) >= self.min_cosine - bounds
+        estimates = estimate(units[left] @ rotation(units.shape[1], self.seed), codes, factors)
+        possible = estimates >= self.min_cosine - bounds
         if tile["row_slice"][0] == tile["column_slice"][0]:
             possible &= ids[left, None] < ids[right]
 
@@ -102,7 +103,8 @@ def _with_digests(embeddings: DataFrame) -> DataFrame:
     is_named = F.col("vec_id").isNotNull() & F.col("label").isNotNull()
     usable = is_named & is_finite & F.exists(vector, lambda component: component != 0)
     rows = embeddings.select(F.col("vec_id").cast("long"), "label", vector.alias("vector"), usable.alias("usable"))
-    return rows.withColumns({name: F.when(F.col("usable"), F.xxhash64(F.lit(name), "label", "vector")) for name in _DIGEST})
+    digests = {name: F.when(F.col("usable"), F.xxhash64(F.lit(name), "label", "vector")) for name in _DIGEST}
+    return rows.withColumns(digests)
 
 
 def _tiles(distinct: DataFrame, method: CodedSearch) -> DataFrame:

@@ -4,7 +4,9 @@ WITH RECURSIVE split AS (
     ) AS words
     FROM documents
 ),
-placed AS (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+),
 shingles AS (
     SELECT DISTINCT doc_id,
            concat_ws(' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text, lead(word, 3) OVER text) AS shingle
@@ -13,7 +15,8 @@ shingles AS (
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 links AS (
     SELECT a, b
-    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
+    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n
+          FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
     JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * n >= 80 * (x.n_shingles + y.n_shingles - n)
 ),

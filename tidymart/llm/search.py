@@ -45,6 +45,10 @@ def _search_tile(tile: pa.Table, k: int) -> pa.Table:
     return pa.table({"query_id": ids[is_query][found[0]], "vec_id": search.ids[found], "score": search.scores[found]})
 
 
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return materialize(vectors.groupBy("vec_id").agg(F.max("vector").alias("vector")))
+
+
 def _part(n_parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(n_parts))
 
@@ -54,7 +58,7 @@ def _each_of(numbers: range) -> Column:
 
 
 def _search(vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int, block_rows: int) -> DataFrame:
-    vectors, queries = (materialize(df.groupBy("vec_id").agg(F.max("vector").alias("vector"))) for df in (vectors, queries))
+    vectors, queries = _one_per_id(vectors), _one_per_id(queries)
     n_shards, n_blocks = (max(math.ceil(n), 1) for n in (vectors.count() / shard_rows, queries.count() / block_rows))
     vectors = vectors.withColumns({"is_query": F.lit(False), "shard": _part(n_shards)})
     queries = queries.withColumns({"is_query": F.lit(True), "block": _part(n_blocks)})
@@ -67,7 +71,8 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int, blo
         else:
             floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
             asking = queries.join(floors, "vec_id", "left")
-        searched = vectors.where(F.col("shard").between(wave[0], wave[-1])).withColumn("block", _each_of(range(n_blocks)))
+        searched = vectors.where(F.col("shard").between(wave[0], wave[-1]))
+        searched = searched.withColumn("block", _each_of(range(n_blocks)))
         tiles = asking.withColumn("shard", _each_of(wave)).unionByName(searched, allowMissingColumns=True)
         hits = map_tiles(tiles, ["shard", "block"], partial(_search_tile, k=k), _HITS)
         hits = hits if best is None else hits.unionByName(best.drop("rank"))

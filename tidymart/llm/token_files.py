@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidymart.llm.corpus import small_batches
@@ -84,7 +84,8 @@ def _blocks(spark: SparkSession, folder: str, width: int, block_tokens: int) ->
     n_tokens = F.when(F.col("length") % width == 0, F.expr(f"length DIV {width}")).otherwise(cut_off)
     files = files.select(F.col("_metadata.file_path").alias("uri"), n_tokens.alias("file_tokens"))
     starts = F.sequence(F.lit(0), F.greatest(F.col("file_tokens") - 1, F.lit(0)), F.lit(block_tokens))
-    return files.withColumn("block_start", F.explode(starts)).repartition(shuffle_partitions(spark), "uri", "block_start")
+    blocks = files.withColumn("block_start", F.explode(starts))
+    return blocks.repartition(shuffle_partitions(spark), "uri", "block_start")
 
 
 def count_tokens(
@@ -127,12 +128,16 @@ def count_tokens(
         F.coalesce(F.sum("n_ends").over(before), F.lit(0)).alias("docs_before"),
         F.coalesce(F.max("last_end").over(before), F.lit(-1)).alias("end_before"),
     )
-    documents = blocks.join(carried, _BLOCK).select("*", F.posexplode("ends").alias("place", "end"))
-    start = F.coalesce(F.get("ends", F.col("place") - 1), "end_before") + 1
-    return documents.select(
+
+    def span(end: Column, place: Column) -> Column:
+        return F.struct((F.coalesce(F.get("ends", place - 1), "end_before") + 1).alias("start"), end.alias("end"))
+
+    bounds = F.transform("ends", span)
+    documents = blocks.join(carried, _BLOCK).select("*", F.posexplode(bounds).alias("place", "bounds"))
+    return documents.selectExpr(
         "file",
-        (F.col("docs_before") + F.col("place")).alias("doc_no"),
-        start.alias("start"),
-        (F.col("end") - start).alias("n_tokens"),
-        (F.col("end") < F.col("file_tokens")).alias("terminated"),
+        "docs_before + place AS doc_no",
+        "bounds.start",
+        "bounds.end - bounds.start AS n_tokens",
+        "bounds.end < file_tokens AS terminated",
     )

@@ -84,6 +84,6 @@ def toxicity_scores(model: ToxicityModel, text: Column) -> Column:
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, rejected: Sequence[str] = (), threshold: float = TOXICITY_THRESHOLD
 ) -> DataFrame:
-    """The rows, with all their columns, whose ``text`` is below ``threshold`` in the ``rejected`` categories, or all."""
+    """The whole rows whose ``text`` scores below ``threshold`` in the ``rejected`` categories, by default in all."""
     scores = toxicity_scores(model, F.col("text"))
     return docs.where(~reduce(or_, [scores[name] >= threshold for name in rejected or model.categories]))
