@@ -141,7 +141,8 @@ def test_a_run_on_exports_keeps_huge_scores_and_a_second_run_replaces_it(spark,
     assert ("order_reviews", 2, 1, 2, 8, 0, 2) in rows_of(summary)
     scores = read_prepared(spark, f"{tmp_path}/out", "order_reviews").select("review_id", "review_score")
     assert_same_rows(scores, [("r", None), ("s", 4)])
-    assert rows_of(read_prepared(spark, f"{tmp_path}/out", "order_reviews", "unusable_scores")) == [((3, 1), "r", "1e30")]
+    unusable = read_prepared(spark, f"{tmp_path}/out", "order_reviews", "unusable_scores")
+    assert rows_of(unusable) == [((3, 1), "r", "1e30")]
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/refused").select("file_id", "reason")) == [(2, "bad_score")]
 
     second = deliveries(export("sellers", ["s", "01", "c", "x"], ["s", "1", "c", "x"]), export("sellers", "s1cx"))
@@ -178,7 +179,7 @@ def test_short_years_zones_half_days_month_names_and_bare_digits_are_guessed(fra
 
 
 def test_overlong_records_count_when_formats_are_guessed(spark, tmp_path):
-    files = deliveries(export("order_items", ["o", 1, "p", "s", "2018-01-02", 1, 2, 3], ["o", 1, "p", "s", "x", "y", 1, 2]))
+    files = deliveries(export("order_items", [*"o1ps", "2018-01-02", 1, 2, 3], [*"o1ps", "x", "2018-01-02", 1, 2]))
     report = guess_time_formats(spark, write_marketplace(tmp_path, export_files=files))
     assert rows_of(report.select("n_present", "n_parsed")) == [(2, 1)]
 

@@ -160,7 +160,7 @@ def test_segments_explain_most_of_the_differences_between_buyers(spark, sample_d
 
 def test_every_category_and_number_has_a_coefficient_of_its_own(frame, tmp_path):
     kinds = [None, "", *[f"kind {number}" for number in range(300)]]
-    rows = [(kind, size, float(place % 17 + 2 * (size or 0))) for place, kind in enumerate(kinds) for size in (None, 3.0)]
+    rows = [(kind, size, at % 17 + 2.0 * (size or 0)) for at, kind in enumerate(kinds) for size in (None, 3.0)]
     schema = "kind string, size double, label double"
     LinearModel("gaussian", ["kind", "size"], penalty=1e-6).fit(frame(schema, rows), f"{tmp_path}/model")
     *fitted, unseen = predict(frame(schema, [*rows, ("unseen", 1.0, 0.0)]), f"{tmp_path}/model").collect()
@@ -191,9 +191,11 @@ def test_repeat_buyers_are_predicted_without_seeing_later_orders(spark, sample_d
     rows = as_pandas(predictions)
     error, constant_error = ((rows.probability - rows.buys_again) ** 2).mean(), rows.buys_again.var(ddof=0)
     assert error <= 1.03 * constant_error
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/evaluation"), [(len(rows), float(error), float(constant_error))])
+    evaluation = spark.read.parquet(f"{tmp_path}/out/evaluation")
+    assert_same_rows(evaluation, [(len(rows), float(error), float(constant_error))])
 
     later = with_shared_views("SELECT order_id FROM latest_orders WHERE order_purchase_timestamp >= '2018-07-01'")
     ids = [order_id for (order_id,) in run_sql(later, sample_dir)[1]]
     cut_short = changed_copy(sample_dir, tmp_path / "in", "shop_orders", "customer_id", None, "order_id", ids)
-    assert_same_rows(predict_repeat_buyers(spark, cut_short).drop("buys_again"), rows_of(predictions.drop("buys_again")))
+    blind = predict_repeat_buyers(spark, cut_short)
+    assert_same_rows(blind.drop("buys_again"), rows_of(predictions.drop("buys_again")))

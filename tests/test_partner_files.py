@@ -29,7 +29,10 @@ def saved(table, *rows):
 
 @pytest.fixture
 def run(spark, tmp_path):
-    return lambda job, *files: job(spark, write_marketplace(tmp_path / "in", partner_files=deliveries(*files)), f"{tmp_path}/out")
+    def on_files(job, *files):
+        return job(spark, write_marketplace(tmp_path / "in", partner_files=deliveries(*files)), f"{tmp_path}/out")
+
+    return on_files
 
 
 @pytest.fixture
@@ -91,8 +94,9 @@ def test_each_file_and_column_settles_its_own_order_of_day_and_month(run, stored
     shared = ["a", "c", "created", "2/1/18 9:05", "2.1.2018"]
     day_first = saved("shop_orders", shared, ["b", "c", "created", "13/1/2018"], ["c", "c", "created", "1-13-2018"])
     month_first = saved("shop_orders", shared, ["d", "c", "created", "2/1/2018 12:30 AM", "20171015T0:30:00Z"])
-    reviews = saved("order_reviews", ["r", "a", "2.9"], ["NA", "a", "5", "x", "y", "Jan 5 2018"], ["r", "b", 1], [None, "c", 3])
-    cleaned = run(partners.clean_guessed_times, day_first, month_first, reviews, saved("order_reviews", ["s", "a", "1e30"]))
+    answers = ["r", "a", "2.9"], ["NA", "a", "5", "x", "y", "Jan 5 2018"], ["r", "b", 1], [None, "c", 3]
+    reviews = saved("order_reviews", *answers), saved("order_reviews", ["s", "a", "1e30"])
+    cleaned = run(partners.clean_guessed_times, day_first, month_first, *reviews)
     assert_same_rows(
         cleaned.where("table_name = 'shop_orders'").select("file_id", "record_no", *LAYOUTS["shop_orders"].times[:2]),
         [
@@ -101,7 +105,8 @@ def test_each_file_and_column_settles_its_own_order_of_day_and_month(run, stored
             (2, 2, datetime(2018, 2, 1, 0, 30), datetime(2017, 10, 15, 0, 30)),
         ],
     )
-    assert rows_of(stored("order_reviews")) == [(3, 2, None, "a", 5, datetime(2018, 1, 5), None), (3, 1, "r", "a", 2, None, None)]
+    best_first = [(3, 2, None, "a", 5, datetime(2018, 1, 5), None), (3, 1, "r", "a", 2, None, None)]
+    assert rows_of(stored("order_reviews")) == best_first
     assert "2018-01-02 09:05:00" in {row.order_purchase_timestamp_clean for row in stored("shop_orders").collect()}
     assert rows_of(stored("refused").select("file_id", "reason")) == [(4, "bad_score")]
     purchases = stored("times").where("column_name = 'order_purchase_timestamp'")
@@ -122,7 +127,8 @@ def test_a_folder_of_small_and_large_files_gives_the_same_result(spark, sample_d
     assert expected
     assert_same_rows(job(spark, str(tmp_path), f"{tmp_path}/out"), expected)
     if job is not partners.clean_guessed_times:
-        assert (len(files), "cut_off") in rows_of(spark.read.parquet(f"{tmp_path}/out/refused").select("file_id", "reason"))
+        refused = spark.read.parquet(f"{tmp_path}/out/refused")
+        assert (len(files), "cut_off") in rows_of(refused.select("file_id", "reason"))
 
 
 @pytest.mark.parametrize("job", JOBS)

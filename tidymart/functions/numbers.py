@@ -27,7 +27,8 @@ def parse_whole(text: Column) -> Column:
     """
     sign, before, after, exponent = (F.regexp_extract(text, _DECIMAL_PARTS, group) for group in (1, 2, 3, 4))
     digits = F.rtrim(F.concat(before, after), F.lit("0"))
-    n_zeros = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint") + F.length(before) - F.length(digits)
+    point = F.length(before) + F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
+    n_zeros = point - F.length(digits)
     shifted = F.when(n_zeros.between(0, 18), F.concat(sign, digits, F.repeat(F.lit("0"), n_zeros.cast("int"))))
     exact = F.when(digits == "", 0).otherwise(shifted.try_cast("bigint"))
     return F.coalesce(parse_integer(text), F.when(text.rlike(_DECIMAL), exact))

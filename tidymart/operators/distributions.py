@@ -108,7 +108,8 @@ def summarize(values: DataFrame, groups: Sequence[str], wanted: Mapping[str, flo
     summary = materialize(with_overview(exact).withColumn("missed", missed.eqNullSafe(True)))
     if not summary.where("missed").isEmpty():
         again = lookup(present, summary.where("missed"), groups, "left_semi", nulls_match=True)
-        summary = summary.where("NOT missed").drop("missed").unionByName(with_overview(quantiles(again, groups, wanted)))
+        ranked = with_overview(quantiles(again, groups, wanted))
+        summary = summary.where("NOT missed").drop("missed").unionByName(ranked)
     return summary.select(*columns(groups), "count", "mean", "std", "min", *wanted, "max")
 
 

@@ -17,6 +17,8 @@ SLICE_ROWS = 2000
 _SALT = "__salt"
 _TRACKED_PER_PARTITION = 40
 _LARGEST_SKETCH = 1_000_000
+_RECALLED_PLANS = 64
+_HOT_KEYS_OF: dict[tuple[int, int, int], list[int]] = {}
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -51,6 +53,16 @@ def hot_key_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key for row in merged for key, n_rows in row.frequent if n_rows > max(row.n_rows / n_partitions / 2, 1)]
 
 
+def _recalled_hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
+    """:func:`hot_key_hashes`, taken once for a plan that several lookups share."""
+    plan = df.select(*columns(keys)).semanticHash(), input_bytes(df), shuffle_partitions(df.sparkSession)
+    if (hot := _HOT_KEYS_OF.get(plan)) is None:
+        if len(_HOT_KEYS_OF) >= _RECALLED_PLANS:
+            _HOT_KEYS_OF.clear()
+        hot = _HOT_KEYS_OF[plan] = hot_key_hashes(df, keys)
+    return hot
+
+
 def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: list[int]) -> tuple[DataFrame, DataFrame]:
     """Spread the rows of hot keys over many salts, and repeat their table rows for each salt.
 
@@ -101,7 +113,7 @@ def lookup(
         return join_on(rows, F.broadcast(table), keys, how, nulls_match)
     examined = rows if keys_like is None else keys_like
     drops_nulls = how in ("inner", "left_semi") and not nulls_match
-    hot = hot_key_hashes(require_values(examined, keys) if drops_nulls else examined, keys)
+    hot = _recalled_hot_keys(require_values(examined, keys) if drops_nulls else examined, keys)
     if not hot:
         return join_on(rows, table, keys, how, nulls_match)
     return join_on(*_salted(rows, table, keys, hot), [*keys, _SALT], how, nulls_match).drop(_SALT)

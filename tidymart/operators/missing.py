@@ -46,7 +46,7 @@ def missing_flags(df: DataFrame, names: Sequence[str] | None = None) -> dict[str
     require_columns(df, names)
     floats = {name for name, kind in df.dtypes if kind in FLOAT_TYPES}
     values = {name: column(name) for name in names}
-    return {name: value.isNull() | value.isNaN() if name in floats else value.isNull() for name, value in values.items()}
+    return {name: cell.isNull() | cell.isNaN() if name in floats else cell.isNull() for name, cell in values.items()}
 
 
 def missing_cells(df: DataFrame, names: Sequence[str] | None = None) -> Column:

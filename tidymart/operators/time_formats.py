@@ -106,11 +106,13 @@ def guessed_parsers(df: DataFrame, names: Sequence[str]) -> dict[str, Column]:
     Where that is undecided, custom decides: the day comes first between dots, and else the month.
     """
     orders = day_month_order(_with_reading(cells(df, names, "string")), ["column_name"]).collect()
-    day_first, undecided = ({row.column_name for row in orders if row[flag]} for flag in ("is_day_first", "is_undecided"))
+    day_first = {row.column_name for row in orders if row.is_day_first}
+    undecided = {row.column_name for row in orders if row.is_undecided}
 
     def parsed(name: str) -> Column:
         def time(found: Column) -> Column:
-            return time_in_order(found, found["format"].startswith("M.") if name in undecided else F.lit(name in day_first))
+            is_dotted = found["format"].startswith("M.")
+            return time_in_order(found, is_dotted if name in undecided else F.lit(name in day_first))
 
         return F.coalesce(parse_timestamp(column(name)), once(read_time(column(name)), time))
 

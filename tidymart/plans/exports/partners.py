@@ -52,7 +52,8 @@ def read_loose_files(spark: SparkSession, data_dir: str, output: str | None = No
     files = stored_once(with_reason(load_split(spark, data_dir, source=PARTNERS), _UNREADABLE))
     ResultFolder.for_job(spark, output, "loose_files").store(refused=refused_files(files))
     fields = file_records(files, "header").select("*", F.posexplode("header").alias("position", "column_name"))
-    return fields.select(*RECORD_ID, "position", "column_name", null_if_missing_word("get(fields, position)").alias("value"))
+    value = null_if_missing_word("get(fields, position)").alias("value")
+    return fields.select(*RECORD_ID, "position", "column_name", value)
 
 
 def _distinct_names(header: Sequence[str]) -> list[str]:
@@ -83,7 +84,9 @@ def _judged_files(
 ) -> DataFrame:
     """The tables' files. Beyond being readable, a usable one names all its table's columns, in any order."""
     files = load_split(spark, data_dir, tables, PARTNERS, has_bad_score)
-    faults = _UNREADABLE | {"missing_columns": "size(absent) > 0"} | ({"bad_score": "n_flagged > 0"} if has_bad_score else {})
+    faults = _UNREADABLE | {"missing_columns": "size(absent) > 0"}
+    if has_bad_score:
+        faults["bad_score"] = "n_flagged > 0"
     return stored_once(with_reason(files.withColumn("absent", F.array_except(table_columns(), "header")), faults))
 
 
@@ -132,7 +135,8 @@ def clean_resaved_products(spark: SparkSession, data_dir: str, output: str | Non
     }
     counts = records.agg(F.array(*rows_after.values()).alias("n"))
     steps = counts.select("n", F.posexplode(F.lit(list(rows_after))).alias("step_no", "step"))
-    results.store(steps=steps.selectExpr("step_no", "step", "n[greatest(step_no - 1, 0)] AS rows_in", "n[step_no] AS rows_out"))
+    around = "n[greatest(step_no - 1, 0)] AS rows_in", "n[step_no] AS rows_out"
+    results.store(steps=steps.selectExpr("step_no", "step", *around))
     return results["table"]
 
 
@@ -143,7 +147,7 @@ def _has_bad_score(fields: Column) -> Column:
 
 def _with_readings(records: DataFrame, names: Sequence[str]) -> DataFrame:
     readings = F.transform(F.array(*names), lambda text: read_time(text, COMMON_DATES, COMMON_CLOCKS))
-    return materialize(records.withColumn("readings", readings))
+    return materialize(records.drop("fields", *REVIEW_COMMENTS).withColumn("readings", readings))
 
 
 def _orders_of_times(records: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -170,16 +174,15 @@ def clean_guessed_times(spark: SparkSession, data_dir: str, output: str | None =
     """
     times = {name: LAYOUTS[name].times for name in ("shop_orders", "order_reviews")}
     files = _judged_files(spark, data_dir, list(times), _has_bad_score)
-    records = concurrently(
-        spark, lambda name: _with_readings(_usable_records(files, name).drop("fields", *REVIEW_COMMENTS), times[name]), times
-    )
+    records = concurrently(spark, lambda name: _with_readings(_usable_records(files, name), times[name]), times)
     report = stack_tables({name: _orders_of_times(records[name], times[name]) for name in times})
     results = ResultFolder.for_job(spark, output, "guessed_times").store(times=report, refused=refused_files(files))
 
     def parsed(name: str, kept: DataFrame) -> DataFrame:
         return _parsed(kept, times[name], results["times"].where(F.col("table_name") == name))
 
-    orders = purchased_orders(parsed("shop_orders", first_per_key(records["shop_orders"], LAYOUTS["shop_orders"].columns)))
+    distinct = first_per_key(records["shop_orders"], LAYOUTS["shop_orders"].columns)
+    orders = purchased_orders(parsed("shop_orders", distinct))
     reviews = parsed("order_reviews", first_reviews(records["order_reviews"]))
     reviews = reviews.withColumn("review_score", truncate_text(F.col("review_score")))
     results.store(

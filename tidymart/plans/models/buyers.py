@@ -70,7 +70,7 @@ def predict_repeat_buyers(
     The model learns by stepping back one horizon, so that its features and its labels all lie before ``today``. The
     job stores the ``model``, its ``predictions`` and their ``evaluation`` against the best constant.
     """
-    purchases = materialize(_paid_purchases(Marketplace(spark, data_dir)).select("customer_unique_id", PURCHASED, "paid"))
+    purchases = materialize(_paid_purchases(Marketplace(spark, data_dir)).drop("order_id", "customer_id"))
     training = _histories(purchases, today - timedelta(horizon_days), horizon_days)
     features = [name for name in training.columns if name.startswith("log_")]
 
@@ -78,7 +78,7 @@ def predict_repeat_buyers(
     labelled = materialize(training.withColumn("label", F.col("buys_again").cast("double")))
     LinearModel("binomial", features).fit(labelled, f"{results.path}/model", default=0.0)
     scored = predict(_histories(purchases, today, horizon_days), f"{results.path}/model")
-    results.store(predictions=scored.selectExpr("customer_unique_id", "n_orders", "buys_again", "prediction AS probability"))
+    results.store(predictions=scored.drop(*features).withColumnRenamed("prediction", "probability"))
     errors = results["predictions"].selectExpr(
         "count(*) AS n_rows",
         "avg(pow(probability - int(buys_again), 2)) AS model_squared_error",

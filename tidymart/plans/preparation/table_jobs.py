@@ -153,7 +153,7 @@ class CleanOrders:
 class CleanReviews:
     """Check every score, then store each id's first review as ``table``, best first, and the best five as ``top``.
 
-    ``preview`` and ``columns`` describe the input, as do ``counts`` if asked for, and ``missing`` all rows after parsing.
+    ``preview``, ``columns`` and, if asked for, ``counts`` describe the input, and ``missing`` all rows after parsing.
     """
 
     options: Options

@@ -46,7 +46,7 @@ def _require_row_numbers(table: DataFrame, path: str) -> None:
 
 
 def read_fields(spark: SparkSession, path: str, separator: str | None = None) -> tuple[DataFrame, list[str]]:
-    """The records of :func:`read_delimited` as ``row_no`` and text columns named by position, and the header's names."""
+    """The records as ``row_no`` and text columns named by position, and the header's names."""
     if separator is not None and separator not in SEPARATORS.values():
         raise ValueError(f"The separator must be a comma or a tab, not {separator!r}")
     lines = DelimitedLines(spark.read.text(path, lineSep="\n"), separator)

@@ -1,8 +1,8 @@
 """Delivered files: many delimited files, each with its own separator, header and faults.
 
-A delivery is one row: ``file_id``, ``table_name``, ``file_name``, ``received_at`` and the whole ``content``. It is split
-and judged within that row, without a shuffle. A large file in a folder is never one row. It is read by many tasks and
-becomes several *parts*, each with some of its records and with the figures of the whole file.
+A delivery is one row: ``file_id``, ``table_name``, ``file_name``, ``received_at`` and the whole ``content``. It is
+split and judged within that row, without a shuffle. A large file in a folder is never one row. It is read by many
+tasks and becomes several *parts*, each with some of its records and with the figures of the whole file.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -159,7 +159,7 @@ def refused_files(judged: DataFrame) -> DataFrame:
 
 
 def file_records(files: DataFrame, *kept: str) -> DataFrame:
-    """Per record of split files: ``file_id``, ``record_no`` from 1, ``fields``, ``is_overlong`` and ``kept`` columns."""
+    """Per record of split files: ``file_id``, ``record_no`` from 1, ``fields``, ``is_overlong`` and the ``kept``."""
     records = files.select("*", F.posexplode("records").alias("index", "fields"))
     place = "records_before + index + 1 AS record_no"
     return records.selectExpr("file_id", place, "fields", "size(fields) > size(header) AS is_overlong", *kept)

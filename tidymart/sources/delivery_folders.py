@@ -85,7 +85,7 @@ class DeliveryFolder:
             return None
         scan = self._spark.read.text(self._folder, lineSep="\n", recursiveFileLookup=True)
         lines = DelimitedLines(scan.where(F.col("_metadata.file_size") > max_bytes))
-        files = materialize(lines.files().withColumn("location", _location("file_path")).join(self._listing, "location"))
+        files = materialize(lines.files().select("*", _location("file_path")).join(self._listing, "location"))
         records = lookup(lines.numbered_records(), files.select("file_start", "file_id"), "file_start", "inner")
         fields = split_fields(F.col("text"), F.col("separator")).alias("fields")
         records = records.select("file_id", "record_no", F.expr("line_no - file_start AS line_no"), "text", fields)

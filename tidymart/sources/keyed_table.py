@@ -26,7 +26,9 @@ class KeyedTable:
     appears, so an upsert that dies leaves the table readable.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+    ):
         self._spark, self._folder, self._keys, self._combine = spark, folder, keys, combine
 
     def _version_path(self, number: int) -> str:

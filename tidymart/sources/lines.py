@@ -101,7 +101,8 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None
         for part in parts:
             if waiting is None:
-                waiting, at_start, n_records = part[:0], part["enters_inside"][0].as_py(), part["records_before"][0].as_py()
+                waiting, first = part[:0], part[:1].to_pylist()[0]
+                at_start, n_records = first["enters_inside"], first["records_before"]
             lines = pa.concat_batches([waiting, part])
             inside = _inside_quotes(lines, at_start)
             if n_finished := int(np.flatnonzero(~inside).max(initial=0)):
@@ -131,16 +132,17 @@ class DelimitedLines:
     def _describe_splits(self, separator: str | None) -> DataFrame:
         text, filled_id = F.col("text"), F.when(_is_filled(), F.col("id"))
         has_tab = text.contains("\t") if separator is None else F.lit(separator == "\t")
+
+        def spans(sign: str) -> Column:
+            return F.lit(separator in (None, sign)) & ends_inside_quotes(text, F.lit(sign))
+
         counted = self._lines.groupBy(_SPLIT).agg(
             F.count("*").alias("n_lines"),
             F.min("id").alias("first_id"),
             F.min(filled_id).alias("filled_id"),
             F.min_by(has_tab, filled_id).alias("is_tab"),
             F.min_by(F.xxhash64(text), filled_id).alias("header_hash"),
-            *[
-                F.bool_or(F.lit(separator in (None, sign)) & ends_inside_quotes(text, F.lit(sign))).alias(f"spans_{name}")
-                for name, sign in SEPARATORS.items()
-            ],
+            *[F.bool_or(spans(sign)).alias(f"spans_{name}") for name, sign in SEPARATORS.items()],
         )
         splits = with_offset(materialize(counted), [F.col(name) for name in _SPLIT], "n_lines")
         first_filled = F.expr("if(filled_id IS NULL, NULL, (filled_id + offset - first_id AS no, is_tab, header_hash))")

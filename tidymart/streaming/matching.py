@@ -35,7 +35,7 @@ def _both_sides(orders: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def _matches(with_purchases: DataFrame, with_answers: DataFrame, slice_rows: int) -> DataFrame:
     purchases = with_purchases.where("side = 'purchase'").selectExpr("order_id", "time AS purchased_at")
-    answers = with_answers.where("side = 'answer'").selectExpr("order_id", "review_id", "review_score", "time AS answered_at")
+    answers = with_answers.where("side = 'answer'").drop("side").withColumnRenamed("time", "answered_at")
     pairs = grid_join(purchases, answers, "order_id", slice_rows).where("answered_at >= purchased_at")
     return pairs.select("order_id", "review_id", "review_score", "purchased_at", "answered_at")
 
@@ -46,7 +46,8 @@ def match_batch(arrivals: DataFrame, batch_id: int, folder: str, slice_rows: int
     Both go into partitions named after the batch, so a batch that runs again replaces its own output.
     """
     spark, new = arrivals.sparkSession, write_table(arrivals, f"{folder}/seen/batch_id={batch_id}")
-    earlier = spark.read.schema(new.schema).parquet(f"{folder}/seen").where(F.col("batch_id") < batch_id).drop("batch_id")
+    seen = spark.read.schema(new.schema).parquet(f"{folder}/seen")
+    earlier = seen.where(F.col("batch_id") < batch_id).drop("batch_id")
     with Scratch(spark):
         completed = _matches(new, earlier.unionByName(new), slice_rows).union(_matches(earlier, new, slice_rows))
         write_table(completed, f"{folder}/table/batch_id={batch_id}")

@@ -74,7 +74,8 @@ def backfill(
         held = "of other rows" if begun["n_batches"] == n_batches else f"that was cut into {begun['n_batches']} batches"
         raise ValueError(f"{folder} holds a backfill {held}; choose another output folder")
 
-    state_partitions = state_partitions or max(math.ceil(plan["n_rows"] / ROWS_PER_STATE_PARTITION), MIN_STATE_PARTITIONS)
+    if state_partitions is None:
+        state_partitions = max(math.ceil(plan["n_rows"] / ROWS_PER_STATE_PARTITION), MIN_STATE_PARTITIONS)
     batches = {name: cut_into_batches(table, n_batches, row_id) for name, table in tables.items()}
     for number in range(n_batches):
         receipt = f"{folder}/delivered/{number}.json"
