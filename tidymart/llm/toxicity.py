@@ -53,14 +53,14 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn the 0/1 columns ``categories`` of ``labels``, in that order, from at most ``max_rows`` labelled documents.
 
-    Only their feature hashes are collected. Equal texts share a fold. A row with a null label still teaches its other
-    categories. Null ids, and labels without a document, are passed over. A category without a positive example, as in
-    an empty table, always gets the probability 0.
+    Only their feature hashes are collected, of one text per id. Equal texts share a fold. A row with a null label still
+    teaches its other categories. Null ids, and labels without a document, are passed over. A category without a
+    positive example, as in an empty table, always gets the probability 0.
     """
     features = per_text(lambda texts: _features(texts).distinct().to_lists(), "array<int>", F.col("text"))
-    sample = labelled_sample(docs, labels, categories, max_rows)
-    sample = sample.select("doc_id", F.xxhash64("text").alias("text_hash"), "targets", features.alias("features"))
-    table = sample.toArrow().sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
+    example = F.struct(F.xxhash64("text").alias("text_hash"), "targets", features.alias("features")).alias("example")
+    sample = labelled_sample(docs, labels, categories, max_rows).select("doc_id", example).groupBy("doc_id")
+    table = sample.agg(F.min("example").alias("example")).select("doc_id", "example.*").toArrow().sort_by("doc_id")
 
     lists = single_array(table["features"])
     coded = lists.flatten().dictionary_encode()
