@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidymart.functions.names import columns
-from tidymart.operators.joins import join_on, lookup
+from tidymart.operators.frames import held_locally
+from tidymart.operators.joins import fits_broadcast, join_on, lookup
 from tidymart.operators.missing import require_values
 from tidymart.operators.ordering import into_slices, running_totals
 from tidymart.operators.partials import aggregate_parts, merge_moments, partial_moments
@@ -105,7 +106,8 @@ def summarize(values: DataFrame, groups: Sequence[str], wanted: Mapping[str, flo
     bracketed = lookup(present, overview, groups, "inner", nulls_match=True)
     exact = quantiles(bracketed.withColumn("value", _collapsed_outside(list(brackets.values()))), groups, wanted)
     missed = reduce(or_, [~F.isnan(name) & ~F.col(name).between(*brackets[name]) for name in wanted])
-    summary = materialize(with_overview(exact).withColumn("missed", missed.eqNullSafe(True)))
+    summary = with_overview(exact).withColumn("missed", missed.eqNullSafe(True))
+    summary = held_locally(summary) if fits_broadcast(overview) else materialize(summary)
     if not summary.where("missed").isEmpty():
         again = lookup(present, summary.where("missed"), groups, "left_semi", nulls_match=True)
         ranked = with_overview(quantiles(again, groups, wanted))

@@ -37,6 +37,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def held_locally(few_rows: DataFrame) -> DataFrame:
+    """Compute a frame that is known to be small, and carry its rows inside the plans that use it."""
+    return few_rows.sparkSession.createDataFrame(few_rows.toArrow(), few_rows.schema)
+
+
 def with_all_keys(report: DataFrame, keys: Iterable[Sequence], schema: str, zeros: Sequence[str]) -> DataFrame:
     """Give a grouped report a row for every listed key. Keys that had no rows get 0 in ``zeros`` and else null.
 

@@ -29,11 +29,16 @@ def start_order_cleaning(
 
 
 def stream_clean_orders(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    n_batches: int = DEFAULT_BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Everything that :func:`start_order_cleaning` emits for a folder's orders."""
     folder = output_folder(spark, output, "order_stream")
-    backfill(start_order_cleaning, {"shop_orders": load_raw(spark, data_dir, "shop_orders")}, folder, n_batches)
+    tables = {"shop_orders": load_raw(spark, data_dir, "shop_orders")}
+    backfill(start_order_cleaning, tables, folder, n_batches, state_partitions)
     return spark.read.parquet(f"{folder}/table")
 
 

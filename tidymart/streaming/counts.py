@@ -30,11 +30,16 @@ def start_geolocation_audit(
 
 
 def stream_geolocation_audit(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    n_batches: int = DEFAULT_BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """The final counts of :func:`start_geolocation_audit` for a folder's locations."""
     folder = output_folder(spark, output, "geolocation_stream")
-    backfill(start_geolocation_audit, {"geolocation": load_raw(spark, data_dir, "geolocation")}, folder, n_batches)
+    tables = {"geolocation": load_raw(spark, data_dir, "geolocation")}
+    backfill(start_geolocation_audit, tables, folder, n_batches, state_partitions)
     return stored_counts(spark, folder, STATE)
 
 
@@ -50,9 +55,14 @@ def start_daily_orders(
 
 
 def stream_daily_orders(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    n_batches: int = DEFAULT_BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """The final counts of :func:`start_daily_orders` for a folder's orders."""
     folder = output_folder(spark, output, "daily_order_stream")
-    backfill(start_daily_orders, {"shop_orders": load_raw(spark, data_dir, "shop_orders")}, folder, n_batches)
+    tables = {"shop_orders": load_raw(spark, data_dir, "shop_orders")}
+    backfill(start_daily_orders, tables, folder, n_batches, state_partitions)
     return stored_counts(spark, folder, DAY)

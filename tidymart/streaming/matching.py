@@ -78,10 +78,14 @@ def stored_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_order_reviews(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    n_batches: int = DEFAULT_BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Everything that :func:`start_review_matching` emits for a folder's orders and reviews."""
     folder = output_folder(spark, output, "order_review_stream")
     tables = {name: load_raw(spark, data_dir, name) for name in ("shop_orders", "order_reviews")}
-    backfill(start_review_matching, tables, folder, n_batches)
+    backfill(start_review_matching, tables, folder, n_batches, state_partitions)
     return stored_matches(spark, folder)
