@@ -8,7 +8,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import smallest_of_group, with_clashing_columns
 from tidymart.llm.ball_tree import NO_SCORE, Search, build_tree
-from tidymart.llm.binary_codes import encode, error_bound, estimate, rotation, unit_rows
+from tidymart.llm.binary_codes import encode, error_bound, estimate, unit_rows
 from tidymart.llm.embedding_dedup import CodedSearch, embedding_groups
 from tidymart.llm.search import quantize, top_inner_products
 from tidymart.operators.frames import small_frame
@@ -55,9 +55,9 @@ def test_estimates_from_codes_are_unbiased_and_within_their_bound():
     coded, other = unit_rows(np.random.default_rng(0).normal(1, 0.5, (2, 64)))
     errors = []
     for seed in range(400):
-        codes, factors = encode(coded[None] @ rotation(64, seed))
-        errors.append(estimate(other[None] @ rotation(64, seed), codes, factors).item() - coded @ other)
-        assert abs(errors[-1]) <= error_bound(factors, 64, coded @ other, 5.0).item() < 0.4
+        sides = encode(other[None], seed), encode(coded[None], seed)
+        errors.append(estimate(*sides, 64).item() - coded @ other)
+        assert abs(errors[-1]) <= error_bound(*sides, 64, coded @ other, 5.0).item() < 0.4
     assert abs(np.mean(errors)) < 4 * np.std(errors) / 20
 
 

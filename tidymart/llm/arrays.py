@@ -69,6 +69,11 @@ class Ragged:
         lengths = lists.value_lengths().fill_null(0).to_numpy()
         return cls(lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths))
 
+    @classmethod
+    def of_matrix(cls, matrix: np.ndarray) -> "Ragged":
+        """The rows of a matrix."""
+        return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -128,8 +133,3 @@ class Ragged:
     def to_lists(self) -> pa.Array:
         """Each row as one list."""
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), pa.array(self.values))
-
-
-def rows_as_lists(matrix: np.ndarray) -> pa.Array:
-    """Each row of a matrix as one list."""
-    return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_lists()

@@ -2,13 +2,17 @@
 
 A unit vector is turned by a random rotation, and its code is the signs of the result. Its *correction factor* is its
 inner product with the unit vector of those signs. Dividing by that factor makes the code's product with any other
-vector an unbiased estimate, and the factor also tells how far off the estimate can be.
+vector an unbiased estimate, and the factor also tells how far off the estimate can be. That other vector is needed only
+roughly: a byte per dimension, rounded at random so that the estimate stays unbiased.
 """
 
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 
+_MIDDLE_LEVEL = 127.5
+
 
 @lru_cache(maxsize=8)
 def rotation(n_dimensions: int, seed: int) -> np.ndarray:
@@ -23,24 +27,44 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def encode(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The packed sign bits and the correction factor of each rotated unit vector."""
-    return np.packbits(rotated > 0, axis=1), np.abs(rotated).sum(axis=1) / np.sqrt(rotated.shape[1])
+class Codes(NamedTuple):
+    """A row per vector: its packed sign bits and correction factor, and its one-byte levels and their step."""
+
+    signs: np.ndarray
+    factor: np.ndarray
+    levels: np.ndarray
+    step: np.ndarray
+
+    def take(self, rows: np.ndarray) -> "Codes":
+        """The given rows."""
+        return Codes(*(field[rows] for field in self))
+
+
+def encode(units: np.ndarray, seed: int) -> Codes:
+    """The codes of unit vectors."""
+    n_dimensions = units.shape[1]
+    rotated = units @ rotation(n_dimensions, seed)
+    step = np.abs(rotated).max(axis=1) / _MIDDLE_LEVEL
+    dither = np.random.default_rng([seed, n_dimensions, 2]).random(n_dimensions)
+    levels = np.clip(rotated / step[:, None] + _MIDDLE_LEVEL + dither, 0, 255).astype(np.uint8)
+    factor = np.abs(rotated).sum(axis=1) / np.sqrt(n_dimensions)
+    return Codes(np.packbits(rotated > 0, axis=1), factor, levels, step)
 
 
-def estimate(rotated: np.ndarray, codes: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """Estimated inner products: a row per rotated unit vector, and a column per coded one."""
-    n_dimensions = rotated.shape[1]
-    signs = 2 * np.unpackbits(codes, axis=1, count=n_dimensions).astype(np.float32) - 1
-    return rotated.astype(np.float32) @ (signs.T / (factors * np.sqrt(n_dimensions)).astype(np.float32))
+def estimate(left: Codes, right: Codes, n_dimensions: int) -> np.ndarray:
+    """Estimated inner products: a row for the levels of each left vector, a column for the signs of each right one."""
+    rough = (left.levels - _MIDDLE_LEVEL) * left.step[:, None]
+    signs = 2.0 * np.unpackbits(right.signs, axis=1, count=n_dimensions) - 1
+    return rough.astype(np.float32) @ (signs.T / (right.factor * np.sqrt(n_dimensions))).astype(np.float32)
 
 
-def error_bound(factors: np.ndarray, n_dimensions: int, least_cosine: float, deviations: float) -> np.ndarray:
-    """Per coded vector, how far an estimate can fall short if the true cosine is at least ``least_cosine``, from 0 up.
+def error_bound(left: Codes, right: Codes, n_dimensions: int, least_cosine: float, deviations: float) -> np.ndarray:
+    """How far each estimate can fall short if the true cosine is at least ``least_cosine``, which is not negative.
 
-    The error is one coordinate of a random direction, times the parts of the code and of the other vector that are
-    across the coded one. That coordinate passes so many ``deviations`` with a probability below
-    ``exp(-deviations ** 2 / 2)``. A little is added for single precision.
+    The signs err by one coordinate of a random direction, times the parts of the code and of the other vector that lie
+    across the coded one. The levels err by a sum of independent roundings. Together they pass so many ``deviations``
+    with a probability below ``exp(-deviations ** 2 / 2)``.
     """
-    across = np.sqrt(np.maximum(1 - factors**2, 0) * (1 - least_cosine**2)) / factors
-    return across * min(1.0, deviations / np.sqrt(max(n_dimensions - 1, 1))) + 1e-4
+    of_signs = np.maximum(1 - right.factor**2, 0) * (1 - least_cosine**2) / max(n_dimensions - 1, 1)
+    variances = (left.step[:, None] ** 2 / 4).astype(np.float32) + of_signs.astype(np.float32)
+    return np.sqrt(variances) * (deviations / right.factor).astype(np.float32)

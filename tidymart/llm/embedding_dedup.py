@@ -3,7 +3,8 @@
 Equal vectors are merged first. A label too large for one task is then cut into cells by random hyperplanes, in enough
 independent *bands* that a similar pair all but surely shares a cell in one of them. A pair belongs to the first such
 band, so it counts once. A cell that is still too large, as a dense cluster is, is searched in tiles of two slices.
-Tiles return counts and a spanning forest, never their pairs.
+Only codes travel to all tiles. A vector itself is fetched for the tiles in which its estimate, plus the confidence
+bound, reaches the threshold. Those return counts and a spanning forest, never their pairs.
 """
 
 import math
@@ -16,15 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidymart.llm.arrays import Ragged, rows_as_lists
-from tidymart.llm.binary_codes import encode, error_bound, estimate, rotation, unit_rows
+from tidymart.llm.arrays import Ragged
+from tidymart.llm.binary_codes import Codes, encode, error_bound, estimate, unit_rows
 from tidymart.llm.components import smallest_linked, smallest_reachable, with_component
 from tidymart.llm.tiles import map_tiles
 from tidymart.operators.joins import lookup
 from tidymart.sources.parquet import materialize, materialize_step
 
-_CODED = "vec_id long, copies long, scope long, vector array<double>, code binary, factor double, cells array<long>"
+_CODED = "vec_id long, scope long, size int, signs binary, factor float, levels binary, step float, cells array<long>"
 _CELL = ["scope", "band", "cell"]
+_TILE = [*_CELL, "row_slice", "column_slice"]
 _DIGEST = ["digest_1", "digest_2"]
 
 
@@ -54,48 +56,58 @@ class CodedSearch:
         return (math.ceil(math.log(self.miss_rate, parted)) if n_planes else 1), n_planes
 
     def code(self, banding: tuple[int, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add to each vector its code, its correction factor and its cell in each band."""
+        """Replace each vector by its codes and its cell in each band."""
         n_bands, n_planes = banding
         for batch in batches:
-            sizes = batch["vector"].value_lengths().to_numpy()
-            for size in np.unique(sizes).tolist():
-                rows = batch.filter(sizes == size)
+            for size in batch["size"].unique().to_pylist():
+                rows = batch.filter(batch["size"].to_numpy() == size)
                 units = unit_rows(Ragged.of_lists(rows["vector"]).padded())
-                codes, factors = encode(units @ rotation(size, self.seed))
                 planes = np.random.default_rng([self.seed, size, 1]).standard_normal((n_bands, size, n_planes))
                 cells = np.column_stack([(units @ band > 0) @ (1 << np.arange(n_planes)) for band in planes])
-                packed = Ragged(codes.ravel(), np.arange(len(rows) + 1) * codes.shape[1]).to_binary()
-                names = [*rows.schema.names, "code", "factor", "cells"]
-                yield pa.record_batch([*rows.columns, packed, factors, rows_as_lists(cells)], names)
-
-    def linked_pairs(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the similar pairs that a tile is responsible for."""
-        slices, ids = tile["slice"].to_numpy(), tile["vec_id"].to_numpy()
+                coded = rows.drop_columns("vector")
+                for name, field in encode(units, self.seed)._asdict().items():
+                    stored = Ragged.of_matrix(field).to_binary() if field.ndim == 2 else pa.array(field, pa.float32())
+                    coded = coded.append_column(name, stored)
+                yield coded.append_column("cells", Ragged.of_matrix(cells).to_lists())
+
+    def possible_pairs(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Left and right places in a tile, and which pairs of them the codes leave open and no other tile has."""
+        slices, ids, size = tile["slice"].to_numpy(), tile["vec_id"].to_numpy(), tile["size"][0].as_py()
         left, right = (np.flatnonzero(slices == tile[side][0].as_py()) for side in ("row_slice", "column_slice"))
-        units = unit_rows(Ragged.of_lists(tile["vector"]).padded())
-        codes, factors = Ragged.of_bytes(tile["code"]).padded()[right], tile["factor"].to_numpy()[right]
-        bounds = error_bound(factors, units.shape[1], self.min_cosine, self.deviations)
-        estimates = estimate(units[left] @ rotation(units.shape[1], self.seed), codes, factors)
-        possible = estimates >= self.min_cosine - bounds
+        signs, levels = (Ragged.of_bytes(tile[name]).padded() for name in ("signs", "levels"))
+        codes = Codes(signs, tile["factor"].to_numpy(), levels, tile["step"].to_numpy())
+        sides = codes.take(left), codes.take(right)
+        bounds = error_bound(*sides, size, self.min_cosine, self.deviations)
+        possible = estimate(*sides, size) + bounds >= self.min_cosine
         if tile["row_slice"][0] == tile["column_slice"][0]:
             possible &= ids[left, None] < ids[right]
-
-        rows, columns = possible.any(axis=1), possible.any(axis=0)
-        left, right, possible = left[rows], right[columns], possible[np.ix_(rows, columns)]
+        left, right, possible = _without_unpaired(left, right, possible)
         for cells in Ragged.of_lists(tile["cells"]).padded().T[: tile["band"][0].as_py()]:
             possible &= cells[left, None] != cells[right]
-        found = np.nonzero(possible & (units[left] @ units[right].T >= self.min_cosine))
-        return left[found[0]], right[found[1]]
+        return _without_unpaired(left, right, possible)
+
+    def candidates(self, tile: pa.Table) -> pa.Table:
+        """The rows of a tile that are in a possible pair."""
+        left, right, _ = self.possible_pairs(tile)
+        return tile.take(np.union1d(left, right))
 
-    def summarize(self, tile: pa.Table) -> pa.Table:
+    def confirm(self, tile: pa.Table) -> pa.Table:
         """For each linked vector of a tile, the rows linked to it there, and the smallest id that they lead to."""
         tile = tile.sort_by("vec_id")
-        (a, b), ids, copies = self.linked_pairs(tile), tile["vec_id"].to_numpy(), tile["copies"].to_numpy()
+        left, right, possible = self.possible_pairs(tile)
+        units = unit_rows(Ragged.of_lists(tile["vector"]).padded())
+        found = np.nonzero(possible & (units[left] @ units[right].T >= self.min_cosine))
+        a, b, ids, copies = left[found[0]], right[found[1]], tile["vec_id"].to_numpy(), tile["copies"].to_numpy()
         n_links = (np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))).astype(np.int64)
         summary = {"vec_id": ids, "n_links": n_links, "smallest": ids[smallest_reachable(len(ids), a, b)]}
         return pa.table(summary).filter(n_links > 0)
 
 
+def _without_unpaired(left: np.ndarray, right: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, ...]:
+    rows, columns = pairs.any(axis=1), pairs.any(axis=0)
+    return left[rows], right[columns], pairs[np.ix_(rows, columns)]
+
+
 def _with_digests(embeddings: DataFrame) -> DataFrame:
     """The rows with a 128-bit digest of their label and vector, which is null if they cannot be linked."""
     vector = F.col("embedding").cast("array<double>")
@@ -112,7 +124,7 @@ def _tiles(distinct: DataFrame, method: CodedSearch) -> DataFrame:
     sized = distinct.withColumn("size", F.size("vector"))
     scopes = materialize(sized.groupBy("label", "size").agg(F.min("vec_id").alias("scope"), F.count("*").alias("n")))
     banding = method.banding(scopes.agg(F.max("n")).first()[0] or 0)
-    scoped = lookup(sized, scopes, ["label", "size"], "inner").select("vec_id", "copies", "scope", "vector")
+    scoped = lookup(sized, scopes, ["label", "size"], "inner").select("vec_id", "scope", "size", "vector")
     coded = materialize(scoped.mapInArrow(partial(method.code, banding), _CODED))
 
     placed = coded.select("*", F.posexplode("cells").alias("band", "cell"))
@@ -121,7 +133,8 @@ def _tiles(distinct: DataFrame, method: CodedSearch) -> DataFrame:
     meetings = lookup(placed, cells, _CELL, "inner").withColumns(
         {"slice": F.pmod(F.xxhash64("vec_id"), "n_slices"), "met": F.explode(F.expr("sequence(0, n_slices - 1)"))}
     )
-    return meetings.withColumns({"row_slice": F.least("slice", "met"), "column_slice": F.greatest("slice", "met")})
+    tile = {"row_slice": F.least("slice", "met"), "column_slice": F.greatest("slice", "met")}
+    return meetings.withColumns(tile).drop("met", "n_slices")
 
 
 def _groups(embeddings: DataFrame, method: CodedSearch) -> DataFrame:
@@ -130,8 +143,10 @@ def _groups(embeddings: DataFrame, method: CodedSearch) -> DataFrame:
     equals = rows.where("digest_1 IS NOT NULL").groupBy(*_DIGEST, "label", "vector")
     distinct = materialize(equals.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
 
-    keys, schema = [*_CELL, "row_slice", "column_slice"], "vec_id long, n_links long, smallest long"
-    found = materialize(map_tiles(_tiles(distinct, method), keys, method.summarize, schema))
+    tiles = _tiles(distinct, method)
+    candidates = materialize(map_tiles(tiles, _TILE, method.candidates, tiles.schema))
+    with_vectors = lookup(candidates, distinct.select("vec_id", "vector", "copies"), "vec_id", "inner")
+    found = materialize(map_tiles(with_vectors, _TILE, method.confirm, "vec_id long, n_links long, smallest long"))
     links = materialize(found.where("smallest < vec_id").selectExpr("vec_id AS a", "smallest AS b").distinct())
     counted = distinct.join(found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links")), "vec_id", "left")
     counted = counted.selectExpr(*_DIGEST, "vec_id", "coalesce(n_links, 0) + copies - 1 AS n_links")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidymart.llm.arrays import Ragged, mix, ranges, rows_as_lists
+from tidymart.llm.arrays import Ragged, mix, ranges
 from tidymart.llm.components import LINKS, smallest_linked, stars, with_component
 from tidymart.llm.corpus import sized_for_join, small_batches, texts_of
 from tidymart.llm.signatures import COORDINATE_BITS, least_matches, overlaps, shingle_sets, signatures
@@ -63,7 +63,7 @@ class MinHash:
         for batch in small_batches(batches):
             sets = shingle_sets(batch["text"], self.shingle_words)
             digests = [sets.reduce(np.add, values).view(np.int64) for values in (sets.values, mix(sets.values))]
-            tokens = rows_as_lists(signatures(sets, self.n_coordinates))
+            tokens = Ragged.of_matrix(signatures(sets, self.n_coordinates)).to_lists()
             names = ["doc_id", "n_shingles", *_DIGEST, "tokens"]
             yield pa.record_batch([batch["doc_id"], sets.lengths, *digests, tokens], names)
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidymart.llm.arrays import Ragged, rows_as_lists, run_starts
+from tidymart.llm.arrays import Ragged, run_starts
 from tidymart.llm.boosting import Forest, fit_forest
 from tidymart.llm.corpus import labelled_sample, per_text
 from tidymart.llm.words import shingles, split_words
@@ -77,18 +77,20 @@ def _statistics_matrix(texts: Ragged) -> np.ndarray:
     return np.column_stack(list(document_statistics(texts).values()))
 
 
+def _statistics_lists(texts: Ragged) -> pa.Array:
+    return Ragged.of_matrix(_statistics_matrix(texts)).to_lists()
+
+
 def fit_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality", *, max_rows: int = 50_000) -> Forest:
     """Learn the 0/1 column ``label`` of ``labels`` from the texts of at most ``max_rows`` labelled documents.
 
     Only their statistics are collected. Null labels and ids, and labels without a document, are passed over. With no
     label at all nothing speaks against any text, and every score is 1.
     """
-    statistics = per_text(lambda texts: rows_as_lists(_statistics_matrix(texts)), "array<double>", F.col("text"))
+    statistics = per_text(_statistics_lists, "array<double>", F.col("text"))
     sample = labelled_sample(docs, labels, [label], max_rows).select("doc_id", "targets", statistics.alias("row"))
     table = sample.groupBy("doc_id", "targets").agg(F.min("row").alias("row")).toArrow().sort_by("doc_id")
-    rows = Ragged.of_lists(table["row"])
-    matrix = rows.values.reshape(len(rows), rows.lengths.max(initial=0))
-    return fit_forest(matrix, Ragged.of_lists(table["targets"]).values)
+    return fit_forest(Ragged.of_lists(table["row"]).padded(), Ragged.of_lists(table["targets"]).values)
 
 
 def quality_score(model: Forest, text: Column) -> Column:
