@@ -7,9 +7,11 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, smallest_of_group, words
+from tidymart.llm import minhash
 from tidymart.llm.components import LINKS, smallest_linked
 from tidymart.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_groups
 from tidymart.llm.signatures import least_matches
+from tidymart.llm.tiles import map_tiles
 
 
 def all_pairs_groups(rows, size):
@@ -43,6 +45,29 @@ def test_groups_equal_those_of_all_pairs_around_the_threshold(request, session,
     assert_same_rows(groups, all_pairs_groups(rows, 4))
 
 
+@pytest.fixture
+def n_seated(monkeypatch):
+    """The number of rows that each pass sends to tiles."""
+    counts = []
+
+    def counting(tiles, *arguments):
+        counts.append(tiles.count())
+        return map_tiles(tiles, *arguments)
+
+    monkeypatch.setattr(minhash, "map_tiles", counting)
+    return counts
+
+
+def test_neither_a_template_nor_a_group_behind_an_unlike_head_makes_all_pairs_meet(spark, n_seated):
+    template, article = ([f"{kind}{place}" for place in range(83)] for kind in "ta")
+    pages = [template + [f"p{page}w{place}" for place in range(14 + page % 16)] for page in range(500)]
+    anthology, reprints = article + template[:40], [[*article, f"issue{issue}"] for issue in range(500)]
+    rows = list(enumerate(map(" ".join, [anthology, *reprints, *pages, pages[5] + ["more"], pages[30][:-2]])))
+    groups = near_duplicate_groups(documents(spark, rows), MinHash(4, slice_seats=8))
+    assert_same_rows(groups, all_pairs_groups(rows, 4))
+    assert sum(n_seated) < 30 * len(rows)
+
+
 def test_one_document_of_a_group_stays_as_do_null_ids_and_texts_without_words(spark):
     text = " ".join(words(random.Random(0), 80))
     staying = [(1, text), (1, text), (1, "another text"), (None, text), (4, None), (5, ""), (6, "")]

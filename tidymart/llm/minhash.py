@@ -6,12 +6,14 @@ the posting lists of prefix tokens are merged; the longer ones are skipped, and
 signatures (Li, Lu and Lu, "Efficient merging and filtering algorithms for approximate string searches", 2008). Pairs
 with enough collisions are confirmed on their full shingle sets.
 
-A list may hold a third of the corpus, so lists are merged in tiles of bounded size, in two passes. In the first, each
-document meets one tile of one list, which already connects nearly all of a group of copies. The second compares what
-is still apart in any list. Documents that are known to be connected are never compared, so a group costs work in
-proportion to its size, and no link between groups is passed over.
+A list may hold a third of the corpus, so lists are merged in tiles of bounded size. First each document meets one tile
+only, again and again while that keeps connecting large groups. Then whatever is still apart in any list is compared.
+Documents that are known to be connected never are, so a group of copies costs work in proportion to its size, and no
+link between groups is passed over. Pages of one template collide without being similar enough; where a list holds
+many such, the shingles that each has alone rule out their pairs in advance.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -21,16 +23,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidymart.llm import posting_lists as lists
 from tidymart.llm.arrays import Ragged, mix, ranges
 from tidymart.llm.components import LINKS, smallest_linked, stars, with_component
 from tidymart.llm.corpus import sized_for_join, small_batches, texts_of
+from tidymart.llm.own_shingles import count_own_shingles
 from tidymart.llm.signatures import COORDINATE_BITS, least_matches, overlaps, shingle_sets, signatures
 from tidymart.llm.tiles import map_tiles
+from tidymart.operators.frames import union_all
 from tidymart.operators.joins import lookup
 from tidymart.sources.parquet import materialize, materialize_step
 
 _DIGEST = ["digest_1", "digest_2"]
-_TILE = ["token", "row_slice", "column_slice"]
 _SHINGLES_PER_SEAT = 1024
 
 
@@ -103,79 +107,53 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
     return lookup(sketches.select("doc_id", *_DIGEST), repeated, _DIGEST, "inner").where("first < doc_id")
 
 
-def _probes(sketches: DataFrame, method: MinHash) -> DataFrame:
-    """The documents with enough shared tokens to have a candidate: those ``tokens``, rarest first, and their lists."""
-    postings = sketches.select("doc_id", F.explode("tokens").alias("token"))
-    lists = postings.groupBy("token").agg(F.count("*").alias("length"), F.min("doc_id").alias("head"))
-    shared = lookup(postings, materialize(lists.where("length > 1")), "token", "inner")
-    by_rarity = F.sort_array(F.collect_list(F.struct("length", "token", "head")))
-    probes = shared.groupBy("doc_id").agg(F.array_distinct(by_rarity).alias("lists"))
-    prefix = F.slice("lists", 1, F.size("lists") - method.min_matches + 1)
-    return probes.where(F.size("lists") >= method.min_matches).select(
-        "doc_id", F.col("lists.token").alias("tokens"), prefix.alias("prefix")
-    )
+def _thinned(postings: DataFrame, contents: DataFrame, method: MinHash) -> DataFrame:
+    """The postings of crowded lists without the documents whose own shingles rule out any link.
 
-
-def _first_tiles(probes: DataFrame, method: MinHash) -> DataFrame:
-    """Seat each document in one slice of its longest prefix list. The list's head joins every slice, to tie them."""
-    longest = probes.select("doc_id", "seats", F.inline(F.slice("prefix", -1, 1))).where("doc_id != head")
-    n_slices = F.pow(2, F.ceil(F.log2(F.ceil(F.col("length") * F.col("seats") / method.slice_seats)))).cast("long")
-    slice_no = F.pmod(F.xxhash64("doc_id"), n_slices).alias("slice")
-    seated = longest.select("token", slice_no, F.explode(F.array("doc_id", "head")).alias("member")).distinct()
-    tile = "token", "slice", "slice AS row_slice", "slice AS column_slice"
-    return seated.selectExpr("member AS doc_id", "member AS component_id", "0 AS n_rarer", *tile)
-
-
-def _open_lists(postings: DataFrame, method: MinHash) -> DataFrame:
-    """The lists that hold several components: the largest of them, and how many slices it and the others need.
-
-    Of lists with the same members only the rarest is kept, since it is responsible for all their pairs.
+    Of two similar sets, the smaller has at most (1 - t) / (1 + t) of its shingles for itself, where t is the least
+    similarity. So the documents with more, if still unlinked, become one party, named null.
     """
-    parts = postings.groupBy("length", "token", "component_id").agg(
-        F.sum("seats").alias("seats"), F.bit_xor(F.xxhash64("doc_id")).alias("members")
-    )
-    lists = parts.groupBy("length", "token").agg(
-        F.max(F.struct("seats", "component_id"))["component_id"].alias("largest"),
-        F.ceil(F.max("seats") / method.slice_seats).alias("n_largest"),
-        F.ceil((F.sum("seats") - F.max("seats")) / method.slice_seats).alias("n_others"),
-        F.bit_xor("members").alias("members"),
-    )
-    rarest = F.min(F.struct("length", "token"))["token"].alias("token")
-    return lists.where("n_others > 0").groupBy("members", "largest", "n_largest", "n_others").agg(rarest)
-
-
-def _remaining_tiles(probes: DataFrame, method: MinHash) -> DataFrame:
-    """Tiles in which each two components of a prefix list meet. Slices of its largest one never meet each other."""
-    postings = probes.select("doc_id", "component_id", "seats", F.posexplode("prefix").alias("n_rarer", "list"))
-    postings = postings.select("*", "list.length", "list.token").drop("list")
-    members = lookup(postings, materialize(_open_lists(postings, method)), "token", "inner")
-    in_largest, spread = F.col("component_id") == F.col("largest"), F.xxhash64("doc_id")
-    slice_no = F.when(in_largest, F.col("n_others") + F.pmod(spread, "n_largest")).otherwise(F.pmod(spread, "n_others"))
-    n_met = F.col("n_others") + F.when(in_largest, 0).otherwise(F.col("n_largest"))
-    seated = members.select("doc_id", "component_id", "n_rarer", "token", slice_no.alias("slice"), n_met.alias("n_met"))
-    meetings = seated.join(probes.select("doc_id", "tokens"), "doc_id").withColumn(
-        "met", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1))
-    )
-    tile = {"row_slice": F.least("slice", "met"), "column_slice": F.greatest("slice", "met")}
-    return meetings.withColumns(tile).drop("met", "n_met")
+    ids = sized_for_join(materialize(postings.select("doc_id").distinct()))
+    own = materialize(count_own_shingles(contents.join(ids, "doc_id", "left_semi"), method.shingle_words))
+    spare = (100 - method.min_percent) * F.col("n_shingles")
+    is_aloof = ((100 + method.min_percent) * F.col("n_own") > spare) & (F.col("component_id") == F.col("doc_id"))
+    hopeful = postings.join(sized_for_join(own), "doc_id").where(100 * F.col("n_own") <= spare)
+    return hopeful.withColumn("party", F.when(~is_aloof, F.col("party"))).drop("n_own")
 
 
 def _near_links(texts: DataFrame, sketches: DataFrame, method: MinHash) -> DataFrame:
     """Links that connect all similar ones among documents with different sets."""
-    probes = materialize_step(texts.sparkSession, lambda: _probes(sketches, method))
+    probes = materialize_step(texts.sparkSession, lambda: lists.find_probes(sketches, method.min_matches))
     probed = sized_for_join(probes.select("doc_id"))
-    sizes = sketches.join(probed, "doc_id", "left_semi").groupBy("doc_id")
-    seats = sizes.agg(F.ceil(F.max("n_shingles") / _SHINGLES_PER_SEAT).alias("seats"))
     contents = materialize(texts.join(probed, "doc_id", "left_semi").distinct().join(probes.drop("prefix"), "doc_id"))
-    probes = probes.join(sized_for_join(materialize(seats)), "doc_id")
+    sizes = sketches.join(probed, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+    sizes = materialize(sizes.withColumn("seats", F.ceil(F.col("n_shingles") / _SHINGLES_PER_SEAT)))
+    probes = probes.join(sized_for_join(sizes), "doc_id")
 
     def confirmed(tiles: DataFrame) -> DataFrame:
         filled = lookup(materialize(tiles.drop("tokens")), contents, "doc_id", "inner")
-        return map_tiles(filled, _TILE, method.confirm, LINKS)
-
-    connected = smallest_linked(materialize(confirmed(_first_tiles(probes, method))))
-    tiles = _remaining_tiles(with_component(probes, "doc_id", connected), method)
-    return connected.union(confirmed(map_tiles(tiles, _TILE, method.candidates, tiles.schema)))
+        return map_tiles(filled, lists.TILE, method.confirm, LINKS)
+
+    links, postings = confirmed(lists.first_tiles(probes, method.slice_seats)), lists.prefix_postings(probes)
+    to_compare, crowding = [], math.inf
+    while True:
+        connected = smallest_linked(materialize(links))
+        parties = with_component(postings, "doc_id", connected).withColumn("party", F.col("component_id"))
+        open_lists = lists.open_lists(parties, method.slice_seats)
+        members = materialize(lookup(parties, open_lists, "token", "inner", keys_like=postings))
+        to_compare.append(members.where(f"NOT {lists.CROWDED}"))
+        crowd = members.where(lists.CROWDED)
+        before, crowding = crowding, open_lists.where(lists.CROWDED).agg(F.sum("n_others")).first()[0]
+        if not crowding or crowding > before / 2:
+            break
+        links = connected.union(confirmed(lists.mixing_tiles(crowd, seed=len(to_compare))))
+        postings = crowd.select(postings.columns)
+
+    if crowding:
+        thinned = _thinned(crowd.select(parties.columns), contents, method)
+        to_compare.append(lookup(thinned, lists.open_lists(thinned, method.slice_seats), "token", "inner"))
+    tiles = lists.all_tiles(union_all(to_compare).join(probes.select("doc_id", "tokens"), "doc_id"))
+    return connected.union(confirmed(map_tiles(tiles, lists.TILE, method.candidates, tiles.schema)))
 
 
 def _groups(texts: DataFrame, method: MinHash) -> DataFrame:
