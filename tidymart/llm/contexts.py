@@ -55,17 +55,24 @@ class Contexts:
         """The node of each hash, or 0."""
         return np.maximum(self._index.get_indexer(hashes), 0)
 
-    def longest_suffixes(self, tokens: Ragged) -> np.ndarray:
-        """For each token, the deepest node that the tokens before it lead to."""
-        previous = np.roll(tokens.values, 1)
-        nodes = self.nodes_of(previous)
+    def own_nodes(self, names: np.ndarray) -> np.ndarray:
+        """For tokens as :meth:`locate` names them, the node of which each is the whole context, or 0."""
+        return np.where(names < len(self), names, 0).astype(np.intp)
+
+    def locate(self, tokens: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """For each token, its name and the deepest node that the tokens before it lead to.
+
+        A frequent token, being a context itself, is named by that node, which compresses far better than its hash.
+        """
+        own_nodes, previous = self.nodes_of(tokens.values), np.roll(tokens.values, 1)
+        nodes = np.roll(own_nodes, 1)
         places = np.flatnonzero(nodes)
         for depth in range(1, self.depths.max()):
             places = places[previous[places - (depth - 1)] != BOUNDARY]
             deeper = self.nodes_of(extend(self.hashes[nodes[places]], previous[places - depth]))
             places = places[deeper > 0]
             nodes[places] = deeper[deeper > 0]
-        return nodes
+        return np.where(own_nodes > 0, own_nodes.astype(np.uint64), tokens.values), nodes
 
     def nearest(self, wanted: np.ndarray) -> np.ndarray:
         """For each node, itself if it is flagged as wanted, else its nearest such ancestor, else 0."""
@@ -89,10 +96,10 @@ class Contexts:
     def buckets(self, nodes: np.ndarray, tokens: np.ndarray, n_buckets: int) -> np.ndarray:
         """Where the counts of tokens after these contexts live, together with those after all their suffixes.
 
-        That is by token. A frequent token, being a context itself, is also spread by the token before it, and its
-        overall count is kept with its node.
+        That is by token. A frequent one is also spread by the token before it, and its overall count is kept with its
+        own node.
         """
-        spread = np.where(self.nodes_of(tokens) > 0, self._last_tokens[nodes], np.uint64(0))
+        spread = np.where(self.own_nodes(tokens) > 0, self._last_tokens[nodes], np.uint64(0))
         return (extend(spread, tokens) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
 
 
@@ -162,7 +169,7 @@ class Smoothing:
 
     def overall_counts(self, table: CountTable, tokens: np.ndarray) -> np.ndarray:
         """How often each token occurs in training."""
-        own_nodes = self.contexts.nodes_of(tokens)
+        own_nodes = self.contexts.own_nodes(tokens)
         return np.where(own_nodes > 0, self.totals[own_nodes], table.get(tokens, np.zeros_like(own_nodes)))
 
     def probabilities(self, table: CountTable, tokens: np.ndarray, nodes: np.ndarray, left_out: int = 0) -> np.ndarray:

@@ -4,12 +4,13 @@ The tree has a node for each context that is frequent enough, and retains those
 from their parent's. A token is scored in its *state*: the longest retained suffix of the tokens before it.
 
 The nodes are few, by their least share, and every task gets them. Their next-token counts cover every word of the
-corpus and grow with it. They stay in a table of hash buckets, and tokens travel to their bucket to be scored. A task
-sends each bucket its share of a batch as compressed arrays, which costs a few bytes per token instead of a row.
+corpus and grow with it. They stay in a table of hash buckets. Tokens travel to their bucket to be scored, and what
+they add to each document travels on to that document's shard. Both ways a task sends each receiver its share as
+compressed arrays, which costs a few bytes per value instead of a row.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,9 +22,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidymart.llm.arrays import Ragged, run_starts
+from tidymart.llm.arrays import Ragged, mix, run_starts
 from tidymart.llm.contexts import Contexts, Counts, CountTable, Smoothing, context_hashes, distinct_pairs, tokens_of
-from tidymart.llm.corpus import count_shards, sized_for_join, small_batches, texts_of
+from tidymart.llm.corpus import batch_slices, count_shards, sized_for_join, small_batches, texts_of
 from tidymart.llm.tiles import map_tiles
 from tidymart.session import shuffle_partitions
 from tidymart.sources.parquet import materialize, materialize_step
@@ -31,9 +32,12 @@ from tidymart.sources.parquet import materialize, materialize_step
 BATCH_BYTES = 4 << 20
 
 _Two = tuple[np.ndarray, np.ndarray]
-_PACKED = {"tokens": np.uint64, "nodes": np.int32, "counts": np.int64, "doc_ids": np.int64}
+_PACKED_BYTES = 1 << 20
+_FIGURES = {"n_tokens": np.int64, "n_known": np.int64, "base_score": np.float64, "score": np.float64}
+_PACKED = {"tokens": np.uint64, "nodes": np.int32, "counts": np.int64, "doc_ids": np.int64, **_FIGURES}
 _COUNTS = "bucket long, tokens binary, nodes binary, counts binary"
 _EVENTS = "bucket long, tokens binary, nodes binary, doc_ids binary"
+_SHARES = "bucket long, doc_ids binary, n_tokens binary, n_known binary, base_score binary, score binary"
 _SUMS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -123,9 +127,8 @@ def _candidate_contexts(texts: DataFrame, settings: TreeSettings) -> Contexts:
 
 def _count(contexts: Broadcast, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, BATCH_BYTES):
-        tokens = tokens_of(batch["text"])
-        nodes = contexts.value.longest_suffixes(tokens)
-        entries = CountTable(Counts(tokens.values, nodes, np.ones(len(nodes)))).entries
+        tokens, nodes = contexts.value.locate(tokens_of(batch["text"]))
+        entries = CountTable(Counts(tokens, nodes, np.ones(len(nodes)))).entries
         buckets = contexts.value.buckets(entries.nodes, entries.tokens, n_buckets)
         yield _dealt(buckets, **entries._asdict())
 
@@ -155,7 +158,7 @@ def _sums_per_node(counts: DataFrame, n_nodes: int, measure: Callable[[CountTabl
 def _occurrences_and_kinds(contexts: Broadcast, table: CountTable) -> _Two:
     """Frequent tokens lie in many buckets, so after the empty context they are no kind of any one bucket."""
     tokens, nodes, counts = table.entries
-    return counts, (nodes > 0) | (contexts.value.nodes_of(tokens) == 0)
+    return counts, (nodes > 0) | (contexts.value.own_nodes(tokens) == 0)
 
 
 def _log_likelihoods(shared: Broadcast, table: CountTable) -> _Two:
@@ -195,8 +198,8 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
 def _placed(shared: Broadcast, n_buckets: int, texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
     """The tokens of texts, and the state and bucket of each."""
     (smoothing, states), tokens = shared.value, tokens_of(texts)
-    nodes = states[smoothing.contexts.longest_suffixes(tokens)]
-    return tokens, nodes, smoothing.contexts.buckets(nodes, tokens.values, n_buckets)
+    names, nodes = smoothing.contexts.locate(tokens)
+    return Ragged(names, tokens.offsets), states[nodes], smoothing.contexts.buckets(states[nodes], names, n_buckets)
 
 
 def _demand(shared: Broadcast, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,24 +218,29 @@ def _events(shared: Broadcast, n_buckets: int, batches: Iterator[pa.RecordBatch]
         yield _dealt(buckets[order], tokens=tokens.values[order], nodes=nodes[order], doc_ids=doc_ids)
 
 
-def _score_bucket(shared: Broadcast, tile: pa.Table) -> pa.Table:
-    smoothing, _ = shared.value
+def _per_document(doc_ids: np.ndarray, figures: Iterable[np.ndarray]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The distinct ids, and the sum of each of the ``_FIGURES`` for them."""
+    owners, distinct = pd.factorize(doc_ids)
+    sums = (np.bincount(owners, values) for values in figures)
+    return distinct, {name: values.astype(kind) for (name, kind), values in zip(_FIGURES.items(), sums, strict=True)}
+
+
+def _score_bucket(shared: Broadcast, n_shards: int, tile: pa.Table) -> pa.Table:
+    """What a bucket's tokens add to their documents, dealt to the documents' shards. Tokens are unpacked in parts."""
+    (smoothing, _), shares = shared.value, []
     table, events = _table_of(tile.filter(tile["counts"].is_valid())), tile.filter(tile["doc_ids"].is_valid())
-    tokens, nodes, pairs = distinct_pairs(_unpack(events, "tokens"), _unpack(events, "nodes"))
-    owners, doc_ids = pd.factorize(_unpack(events, "doc_ids"))
+    for part in (events[rows] for rows in batch_slices(events["doc_ids"], _PACKED_BYTES)):
+        tokens, nodes, pairs = distinct_pairs(_unpack(part, "tokens"), _unpack(part, "nodes"))
+        scores = [np.log10(smoothing.probabilities(table, tokens, given)) for given in (np.zeros_like(nodes), nodes)]
+        figures = np.ones(len(tokens)), smoothing.overall_counts(table, tokens) > 0, *scores
+        doc_ids, sums = _per_document(_unpack(part, "doc_ids"), (values[pairs] for values in figures))
+        shares.append(_dealt(mix(doc_ids.view(np.uint64)) % n_shards, doc_ids=doc_ids, **sums))
+    return pa.Table.from_batches(shares) if shares else pa.table({})
 
-    def per_document(values: np.ndarray) -> np.ndarray:
-        return np.bincount(owners, values[pairs], len(doc_ids)).astype(values.dtype)
 
-    return pa.table(
-        {
-            "doc_id": doc_ids,
-            "n_tokens": per_document(np.ones(len(tokens), np.int64)),
-            "n_known": per_document((smoothing.overall_counts(table, tokens) > 0).astype(np.int64)),
-            "base_score": per_document(np.log10(smoothing.probabilities(table, tokens, np.zeros_like(nodes)))),
-            "score": per_document(np.log10(smoothing.probabilities(table, tokens, nodes))),
-        }
-    )
+def _add_up(shard: pa.Table) -> pa.Table:
+    doc_ids, sums = _per_document(_unpack(shard, "doc_ids"), (_unpack(shard, name) for name in _FIGURES))
+    return pa.table({"doc_id": doc_ids, **sums})
 
 
 def _scores(texts: DataFrame, tree: SuffixTree, tile_tokens: int) -> DataFrame:
@@ -242,11 +250,14 @@ def _scores(texts: DataFrame, tree: SuffixTree, tile_tokens: int) -> DataFrame:
     slices = demand.groupBy("bucket").agg(F.ceil(F.sum("n_tokens") / tile_tokens).alias("n_slices"))
     slices = sized_for_join(materialize(slices))
     events = texts.mapInArrow(partial(_events, shared, tree.n_buckets), _EVENTS)
-    asking = events.join(slices, "bucket").withColumn("slice", F.pmod(F.xxhash64("doc_ids"), "n_slices"))
+    # A task that runs again may cut its batches differently, so all its tokens for a bucket take the same slice.
+    asking = events.withColumn("task", F.spark_partition_id()).join(slices, "bucket")
+    asking = asking.withColumn("slice", F.col("task") % F.col("n_slices")).drop("task")
     answering = tree.counts.join(slices, "bucket").withColumn("slice", F.explode(F.expr("sequence(0, n_slices - 1)")))
     tiles = asking.unionByName(answering, allowMissingColumns=True)
-    sums = map_tiles(tiles, ["bucket", "slice"], partial(_score_bucket, shared), _SUMS)
-    return sums.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in sums.columns[1:]])
+    n_shards = slices.agg(F.sum("n_slices")).first()[0]
+    shares = map_tiles(tiles, ["bucket", "slice"], partial(_score_bucket, shared, n_shards), _SHARES)
+    return map_tiles(shares, ["bucket"], _add_up, _SUMS)
 
 
 def score_documents(docs: DataFrame, tree: SuffixTree, tile_tokens: int = 2_000_000) -> DataFrame:
