@@ -14,6 +14,7 @@ from tidymart.llm.quality import QUALITY_THRESHOLD, fit_quality_model, quality_s
 from tidymart.llm.search import quantize, top_inner_products
 from tidymart.llm.suffix_tree import fit_suffix_tree, score_documents
 from tidymart.llm.toxicity import TOXICITY_THRESHOLD, ToxicityModel, fit_toxicity_model, toxicity_scores
+from tidymart.sources.files import Scratch
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,5 +91,8 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a suffix tree, with a fifth of them ``held_out`` from learning."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(5, 1)
-    scores = score_documents(docs, fit_suffix_tree(docs.where(~held_out)))
+    with Scratch(spark).gathering() as model_tables:
+        tree = fit_suffix_tree(docs.where(~held_out))
+    scores = score_documents(docs, tree)
+    model_tables.release()
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

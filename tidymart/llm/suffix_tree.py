@@ -5,19 +5,17 @@ from their parent's. A token is scored in its *state*: the longest retained suff
 
 The nodes are few, by their least share, and every task gets them. Their next-token counts cover every word of the
 corpus and grow with it. They stay in a table of hash buckets. Tokens travel to their bucket to be scored, and what
-they add to each document travels on to that document's shard. Both ways a task sends each receiver its share as
-compressed arrays, which costs a few bytes per value instead of a row.
+they add to each document travels on to that document's shard. Both ways they go in :mod:`.parcels`.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +23,7 @@ from pyspark.sql import functions as F
 from tidymart.llm.arrays import Ragged, mix, run_starts
 from tidymart.llm.contexts import Contexts, Counts, CountTable, Smoothing, context_hashes, distinct_pairs, tokens_of
 from tidymart.llm.corpus import batch_slices, count_shards, sized_for_join, small_batches, texts_of
+from tidymart.llm.parcels import Parcels
 from tidymart.llm.tiles import map_tiles
 from tidymart.session import shuffle_partitions
 from tidymart.sources.parquet import materialize, materialize_step
@@ -34,10 +33,9 @@ BATCH_BYTES = 4 << 20
 _Two = tuple[np.ndarray, np.ndarray]
 _PACKED_BYTES = 1 << 20
 _FIGURES = {"n_tokens": np.int64, "n_known": np.int64, "base_score": np.float64, "score": np.float64}
-_PACKED = {"tokens": np.uint64, "nodes": np.int32, "counts": np.int64, "doc_ids": np.int64, **_FIGURES}
-_COUNTS = "bucket long, tokens binary, nodes binary, counts binary"
-_EVENTS = "bucket long, tokens binary, nodes binary, doc_ids binary"
-_SHARES = "bucket long, doc_ids binary, n_tokens binary, n_known binary, base_score binary, score binary"
+_COUNTS = Parcels({"tokens": np.uint64, "nodes": np.int32, "counts": np.int64})
+_EVENTS = Parcels({"tokens": np.uint64, "nodes": np.int32, "doc_ids": np.int64})
+_SHARES = Parcels({"doc_ids": np.int64, **_FIGURES})
 _SUMS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -72,25 +70,8 @@ class SuffixTree:
     n_buckets: int
 
 
-def _pack(name: str, values: np.ndarray) -> bytes:
-    return zstandard.compress(values.astype(_PACKED[name]).tobytes(), 1)
-
-
-def _unpack(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
-    return np.frombuffer(b"".join(map(zstandard.decompress, rows[name].to_pylist())), _PACKED[name])
-
-
 def _table_of(rows: pa.Table | pa.RecordBatch) -> CountTable:
-    return CountTable(Counts(*(_unpack(rows, name) for name in Counts._fields)))
-
-
-def _dealt(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """A row per bucket, with its part of each column packed."""
-    order = np.argsort(buckets, kind="stable")
-    starts = run_starts(buckets[order])
-    parts = {name: np.split(values[order], starts[1:]) for name, values in columns.items()}
-    packed = {name: [_pack(name, part) for part in parts[name]] for name in columns}
-    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64), **packed})
+    return CountTable(Counts(*_COUNTS.open(rows)))
 
 
 def _nominate(settings: TreeSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,14 +111,14 @@ def _count(contexts: Broadcast, n_buckets: int, batches: Iterator[pa.RecordBatch
         tokens, nodes = contexts.value.locate(tokens_of(batch["text"]))
         entries = CountTable(Counts(tokens, nodes, np.ones(len(nodes)))).entries
         buckets = contexts.value.buckets(entries.nodes, entries.tokens, n_buckets)
-        yield _dealt(buckets, **entries._asdict())
+        yield _COUNTS.deal(buckets, *entries)
 
 
 def _merge(bucket: pa.Table, contexts: Broadcast | None = None) -> pa.Table:
     """A bucket's counts as one row. Given the contexts, it also has the counts after all shorter suffixes."""
     table = _table_of(bucket).rolled_up(contexts.value) if contexts else _table_of(bucket)
-    packed = {name: [_pack(name, values)] for name, values in table.entries._asdict().items()}
-    return pa.table({"bucket": bucket["bucket"][:1], **packed})
+    same_bucket = np.full(len(table.entries.tokens), bucket["bucket"][0].as_py())
+    return pa.Table.from_batches([_COUNTS.deal(same_bucket, *table.entries)])
 
 
 def _sums_per_node(counts: DataFrame, n_nodes: int, measure: Callable[[CountTable], _Two]) -> _Two:
@@ -179,11 +160,11 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     n_buckets = max(count_shards(texts, settings.bucket_bytes), shuffle_partitions(spark))
     contexts = _candidate_contexts(texts, settings)
     shared = spark.sparkContext.broadcast(contexts)
-    counted = texts.mapInArrow(partial(_count, shared, n_buckets), _COUNTS)
+    counted = texts.mapInArrow(partial(_count, shared, n_buckets), _COUNTS.schema)
     if n_buckets > settings.fan_in:
         parts = counted.withColumn("part", F.spark_partition_id() % math.ceil(n_buckets / settings.fan_in))
-        counted = map_tiles(parts, ["bucket", "part"], _merge, _COUNTS)
-    counts = materialize(map_tiles(counted, ["bucket"], partial(_merge, contexts=shared), _COUNTS))
+        counted = map_tiles(parts, ["bucket", "part"], _merge, _COUNTS.schema)
+    counts = materialize(map_tiles(counted, ["bucket"], partial(_merge, contexts=shared), _COUNTS.schema))
 
     totals, kinds = _sums_per_node(counts, len(contexts), partial(_occurrences_and_kinds, shared))
     kinds[0] += np.count_nonzero(contexts.depths == 1)
@@ -215,14 +196,14 @@ def _events(shared: Broadcast, n_buckets: int, batches: Iterator[pa.RecordBatch]
         tokens, nodes, buckets = _placed(shared, n_buckets, batch["text"])
         order = np.argsort(tokens.values)
         doc_ids = batch["doc_id"].to_numpy()[tokens.owners[order]]
-        yield _dealt(buckets[order], tokens=tokens.values[order], nodes=nodes[order], doc_ids=doc_ids)
+        yield _EVENTS.deal(buckets[order], tokens.values[order], nodes[order], doc_ids)
 
 
-def _per_document(doc_ids: np.ndarray, figures: Iterable[np.ndarray]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The distinct ids, and the sum of each of the ``_FIGURES`` for them."""
+def _per_document(doc_ids: np.ndarray, *figures: np.ndarray) -> list[np.ndarray]:
+    """The distinct ids, and for them the sum of each of the ``_FIGURES``."""
     owners, distinct = pd.factorize(doc_ids)
-    sums = (np.bincount(owners, values) for values in figures)
-    return distinct, {name: values.astype(kind) for (name, kind), values in zip(_FIGURES.items(), sums, strict=True)}
+    typed = zip(figures, _FIGURES.values(), strict=True)
+    return [distinct, *[np.bincount(owners, values).astype(kind) for values, kind in typed]]
 
 
 def _score_bucket(shared: Broadcast, n_shards: int, tile: pa.Table) -> pa.Table:
@@ -230,17 +211,17 @@ def _score_bucket(shared: Broadcast, n_shards: int, tile: pa.Table) -> pa.Table:
     (smoothing, _), shares = shared.value, []
     table, events = _table_of(tile.filter(tile["counts"].is_valid())), tile.filter(tile["doc_ids"].is_valid())
     for part in (events[rows] for rows in batch_slices(events["doc_ids"], _PACKED_BYTES)):
-        tokens, nodes, pairs = distinct_pairs(_unpack(part, "tokens"), _unpack(part, "nodes"))
+        tokens, nodes, doc_ids = _EVENTS.open(part)
+        tokens, nodes, pairs = distinct_pairs(tokens, nodes)
         scores = [np.log10(smoothing.probabilities(table, tokens, given)) for given in (np.zeros_like(nodes), nodes)]
         figures = np.ones(len(tokens)), smoothing.overall_counts(table, tokens) > 0, *scores
-        doc_ids, sums = _per_document(_unpack(part, "doc_ids"), (values[pairs] for values in figures))
-        shares.append(_dealt(mix(doc_ids.view(np.uint64)) % n_shards, doc_ids=doc_ids, **sums))
+        doc_ids, *sums = _per_document(doc_ids, *[values[pairs] for values in figures])
+        shares.append(_SHARES.deal(mix(doc_ids.view(np.uint64)) % n_shards, doc_ids, *sums))
     return pa.Table.from_batches(shares) if shares else pa.table({})
 
 
 def _add_up(shard: pa.Table) -> pa.Table:
-    doc_ids, sums = _per_document(_unpack(shard, "doc_ids"), (_unpack(shard, name) for name in _FIGURES))
-    return pa.table({"doc_id": doc_ids, **sums})
+    return pa.table(_per_document(*_SHARES.open(shard)), ["doc_id", *_FIGURES])
 
 
 def _scores(texts: DataFrame, tree: SuffixTree, tile_tokens: int) -> DataFrame:
@@ -249,14 +230,14 @@ def _scores(texts: DataFrame, tree: SuffixTree, tile_tokens: int) -> DataFrame:
     demand = texts.select("text").mapInArrow(partial(_demand, shared, tree.n_buckets), "bucket long, n_tokens long")
     slices = demand.groupBy("bucket").agg(F.ceil(F.sum("n_tokens") / tile_tokens).alias("n_slices"))
     slices = sized_for_join(materialize(slices))
-    events = texts.mapInArrow(partial(_events, shared, tree.n_buckets), _EVENTS)
+    events = texts.mapInArrow(partial(_events, shared, tree.n_buckets), _EVENTS.schema)
     # A task that runs again may cut its batches differently, so all its tokens for a bucket take the same slice.
     asking = events.withColumn("task", F.spark_partition_id()).join(slices, "bucket")
     asking = asking.withColumn("slice", F.col("task") % F.col("n_slices")).drop("task")
     answering = tree.counts.join(slices, "bucket").withColumn("slice", F.explode(F.expr("sequence(0, n_slices - 1)")))
     tiles = asking.unionByName(answering, allowMissingColumns=True)
     n_shards = slices.agg(F.sum("n_slices")).first()[0]
-    shares = map_tiles(tiles, ["bucket", "slice"], partial(_score_bucket, shared, n_shards), _SHARES)
+    shares = map_tiles(tiles, ["bucket", "slice"], partial(_score_bucket, shared, n_shards), _SHARES.schema)
     return map_tiles(shares, ["bucket"], _add_up, _SUMS)
 
 
