@@ -1,11 +1,12 @@
 """One cleaning step applied to a whole table, to see its effect alone. The defaults follow the cleaning jobs."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidymart.functions.numbers import strict_int
-from tidymart.functions.times import STANDARD_FORMATS, format_timestamp
+from tidymart.functions.times import STANDARD_FORMATS, format_timestamp, parse_timestamp
 from tidymart.layouts import LAYOUTS, ORDER_TIMES, PURCHASED, REVIEW_COMMENTS, REVIEW_TIMES
 from tidymart.operators import columns, duplicates, missing
 from tidymart.plans.preparation.rules import parse_times, parsed_orders
@@ -43,12 +44,14 @@ def drop_columns(
 
 def parse_order_times(spark: SparkSession, data_dir: str, time_formats: Sequence[str] = STANDARD_FORMATS) -> DataFrame:
     """All order rows with their five times parsed in place. Text that fits no format becomes null."""
-    return parse_times(load(spark, data_dir, "shop_orders"), ORDER_TIMES, time_formats)
+    parse = partial(parse_timestamp, formats=time_formats)
+    return columns.replace_columns(load(spark, data_dir, "shop_orders"), ORDER_TIMES, parse)
 
 
 def parse_review_times(spark: SparkSession, data_dir: str, time_formats: Sequence[str] = STANDARD_FORMATS) -> DataFrame:
     """All review rows with their two times parsed in place."""
-    return parse_times(load(spark, data_dir, "order_reviews"), REVIEW_TIMES, time_formats)
+    parse = partial(parse_timestamp, formats=time_formats)
+    return columns.replace_columns(load(spark, data_dir, "order_reviews"), REVIEW_TIMES, parse)
 
 
 def add_order_time_texts(spark: SparkSession, data_dir: str) -> DataFrame:
