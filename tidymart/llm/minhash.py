@@ -123,7 +123,8 @@ def _thinned(postings: DataFrame, contents: DataFrame, method: MinHash) -> DataF
 
 def _near_links(texts: DataFrame, sketches: DataFrame, method: MinHash) -> DataFrame:
     """Links that connect all similar ones among documents with different sets."""
-    probes = materialize_step(texts.sparkSession, lambda: lists.find_probes(sketches, method.min_matches))
+    index = sketches.select("doc_id", F.explode("tokens").alias("token"))
+    probes = materialize_step(texts.sparkSession, lambda: lists.find_probes(index, method.min_matches))
     probed = sized_for_join(probes.select("doc_id"))
     contents = materialize(texts.join(probed, "doc_id", "left_semi").distinct().join(probes.drop("prefix"), "doc_id"))
     sizes = sketches.join(probed, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
@@ -140,7 +141,7 @@ def _near_links(texts: DataFrame, sketches: DataFrame, method: MinHash) -> DataF
         connected = smallest_linked(materialize(links))
         parties = with_component(postings, "doc_id", connected).withColumn("party", F.col("component_id"))
         open_lists = lists.open_lists(parties, method.slice_seats)
-        members = materialize(lookup(parties, open_lists, "token", "inner", keys_like=postings))
+        members = materialize(lookup(parties, open_lists, "token", "inner", keys_like=index))
         to_compare.append(members.where(f"NOT {lists.CROWDED}"))
         crowd = members.where(lists.CROWDED)
         before, crowding = crowding, open_lists.where(lists.CROWDED).agg(F.sum("n_others")).first()[0]
@@ -151,7 +152,8 @@ def _near_links(texts: DataFrame, sketches: DataFrame, method: MinHash) -> DataF
 
     if crowding:
         thinned = _thinned(crowd.select(parties.columns), contents, method)
-        to_compare.append(lookup(thinned, lists.open_lists(thinned, method.slice_seats), "token", "inner"))
+        open_lists = lists.open_lists(thinned, method.slice_seats)
+        to_compare.append(lookup(thinned, open_lists, "token", "inner", keys_like=index))
     tiles = lists.all_tiles(union_all(to_compare).join(probes.select("doc_id", "tokens"), "doc_id"))
     return connected.union(confirmed(map_tiles(tiles, lists.TILE, method.candidates, tiles.schema)))
 

@@ -15,12 +15,11 @@ TILE = ["token", "row_slice", "column_slice"]
 CROWDED = "n_others > 1"
 
 
-def find_probes(sketches: DataFrame, min_matches: int) -> DataFrame:
-    """The documents with enough shared tokens to have a candidate.
+def find_probes(postings: DataFrame, min_matches: int) -> DataFrame:
+    """From rows of ``doc_id`` and ``token``, the documents with enough shared tokens to have a candidate.
 
     Each has those ``tokens``, rarest first, and in ``prefix`` the lists of as many of them as any candidate must touch.
     """
-    postings = sketches.select("doc_id", F.explode("tokens").alias("token"))
     lists = postings.groupBy("token").agg(F.count("*").alias("length"), F.min("doc_id").alias("head"))
     shared = lookup(postings, materialize(lists.where("length > 1")), "token", "inner")
     by_rarity = F.sort_array(F.collect_list(F.struct("length", "token", "head")))
