@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER = r"\A[+-]?\d++\z"
+_SAVED_INTEGER = r"\A[+-]?\d++(?:\.0*+)?\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _DECIMAL_PARTS = r"\A([+-]?)(\d*+)\.?(\d*+)[eE]?(.*+)"
 _BOOLEAN = r"(?i)\A(?:true|false)\z"
@@ -20,6 +21,11 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
+def parse_saved_integer(text: Column) -> Column:
+    """Like :func:`parse_integer`, but the digits may end in ``.0``, as after a detour through floating point."""
+    return F.when(text.rlike(_SAVED_INTEGER), F.substring_index(text, ".", 1).try_cast("bigint"))
+
+
 def parse_whole(text: Column) -> Column:
     """A decimal number whose exact value is whole, such as ``42.0`` or ``4.2e1``, as a bigint; else null.
 
@@ -31,7 +37,7 @@ def parse_whole(text: Column) -> Column:
     n_zeros = point - F.length(digits)
     shifted = F.when(n_zeros.between(0, 18), F.concat(sign, digits, F.repeat(F.lit("0"), n_zeros.cast("int"))))
     exact = F.when(digits == "", 0).otherwise(shifted.try_cast("bigint"))
-    return F.coalesce(parse_integer(text), F.when(text.rlike(_DECIMAL), exact))
+    return F.coalesce(parse_saved_integer(text), F.when(text.rlike(_DECIMAL), exact))
 
 
 def parse_boolean(text: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tidymart.functions.names import column
-from tidymart.functions.numbers import PARSERS, parse_whole
+from tidymart.functions.numbers import PARSERS, parse_saved_integer
 from tidymart.operators.columns import data_columns, require_columns
 from tidymart.operators.missing import null_missing
 
@@ -28,7 +28,8 @@ def _converted(name: str, kind: str) -> Column:
         raise ValueError(f"Cannot read {name} as {kind}; the types are {['string', *PARSERS]}")
     text = column(name)
     failure = F.raise_error(F.concat(F.lit(f"Column {name} holds a value that is no {kind}: "), text))
-    return F.when(text.isNotNull(), F.coalesce((parse_whole if kind == "bigint" else PARSERS[kind])(text), failure))
+    parse = parse_saved_integer if kind == "bigint" else PARSERS[kind]
+    return F.when(text.isNotNull(), F.coalesce(parse(text), failure))
 
 
 def apply_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
