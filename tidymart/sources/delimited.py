@@ -55,7 +55,9 @@ def read_fields(spark: SparkSession, path: str, separator: str | None = None) ->
     records = lines.records()
     separator, names = _read_header(records, lines.start_alike, path)
 
-    split = records.where("NOT is_header").withColumn("fields", split_fields(F.col("text"), F.lit(separator)))
+    # Unquoting takes a lambda, which would break the scan's generated code in three.
+    fields = split_fields(F.col("text"), F.lit(separator)) if lines.has_quotes else F.split("text", separator)
+    split = records.where("NOT is_header").withColumn("fields", fields)
     complaint = F.format_string(f"The record in line %d has more than {len(names)} fields", F.col("line_no") + 1)
     checked = F.when(F.size("fields") > len(names), F.raise_error(complaint)).otherwise(F.col("fields"))
     # Going through a generator stops later filters from repeating the split for each column they test.

@@ -15,7 +15,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tidymart.functions.delimited import SEPARATORS, ends_inside_quotes
@@ -142,6 +142,7 @@ class DelimitedLines:
             F.min(filled_id).alias("filled_id"),
             F.min_by(has_tab, filled_id).alias("is_tab"),
             F.min_by(F.xxhash64(text), filled_id).alias("header_hash"),
+            F.bool_or(text.contains('"')).alias("has_quotes"),
             *[F.bool_or(spans(sign)).alias(f"spans_{name}") for name, sign in SEPARATORS.items()],
         )
         splits = with_offset(materialize(counted), [F.col(name) for name in _SPLIT], "n_lines")
@@ -155,6 +156,7 @@ class DelimitedLines:
             F.min("offset").over(file).alias("file_start"),
             F.expr("header.no AS header_no"),
             "header.header_hash",
+            "has_quotes",
             F.expr("coalesce(header.is_tab, false) AS is_tab"),
             F.expr("if(header.is_tab, spans_tab, spans_comma) AS spans"),
         )
@@ -165,14 +167,15 @@ class DelimitedLines:
         The figures are broadcast, as a shuffle would lose the order. They are some 60 bytes for each file split, far
         less than Spark itself holds of that split to plan its task.
         """
-        figures = F.broadcast(splits.drop("file_path", "file_block_start", "header_hash", "spans"))
+        figures = F.broadcast(splits.drop("file_path", "file_block_start", "header_hash", "has_quotes", "spans"))
         placed = self._lines.select(F.xxhash64(*_SPLIT).alias("split"), "id", "text").join(figures, "split", "left")
         changed = F.raise_error("A delimited file changed while it was being read")
         return placed.withColumn("line_no", F.col("id") + F.coalesce("shift", changed))
 
     @cached_property
-    def _overview(self) -> tuple[bool, bool]:
-        return self._splits.agg(F.bool_or("spans"), F.min("header_hash") == F.max("header_hash")).first()
+    def _overview(self) -> Row:
+        figures = "any(spans) AS spans", "any(has_quotes) AS has_quotes", "min(header_hash) = max(header_hash) AS alike"
+        return self._splits.selectExpr(*figures).first()
 
     @cached_property
     def _quoted_splits(self) -> DataFrame:
@@ -205,12 +208,17 @@ class DelimitedLines:
     @property
     def spans_lines(self) -> bool:
         """Whether any record goes on beyond its line."""
-        return bool(self._overview[0])
+        return bool(self._overview.spans)
+
+    @property
+    def has_quotes(self) -> bool:
+        """Whether any line holds a double quote."""
+        return bool(self._overview.has_quotes)
 
     @property
     def start_alike(self) -> bool:
         """Whether all files that are not empty begin with the same line."""
-        return bool(self._overview[1])
+        return bool(self._overview.alike)
 
     def files(self) -> DataFrame:
         """Per file with any line: ``file_path``, ``file_start``, ``separator``, and whether it ``is_cut_off``."""
