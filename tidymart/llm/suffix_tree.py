@@ -12,6 +12,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,10 @@ BATCH_BYTES = 4 << 20
 
 _Two = tuple[np.ndarray, np.ndarray]
 _PACKED_BYTES = 1 << 20
+_BATCHES_AT_ONCE = 32
+_ROUNDING = 1 - 1e-9
 _FIGURES = {"n_tokens": np.int64, "n_known": np.int64, "base_score": np.float64, "score": np.float64}
+_NOMINEES = Parcels({"depth": np.int64, "hash": np.int64, "parent": np.int64, "excess": np.float64})
 _COUNTS = Parcels({"tokens": np.uint64, "nodes": np.int32, "counts": np.int64})
 _EVENTS = Parcels({"tokens": np.uint64, "nodes": np.int32, "doc_ids": np.int64})
 _SHARES = Parcels({"doc_ids": np.int64, **_FIGURES})
@@ -74,31 +78,50 @@ def _table_of(rows: pa.Table | pa.RecordBatch) -> CountTable:
     return CountTable(Counts(*_COUNTS.open(rows)))
 
 
-def _nominate(settings: TreeSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The contexts of each batch, each with what its count exceeds half the least share by. Depth 0 has the rest."""
-    for batch in small_batches(batches, BATCH_BYTES):
-        tokens = tokens_of(batch["text"])
-        allowance = settings.min_share / 2 * len(tokens.values)
-        yield pa.record_batch({"depth": [0], "hash": [0], "parent": [0], "excess": [allowance]})
-        for depth, (hashes, parents) in enumerate(context_hashes(tokens, settings.max_depth), 1):
-            order = np.argsort(hashes)
-            starts = run_starts(hashes[order])
-            excess = np.diff(starts, append=len(order)) - allowance
-            examples = order[starts[excess > 0]]
-            named = {"hash": hashes[examples].view(np.int64), "parent": parents[examples].view(np.int64)}
-            yield pa.record_batch({"depth": np.full(len(examples), depth), **named, "excess": excess[excess > 0]})
-
-
-def _candidate_contexts(texts: DataFrame, settings: TreeSettings) -> Contexts:
+def _nominees(texts: pa.Array, settings: TreeSettings) -> Iterator[pa.Table]:
+    """The contexts of a batch, each with what its count exceeds half the least share by. Depth 0 has that allowance."""
+    tokens = tokens_of(texts)
+    allowance = settings.min_share / 2 * len(tokens.values)
+    yield pa.table({"depth": [0], "hash": [0], "parent": [0], "excess": [allowance]})
+    for depth, (hashes, parents) in enumerate(context_hashes(tokens, settings.max_depth), 1):
+        order = np.argsort(hashes)
+        starts = run_starts(hashes[order])
+        excess = np.diff(starts, append=len(order)) - allowance
+        examples = order[starts[excess > 0]]
+        named = {"hash": hashes[examples].view(np.int64), "parent": parents[examples].view(np.int64)}
+        yield pa.table({"depth": np.full(len(examples), depth), **named, "excess": excess[excess > 0]})
+
+
+def _summed(nominees: pa.Table) -> pa.Table:
+    totals = nominees.group_by(["depth", "hash", "parent"], use_threads=False).aggregate([("excess", "sum")])
+    return totals.rename_columns({"excess_sum": "excess"}).select(nominees.column_names)
+
+
+def _nominate(settings: TreeSettings, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = (pa.concat_tables(_nominees(batch["text"], settings)) for batch in small_batches(batches, BATCH_BYTES))
+    while some := list(islice(found, _BATCHES_AT_ONCE)):
+        nominees = _summed(pa.concat_tables(some))
+        yield _NOMINEES.deal(nominees["hash"].to_numpy() % n_buckets, *[values.to_numpy() for values in nominees])
+
+
+def _shortlist(least_excess: float, bucket: pa.Table) -> pa.Table:
+    nominees = _summed(pa.table(_NOMINEES.open(bucket), list(_NOMINEES.fields)))
+    return nominees.filter((nominees["excess"].to_numpy() >= least_excess) | (nominees["depth"].to_numpy() == 0))
+
+
+def _candidate_contexts(texts: DataFrame, settings: TreeSettings, n_buckets: int) -> Contexts:
     """All contexts that are frequent enough, and some rarer ones: at most ``2 / min_share`` of each depth.
 
     Batches report only the counts above an allowance, so rare contexts never reach the shuffle. All allowances add up
-    to half the least share, which is the most that a context's count can be short by.
+    to half the least share, which is the most that a context's count can be short by. So a context that is frequent
+    enough keeps at least half of its count.
     """
-    nominated = texts.mapInArrow(partial(_nominate, settings), "depth long, hash long, parent long, excess double")
-    summed = materialize(nominated.groupBy("depth", "hash", "parent").agg(F.sum("excess").alias("excess")))
+    nominated = texts.mapInArrow(partial(_nominate, settings, n_buckets), _NOMINEES.schema)
+    shortlist = partial(_shortlist, settings.min_count / 2 * _ROUNDING)
+    summed = map_tiles(nominated, ["bucket"], shortlist, "depth long, hash long, parent long, excess double")
+    summed = materialize(summed)
     allowance = summed.where("depth = 0").agg(F.sum("excess")).first()[0] or 0.0
-    least = max(allowance, settings.min_count - allowance) * (1 - 1e-9)
+    least = max(allowance, settings.min_count - allowance) * _ROUNDING
     found = summed.where((F.col("depth") > 0) & (F.col("excess") >= least)).toArrow()
     found = found.sort_by([("depth", "ascending"), ("hash", "ascending")])
     depths, hashes, parents = (np.append(0, found[name].to_numpy()) for name in ("depth", "hash", "parent"))
@@ -158,7 +181,7 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     """
     spark, texts = docs.sparkSession, texts_of(docs).select("text")
     n_buckets = max(count_shards(texts, settings.bucket_bytes), shuffle_partitions(spark))
-    contexts = _candidate_contexts(texts, settings)
+    contexts = _candidate_contexts(texts, settings, n_buckets)
     shared = spark.sparkContext.broadcast(contexts)
     counted = texts.mapInArrow(partial(_count, shared, n_buckets), _COUNTS.schema)
     if n_buckets > settings.fan_in:
