@@ -7,14 +7,13 @@ teach the two classifiers. All stages but the last return the columns that they
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidymart.llm.corpus import read_corpus_table
+from tidymart.llm.corpus import for_corpora, read_corpus_table
 from tidymart.llm.jobs import quality_model, toxicity_model
 from tidymart.llm.line_dedup import drop_repeated_lines
 from tidymart.llm.minhash import drop_near_duplicates
 from tidymart.llm.packing import pack_documents
 from tidymart.llm.quality import drop_low_quality
 from tidymart.llm.toxicity import drop_toxic
-from tidymart.session import with_library
 from tidymart.sources.files import scratch_folder
 from tidymart.sources.parquet import write_table
 
@@ -31,19 +30,19 @@ def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the blocks of lines that an earlier document holds, drop what loses every line, and recount characters."""
-    with_library(spark)
+    for_corpora(spark)
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose five-word shingles are at least 80% alike. Texts without words stay."""
-    with_library(spark)
+    for_corpora(spark)
     return drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every token into sequences of up to 1,024: a row per piece of a document, with its ids."""
-    with_library(spark)
+    for_corpora(spark)
     return pack_documents(docs)
 
 

@@ -1,5 +1,6 @@
 """Numpy helpers for the batch of rows that one task holds."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -74,6 +75,12 @@ class Ragged:
         """The rows of a matrix."""
         return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
+    @classmethod
+    def concatenate(cls, parts: Sequence["Ragged"]) -> "Ragged":
+        """The rows of one or more parts."""
+        lengths = np.concatenate([part.lengths for part in parts])
+        return cls(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -37,9 +37,13 @@ class Codec:
     def encoder(self) -> CachingEncoder:
         """Splits texts by ``SPLIT_PATTERN`` and runs each piece through the transducer."""
         pieces, transduce = regex.compile(SPLIT_PATTERN).findall, BpeTransducer(self.ranks).encode
-        return CachingEncoder(
-            lambda words: [b"".join([transduce(piece.encode()) for piece in pieces(word.decode())]) for word in words]
-        )
+
+        def encode_words(words: pa.Array) -> Ragged:
+            texts = words.cast(pa.string()).to_numpy(zero_copy_only=False)
+            ids = [b"".join([transduce(piece.encode()) for piece in pieces(text)]) for text in texts]
+            return Ragged.of_bytes(pa.array(ids, pa.large_binary()), TOKEN)
+
+        return CachingEncoder(encode_words)
 
     @cached_property
     def _tokens(self) -> pa.Array:

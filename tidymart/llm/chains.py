@@ -61,8 +61,9 @@ def _feature_scales(rows: Ragged, n_features: int, targets: np.ndarray, max_feat
     Scaling by that ratio lets a model learn a telling word from few examples (Wang and Manning, 2012). Features that
     point to class 0 are left out: with them, enough harmless text around an insult would excuse it.
     """
-    of_class = [rows.values[np.repeat(targets == wanted, rows.lengths)] for wanted in (0, 1)]
-    present = np.array([np.bincount(features, minlength=n_features) for features in of_class])
+    present = np.zeros((2, n_features), np.int64)
+    for wanted, counts in enumerate(present):
+        np.add.at(counts, rows.values[np.repeat(targets == wanted, rows.lengths)], 1)
     sizes = np.array([[np.sum(targets == 0)], [np.sum(targets == 1)]])
     seen = np.flatnonzero(present[1] * sizes[0] > present[0] * sizes[1])
     cells = np.array([present[:, seen], sizes - present[:, seen]])

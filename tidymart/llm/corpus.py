@@ -15,10 +15,22 @@ from tidymart.session import with_library
 BATCH_BYTES = 1 << 19
 MAX_BROADCAST_KEYS = 1_000_000
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def for_corpora(spark: SparkSession) -> SparkSession:
+    """Ready a session for texts: its workers can import the library and, unless set otherwise, get small batches.
+
+    Spark's default batch of 64 MB is held several times over, in the executor and in each of its Python workers.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 4_000_000)
+    return with_library(spark)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``documents``, ``labels`` or ``embeddings`` of a data folder."""
-    return with_library(spark).read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return for_corpora(spark).read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def texts_of(docs: DataFrame) -> DataFrame:

@@ -21,10 +21,9 @@ from tidymart.llm.corpus import batch_slices, texts_of
 
 TOKEN = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-CACHE_BYTES = 80 << 20
+CACHE_BYTES = 14 << 20
 ENCODING_BATCH_BYTES = 2 << 20
 
-_CACHE_ENTRY_BYTES = 130
 _STALE_SHARE = 0.8
 _WORDS_PER_CALL = 256
 # The bytes with which no white space character of Unicode begins.
@@ -57,37 +56,32 @@ class CachingEncoder:
     batch's words, as after a change of language.
     """
 
-    def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]]):
+    def __init__(self, encode_words: Callable[[pa.Array], Ragged]):
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._forget()
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> Ragged:
         """The ids of each text."""
-        parts = [self._encode(Ragged.of_bytes(texts[rows])) for rows in batch_slices(texts, ENCODING_BATCH_BYTES)]
-        ids = np.concatenate([np.empty(0, TOKEN), *(part.values for part in parts)])
-        return Ragged(ids, offsets_of(np.concatenate([np.empty(0, int), *(part.lengths for part in parts)])))
+        batches = list(batch_slices(texts, ENCODING_BATCH_BYTES)) or [slice(0)]
+        ids = Ragged.concatenate([self._encode(Ragged.of_bytes(texts[rows])) for rows in batches])
+        pa.default_memory_pool().release_unused()
+        return ids
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.binary()), Ragged.of_matrix(np.empty((0, 0), TOKEN))
 
     def _encode(self, texts: Ragged) -> Ragged:
         words = _cut_before_words(texts)
-        coded = words.to_binary().dictionary_encode()
-        ids = self._recall(coded.dictionary.to_numpy(zero_copy_only=False).tolist()).take(coded.indices.to_numpy())
+        coded = pa.concat_arrays([self._words, words.to_binary()]).dictionary_encode()
+        numbers, new = coded.indices.to_numpy()[len(self._words) :], coded.dictionary[len(self._words) :]
+        known = Ragged.concatenate([self._ids, self._encode_words(new)])
+        if self._words.nbytes + self._ids.values.nbytes < CACHE_BYTES:
+            self._words, self._ids = coded.dictionary, known
+        elif len(new) > max(_STALE_SHARE * np.count_nonzero(np.bincount(numbers)), _WORDS_PER_CALL):
+            self._forget()
+        ids = known.take(numbers)
         return Ragged(ids.values, ids.offsets[np.searchsorted(words.offsets, texts.offsets)])
 
-    def _recall(self, words: list[bytes]) -> Ragged:
-        ids = list(map(self._known.get, words))
-        places = [place for place, known in enumerate(ids) if known is None]
-        new = [words[place] for place in places]
-        encoded = self._encode_words(new)
-        for place, word_ids in zip(places, encoded, strict=True):
-            ids[place] = word_ids
-        if self._known_bytes < CACHE_BYTES:
-            self._known.update(zip(new, encoded, strict=True))
-            self._known_bytes += _CACHE_ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
-        elif len(new) > max(_STALE_SHARE * len(words), _WORDS_PER_CALL):
-            self._known, self._known_bytes = {}, 0
-        return Ragged.of_bytes(pa.array(ids, pa.large_binary()), TOKEN)
-
 
 def _require_plain_byte_level(definition: dict) -> None:
     splitter = definition["pre_tokenizer"] or {}
@@ -109,18 +103,15 @@ def tokenizer_encoder(definition: bytes) -> CachingEncoder:
     tokenizer.no_padding()
     token_bytes = np.array([len(tokenizer.id_to_token(index) or "") for index in range(tokenizer.get_vocab_size())])
 
-    def encode_words(words: list[bytes]) -> list[bytes]:
+    def encode_words(new: pa.Array) -> Ragged:
         # A call per word costs more than its work, so words go in runs and their ids are told apart by length.
-        runs: list[list[bytes]] = []
-        for word in words:
-            joins = len(word) > 1 and word[0] == 0x20 and _BEGINS_NO_SPACE[word[1]]
-            if joins and runs and len(runs[-1]) < _WORDS_PER_CALL:
-                runs[-1].append(word)
-            else:
-                runs.append([word])
-        encodings = tokenizer.encode_batch_fast([b"".join(run).decode() for run in runs], add_special_tokens=False)
+        words = Ragged.of_bytes(new)
+        first, second = (words.values.take(words.offsets[:-1] + place, mode="clip") for place in (0, 1))
+        may_join = (words.lengths > 1) & (first == ord(" ")) & _BEGINS_NO_SPACE[second]
+        begins_run = np.append(~may_join | (np.arange(len(words)) % _WORDS_PER_CALL == 0), True)
+        runs = Ragged(words.values, words.offsets[begins_run]).to_binary().cast(pa.string()).to_pylist()
+        encodings = (tokenizer.encode_batch_fast([run], add_special_tokens=False)[0] for run in runs)
         ids = np.concatenate([np.empty(0, TOKEN), *(np.array(encoding.ids, TOKEN) for encoding in encodings)])
-        bounds = np.searchsorted(offsets_of(token_bytes[ids]), offsets_of(np.fromiter(map(len, words), int)))
-        return Ragged(ids, bounds).to_binary().to_numpy(zero_copy_only=False).tolist()
+        return Ragged(ids, np.searchsorted(offsets_of(token_bytes[ids]), words.offsets))
 
     return CachingEncoder(encode_words)

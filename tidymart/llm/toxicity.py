@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidymart.functions.names import quoted
-from tidymart.llm.arrays import Ragged, single_array
+from tidymart.llm.arrays import Ragged
 from tidymart.llm.chains import Chain, fit_chain
 from tidymart.llm.corpus import labelled_sample, per_text
 from tidymart.llm.words import folding, split_words
@@ -21,6 +21,7 @@ from tidymart.llm.words import folding, split_words
 TOXICITY_THRESHOLD = 0.5
 STEM_BYTES = (4, 5, 6, 7, 8)
 
+_ROWS_AT_ONCE = 1000
 _WORD_BREAKS = folding(whitespace + punctuation)
 
 
@@ -32,6 +33,23 @@ def _features(texts: Ragged) -> Ragged:
     return every.where((words.lengths[:, None] >= np.array([0, *STEM_BYTES])).ravel())
 
 
+def _numbered(hashes: Ragged, features: pa.Array) -> Ragged:
+    """Per row, the places in ``features`` of those hashes that are among them."""
+    numbers = pc.index_in(hashes.values, features).fill_null(-1).to_numpy()
+    return Ragged(numbers, hashes.offsets).where(numbers >= 0)
+
+
+def _recurring(lists: pa.ChunkedArray) -> tuple[pa.Array, Ragged]:
+    """The features of more than one text, and each text's numbers among them. The others can teach nothing."""
+    parts = [Ragged.of_lists(lists[start : start + _ROWS_AT_ONCE]) for start in range(0, len(lists) + 1, _ROWS_AT_ONCE)]
+    every = np.concatenate([part.values for part in parts])
+    every.sort()
+    is_repeat = np.append(every[1:] == every[:-1], False)
+    features = pa.array(every[:-1][is_repeat[:-1] & ~is_repeat[1:]])
+    del every, is_repeat
+    return features, Ragged.concatenate([_numbered(part, features) for part in parts])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A chain, the names of its categories, and the hashes of the features that it weighs."""
@@ -42,9 +60,7 @@ class ToxicityModel:
 
     def probabilities(self, texts: Ragged) -> pa.StructArray:
         """Per text, the probability of each category."""
-        found = _features(texts)
-        numbers = pc.index_in(found.values, self.features).fill_null(-1).to_numpy()
-        rows = Ragged(numbers, found.offsets).where(numbers >= 0).distinct()
+        rows = _numbered(_features(texts), self.features).distinct()
         return pa.StructArray.from_arrays(list(self.chain.probabilities(rows).T), self.categories)
 
 
@@ -60,16 +76,14 @@ def fit_toxicity_model(
     features = per_text(lambda texts: _features(texts).distinct().to_lists(), "array<int>", F.col("text"))
     example = F.struct(F.xxhash64("text").alias("text_hash"), "targets", features.alias("features")).alias("example")
     sample = labelled_sample(docs, labels, categories, max_rows).select("doc_id", example).groupBy("doc_id")
-    table = sample.agg(F.min("example").alias("example")).select("doc_id", "example.*").toArrow().sort_by("doc_id")
+    table = sample.agg(F.min("example").alias("example")).orderBy("doc_id").select("example.*").toArrow()
 
-    lists = single_array(table["features"])
-    coded = lists.flatten().dictionary_encode()
-    rows = Ragged(coded.indices.to_numpy(), Ragged.of_lists(lists).offsets)
+    known, rows = _recurring(table["features"])
     targets = Ragged.of_lists(table["targets"]).values.reshape(-1, len(categories))
-    chain = fit_chain(rows, len(coded.dictionary), targets, table["text_hash"].to_numpy() % n_folds)
+    chain = fit_chain(rows, len(known), targets, table["text_hash"].to_numpy() % n_folds)
     used = np.flatnonzero(chain.feature_weights.any(axis=0))
     compact = replace(chain, feature_weights=chain.feature_weights[:, used])
-    return ToxicityModel(tuple(categories), coded.dictionary.take(used), compact)
+    return ToxicityModel(tuple(categories), known.take(used), compact)
 
 
 def toxicity_scores(model: ToxicityModel, text: Column) -> Column:
