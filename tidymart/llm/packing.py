@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidymart.llm.arrays import Ragged, offsets_of
 from tidymart.llm.corpus import count_shards
+from tidymart.llm.tiles import map_tiles
 from tidymart.llm.tokenizing import DEFAULT_TOKENIZER, encodable_texts, share_vocabulary, tokenizer_encoder
 
 PIECES = (
@@ -130,11 +131,11 @@ def pack_documents(
         raise ValueError("Tiers must be positive window sizes, none larger than step_tokens")
     definition = share_vocabulary(docs.sparkSession, tokenizer_path, DEFAULT_TOKENIZER)
 
-    def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
+    def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         ids = tokenizer_encoder(definition.value).encode(shard["text"]).ended_with(separator_id)
-        return _pack_shard(key[0].as_py(), shard["doc_id"], ids, tiers, step_tokens)
+        return _pack_shard(shard["shard"][0].as_py(), shard["doc_id"], ids, tiers, step_tokens)
 
     texts = encodable_texts(docs)
     shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count_shards(texts, shard_bytes)))
-    return texts.withColumn("shard", shard).groupBy("shard").applyInArrow(pack, PIECES)
+    return map_tiles(texts.withColumn("shard", shard), ["shard"], pack, PIECES, tokenizer_encoder.cache_clear)

@@ -1,5 +1,7 @@
 """Running numpy over very many groups of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -29,13 +31,25 @@ def _tiles(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[p
         yield pa.Table.from_batches(parts)
 
 
+def _return_memory() -> None:
+    """Hand freed memory back to the system. An idle worker would keep it from its executor's later stages."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(allocator := ctypes.CDLL(None), "malloc_trim"):
+        allocator.malloc_trim(0)
+
+
 def map_tiles(
-    rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], pa.Table], schema: StructType | str
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.Table], pa.Table],
+    schema: StructType | str,
+    after_task: Callable[[], None] | None = None,
 ) -> DataFrame:
     """Call ``compute`` on each group of rows with equal whole-number ``keys``. The caller bounds the groups' size.
 
     Unlike ``applyInArrow`` this sends many small groups in one batch. It also keeps all shuffle partitions, which
-    adaptive execution would merge by their bytes though their cost is in the computing.
+    adaptive execution would merge by their bytes though their cost is in the computing. ``after_task`` can drop what
+    a task's tiles have shared.
     """
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,5 +63,11 @@ def map_tiles(
         if results:
             yield from pa.concat_tables(results).combine_chunks().to_batches()
 
+    def and_tidy_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from of_task(batches)
+        if after_task:
+            after_task()
+        _return_memory()
+
     in_order = rows.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys)
-    return in_order.mapInArrow(of_task, schema)
+    return in_order.mapInArrow(and_tidy_up, schema)
