@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, words
@@ -26,8 +27,7 @@ class PlainTree:
             for context in contexts:
                 self.counts[context][token] += 1
         self.totals = defaultdict(int, {context: counts.total() for context, counts in self.counts.items()})
-        least = max(SETTINGS.min_share * self.totals[()], SETTINGS.min_count)
-        tried = [context for context, total in self.totals.items() if context and total >= least]
+        tried = [context for context, total in self.totals.items() if context and total >= SETTINGS.min_count]
         telling = [context for context in tried if self.divergence(context) >= SETTINGS.min_divergence]
         self.retained = {(), *(context[start:] for context in telling for start in range(len(context)))}
 
@@ -71,7 +71,7 @@ def test_scores_equal_those_of_a_plain_tree(spark_at_scale):
         assert math.isclose(sum(plain.probability(token, state) for token in [*plain.counts[()], b"unknown"]), 1)
 
     tree = fit_suffix_tree(documents(spark_at_scale, [(None, text) for text in training]), SETTINGS)
-    assert tree.retained.sum() == len(plain.retained)
+    assert tree.n_retained == len(plain.retained)
     long = phrased(chance, 8000)
     texts = [long, " ".join(chance.sample(long.split(), len(long.split()))), "never seen words", *training[:40]]
     docs = documents(spark_at_scale, [*enumerate(texts), (None, "no id"), (-1, "red"), (-1, "red")])
@@ -81,6 +81,21 @@ def test_scores_equal_those_of_a_plain_tree(spark_at_scale):
     assert shuffled < base < in_order
 
 
+def test_a_context_is_tried_however_small_its_share(spark):
+    chance = random.Random(1)
+    rare, too_rare = "quince jam jar", "medlar jelly pot"
+    training = [phrased(chance, 20) for _ in range(100)]
+    training += [rare] * SETTINGS.min_count + [too_rare] * (SETTINGS.min_count - 1)
+    plain = PlainTree(training)
+    assert (b"quince",) in plain.retained and (b"medlar",) not in plain.retained
+
+    tree = fit_suffix_tree(documents(spark, list(enumerate(training))), replace(SETTINGS, min_share=0.1))
+    rows = list(enumerate([rare, too_rare, *training[:5]]))
+    expected = [(doc_id, *plain.score(text)) for doc_id, text in rows]
+    assert_same_rows(score_documents(documents(spark, rows), tree), expected)
+    assert len(tree.trunk.contexts) < 30 < tree.n_retained == len(plain.retained)
+
+
 def test_a_tree_of_no_documents_knows_no_token(spark):
     scores = score_documents(documents(spark, [(1, "two words")]), fit_suffix_tree(documents(spark, [])))
     assert_same_rows(scores, [(1, 3, 0, 0, 0.0, 0.0)])

@@ -13,9 +13,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tidymart.llm.arrays import Ragged, run_starts
+from tidymart.llm.arrays import Ragged, mix, run_starts
 from tidymart.llm.words import extend, split_words
 
+NO_TOKEN = np.uint64(0)
 BOUNDARY = np.uint64(1)
 
 
@@ -55,25 +56,6 @@ class Contexts:
         """The node of each hash, or 0."""
         return np.maximum(self._index.get_indexer(hashes), 0)
 
-    def own_nodes(self, names: np.ndarray) -> np.ndarray:
-        """For tokens as :meth:`locate` names them, the node of which each is the whole context, or 0."""
-        return np.where(names < len(self), names, 0).astype(np.intp)
-
-    def locate(self, tokens: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """For each token, its name and the deepest node that the tokens before it lead to.
-
-        A frequent token, being a context itself, is named by that node, which compresses far better than its hash.
-        """
-        own_nodes, previous = self.nodes_of(tokens.values), np.roll(tokens.values, 1)
-        nodes = np.roll(own_nodes, 1)
-        places = np.flatnonzero(nodes)
-        for depth in range(1, self.depths.max()):
-            places = places[previous[places - (depth - 1)] != BOUNDARY]
-            deeper = self.nodes_of(extend(self.hashes[nodes[places]], previous[places - depth]))
-            places = places[deeper > 0]
-            nodes[places] = deeper[deeper > 0]
-        return np.where(own_nodes > 0, own_nodes.astype(np.uint64), tokens.values), nodes
-
     def nearest(self, wanted: np.ndarray) -> np.ndarray:
         """For each node, itself if it is flagged as wanted, else its nearest such ancestor, else 0."""
         found = np.where(wanted, np.arange(len(self)), 0)
@@ -89,18 +71,70 @@ class Contexts:
             wanted[self.parents[wanted & (self.depths == depth)]] = True
         return wanted
 
-    @cached_property
-    def _last_tokens(self) -> np.ndarray:
-        return self.hashes[self.nearest(self.depths == 1)]
 
-    def buckets(self, nodes: np.ndarray, tokens: np.ndarray, n_buckets: int) -> np.ndarray:
-        """Where the counts of tokens after these contexts live, together with those after all their suffixes.
+@dataclass(frozen=True)
+class Trunk:
+    """The ``contexts`` that are too frequent to leave to one shard, and the way of every place to its shard.
+
+    A place's *stem* is its longest context in the trunk. The stems share out the shards by their numbers of places:
+    each has the stretch between two of the ``bounds``. A *limb* is the part of a stem that one shard has. Stems and
+    shards rise together, so their sum numbers the limbs.
+
+    A token is named by its place among the ``common`` ones, which compresses far better, or else by its hash.
+    """
 
-        That is by token. A frequent one is also spread by the token before it, and its overall count is kept with its
-        own node.
-        """
-        spread = np.where(self.own_nodes(tokens) > 0, self._last_tokens[nodes], np.uint64(0))
-        return (extend(spread, tokens) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
+    contexts: Contexts
+    common: np.ndarray
+    bounds: np.ndarray
+    n_shards: int
+
+    @cached_property
+    def _names(self) -> pd.Index:
+        return pd.Index(self.common)
+
+    def places(self, tokens: Ragged, max_depth: int) -> np.ndarray:
+        """A row per token: its name, and the names before it from the latest back, filled up with ``NO_TOKEN``."""
+        found = self._names.get_indexer(tokens.values)
+        names = np.where(found >= 0, found.astype(np.uint64), tokens.values)
+        columns = [names, np.roll(names, 1)]
+        for depth in range(2, max_depth + 1):
+            columns.append(np.where(columns[-1] > BOUNDARY, np.roll(names, depth), NO_TOKEN))
+        return np.stack(columns[: max_depth + 1], axis=1)
+
+    def locate(self, places: np.ndarray, salt: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Each place's stem, and the hash of its next longer context. With none, it is of its token and ``salt``."""
+        rows, stems = np.arange(len(places)), np.zeros(len(places), np.intp)
+        beyond = places[:, 0] + np.uint64(salt)
+        for depth in range(1, places.shape[1]):
+            rows = rows[places[rows, depth] != NO_TOKEN]
+            names = places[rows, depth]
+            hashes = np.where(names < len(self.common), self.common.take(names.view(np.int64), mode="clip"), names)
+            if depth > 1:
+                hashes = extend(self.contexts.hashes[stems[rows]], hashes)
+            deeper = self.contexts.nodes_of(hashes)
+            leaving, staying = np.flatnonzero(deeper == 0), np.flatnonzero(deeper)
+            beyond[rows[leaving]] = hashes[leaving]
+            rows = rows[staying]
+            stems[rows] = deeper[staying]
+        return stems, beyond
+
+    def _shards_at(self, positions: np.ndarray) -> np.ndarray:
+        return np.minimum(positions, self.n_shards - 1).astype(np.min_scalar_type(self.n_shards))
+
+    def route(self, places: np.ndarray, salt: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Each place's stem and shard. Places that share a context beyond the trunk share their shard."""
+        stems, beyond = self.locate(places, salt)
+        fractions = (mix(beyond) >> np.uint64(40)).view(np.int64) / (1 << 24)
+        return stems, self._shards_at(self.bounds[stems] + fractions * np.diff(self.bounds)[stems])
+
+    def stems_of(self, limbs: np.ndarray) -> np.ndarray:
+        """The stem of each limb."""
+        first_limbs = np.arange(len(self.contexts)) + self._shards_at(self.bounds[:-1])
+        return np.searchsorted(first_limbs, limbs, side="right") - 1
+
+    def buckets(self, tokens: np.ndarray) -> np.ndarray:
+        """Where each token's counts after the contexts of the trunk live."""
+        return (mix(tokens) % np.uint64(self.n_shards)).astype(np.min_scalar_type(self.n_shards))
 
 
 class Counts(NamedTuple):
@@ -113,7 +147,7 @@ class Counts(NamedTuple):
 
 def distinct_pairs(tokens: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tokens and nodes of the distinct pairs, in that order, and which of them each given pair is."""
-    vocabulary, numbers = np.unique(tokens, return_inverse=True)
+    numbers, vocabulary = pd.factorize(tokens, sort=True)
     keys, pairs = np.unique(numbers << 32 | nodes, return_inverse=True)
     return vocabulary[keys >> 32], keys.astype(np.int32), pairs
 
@@ -169,8 +203,11 @@ class Smoothing:
 
     def overall_counts(self, table: CountTable, tokens: np.ndarray) -> np.ndarray:
         """How often each token occurs in training."""
-        own_nodes = self.contexts.own_nodes(tokens)
-        return np.where(own_nodes > 0, self.totals[own_nodes], table.get(tokens, np.zeros_like(own_nodes)))
+        return table.get(tokens, np.zeros(len(tokens), np.intp))
+
+    def without_context(self, overall: np.ndarray, left_out: int = 0) -> np.ndarray:
+        """The probability after the empty context of tokens with these overall counts."""
+        return (overall - left_out + 0.5) / (self.totals[0] - left_out + 0.5 * (self.kinds[0] + 1))
 
     def probabilities(self, table: CountTable, tokens: np.ndarray, nodes: np.ndarray, left_out: int = 0) -> np.ndarray:
         """The probability of each token after each node, as if ``left_out`` of its occurrences there were unseen."""
@@ -185,5 +222,4 @@ class Smoothing:
             mass[rows] *= self.strength + self.discount * kinds
             nodes = self.contexts.parents[nodes]
             rows, nodes = rows[nodes > 0], nodes[nodes > 0]
-        overall = self.overall_counts(table, tokens) - left_out
-        return found + mass * (overall + 0.5) / (self.totals[0] - left_out + 0.5 * (self.kinds[0] + 1))
+        return found + mass * self.without_context(self.overall_counts(table, tokens), left_out)

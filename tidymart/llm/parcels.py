@@ -1,6 +1,6 @@
 """Shuffling very many small values as compressed arrays, at a few bytes each instead of a row each."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,29 +9,68 @@ import zstandard
 
 from tidymart.llm.arrays import run_starts
 
+LARGE = 0xFFFF
+
+
+def _pack_small(compressor: zstandard.ZstdCompressor, values: np.ndarray) -> bytes:
+    """The low bytes, the high bytes, and in full the values from ``LARGE`` on. Each part gets a code of its own."""
+    codes = np.minimum(values, LARGE).astype(np.uint16)
+    parts = codes.astype(np.uint8), (codes >> 8).astype(np.uint8), values[codes == LARGE]
+    stream = compressor.compressobj(sum(part.nbytes for part in parts) + 4)
+    blocks = [stream.compress(part.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts]
+    return b"".join([*blocks, stream.compress(len(values).to_bytes(4, "little")), stream.flush()])
+
+
+def _unpack_small(data: bytes, kind: type) -> np.ndarray:
+    n_values = int.from_bytes(data[-4:], "little")
+    low, high = np.frombuffer(data, np.uint8, 2 * n_values).reshape(2, n_values)
+    values = (high.astype(np.uint16) << 8 | low).astype(kind)
+    values[values == LARGE] = np.frombuffer(data[2 * n_values : -4], kind)
+    return values
+
 
 @dataclass(frozen=True)
 class Parcels:
-    """Rows of a ``bucket`` and, for each of the ``fields``, an array of that numpy type as one binary value."""
+    """Rows of a ``bucket`` and, for each of the ``fields``, an array of that numpy type as one binary value.
+
+    The ``small`` fields are packed more tightly. Their values are never negative, and mostly below ``LARGE``.
+    """
 
     fields: Mapping[str, type]
+    small: Collection[str] = ()
 
     @property
     def schema(self) -> str:
         """The rows' Spark schema."""
         return ", ".join(["bucket long", *[f"{name} binary" for name in self.fields]])
 
+    def _column(self, name: str, parts: Sequence[np.ndarray]) -> pa.Array:
+        compressor = zstandard.ZstdCompressor(1)
+        flat = (part.astype(self.fields[name], copy=False).ravel() for part in parts)
+        if name in self.small:
+            return pa.array([_pack_small(compressor, part) for part in flat], pa.binary())
+        return pa.array([compressor.compress(part.tobytes()) for part in flat], pa.binary())
+
     def deal(self, buckets: np.ndarray, *arrays: np.ndarray) -> pa.RecordBatch:
-        """A row per bucket, with its part of each field's array. The values keep their order."""
+        """A row per bucket, with its part of each field's array. The values, or a matrix's rows, keep their order."""
         order = np.argsort(buckets, kind="stable")
         starts = run_starts(buckets[order])
         columns = {"bucket": buckets[order[starts]].astype(np.int64)}
-        for (name, kind), values in zip(self.fields.items(), arrays, strict=True):
-            parts = np.split(values[order].astype(kind), starts)[1:]
-            columns[name] = pa.array([zstandard.compress(part.tobytes(), 1) for part in parts], pa.binary())
+        for name, values in zip(self.fields, arrays, strict=True):
+            columns[name] = self._column(name, np.split(values.take(order, axis=0), starts)[1:])
         return pa.record_batch(columns)
 
+    def wrap(self, bucket: int, *arrays: np.ndarray) -> pa.Table:
+        """One row with the whole arrays, which may differ in length."""
+        columns = {name: self._column(name, [values]) for name, values in zip(self.fields, arrays, strict=True)}
+        return pa.table({"bucket": pa.array([bucket], pa.int64()), **columns})
+
     def open(self, rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
-        """Each field's values in all the rows."""
-        packed = ((rows[name].to_pylist(), kind) for name, kind in self.fields.items())
-        return [np.frombuffer(b"".join(map(zstandard.decompress, parts)), kind) for parts, kind in packed]
+        """Each field's values in all the rows that have it."""
+        decompressor, arrays = zstandard.ZstdDecompressor(), []
+        for name, kind in self.fields.items():
+            parts = map(decompressor.decompress, filter(None, rows[name].to_pylist()))
+            if name in self.small:
+                parts = [_unpack_small(part, kind) for part in parts]
+            arrays.append(np.frombuffer(b"".join(parts), kind))
+        return arrays

@@ -3,30 +3,44 @@
 The tree has a node for each context that is frequent enough, and retains those whose next-token distribution diverges
 from their parent's. A token is scored in its *state*: the longest retained suffix of the tokens before it.
 
-The nodes are few, by their least share, and every task gets them. Their next-token counts cover every word of the
-corpus and grow with it. They stay in a table of hash buckets. Tokens travel to their bucket to be scored, and what
-they add to each document travels on to that document's shard. Both ways they go in :mod:`.parcels`.
+The nodes grow with the corpus, so they stay in a table of shards, as :mod:`.branches`. Every task gets only the trunk:
+the few contexts that are too frequent for one shard. Their next-token counts stay in a table of buckets, by token.
+Where a context lives changes no result. Tokens travel to their shard to be scored, the shard asks the buckets about
+its distinct tokens, and what they add to each document travels on. All of them go in :mod:`.parcels`.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidymart.llm.arrays import Ragged, mix, run_starts
-from tidymart.llm.contexts import Contexts, Counts, CountTable, Smoothing, context_hashes, distinct_pairs, tokens_of
+from tidymart.llm.arrays import mix, offsets_of
+from tidymart.llm.branches import Branches, find, pair_hashes
+from tidymart.llm.contexts import (
+    BOUNDARY,
+    NO_TOKEN,
+    Contexts,
+    Counts,
+    CountTable,
+    Smoothing,
+    Trunk,
+    context_hashes,
+    distinct_pairs,
+    tokens_of,
+)
 from tidymart.llm.corpus import batch_slices, count_shards, sized_for_join, small_batches, texts_of
-from tidymart.llm.parcels import Parcels
+from tidymart.llm.parcels import LARGE, Parcels
 from tidymart.llm.tiles import map_tiles
-from tidymart.session import shuffle_partitions
+from tidymart.session import shuffle_partitions, temporary_settings
+from tidymart.sources.files import Scratch
 from tidymart.sources.parquet import materialize, materialize_step
 
 BATCH_BYTES = 4 << 20
@@ -34,12 +48,23 @@ BATCH_BYTES = 4 << 20
 _Two = tuple[np.ndarray, np.ndarray]
 _PACKED_BYTES = 1 << 20
 _BATCHES_AT_ONCE = 32
-_ROUNDING = 1 - 1e-9
+_TRUNK_NODES_PER_SHARD = 4
+# Scoring takes the shards in turns, and each turn's shuffle files are freed, so they are never all on disk at once.
+_TURNS = 2
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _FIGURES = {"n_tokens": np.int64, "n_known": np.int64, "base_score": np.float64, "score": np.float64}
-_NOMINEES = Parcels({"depth": np.int64, "hash": np.int64, "parent": np.int64, "excess": np.float64})
-_COUNTS = Parcels({"tokens": np.uint64, "nodes": np.int32, "counts": np.int64})
-_EVENTS = Parcels({"tokens": np.uint64, "nodes": np.int32, "doc_ids": np.int64})
-_SHARES = Parcels({"doc_ids": np.int64, **_FIGURES})
+_NOMINEES = Parcels({"depth": np.int64, "hash": np.int64, "parent": np.int64, "count": np.int64})
+_COUNTS = Parcels({"tokens": np.uint64, "nodes": np.int32, "counts": np.int64}, ["tokens", "nodes", "counts"])
+_NODES = {"parents": np.int64, "older": np.uint64, "kinds": np.int64, "next_tokens": np.uint64, "next_counts": np.int64}
+_BRANCHES = Parcels(_NODES, list(_NODES))
+_GROWN = Parcels({**_COUNTS.fields, **_NODES}, [*_COUNTS.small, *_NODES])
+_ANSWERS = Parcels(
+    {"tokens": np.uint64, "stems": np.int32, "overall": np.int64, "probabilities": np.float64},
+    ["tokens", "stems", "overall"],
+)
+_PLACES = Parcels({"places": np.uint64}, ["places"])
+_EVENTS = Parcels({"places": np.uint64, "doc_ids": np.int64}, ["places"])
+_SHARES = Parcels({"doc_ids": np.int64, **_FIGURES}, ["n_tokens", "n_known"])
 _SUMS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -47,11 +72,13 @@ _SUMS = "doc_id long, n_tokens long, n_known long, base_score double, score doub
 class TreeSettings:
     """How a tree is grown.
 
-    A context is tried if it has at most ``max_depth`` tokens, and occurs at ``min_share`` of all training places and
-    ``min_count`` times. It is retained if its divergence from its parent, in nats per token, is ``min_divergence`` or
-    more, or if a longer one is. ``discount`` and ``strength`` are those of :class:`Smoothing`. A bucket holds the
-    counts of about ``bucket_bytes`` of text. Every batch has counts for the bucket of a frequent phrase, so with more
-    than ``fan_in`` buckets' worth of text they are merged in two steps.
+    Every context is tried that has at most ``max_depth`` tokens and occurs ``min_count`` times. It is retained if its
+    divergence from its parent, in nats per token, is ``min_divergence`` or more, or if a longer one is. ``discount``
+    and ``strength`` are those of :class:`Smoothing`.
+
+    The rest changes no result. A shard holds the contexts of about ``bucket_bytes`` of text. What is well below
+    ``min_share`` of all training places is never sent to every task. Every shard has counts for the bucket of a
+    frequent token, so with more than ``fan_in`` shards they are merged in two steps.
     """
 
     max_depth: int = 4
@@ -66,82 +93,122 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model: its nodes, which of them are ``retained``, and the stored buckets of next-token ``counts``."""
+    """A fitted model of ``n_retained`` nodes, all but those of the ``trunk`` in the stored shards of ``branches``.
+
+    ``states`` has the longest retained suffix of each context of the trunk, and ``counts`` their stored buckets.
+    """
 
+    trunk: Trunk
     smoothing: Smoothing
-    retained: np.ndarray
+    states: np.ndarray
     counts: DataFrame
-    n_buckets: int
+    branches: DataFrame
+    max_depth: int
+    n_retained: int
+
+
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
 
 
 def _table_of(rows: pa.Table | pa.RecordBatch) -> CountTable:
     return CountTable(Counts(*_COUNTS.open(rows)))
 
 
-def _nominees(texts: pa.Array, settings: TreeSettings) -> Iterator[pa.Table]:
-    """The contexts of a batch, each with what its count exceeds half the least share by. Depth 0 has that allowance."""
+def _trunk_share(settings: TreeSettings, n_shards: int) -> float:
+    return max(1 / (_TRUNK_NODES_PER_SHARD * n_shards), settings.min_share / 2)
+
+
+def _nominees(texts: pa.Array, settings: TreeSettings, n_shards: int) -> Iterator[pa.Table]:
+    """The tokens of a batch that may be common and the contexts that may be in the trunk. Depth 0 counts all places."""
     tokens = tokens_of(texts)
-    allowance = settings.min_share / 2 * len(tokens.values)
-    yield pa.table({"depth": [0], "hash": [0], "parent": [0], "excess": [allowance]})
+    yield pa.table({"depth": [0], "hash": [0], "parent": [0], "count": [len(tokens.values)]})
     for depth, (hashes, parents) in enumerate(context_hashes(tokens, settings.max_depth), 1):
-        order = np.argsort(hashes)
-        starts = run_starts(hashes[order])
-        excess = np.diff(starts, append=len(order)) - allowance
-        examples = order[starts[excess > 0]]
-        named = {"hash": hashes[examples].view(np.int64), "parent": parents[examples].view(np.int64)}
-        yield pa.table({"depth": np.full(len(examples), depth), **named, "excess": excess[excess > 0]})
+        share = settings.min_share / 4 if depth == 1 else _trunk_share(settings, n_shards) / 2
+        numbers, distinct = pd.factorize(hashes)
+        counts, above = np.bincount(numbers), np.empty_like(distinct)
+        above[numbers] = parents
+        found = np.flatnonzero(counts > share * len(tokens.values))
+        named = {"hash": distinct[found].view(np.int64), "parent": above[found].view(np.int64)}
+        yield pa.table({"depth": np.full(len(found), depth), **named, "count": counts[found]})
 
 
 def _summed(nominees: pa.Table) -> pa.Table:
-    totals = nominees.group_by(["depth", "hash", "parent"], use_threads=False).aggregate([("excess", "sum")])
-    return totals.rename_columns({"excess_sum": "excess"}).select(nominees.column_names)
+    totals = nominees.group_by(["depth", "hash", "parent"], use_threads=False).aggregate([("count", "sum")])
+    return totals.rename_columns({"count_sum": "count"}).select(nominees.column_names)
 
 
-def _nominate(settings: TreeSettings, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    found = (pa.concat_tables(_nominees(batch["text"], settings)) for batch in small_batches(batches, BATCH_BYTES))
+def _nominate(settings: TreeSettings, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = (batch["text"] for batch in small_batches(batches, BATCH_BYTES))
+    found = (pa.concat_tables(_nominees(some, settings, n_shards)) for some in texts)
     while some := list(islice(found, _BATCHES_AT_ONCE)):
         nominees = _summed(pa.concat_tables(some))
-        yield _NOMINEES.deal(nominees["hash"].to_numpy() % n_buckets, *[values.to_numpy() for values in nominees])
+        yield _NOMINEES.deal(nominees["hash"].to_numpy() % n_shards, *[values.to_numpy() for values in nominees])
 
 
-def _shortlist(least_excess: float, bucket: pa.Table) -> pa.Table:
-    nominees = _summed(pa.table(_NOMINEES.open(bucket), list(_NOMINEES.fields)))
-    return nominees.filter((nominees["excess"].to_numpy() >= least_excess) | (nominees["depth"].to_numpy() == 0))
+def _tally(bucket: pa.Table) -> pa.Table:
+    return _summed(pa.table(_NOMINEES.open(bucket), list(_NOMINEES.fields)))
 
 
-def _candidate_contexts(texts: DataFrame, settings: TreeSettings, n_buckets: int) -> Contexts:
-    """All contexts that are frequent enough, and some rarer ones: at most ``2 / min_share`` of each depth.
+def _find_trunk(texts: DataFrame, settings: TreeSettings, n_shards: int) -> Trunk:
+    """The contexts that would fill a good part of a shard, and the tokens that get short names.
 
-    Batches report only the counts above an allowance, so rare contexts never reach the shuffle. All allowances add up
-    to half the least share, which is the most that a context's count can be short by. So a context that is frequent
-    enough keeps at least half of its count.
+    Batches report only their high counts, so the sums may be short. That affects only how evenly shards are filled.
     """
-    nominated = texts.mapInArrow(partial(_nominate, settings, n_buckets), _NOMINEES.schema)
-    shortlist = partial(_shortlist, settings.min_count / 2 * _ROUNDING)
-    summed = map_tiles(nominated, ["bucket"], shortlist, "depth long, hash long, parent long, excess double")
-    summed = materialize(summed)
-    allowance = summed.where("depth = 0").agg(F.sum("excess")).first()[0] or 0.0
-    least = max(allowance, settings.min_count - allowance) * _ROUNDING
-    found = summed.where((F.col("depth") > 0) & (F.col("excess") >= least)).toArrow()
+    nominated = texts.mapInArrow(partial(_nominate, settings, n_shards), _NOMINEES.schema)
+    with Scratch(texts.sparkSession):
+        summed = materialize(map_tiles(nominated, ["bucket"], _tally, "depth long, hash long, parent long, count long"))
+        n_places = summed.where("depth = 0").agg(F.sum("count")).first()[0] or 1
+        found = summed.where("depth > 0").where(F.col("count") >= _trunk_share(settings, n_shards) * n_places).toArrow()
+        words = summed.where((F.col("depth") == 1) & (F.col("hash") != int(BOUNDARY)))
+        common = words.orderBy(F.desc("count"), "hash").limit(LARGE - 2).select("hash").toArrow()["hash"].to_numpy()
     found = found.sort_by([("depth", "ascending"), ("hash", "ascending")])
     depths, hashes, parents = (np.append(0, found[name].to_numpy()) for name in ("depth", "hash", "parent"))
     unlinked = Contexts(hashes.view(np.uint64), parents, depths)
-    return Contexts(unlinked.hashes, unlinked.nodes_of(parents.view(np.uint64)).astype(np.int32), depths)
+    contexts = Contexts(unlinked.hashes, unlinked.nodes_of(parents.view(np.uint64)).astype(np.int32), depths)
+    counts = np.append(n_places, found["count"].to_numpy())
+    as_stem = counts - np.bincount(contexts.parents[1:], counts[1:], len(counts)).astype(np.int64)
+    bounds = offsets_of(as_stem) / n_places * n_shards
+    return Trunk(contexts, np.append([NO_TOKEN, BOUNDARY], common.view(np.uint64)), bounds, n_shards)
 
 
-def _count(contexts: Broadcast, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _training_places(shared: Broadcast, max_depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every place, dealt to its shard. Each task sends a phrase that lies wholly in the trunk to a shard of its own."""
+    trunk, task = shared.value, TaskContext.get().partitionId()
     for batch in small_batches(batches, BATCH_BYTES):
-        tokens, nodes = contexts.value.locate(tokens_of(batch["text"]))
-        entries = CountTable(Counts(tokens, nodes, np.ones(len(nodes)))).entries
-        buckets = contexts.value.buckets(entries.nodes, entries.tokens, n_buckets)
-        yield _COUNTS.deal(buckets, *entries)
+        places = trunk.places(tokens_of(batch["text"]), max_depth)
+        yield _PLACES.deal(trunk.route(places, salt=task)[1], places)
+
+
+def _grow(shared: Broadcast, settings: TreeSettings, tile: pa.Table) -> pa.Table:
+    """A shard as one row: the counts of its tokens by limb, and its branches."""
+    trunk, shard = shared.value, tile["bucket"][0].as_py()
+    places = _PLACES.open(tile)[0].reshape(-1, settings.max_depth + 1)
+    stems = trunk.locate(places)[0]
+    by_limb = CountTable(Counts(places[:, 0], stems + shard, np.ones(len(stems)))).entries
+    return _GROWN.wrap(shard, *by_limb, *Branches.grow(trunk.contexts, places, stems, settings.min_count).arrays)
+
+
+def _by_token(shared: Broadcast, by_limb: DataFrame) -> DataFrame:
+    """The shards' counts by limb, dealt to the buckets of their tokens."""
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens, limbs, counts in map(_COUNTS.open, _single_rows(batches)):
+            yield _COUNTS.deal(shared.value.buckets(tokens), tokens, limbs, counts)
+
+    return by_limb.select(*_COUNTS.fields).mapInArrow(of_task, _COUNTS.schema)
 
 
-def _merge(bucket: pa.Table, contexts: Broadcast | None = None) -> pa.Table:
-    """A bucket's counts as one row. Given the contexts, it also has the counts after all shorter suffixes."""
-    table = _table_of(bucket).rolled_up(contexts.value) if contexts else _table_of(bucket)
-    same_bucket = np.full(len(table.entries.tokens), bucket["bucket"][0].as_py())
-    return pa.Table.from_batches([_COUNTS.deal(same_bucket, *table.entries)])
+def _merge(bucket: pa.Table) -> pa.Table:
+    """A bucket's counts as one row."""
+    return _COUNTS.wrap(bucket["bucket"][0].as_py(), *_table_of(bucket).entries)
+
+
+def _roll_up(shared: Broadcast, bucket: pa.Table) -> pa.Table:
+    """From a bucket's counts by limb, one row with those after every context of the trunk."""
+    trunk, (tokens, limbs, counts) = shared.value, _COUNTS.open(bucket)
+    table = CountTable(Counts(tokens, trunk.stems_of(limbs), counts)).rolled_up(trunk.contexts)
+    return _COUNTS.wrap(bucket["bucket"][0].as_py(), *table.entries)
 
 
 def _sums_per_node(counts: DataFrame, n_nodes: int, measure: Callable[[CountTable], _Two]) -> _Two:
@@ -149,7 +216,7 @@ def _sums_per_node(counts: DataFrame, n_nodes: int, measure: Callable[[CountTabl
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, n_nodes))
-        for table in (_table_of(batch[row : row + 1]) for batch in batches for row in range(len(batch))):
+        for table in map(_table_of, _single_rows(batches)):
             sums += [np.bincount(table.entries.nodes, values, n_nodes) for values in measure(table)]
         nodes = np.flatnonzero(sums.any(axis=0))
         yield pa.record_batch({"node": nodes, "first": sums[0, nodes], "second": sums[1, nodes]})
@@ -159,10 +226,8 @@ def _sums_per_node(counts: DataFrame, n_nodes: int, measure: Callable[[CountTabl
     return tuple(np.bincount(nodes, values, n_nodes) for values in found)
 
 
-def _occurrences_and_kinds(contexts: Broadcast, table: CountTable) -> _Two:
-    """Frequent tokens lie in many buckets, so after the empty context they are no kind of any one bucket."""
-    tokens, nodes, counts = table.entries
-    return counts, (nodes > 0) | (contexts.value.own_nodes(tokens) == 0)
+def _occurrences_and_kinds(table: CountTable) -> _Two:
+    return table.entries.counts, np.ones(len(table.entries.counts))
 
 
 def _log_likelihoods(shared: Broadcast, table: CountTable) -> _Two:
@@ -172,6 +237,65 @@ def _log_likelihoods(shared: Broadcast, table: CountTable) -> _Two:
     return tuple(counts * np.log(smoothing.probabilities(table, tokens, given, left_out=1)) for given in contexts)
 
 
+def _answers(
+    shared: Broadcast, smoothing: Broadcast, counts: DataFrame, by_limb: DataFrame, states: np.ndarray, left_out: int
+) -> DataFrame:
+    """For each token of each limb, its overall count and its probability in the stem's state, dealt to the shards."""
+
+    def answer(tile: pa.Table) -> pa.Table:
+        table = _table_of(tile.filter(tile["asks"].is_null()))
+        tokens, limbs, _ = _COUNTS.open(tile.filter(tile["asks"].is_valid()))
+        stems = shared.value.stems_of(limbs)
+        distinct, nodes, pairs = distinct_pairs(tokens, states[stems])
+        overall = smoothing.value.overall_counts(table, distinct)[pairs]
+        probabilities = smoothing.value.probabilities(table, distinct, nodes, left_out)[pairs]
+        return pa.table(_ANSWERS.deal(limbs - stems, tokens, stems, overall, probabilities))
+
+    asking = _by_token(shared, by_limb).withColumn("asks", F.lit(True))
+    return map_tiles(asking.unionByName(counts, allowMissingColumns=True), ["bucket"], answer, _ANSWERS.schema)
+
+
+def _prune(smoothing: Broadcast, min_divergence: float, tile: pa.Table) -> pa.Table:
+    """A shard's retained branches, with their number of nodes and the ``stems`` that bear them."""
+    contexts, (tokens, stems, _, probabilities) = smoothing.value.contexts, _ANSWERS.open(tile)
+    tried = Branches(contexts, *_BRANCHES.open(tile))
+    kept = tried.pruned(tried.divergences(smoothing.value, pair_hashes(stems, tokens), probabilities) >= min_divergence)
+    bearing = pa.array([np.unique(kept.parents[kept.parents < len(contexts)])], pa.list_(pa.int64()))
+    row = _BRANCHES.wrap(tile["bucket"][0].as_py(), *kept.arrays)
+    return row.append_column("n_nodes", pa.array([len(kept.parents)])).append_column("stems", bearing)
+
+
+def _fit(texts: DataFrame, settings: TreeSettings) -> SuffixTree:
+    spark = texts.sparkSession
+    n_shards = max(count_shards(texts, settings.bucket_bytes), shuffle_partitions(spark))
+    trunk = _find_trunk(texts, settings, n_shards)
+    contexts, shared = trunk.contexts, spark.sparkContext.broadcast(trunk)
+    places = texts.mapInArrow(partial(_training_places, shared, settings.max_depth), _PLACES.schema)
+    with Scratch(spark).gathering() as unpruned:
+        grown = materialize(map_tiles(places, ["bucket"], partial(_grow, shared, settings), _GROWN.schema))
+    counted = _by_token(shared, grown)
+    if n_shards > settings.fan_in:
+        parts = counted.withColumn("part", F.spark_partition_id() % math.ceil(n_shards / settings.fan_in))
+        counted = map_tiles(parts, ["bucket", "part"], _merge, _COUNTS.schema)
+    counts = materialize(map_tiles(counted, ["bucket"], partial(_roll_up, shared), _COUNTS.schema))
+
+    totals, kinds = _sums_per_node(counts, len(contexts), _occurrences_and_kinds)
+    smoothing = Smoothing(contexts, totals, kinds, settings.discount, settings.strength)
+    smoothed = spark.sparkContext.broadcast(smoothing)
+    answers = _answers(shared, smoothed, counts, grown, np.arange(len(contexts)), left_out=1)
+    tiles = grown.select("bucket", *_NODES).unionByName(answers, allowMissingColumns=True)
+    schema = f"{_BRANCHES.schema}, n_nodes long, stems array<long>"
+    pruned = materialize(map_tiles(tiles, ["bucket"], partial(_prune, smoothed, settings.min_divergence), schema))
+    unpruned.release()
+
+    own, inherited = _sums_per_node(counts, len(contexts), partial(_log_likelihoods, smoothed))
+    wanted = (totals >= settings.min_count) & (own - inherited >= settings.min_divergence * totals)
+    wanted[pruned.select(F.explode("stems")).distinct().toArrow()[0].to_numpy()] = True
+    retained, branches = contexts.with_ancestors(wanted), pruned.select("bucket", *_NODES)
+    n_retained = int(retained.sum()) + (pruned.agg(F.sum("n_nodes")).first()[0] or 0)
+    return SuffixTree(trunk, smoothing, contexts.nearest(retained), counts, branches, settings.max_depth, n_retained)
+
+
 def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
     """Learn from every token of every row. Words are runs of anything but ASCII white space, with A to Z lowered.
 
@@ -179,47 +303,36 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     estimated by leaving out each occurrence in turn, so that the noise of small counts does not pass for it.
     A null text is the empty one, which is its end token alone. No rows give a model that knows no token.
     """
-    spark, texts = docs.sparkSession, texts_of(docs).select("text")
-    n_buckets = max(count_shards(texts, settings.bucket_bytes), shuffle_partitions(spark))
-    contexts = _candidate_contexts(texts, settings, n_buckets)
-    shared = spark.sparkContext.broadcast(contexts)
-    counted = texts.mapInArrow(partial(_count, shared, n_buckets), _COUNTS.schema)
-    if n_buckets > settings.fan_in:
-        parts = counted.withColumn("part", F.spark_partition_id() % math.ceil(n_buckets / settings.fan_in))
-        counted = map_tiles(parts, ["bucket", "part"], _merge, _COUNTS.schema)
-    counts = materialize(map_tiles(counted, ["bucket"], partial(_merge, contexts=shared), _COUNTS.schema))
-
-    totals, kinds = _sums_per_node(counts, len(contexts), partial(_occurrences_and_kinds, shared))
-    kinds[0] += np.count_nonzero(contexts.depths == 1)
-    smoothing = Smoothing(contexts, totals, kinds, settings.discount, settings.strength)
-    measure = partial(_log_likelihoods, spark.sparkContext.broadcast(smoothing))
-    own, inherited = _sums_per_node(counts, len(contexts), measure)
-    tried = totals >= max(settings.min_share * totals[0], settings.min_count)
-    retained = contexts.with_ancestors(tried & (own - inherited >= settings.min_divergence * totals))
-    return SuffixTree(smoothing, retained, counts, n_buckets)
+    with temporary_settings(docs.sparkSession, {}, _FREE_SHUFFLES):
+        return _fit(texts_of(docs).select("text"), settings)
 
 
-def _placed(shared: Broadcast, n_buckets: int, texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
-    """The tokens of texts, and the state and bucket of each."""
-    (smoothing, states), tokens = shared.value, tokens_of(texts)
-    names, nodes = smoothing.contexts.locate(tokens)
-    return Ragged(names, tokens.offsets), states[nodes], smoothing.contexts.buckets(states[nodes], names, n_buckets)
+def _demand(shared: Broadcast, max_depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each token goes to each limb. Reading the texts once more costs less than storing their tokens."""
+    trunk = shared.value
+    for batch in small_batches(batches, BATCH_BYTES):
+        places = trunk.places(tokens_of(batch["text"]), max_depth)
+        stems, shards = trunk.route(places)
+        entries = CountTable(Counts(places[:, 0], stems + shards, np.ones(len(stems)))).entries
+        yield _COUNTS.deal((entries.nodes - trunk.stems_of(entries.nodes)).astype(shards.dtype), *entries)
 
 
-def _demand(shared: Broadcast, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many tokens go to each bucket. Reading the texts once more costs less than storing their tokens."""
-    for batch in small_batches(batches, BATCH_BYTES):
-        n_tokens = np.bincount(_placed(shared, n_buckets, batch["text"])[2])
-        yield pa.record_batch({"bucket": np.flatnonzero(n_tokens), "n_tokens": n_tokens[n_tokens > 0]})
+def _whole_demand(tile_tokens: int, shard: pa.Table) -> pa.Table:
+    """A shard's counts by limb as one row, with the number of slices that its tokens fill."""
+    entries = _table_of(shard).entries
+    n_slices = pa.array([math.ceil(entries.counts.sum() / tile_tokens)])
+    return _COUNTS.wrap(shard["bucket"][0].as_py(), *entries).append_column("n_slices", n_slices)
 
 
-def _events(shared: Broadcast, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every token with its state and its document, dealt to the buckets. Equal tokens lie together, to compress."""
+def _events(
+    shared: Broadcast, max_depth: int, turn: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The places of the shards whose turn it is, each with its document."""
     for batch in small_batches(batches, BATCH_BYTES):
-        tokens, nodes, buckets = _placed(shared, n_buckets, batch["text"])
-        order = np.argsort(tokens.values)
-        doc_ids = batch["doc_id"].to_numpy()[tokens.owners[order]]
-        yield _EVENTS.deal(buckets[order], tokens.values[order], nodes[order], doc_ids)
+        places = shared.value.places(tokens := tokens_of(batch["text"]), max_depth)
+        shards = shared.value.route(places)[1]
+        due = np.flatnonzero(shards % _TURNS == turn)
+        yield _EVENTS.deal(shards[due], places.take(due, axis=0), batch["doc_id"].to_numpy()[tokens.owners[due]])
 
 
 def _per_document(doc_ids: np.ndarray, *figures: np.ndarray) -> list[np.ndarray]:
@@ -229,18 +342,22 @@ def _per_document(doc_ids: np.ndarray, *figures: np.ndarray) -> list[np.ndarray]
     return [distinct, *[np.bincount(owners, values).astype(kind) for values, kind in typed]]
 
 
-def _score_bucket(shared: Broadcast, n_shards: int, tile: pa.Table) -> pa.Table:
-    """What a bucket's tokens add to their documents, dealt to the documents' shards. Tokens are unpacked in parts."""
-    (smoothing, _), shares = shared.value, []
-    table, events = _table_of(tile.filter(tile["counts"].is_valid())), tile.filter(tile["doc_ids"].is_valid())
-    for part in (events[rows] for rows in batch_slices(events["doc_ids"], _PACKED_BYTES)):
-        tokens, nodes, doc_ids = _EVENTS.open(part)
-        tokens, nodes, pairs = distinct_pairs(tokens, nodes)
-        scores = [np.log10(smoothing.probabilities(table, tokens, given)) for given in (np.zeros_like(nodes), nodes)]
-        figures = np.ones(len(tokens)), smoothing.overall_counts(table, tokens) > 0, *scores
-        doc_ids, *sums = _per_document(doc_ids, *[values[pairs] for values in figures])
-        shares.append(_SHARES.deal(mix(doc_ids.view(np.uint64)) % n_shards, doc_ids, *sums))
-    return pa.Table.from_batches(shares) if shares else pa.table({})
+def _score_shard(shared: Broadcast, smoothed: Broadcast, max_depth: int, n_groups: int, tile: pa.Table) -> pa.Table:
+    """What a shard's tokens add to their documents, dealt to groups of documents. Tokens are unpacked in parts."""
+    trunk, smoothing, shares = shared.value, smoothed.value, []
+    if not len(events := tile.select(list(_EVENTS.fields)).drop_null()):
+        return pa.table({})
+    branches, (tokens, stems, overall, inherited) = Branches(trunk.contexts, *_BRANCHES.open(tile)), _ANSWERS.open(tile)
+    answered, base_scores = pd.Index(pair_hashes(stems, tokens)), np.log10(smoothing.without_context(overall))
+    for part in (events[rows] for rows in batch_slices(events["places"], _PACKED_BYTES)):
+        places, doc_ids = _EVENTS.open(part)
+        places = places.reshape(-1, max_depth + 1)
+        stems = trunk.locate(places)[0]
+        answers = find(answered, pair_hashes(stems, places[:, 0]))
+        scores = np.log10(branches.refine(smoothing, places, stems, inherited[answers]))
+        shares.append(_per_document(doc_ids, np.ones(len(places)), overall[answers] > 0, base_scores[answers], scores))
+    doc_ids, *sums = map(np.concatenate, zip(*shares, strict=True))
+    return pa.table(_SHARES.deal(mix(doc_ids.view(np.uint64)) % n_groups, doc_ids, *sums))
 
 
 def _add_up(shard: pa.Table) -> pa.Table:
@@ -248,32 +365,41 @@ def _add_up(shard: pa.Table) -> pa.Table:
 
 
 def _scores(texts: DataFrame, tree: SuffixTree, tile_tokens: int) -> DataFrame:
-    states = tree.smoothing.contexts.nearest(tree.retained)
-    shared = texts.sparkSession.sparkContext.broadcast((tree.smoothing, states))
-    demand = texts.select("text").mapInArrow(partial(_demand, shared, tree.n_buckets), "bucket long, n_tokens long")
-    slices = demand.groupBy("bucket").agg(F.ceil(F.sum("n_tokens") / tile_tokens).alias("n_slices"))
-    slices = sized_for_join(materialize(slices))
-    events = texts.mapInArrow(partial(_events, shared, tree.n_buckets), _EVENTS.schema)
-    # A task that runs again may cut its batches differently, so all its tokens for a bucket take the same slice.
-    asking = events.withColumn("task", F.spark_partition_id()).join(slices, "bucket")
-    asking = asking.withColumn("slice", F.col("task") % F.col("n_slices")).drop("task")
-    answering = tree.counts.join(slices, "bucket").withColumn("slice", F.explode(F.expr("sequence(0, n_slices - 1)")))
-    tiles = asking.unionByName(answering, allowMissingColumns=True)
-    n_shards = slices.agg(F.sum("n_slices")).first()[0]
-    shares = map_tiles(tiles, ["bucket", "slice"], partial(_score_bucket, shared, n_shards), _SHARES.schema)
-    return map_tiles(shares, ["bucket"], _add_up, _SUMS)
+    shared, smoothed = map(texts.sparkSession.sparkContext.broadcast, (tree.trunk, tree.smoothing))
+    asked = texts.select("text").mapInArrow(partial(_demand, shared, tree.max_depth), _COUNTS.schema)
+    schema = f"{_COUNTS.schema}, n_slices long"
+    demand = materialize(map_tiles(asked, ["bucket"], partial(_whole_demand, tile_tokens), schema))
+    answers = materialize(_answers(shared, smoothed, tree.counts, demand, tree.states, left_out=0))
+    slices = sized_for_join(demand.select("bucket", "n_slices"))
+    answering = tree.branches.unionByName(answers, allowMissingColumns=True).join(slices, "bucket")
+    answering = answering.withColumn("slice", F.explode(F.expr("sequence(0, n_slices - 1)")))
+    n_groups = math.ceil((slices.agg(F.sum("n_slices")).first()[0] or 1) / _TURNS)
+    score = partial(_score_shard, shared, smoothed, tree.max_depth, n_groups)
+
+    def of_turn(turn: int) -> DataFrame:
+        events = texts.mapInArrow(partial(_events, shared, tree.max_depth, turn), _EVENTS.schema)
+        # A task that runs again may cut its batches differently, so all its tokens for a shard take the same slice.
+        asking = events.withColumn("task", F.spark_partition_id()).join(slices, "bucket")
+        asking = asking.withColumn("slice", F.col("task") % F.col("n_slices")).drop("task")
+        tiles = asking.unionByName(answering.where(F.col("bucket") % _TURNS == turn), allowMissingColumns=True)
+        shares = map_tiles(tiles, ["bucket", "slice"], score, _SHARES.schema)
+        return materialize(map_tiles(shares, ["bucket"], _add_up, _SUMS))
+
+    sums = reduce(DataFrame.union, map(of_turn, range(_TURNS)))
+    return sums.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in _FIGURES])
 
 
 def score_documents(docs: DataFrame, tree: SuffixTree, tile_tokens: int = 2_000_000) -> DataFrame:
     """Per ``doc_id``: ``n_tokens``, ``n_known``, ``train_tokens``, and ``base_score`` and ``score`` in log10.
 
     ``n_known`` counts the tokens that training saw. ``base_score`` uses no context, and ``score`` the whole tree. A
-    bucket that more than ``tile_tokens`` ask for, as with a phrase that is everywhere, is copied to several tasks.
+    shard that more than ``tile_tokens`` ask for, as with a phrase that is everywhere, is copied to several tasks.
 
     Texts of any length are scored whole. A null or empty text is its end token alone. Rows that repeat an id are added
     up, and rows with a null id are left out. No rows give no rows.
     """
     texts = texts_of(docs).where("doc_id IS NOT NULL")
-    scores = materialize_step(docs.sparkSession, lambda: _scores(texts, tree, tile_tokens))
+    with temporary_settings(docs.sparkSession, {}, _FREE_SHUFFLES):
+        scores = materialize_step(docs.sparkSession, lambda: _scores(texts, tree, tile_tokens))
     train_tokens = F.lit(int(tree.smoothing.totals[0])).cast("long").alias("train_tokens")
     return scores.select("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score")
