@@ -57,6 +57,26 @@ def test_a_rare_line_finds_a_block_that_only_its_second_holder_has(spark):
     assert_same_rows(repeated_blocks(docs).drop("text_hash"), [(4, 3, 0, 1)])
 
 
+def test_a_block_of_frequent_short_lines_goes_from_every_copy(spark):
+    copies = [(doc_id, "twelve bytes\neleven more") for doc_id in range(3, 15)]
+    docs = documents(spark, [(1, "twelve bytes"), (2, "eleven more"), *copies])
+    assert_same_rows(repeated_blocks(docs).drop("text_hash"), [(doc_id, 3, 0, 1) for doc_id in range(4, 15)])
+
+
+def test_exactly_the_lines_of_blocks_that_an_earlier_document_holds_go(spark_at_scale):
+    chance = random.Random(0)
+    pool = ["Ok", "Yes.", "Thing.", "The end", "eleven more", "twelve bytes", *prose(chance, 3).split("\n")]
+    texts = [chance.choices([*pool, f"Own {number}"], k=chance.randint(1, 12)) for number in range(150)]
+    seen, expected = set(), []
+    for doc_id, lines in enumerate(texts):
+        runs = {range(i, j): tuple(lines[i:j]) for j in range(len(lines) + 1) for i in range(j)}
+        gone = {place for places, run in runs.items() if run in seen for place in places}
+        expected.append((doc_id, "\n".join(line for place, line in enumerate(lines) if place not in gone)))
+        seen.update(run for run in runs.values() if len("".join(run)) >= 20)
+    docs = documents(spark_at_scale, list(enumerate(map("\n".join, texts))))
+    assert_same_rows(deduplicate_lines(docs).select("doc_id", "text"), expected)
+
+
 def test_odd_rows_stay_as_they_are_and_emptied_copies_go(spark):
     line = "A line that is long enough to count."
     untouched = [*enumerate(ODD_TEXTS, 10), (20, ""), (21, " \t\n "), (1, f"{line}\n{line}"), (1, line), (None, line)]

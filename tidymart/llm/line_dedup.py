@@ -2,7 +2,9 @@
 
 Line hashes that documents share tell which of them overlap. A document is paired with every earlier one that shares a
 rare line with it. A frequent line is not ignored, or the passages that are copied most would stay: it pairs each of
-its documents with just the earliest. Pairs thus grow with the lines, and each is aligned with patience diff.
+its documents with just the earliest. A line too short to be a block goes only with its neighbours, so each shortest run
+that makes it one pairs with its earliest holder too. Pairs thus grow with the lines, and each is aligned with patience
+diff.
 
 A line that no other document has can match nothing. So the alignment works on *outlines*, the shared lines of a
 document with their places, and texts move only once, to have their blocks deleted.
@@ -10,6 +12,7 @@ document with their places, and texts move only once, to have their blocks delet
 
 from collections.abc import Hashable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +49,19 @@ class Alignment:
         """Whether lines, each a hash and a length, make a block."""
         return sum(n_bytes for _, n_bytes in lines) >= self.min_block_bytes
 
+    def short_runs(self, lines: list[Hashable]) -> Iterator[slice]:
+        """The shortest blocks that begin or end with a short line. They cover the short lines of any longer block."""
+        for start, line in enumerate(lines):
+            if not isinstance(line, tuple) or line[1] >= self.min_block_bytes:
+                continue
+            for step in (1, -1):
+                end, n_bytes = start + step, line[1]
+                while 0 <= end < len(lines) and isinstance(lines[end], tuple):
+                    if (n_bytes := n_bytes + lines[end][1]) >= self.min_block_bytes:
+                        yield slice(min(start, end), max(start, end) + 1)
+                        break
+                    end += step
+
 
 def _lines(texts: DataFrame) -> DataFrame:
     """A row per line that is not blank. ``place`` counts those lines, and ``line_no`` counts all."""
@@ -78,13 +94,14 @@ def _outlines(lines: DataFrame, rare_count: int) -> DataFrame:
     )
 
 
-def _with_gaps(outline: np.ndarray, other: np.ndarray) -> tuple[list[Hashable], list[int]]:
+def _with_gaps(outline: np.ndarray, other: np.ndarray | None = None) -> tuple[list[Hashable], list[int]]:
     """An outline's lines and their numbers, with a line that matches nothing wherever others were left out.
 
     A long outline is first cut down to the lines that the ``other`` holds too.
     """
-    rows, other_rows = outline.reshape(-1, len(_OUTLINE)), other.reshape(-1, len(_OUTLINE))
-    if len(rows) > _SHORT_OUTLINE:
+    rows = outline.reshape(-1, len(_OUTLINE))
+    if other is not None and len(rows) > _SHORT_OUTLINE:
+        other_rows = other.reshape(-1, len(_OUTLINE))
         rows = rows[np.isin(*(side[:, _OUTLINE.index("line_hash")] for side in (rows, other_rows)))]
     lines, numbers, expected = [], [], 0
     for place, line_no, line_hash, n_bytes in rows.tolist():
@@ -97,20 +114,57 @@ def _with_gaps(outline: np.ndarray, other: np.ndarray) -> tuple[list[Hashable],
     return lines, numbers
 
 
+def _run_sources(outlines: DataFrame, method: Alignment) -> DataFrame:
+    """Per document that repeats any, the earliest ``holders`` of its :meth:`Alignment.short_runs`."""
+
+    def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            flattened, rows, hashes = Ragged.of_lists(batch["outline"]), [], []
+            for row in range(len(batch)):
+                lines, _ = _with_gaps(flattened[row])
+                found = {blake2b(repr(lines[run]).encode(), digest_size=8).digest() for run in method.short_runs(lines)}
+                rows += [row] * len(found)
+                hashes += found
+            holding = batch.select(_ROW).take(np.array(rows, np.int64))
+            yield holding.append_column("run_hash", np.frombuffer(b"".join(hashes), np.int64))
+
+    runs = outlines.select(*_ROW, "outline").where(F.size("outline") > len(_OUTLINE))
+    runs = materialize(runs.mapInArrow(hash_runs, "doc_id long, text_hash long, run_hash long"))
+    spans = runs.groupBy("run_hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    shared = lookup(runs, materialize(spans.where("first < last").drop("last")), "run_hash", "inner")
+    return shared.where("first < doc_id").groupBy(_ROW).agg(F.collect_set("first").alias("holders"))
+
+
+def _blocks_of_pair(later: list[Hashable], earlier: list[Hashable], method: Alignment) -> list[range]:
+    """The aligned blocks, and the shortest common ones that the alignment passed over for other matches."""
+
+    def shortest(lines: list[Hashable]) -> list[slice]:
+        long = (at for at, line in enumerate(lines) if isinstance(line, tuple) and line[1] >= method.min_block_bytes)
+        return [*method.short_runs(lines), *(slice(at, at + 1) for at in long)]
+
+    blocks = list(copied_blocks(later, earlier, method.is_long_enough))
+    covered = {place for block in blocks for place in block}
+    if left := [run for run in shortest(later) if not covered.issuperset(range(run.start, run.stop))]:
+        held = {tuple(earlier[run]) for run in shortest(earlier)}
+        blocks += dict.fromkeys(range(run.start, run.stop) for run in left if tuple(later[run]) in held)
+    return blocks
+
+
 def _aligned_blocks(texts: DataFrame, method: Alignment) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             later, earlier, blocks = Ragged.of_lists(batch["outline"]), Ragged.of_lists(batch["source_outline"]), []
             for pair in range(len(batch)):
                 lines, numbers = _with_gaps(later[pair], earlier[pair])
-                copied = copied_blocks(lines, _with_gaps(earlier[pair], later[pair])[0], method.is_long_enough)
+                copied = _blocks_of_pair(lines, _with_gaps(earlier[pair], later[pair])[0], method)
                 blocks += [(pair, numbers[block[0]], numbers[block[-1]]) for block in copied]
             pairs, first_lines, last_lines = np.array(blocks, np.int64).reshape(-1, 3).T
             found = batch.select([*_ROW, "source_id"]).take(pairs)
             yield found.append_column("first_line", first_lines).append_column("last_line", last_lines)
 
     outlines = materialize(_outlines(materialize(_lines(texts)), method.rare_count))
-    pairs = outlines.select(*_ROW, "outline", F.explode("sources").alias("source_id"))
+    partners = F.explode(F.array_union("sources", F.coalesce("holders", "sources"))).alias("source_id")
+    pairs = outlines.join(_run_sources(outlines, method), _ROW, "left").select(*_ROW, "outline", partners)
     sources = outlines.selectExpr("doc_id AS source_id", "outline AS source_outline")
     return lookup(pairs, sources, "source_id", "inner").mapInArrow(align, BLOCKS)
 
@@ -119,7 +173,7 @@ def repeated_blocks(docs: DataFrame, method: Alignment = Alignment()) -> DataFra
     """The lines ``first_line`` to ``last_line``, from 0, of ``doc_id`` that align with the earlier ``source_id``.
 
     Lines are compared without their outer white space, by 64-bit hash and length. Blank lines are passed over. Blocks
-    from different sources may overlap. ``text_hash`` tells apart rows that share an id.
+    may overlap. ``text_hash`` tells apart rows that share an id.
     """
     return materialize_step(docs.sparkSession, lambda: _aligned_blocks(texts_of(docs), method))
 
