@@ -5,9 +5,12 @@ import random
 from collections import Counter, defaultdict
 from dataclasses import replace
 
+import pyarrow as pa
+
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, words
-from tidymart.llm.suffix_tree import TreeSettings, fit_suffix_tree, score_documents
+from tidymart.llm.suffix_tree import TreeSettings, _nominees, fit_suffix_tree, score_documents
+from tidymart.llm.words import extend
 
 SETTINGS = TreeSettings(max_depth=3, min_share=0.001, strength=5.0, bucket_bytes=10_000, fan_in=3)
 PHRASES = ["red apple pie", "green apple tree", "the old red door", "a new red apple car"]
@@ -96,6 +99,31 @@ def test_a_context_is_tried_however_small_its_share(spark):
     assert len(tree.trunk.contexts) < 30 < tree.n_retained == len(plain.retained)
 
 
+def test_the_search_for_the_trunk_extends_only_frequent_contexts(monkeypatch):
+    extended = []
+
+    def counting_extend(sequences, older):
+        extended.append(len(sequences))
+        return extend(sequences, older)
+
+    monkeypatch.setattr("tidymart.llm.contexts.extend", counting_extend)
+    texts = ["red apple pie " + " ".join(f"w{row}x{at}" for at in range(20)) for row in range(100)]
+    found = _nominees(pa.array(texts), SETTINGS, n_shards=10)
+    nominated = [(row["depth"], row["count"]) for table in found for row in table.to_pylist()]
+    totals = PlainTree(texts).totals
+    expected = [(len(context), total) for context, total in totals.items() if len(context) == 1 or total > 1]
+    assert sorted(nominated) == sorted(expected)
+    assert sum(extended) < totals[()] / 4
+
+
+def test_scores_do_not_depend_on_where_a_batch_is_cut(spark):
+    chance = random.Random(2)
+    rows = [(doc_id, phrased(chance, 10) + " " * 100_000) for doc_id in range(20)]
+    plain, docs = PlainTree([text for _, text in rows]), documents(spark, rows).coalesce(1)
+    expected = [(doc_id, *plain.score(text)) for doc_id, text in rows]
+    assert_same_rows(score_documents(docs, fit_suffix_tree(docs, replace(SETTINGS, bucket_bytes=1 << 20))), expected)
+
+
 def test_a_tree_of_no_documents_knows_no_token(spark):
     scores = score_documents(documents(spark, [(1, "two words")]), fit_suffix_tree(documents(spark, [])))
     assert_same_rows(scores, [(1, 3, 0, 0, 0.0, 0.0)])

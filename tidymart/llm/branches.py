@@ -8,20 +8,21 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 
-from tidymart.llm.contexts import NO_TOKEN, Contexts, Smoothing
-from tidymart.llm.words import extend
+from tidymart.llm.contexts import NO_TOKEN, Contexts, Smoothing, numbered_tokens
+from tidymart.llm.lookups import Lookup
+
+_NODE_STRIDE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def pair_hashes(nodes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """One hash for each node and token."""
-    return extend(nodes.astype(np.uint64), tokens)
+    return nodes.astype(np.uint64) * _NODE_STRIDE + tokens
 
 
-def find(index: pd.Index, hashes: np.ndarray) -> np.ndarray:
+def find(index: Lookup, hashes: np.ndarray) -> np.ndarray:
     """Where each hash is in an index that must hold them all."""
-    if ((found := index.get_indexer(hashes)) < 0).any():
+    if ((found := index.find(hashes)) < 0).any():
         raise ValueError("The documents changed between two readings")
     return found
 
@@ -45,14 +46,18 @@ class Branches:
     def grow(cls, trunk: Contexts, places: np.ndarray, stems: np.ndarray, min_count: int) -> "Branches":
         """Every context beyond the places' ``stems`` that occurs ``min_count`` times."""
         nodes, reached, n_nodes, levels = stems.astype(np.int64), trunk.depths[stems], len(trunk), []
-        numbers, tokens = pd.factorize(places[:, 0], sort=True)
-        for depth in range(places.shape[1]):
-            rows = np.flatnonzero((reached == depth - 1) & (places[:, depth] != NO_TOKEN))
-            contexts, distinct = pd.factorize(pair_hashes(nodes[rows], places[rows, depth]))
-            frequent, examples = np.bincount(contexts) >= min_count, np.empty(len(distinct), np.intp)
-            examples[contexts] = rows
-            parents, older = nodes[examples[frequent]], places[examples[frequent], depth]
-            rows, new = rows[frequent[contexts]], (np.cumsum(frequent) - 1)[contexts[frequent[contexts]]]
+        numbers, tokens = numbered_tokens(places[:, 0])
+        for depth, names in enumerate(places.T):
+            rows = np.flatnonzero(reached == depth - 1)
+            rows = rows[names[rows] != NO_TOKEN]
+            contexts = pair_hashes(nodes[rows], names[rows])
+            distinct, occurrences = np.unique(contexts, return_counts=True)
+            frequent = distinct[occurrences >= min_count]
+            new, examples = Lookup(frequent).find(contexts), np.empty(len(frequent), np.intp)
+            staying = np.flatnonzero(new >= 0)
+            rows, new = rows[staying], new[staying]
+            examples[new] = rows
+            parents, older = nodes[examples], names[examples]
             keys, counts = np.unique(new << 32 | numbers[rows], return_counts=True)
             levels.append((parents, older, np.bincount(keys >> 32), tokens[keys.astype(np.int32)], counts))
             nodes[rows], reached[rows], n_nodes = n_nodes + new, depth, n_nodes + len(parents)
@@ -72,20 +77,23 @@ class Branches:
         return np.bincount(self._owners, self.counts)
 
     @cached_property
-    def _children(self) -> pd.Index:
-        return pd.Index(pair_hashes(self.parents, self.older))
+    def _children(self) -> Lookup:
+        return Lookup(pair_hashes(self.parents, self.older))
 
     @cached_property
-    def _entries(self) -> pd.Index:
-        return pd.Index(pair_hashes(self._owners + len(self.trunk), self.tokens))
+    def _entries(self) -> Lookup:
+        return Lookup(self._entry_hashes())
+
+    def _entry_hashes(self) -> np.ndarray:
+        return pair_hashes(self._owners + len(self.trunk), self.tokens)
 
     def divergences(self, smoothing: Smoothing, pairs: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
         """Each node's divergence from its parent, in nats per token. An occurrence never predicts itself.
 
         ``probabilities`` are the trunk's, likewise, for the hashed ``pairs`` of a stem and a token.
         """
-        known = pd.Index(np.concatenate([self._entries, pairs]))
-        above = find(known, pair_hashes(self.parents[self._owners], self.tokens))
+        known = np.concatenate([self._entry_hashes(), pairs])
+        above = find(Lookup(known), pair_hashes(self.parents[self._owners], self.tokens))
         totals = self._totals[self._owners] - 1 + smoothing.strength
         own = np.maximum(self.counts - 1 - smoothing.discount, 0) / totals
         spare = (smoothing.strength + smoothing.discount * (self.kinds[self._owners] - (self.counts == 1))) / totals
@@ -109,11 +117,12 @@ class Branches:
         nodes, reached, found = stems.astype(np.int64), self.trunk.depths[stems], inherited.copy()
         for depth in range(1, places.shape[1]):
             rows = np.flatnonzero(reached == depth - 1)
-            children = self._children.get_indexer(pair_hashes(nodes[rows], places[rows, depth]))
-            rows, children = rows[children >= 0], children[children >= 0]
+            children = self._children.find(pair_hashes(nodes[rows], places[:, depth][rows]))
+            staying = np.flatnonzero(children >= 0)
+            rows, children = rows[staying], children[staying]
             nodes[rows], reached[rows] = children + len(self.trunk), depth
-            entries = self._entries.get_indexer(pair_hashes(nodes[rows], places[rows, 0]))
-            own = np.where(entries >= 0, np.maximum(self.counts[entries] - smoothing.discount, 0), 0)
+            entries = self._entries.find(pair_hashes(children + len(self.trunk), places[:, 0][rows]))
+            own = np.maximum(self.counts.take(np.maximum(entries, 0)) - smoothing.discount, 0) * (entries >= 0)
             spare = smoothing.strength + smoothing.discount * self.kinds[children]
             found[rows] = (own + spare * found[rows]) / (self._totals[children] + smoothing.strength)
         return found

@@ -10,10 +10,12 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tidymart.llm.arrays import Ragged, mix, run_starts
+from tidymart.llm.lookups import Lookup, numbered
+from tidymart.llm.parcels import LARGE
 from tidymart.llm.words import extend, split_words
 
 NO_TOKEN = np.uint64(0)
@@ -25,16 +27,23 @@ def tokens_of(texts: pa.Array) -> Ragged:
     return split_words(Ragged.of_bytes(texts)).hashes().ended_with(BOUNDARY)
 
 
-def context_hashes(tokens: Ragged, max_depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each depth from 1: the hash of every place's context, if its text reaches back so far, and its parent's."""
+def count_contexts(tokens: Ragged, max_depth: int, rare: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each depth from 1: the hashes of the distinct contexts, those of their parents, and their counts.
+
+    A context that occurs at most ``rare`` times is not extended, since no longer one can occur more often.
+    """
     previous = np.roll(tokens.values, 1)
-    places, hashes, parents = np.arange(len(previous)), previous, np.zeros_like(previous)
+    oldest, hashes, parents = np.arange(len(previous)), previous, np.uint64(0)
     for depth in range(1, max_depth + 1):
-        if depth > 1:
-            goes_on = previous[places - (depth - 2)] != BOUNDARY
-            places, parents = places[goes_on], hashes[goes_on]
-            hashes = extend(parents, previous[places - (depth - 1)])
-        yield hashes, parents
+        numbers, distinct = numbered(hashes)
+        counts, above = np.bincount(numbers), np.empty_like(distinct)
+        above[numbers] = parents
+        yield distinct, above, counts
+        if depth < max_depth:
+            rows = np.flatnonzero((counts > rare)[numbers])
+            rows = rows[previous[oldest[rows]] != BOUNDARY]
+            oldest, parents = oldest[rows] - 1, hashes[rows]
+            hashes = extend(parents, previous[oldest])
 
 
 @dataclass(frozen=True)
@@ -46,15 +55,15 @@ class Contexts:
     depths: np.ndarray
 
     @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.hashes)
+    def _index(self) -> Lookup:
+        return Lookup(self.hashes)
 
     def __len__(self) -> int:
         return len(self.hashes)
 
     def nodes_of(self, hashes: np.ndarray) -> np.ndarray:
         """The node of each hash, or 0."""
-        return np.maximum(self._index.get_indexer(hashes), 0)
+        return np.maximum(self._index.find(hashes), 0)
 
     def nearest(self, wanted: np.ndarray) -> np.ndarray:
         """For each node, itself if it is flagged as wanted, else its nearest such ancestor, else 0."""
@@ -89,33 +98,43 @@ class Trunk:
     n_shards: int
 
     @cached_property
-    def _names(self) -> pd.Index:
-        return pd.Index(self.common)
+    def _names(self) -> Lookup:
+        return Lookup(self.common)
+
+    @cached_property
+    def _nodes_by_name(self) -> Lookup:
+        return Lookup(self._named(self.contexts.hashes))
+
+    def _named(self, hashes: np.ndarray) -> np.ndarray:
+        found = self._names.find(hashes)
+        uncommon, names = np.flatnonzero(found < 0), found.view(np.uint64)
+        names[uncommon] = hashes[uncommon]
+        return names
 
     def places(self, tokens: Ragged, max_depth: int) -> np.ndarray:
         """A row per token: its name, and the names before it from the latest back, filled up with ``NO_TOKEN``."""
-        found = self._names.get_indexer(tokens.values)
-        names = np.where(found >= 0, found.astype(np.uint64), tokens.values)
-        columns = [names, np.roll(names, 1)]
-        for depth in range(2, max_depth + 1):
-            columns.append(np.where(columns[-1] > BOUNDARY, np.roll(names, depth), NO_TOKEN))
-        return np.stack(columns[: max_depth + 1], axis=1)
+        names = np.concatenate([np.full(max_depth + 1, BOUNDARY), self._named(tokens.values)])
+        places = sliding_window_view(names, max_depth + 1)[1:, ::-1].copy()
+        for position in range(max_depth - 1):
+            places[tokens.offsets[:-1][tokens.lengths > position] + position, position + 2 :] = NO_TOKEN
+        return places
 
     def locate(self, places: np.ndarray, salt: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """Each place's stem, and the hash of its next longer context. With none, it is of its token and ``salt``."""
-        rows, stems = np.arange(len(places)), np.zeros(len(places), np.intp)
-        beyond = places[:, 0] + np.uint64(salt)
-        for depth in range(1, places.shape[1]):
-            rows = rows[places[rows, depth] != NO_TOKEN]
-            names = places[rows, depth]
+        """Each place's stem, and the name of the token before that. With none, it is its own token plus ``salt``."""
+        if places.shape[1] == 1:
+            return np.zeros(len(places), np.intp), places[:, 0] + np.uint64(salt)
+        beyond = places[:, 1].copy()
+        stems = np.maximum(self._nodes_by_name.find(beyond), 0)
+        rows = np.flatnonzero(stems > 0)
+        for depth in range(2, places.shape[1]):
+            beyond[rows] = places[:, 0][rows] + np.uint64(salt)
+            rows = rows[places[:, depth][rows] != NO_TOKEN]
+            beyond[rows] = names = places[:, depth][rows]
             hashes = np.where(names < len(self.common), self.common.take(names.view(np.int64), mode="clip"), names)
-            if depth > 1:
-                hashes = extend(self.contexts.hashes[stems[rows]], hashes)
-            deeper = self.contexts.nodes_of(hashes)
-            leaving, staying = np.flatnonzero(deeper == 0), np.flatnonzero(deeper)
-            beyond[rows[leaving]] = hashes[leaving]
-            rows = rows[staying]
-            stems[rows] = deeper[staying]
+            deeper = self.contexts.nodes_of(extend(self.contexts.hashes[stems[rows]], hashes))
+            rows = rows[deeper > 0]
+            stems[rows] = deeper[deeper > 0]
+        beyond[rows] = places[:, 0][rows] + np.uint64(salt)
         return stems, beyond
 
     def _shards_at(self, positions: np.ndarray) -> np.ndarray:
@@ -145,11 +164,26 @@ class Counts(NamedTuple):
     counts: np.ndarray
 
 
+def numbered_tokens(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's position in a rising vocabulary, and that vocabulary. A short name is its own position."""
+    numbers, uncommon = names.astype(np.int64), np.flatnonzero(names >= LARGE)
+    positions, hashes = numbered(numbers[uncommon].view(np.uint64))
+    numbers[uncommon] = positions + LARGE
+    return numbers, np.concatenate([np.arange(LARGE, dtype=np.uint64), hashes])
+
+
+def count_pairs(tokens: np.ndarray, nodes: np.ndarray) -> Counts:
+    """How often each pair of a token and a node is given, in that order."""
+    numbers, vocabulary = numbered_tokens(tokens)
+    keys, counts = np.unique(numbers << 32 | nodes, return_counts=True)
+    return Counts(vocabulary[keys >> 32], keys.astype(np.int32), counts)
+
+
 def distinct_pairs(tokens: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tokens and nodes of the distinct pairs, in that order, and which of them each given pair is."""
-    numbers, vocabulary = pd.factorize(tokens, sort=True)
-    keys, pairs = np.unique(numbers << 32 | nodes, return_inverse=True)
-    return vocabulary[keys >> 32], keys.astype(np.int32), pairs
+    numbers, vocabulary = numbered_tokens(tokens)
+    pairs, keys = numbered((numbers << 32 | nodes).view(np.uint64))
+    return vocabulary[keys.view(np.int64) >> 32], keys.astype(np.int32), pairs
 
 
 class CountTable:

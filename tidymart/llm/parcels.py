@@ -1,6 +1,6 @@
 """Shuffling very many small values as compressed arrays, at a few bytes each instead of a row each."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,17 +15,23 @@ LARGE = 0xFFFF
 def _pack_small(compressor: zstandard.ZstdCompressor, values: np.ndarray) -> bytes:
     """The low bytes, the high bytes, and in full the values from ``LARGE`` on. Each part gets a code of its own."""
     codes = np.minimum(values, LARGE).astype(np.uint16)
-    parts = codes.astype(np.uint8), (codes >> 8).astype(np.uint8), values[codes == LARGE]
+    parts = codes.astype(np.uint8), (codes >> 8).astype(np.uint8), values.compress(codes == LARGE)
     stream = compressor.compressobj(sum(part.nbytes for part in parts) + 4)
     blocks = [stream.compress(part.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts]
     return b"".join([*blocks, stream.compress(len(values).to_bytes(4, "little")), stream.flush()])
 
 
-def _unpack_small(data: bytes, kind: type) -> np.ndarray:
-    n_values = int.from_bytes(data[-4:], "little")
-    low, high = np.frombuffer(data, np.uint8, 2 * n_values).reshape(2, n_values)
-    values = (high.astype(np.uint16) << 8 | low).astype(kind)
-    values[values == LARGE] = np.frombuffer(data[2 * n_values : -4], kind)
+def _unpack_small(parcels: Iterable[bytes], kind: type) -> np.ndarray:
+    """The values of all the parcels, which are joined while they are still narrow."""
+    low, high, large = bytearray(), bytearray(), bytearray()
+    for data in map(memoryview, parcels):
+        n_values = int.from_bytes(data[-4:], "little")
+        low += data[:n_values]
+        high += data[n_values : 2 * n_values]
+        large += data[2 * n_values : -4]
+    codes = np.frombuffer(high, np.uint8).astype(np.uint16) << 8 | np.frombuffer(low, np.uint8)
+    values = codes.astype(kind)
+    values[np.flatnonzero(codes == LARGE)] = np.frombuffer(large, kind)
     return values
 
 
@@ -70,7 +76,5 @@ class Parcels:
         decompressor, arrays = zstandard.ZstdDecompressor(), []
         for name, kind in self.fields.items():
             parts = map(decompressor.decompress, filter(None, rows[name].to_pylist()))
-            if name in self.small:
-                parts = [_unpack_small(part, kind) for part in parts]
-            arrays.append(np.frombuffer(b"".join(parts), kind))
+            arrays.append(_unpack_small(parts, kind) if name in self.small else np.frombuffer(b"".join(parts), kind))
         return arrays

@@ -13,7 +13,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import islice
+from itertools import islice, starmap
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidymart.llm.arrays import mix, offsets_of
+from tidymart.llm.arrays import Ragged, mix, offsets_of
 from tidymart.llm.branches import Branches, find, pair_hashes
 from tidymart.llm.contexts import (
     BOUNDARY,
@@ -32,11 +32,13 @@ from tidymart.llm.contexts import (
     CountTable,
     Smoothing,
     Trunk,
-    context_hashes,
+    count_contexts,
+    count_pairs,
     distinct_pairs,
     tokens_of,
 )
 from tidymart.llm.corpus import batch_slices, count_shards, sized_for_join, small_batches, texts_of
+from tidymart.llm.lookups import Lookup
 from tidymart.llm.parcels import LARGE, Parcels
 from tidymart.llm.tiles import map_tiles
 from tidymart.session import shuffle_partitions, temporary_settings
@@ -47,6 +49,7 @@ BATCH_BYTES = 4 << 20
 
 _Two = tuple[np.ndarray, np.ndarray]
 _PACKED_BYTES = 1 << 20
+_PART_BYTES = 1 << 18
 _BATCHES_AT_ONCE = 32
 _TRUNK_NODES_PER_SHARD = 4
 # Scoring takes the shards in turns, and each turn's shuffle files are freed, so they are never all on disk at once.
@@ -111,6 +114,15 @@ def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
 
 
+def _in_parts(
+    compute: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[list[np.ndarray]]:
+    """Per batch, the arrays that ``compute`` makes. Batches are large to fill parcels, and parts fit the CPU cache."""
+    for batch in small_batches(batches, BATCH_BYTES):
+        parts = map(compute, small_batches([batch], _PART_BYTES))
+        yield [np.concatenate(arrays) for arrays in zip(*parts, strict=True)]
+
+
 def _table_of(rows: pa.Table | pa.RecordBatch) -> CountTable:
     return CountTable(Counts(*_COUNTS.open(rows)))
 
@@ -121,14 +133,12 @@ def _trunk_share(settings: TreeSettings, n_shards: int) -> float:
 
 def _nominees(texts: pa.Array, settings: TreeSettings, n_shards: int) -> Iterator[pa.Table]:
     """The tokens of a batch that may be common and the contexts that may be in the trunk. Depth 0 counts all places."""
-    tokens = tokens_of(texts)
+    tokens = Ragged.concatenate([tokens_of(texts[rows]) for rows in batch_slices(texts, _PART_BYTES)])
     yield pa.table({"depth": [0], "hash": [0], "parent": [0], "count": [len(tokens.values)]})
-    for depth, (hashes, parents) in enumerate(context_hashes(tokens, settings.max_depth), 1):
-        share = settings.min_share / 4 if depth == 1 else _trunk_share(settings, n_shards) / 2
-        numbers, distinct = pd.factorize(hashes)
-        counts, above = np.bincount(numbers), np.empty_like(distinct)
-        above[numbers] = parents
-        found = np.flatnonzero(counts > share * len(tokens.values))
+    uncommon = settings.min_share / 4 * len(tokens.values)
+    rare = _trunk_share(settings, n_shards) / 2 * len(tokens.values)
+    for depth, (distinct, above, counts) in enumerate(count_contexts(tokens, settings.max_depth, rare), 1):
+        found = np.flatnonzero(counts > (uncommon if depth == 1 else rare))
         named = {"hash": distinct[found].view(np.int64), "parent": above[found].view(np.int64)}
         yield pa.table({"depth": np.full(len(found), depth), **named, "count": counts[found]})
 
@@ -175,9 +185,12 @@ def _find_trunk(texts: DataFrame, settings: TreeSettings, n_shards: int) -> Trun
 def _training_places(shared: Broadcast, max_depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every place, dealt to its shard. Each task sends a phrase that lies wholly in the trunk to a shard of its own."""
     trunk, task = shared.value, TaskContext.get().partitionId()
-    for batch in small_batches(batches, BATCH_BYTES):
-        places = trunk.places(tokens_of(batch["text"]), max_depth)
-        yield _PLACES.deal(trunk.route(places, salt=task)[1], places)
+
+    def of_part(part: pa.RecordBatch) -> _Two:
+        places = trunk.places(tokens_of(part["text"]), max_depth)
+        return trunk.route(places, salt=task)[1], places
+
+    return starmap(_PLACES.deal, _in_parts(of_part, batches))
 
 
 def _grow(shared: Broadcast, settings: TreeSettings, tile: pa.Table) -> pa.Table:
@@ -185,7 +198,7 @@ def _grow(shared: Broadcast, settings: TreeSettings, tile: pa.Table) -> pa.Table
     trunk, shard = shared.value, tile["bucket"][0].as_py()
     places = _PLACES.open(tile)[0].reshape(-1, settings.max_depth + 1)
     stems = trunk.locate(places)[0]
-    by_limb = CountTable(Counts(places[:, 0], stems + shard, np.ones(len(stems)))).entries
+    by_limb = count_pairs(places[:, 0], stems + shard)
     return _GROWN.wrap(shard, *by_limb, *Branches.grow(trunk.contexts, places, stems, settings.min_count).arrays)
 
 
@@ -310,11 +323,15 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
 def _demand(shared: Broadcast, max_depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each token goes to each limb. Reading the texts once more costs less than storing their tokens."""
     trunk = shared.value
-    for batch in small_batches(batches, BATCH_BYTES):
-        places = trunk.places(tokens_of(batch["text"]), max_depth)
+
+    def of_part(part: pa.RecordBatch) -> _Two:
+        places = trunk.places(tokens_of(part["text"]), max_depth)
         stems, shards = trunk.route(places)
-        entries = CountTable(Counts(places[:, 0], stems + shards, np.ones(len(stems)))).entries
-        yield _COUNTS.deal((entries.nodes - trunk.stems_of(entries.nodes)).astype(shards.dtype), *entries)
+        return places[:, 0].copy(), stems + shards
+
+    for entries in starmap(count_pairs, _in_parts(of_part, batches)):
+        shards = entries.nodes - trunk.stems_of(entries.nodes)
+        yield _COUNTS.deal(shards.astype(np.min_scalar_type(trunk.n_shards)), *entries)
 
 
 def _whole_demand(tile_tokens: int, shard: pa.Table) -> pa.Table:
@@ -328,11 +345,14 @@ def _events(
     shared: Broadcast, max_depth: int, turn: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The places of the shards whose turn it is, each with its document."""
-    for batch in small_batches(batches, BATCH_BYTES):
-        places = shared.value.places(tokens := tokens_of(batch["text"]), max_depth)
+
+    def of_part(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        places = shared.value.places(tokens := tokens_of(part["text"]), max_depth)
         shards = shared.value.route(places)[1]
         due = np.flatnonzero(shards % _TURNS == turn)
-        yield _EVENTS.deal(shards[due], places.take(due, axis=0), batch["doc_id"].to_numpy()[tokens.owners[due]])
+        return shards[due], places.take(due, axis=0), part["doc_id"].to_numpy()[tokens.owners[due]]
+
+    return starmap(_EVENTS.deal, _in_parts(of_part, batches))
 
 
 def _per_document(doc_ids: np.ndarray, *figures: np.ndarray) -> list[np.ndarray]:
@@ -348,7 +368,7 @@ def _score_shard(shared: Broadcast, smoothed: Broadcast, max_depth: int, n_group
     if not len(events := tile.select(list(_EVENTS.fields)).drop_null()):
         return pa.table({})
     branches, (tokens, stems, overall, inherited) = Branches(trunk.contexts, *_BRANCHES.open(tile)), _ANSWERS.open(tile)
-    answered, base_scores = pd.Index(pair_hashes(stems, tokens)), np.log10(smoothing.without_context(overall))
+    answered, base_scores = Lookup(pair_hashes(stems, tokens)), np.log10(smoothing.without_context(overall))
     for part in (events[rows] for rows in batch_slices(events["places"], _PACKED_BYTES)):
         places, doc_ids = _EVENTS.open(part)
         places = places.reshape(-1, max_depth + 1)
